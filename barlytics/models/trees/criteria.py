@@ -1,0 +1,131 @@
+"""Choosing each node's best split from a histogram, for many nodes at once."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from barlytics.models.trees.recipe import ABSOLUTE_ERROR, POISSON, TreeRecipe
+
+
+class Histogram(NamedTuple):
+    """Row counts and label totals per occupied combination, in ascending order of the first three fields.
+
+    A ``lane`` is one feature of one node: ``node * n_features + feature``. Only the absolute-error criterion tells
+    label bins apart. Totals are whole numbers of a small unit, so they add up alike in any order.
+    """
+
+    lane: np.ndarray
+    bin: np.ndarray
+    label_bin: np.ndarray
+    count: np.ndarray
+    total: np.ndarray
+
+
+class Splits(NamedTuple):
+    """Per node, its size and its best split, which sends bins up to ``bin`` left; ``feature`` is -1 if none helps."""
+
+    node: np.ndarray
+    count: np.ndarray
+    total: np.ndarray
+    feature: np.ndarray
+    bin: np.ndarray
+    left_count: np.ndarray
+    left_total: np.ndarray
+
+
+def best_splits(histogram: Histogram, n_features: int, recipe: TreeRecipe) -> Splits:
+    """The split with the greatest gain in every node. Among equals, the first feature and lowest bin win."""
+    lane, bins, _, count, total = histogram
+    if not lane.size:
+        return Splits(*np.empty((len(Splits._fields), 0), np.int64))
+    starts = _run_starts(lane)
+    lengths = np.diff(starts, append=lane.size)
+    left_count, lane_count = _running_sums(count, starts)
+    left_total, lane_total = _running_sums(total, starts)
+    right_count = np.repeat(lane_count, lengths) - left_count
+    right_total = np.repeat(lane_total, lengths) - left_total
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        if recipe.criterion == ABSOLUTE_ERROR:
+            gain = _absolute_error_gain(histogram, starts, lengths)
+        else:
+            sides = (side.astype(float) for side in (left_count, left_total, right_count, right_total))
+            gain = _poisson_gain(*sides) if recipe.criterion == POISSON else _squared_error_gain(*sides, recipe.l2)
+    gain[starts + lengths - 1] = 0
+
+    first_lanes = _run_starts(lane[starts] // n_features)
+    best = _first_maxima(gain, starts[first_lanes])
+    node, feature = np.divmod(lane[best], n_features)
+    # Any threshold in the gap up to the node's next occupied bin does as well; the middle one generalizes best.
+    middle = (bins[best] + bins[np.minimum(best + 1, lane.size - 1)] - 1) // 2
+    feature[gain[best] <= 0] = -1
+    sizes = lane_count[first_lanes], lane_total[first_lanes]
+    return Splits(node, *sizes, feature, middle, left_count[best], left_total[best])
+
+
+def _squared_error_gain(
+    n_left: np.ndarray, left: np.ndarray, n_right: np.ndarray, right: np.ndarray, l2: float
+) -> np.ndarray:
+    if l2:
+        return left**2 / (n_left + l2) + right**2 / (n_right + l2) - (left + right) ** 2 / (n_left + n_right + l2)
+    return (left * n_right - right * n_left) ** 2 / (n_left * n_right * (n_left + n_right))
+
+
+def _poisson_gain(n_left: np.ndarray, left: np.ndarray, n_right: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mean = (left + right) / (n_left + n_right)
+    gain = left * np.log(left / n_left / mean) + right * np.log(right / n_right / mean)
+    return np.where((left > 0) & (right > 0), gain, 0)
+
+
+def _absolute_error_gain(histogram: Histogram, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    cuts = np.flatnonzero((np.diff(histogram.lane) == 0) & (np.diff(histogram.bin) != 0)) + 1
+    lanes = np.searchsorted(starts, cuts) - 1
+    stops = starts + lengths
+    deviations = _absolute_deviations(histogram, np.r_[starts[lanes], cuts, starts], np.r_[cuts, stops[lanes], stops])
+    left, right, whole = np.split(deviations, [cuts.size, 2 * cuts.size])
+    gain = np.zeros(histogram.lane.size)
+    gain[cuts - 1] = whole[lanes] - left - right
+    return gain
+
+
+def _absolute_deviations(histogram: Histogram, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """For each range of entries, the labels' total distance from their median: their upper half less their lower.
+
+    All ranges close in on their median's label bin together, one bit at a time, as in a wavelet matrix.
+    """
+    _, _, label_bin, count, total = histogram
+
+    def over_ranges(values: np.ndarray) -> np.ndarray:
+        before = np.r_[0, np.cumsum(values)]
+        return before[stop] - before[start]
+
+    deviation, still_lower = over_ranges(total), over_ranges(count) / 2
+    for bit in reversed(range(int(label_bin.max()).bit_length())):
+        is_low = (label_bin >> bit) & 1 == 0
+        n_low = over_ranges(count * is_low)
+        median_is_high = n_low < still_lower
+        deviation -= 2 * median_is_high * over_ranges(total * is_low)
+        still_lower -= median_is_high * n_low
+        lows = np.r_[0, np.cumsum(is_low)]
+        start, stop = (np.where(median_is_high, lows[-1] + end - lows[end], lows[end]) for end in (start, stop))
+        lows_first = np.argsort(~is_low, kind="stable")
+        label_bin, count, total = label_bin[lows_first], count[lows_first], total[lows_first]
+    return deviation - 2 * still_lower * (over_ranges(total) / over_ranges(count))
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums that restart with each run, and each run's total."""
+    totals = np.add.reduceat(values, starts)
+    steps = values.copy()
+    steps[starts[1:]] -= totals[:-1]
+    return np.cumsum(steps, out=steps), totals
+
+
+def _first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    peaks = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=values.size))
+    at_peak = np.flatnonzero(values == peaks)
+    return at_peak[np.searchsorted(at_peak, starts)]
