@@ -1,7 +1,7 @@
 """Reducing training rows to a joint histogram of their features.
 
 Once each feature has a fixed set of candidate thresholds, rows that fall into the same bins go the same way in
-every tree. Such a cell can stand in for its rows exactly, by their number and the sum of their labels. Two scans
+every tree. Such a cell can stand in for its rows exactly, by their number and their mean label. Two scans
 build the cells, and however many trees are then grown, the rows are not read again.
 """
 
@@ -16,15 +16,11 @@ from pyspark.sql import functions as F
 
 from barlytics.models.base import FitError
 from barlytics.models.trees.growth import Cells, Grid
-from barlytics.operators.splits import draw
 from barlytics.schema import FOLD, LABEL
 
 MAX_BINS = 64
 LABEL_BINS = 512
 
-# Subsamples and bootstraps draw rows by the lot: each cell's rows are divided at random into this many lots.
-LOTS_PER_CELL = 2
-
 # Values are first tallied in buckets of this many per doubling, which bounds the tally whatever the data.
 _BUCKETS_PER_OCTAVE = 1024
 
@@ -70,7 +66,7 @@ def midpoints(below: np.ndarray, above: np.ndarray) -> np.ndarray:
 
 
 def cell_table(rows: DataFrame, grid: Grid, label_thresholds: Sequence[float] = ()) -> DataFrame:
-    """One row per occupied cell, fold and lot, with the fields of :class:`Cells` and its labels' ``mean`` and ``spread``.
+    """One row per occupied cell and fold, with the fields of :class:`Cells` and its labels' ``spread``.
 
     The spread is their sum of squared distances from the mean. Give ``label_thresholds`` to bin the label as well.
     """
@@ -83,14 +79,14 @@ def cell_table(rows: DataFrame, grid: Grid, label_thresholds: Sequence[float] =
             outputCols=[f"{name}_bin" for name in divided],
         ).transform(rows)
     bins = {f"{name}_bin": (F.col(f"{name}_bin") if name in divided else F.lit(0)).cast("short") for name in thresholds}
-    coded = rows.withColumns({**bins, "lot": F.pmod(draw("lot"), F.lit(LOTS_PER_CELL))})
-    cells = coded.groupBy(*bins, FOLD, "lot").agg(
+    # Summing whole steps makes the mean independent of the order in which partial sums meet.
+    step = grid.unit / 4096
+    cells = rows.withColumns(bins).groupBy(*bins, FOLD).agg(
         F.count("*").alias("count"),
-        F.sum(F.rint(F.col(LABEL) / grid.unit).cast("bigint")).alias("total"),
-        F.avg(LABEL).alias("mean"),
+        (F.sum(F.rint(F.col(LABEL) / step).cast("bigint")) / F.count("*") * step).alias("mean"),
         (F.var_pop(LABEL) * F.count("*")).alias("spread"),
     )
-    return cells.withColumn("tag", F.xxhash64(*bins, FOLD, "lot")).drop("lot")
+    return cells.withColumn("tag", F.xxhash64(*bins, FOLD))
 
 
 def read_cells(table: pa.Table | pa.RecordBatch, grid: Grid) -> Cells:

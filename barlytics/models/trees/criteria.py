@@ -1,4 +1,8 @@
-"""Choosing each node's best split from a histogram, for many nodes at once."""
+"""Choosing each node's best split from a histogram, for many nodes at once.
+
+A *tally* is a row count and a label total held as one complex number, ``count + total * 1j``, so that NumPy adds
+both in one pass. Both parts are whole numbers below 2**53, so tallies add up exactly and alike in any order.
+"""
 
 from typing import NamedTuple
 
@@ -8,79 +12,88 @@ from barlytics.models.trees.recipe import ABSOLUTE_ERROR, POISSON, TreeRecipe
 
 
 class Histogram(NamedTuple):
-    """Row counts and label totals per occupied combination, in ascending order of the first three fields.
+    """The tally of every occupied combination, in ascending order of the first three fields.
 
     A ``lane`` is one feature of one node: ``node * n_features + feature``. Only the absolute-error criterion tells
-    label bins apart. Totals are whole numbers of a small unit, so they add up alike in any order.
+    label bins apart.
     """
 
     lane: np.ndarray
     bin: np.ndarray
     label_bin: np.ndarray
-    count: np.ndarray
-    total: np.ndarray
+    tally: np.ndarray
 
 
 class Splits(NamedTuple):
-    """Per node, its size and its best split, which sends bins up to ``bin`` left; ``feature`` is -1 if none helps."""
+    """Per node, its tally and its best split, which sends bins up to ``bin`` left; ``feature`` is -1 if none helps.
+
+    Among equally good splits the first feature wins, and the threshold lies midway between two occupied bins.
+    """
 
     node: np.ndarray
-    count: np.ndarray
-    total: np.ndarray
     feature: np.ndarray
     bin: np.ndarray
-    left_count: np.ndarray
-    left_total: np.ndarray
+    tally: np.ndarray
+    left_tally: np.ndarray
 
 
 def best_splits(histogram: Histogram, n_features: int, recipe: TreeRecipe) -> Splits:
-    """The split with the greatest gain in every node. Among equals, the first feature and lowest bin win."""
-    lane, bins, _, count, total = histogram
+    """The split with the greatest gain in every node that occurs in the histogram."""
+    lane, bins, _, tally = histogram
     if not lane.size:
-        return Splits(*np.empty((len(Splits._fields), 0), np.int64))
-    starts = _run_starts(lane)
+        return Splits(lane, lane, lane, tally, tally)
+    starts = run_starts(lane)
     lengths = np.diff(starts, append=lane.size)
-    left_count, lane_count = _running_sums(count, starts)
-    left_total, lane_total = _running_sums(total, starts)
-    right_count = np.repeat(lane_count, lengths) - left_count
-    right_total = np.repeat(lane_total, lengths) - left_total
-
-    with np.errstate(divide="ignore", invalid="ignore"):
-        if recipe.criterion == ABSOLUTE_ERROR:
-            gain = _absolute_error_gain(histogram, starts, lengths)
-        else:
-            sides = (side.astype(float) for side in (left_count, left_total, right_count, right_total))
-            gain = _poisson_gain(*sides) if recipe.criterion == POISSON else _squared_error_gain(*sides, recipe.l2)
-    gain[starts + lengths - 1] = 0
-
-    first_lanes = _run_starts(lane[starts] // n_features)
+    whole, steps = np.add.reduceat(tally, starts), tally.copy()
+    steps[starts[1:]] -= whole[:-1]
+    left = steps.cumsum()
+    if recipe.criterion == ABSOLUTE_ERROR:
+        gain = _absolute_error_gain(histogram, starts, starts + lengths)
+    else:
+        gain = _gain(left, whole.repeat(lengths), recipe)
+
+    first_lanes = run_starts(lane[starts] // n_features)
     best = _first_maxima(gain, starts[first_lanes])
     node, feature = np.divmod(lane[best], n_features)
-    # Any threshold in the gap up to the node's next occupied bin does as well; the middle one generalizes best.
-    middle = (bins[best] + bins[np.minimum(best + 1, lane.size - 1)] - 1) // 2
     feature[gain[best] <= 0] = -1
-    sizes = lane_count[first_lanes], lane_total[first_lanes]
-    return Splits(node, *sizes, feature, middle, left_count[best], left_total[best])
-
-
-def _squared_error_gain(
-    n_left: np.ndarray, left: np.ndarray, n_right: np.ndarray, right: np.ndarray, l2: float
-) -> np.ndarray:
-    if l2:
-        return left**2 / (n_left + l2) + right**2 / (n_right + l2) - (left + right) ** 2 / (n_left + n_right + l2)
-    return (left * n_right - right * n_left) ** 2 / (n_left * n_right * (n_left + n_right))
-
-
-def _poisson_gain(n_left: np.ndarray, left: np.ndarray, n_right: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mean = (left + right) / (n_left + n_right)
-    gain = left * np.log(left / n_left / mean) + right * np.log(right / n_right / mean)
-    return np.where((left > 0) & (right > 0), gain, 0)
-
-
-def _absolute_error_gain(histogram: Histogram, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    next_bin = bins.take(best + 1, mode="clip")
+    return Splits(node, feature, (bins[best] + next_bin - 1) // 2, whole[first_lanes], left[best])
+
+
+def best_splits_of_table(table: np.ndarray, recipe: TreeRecipe) -> Splits:
+    """:func:`best_splits` for tallies laid out by node, feature and bin, which is faster when most are occupied."""
+    left = table.cumsum(axis=2)
+    gain = _gain(left, left[:, :1, -1:], recipe).reshape(len(table), -1)
+    node, best = np.arange(len(table)), gain.argmax(axis=1)
+    feature, bins = np.divmod(best, table.shape[2])
+    left_tally = left[node, feature, bins]
+    next_bin = (left[node, feature].real > left_tally.real[:, None]).argmax(axis=1)
+    feature[gain[node, best] <= 0] = -1
+    return Splits(node, feature, (bins + next_bin - 1) // 2, left[:, 0, -1], left_tally)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal values begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(values.size, 1), bool), values[1:] != values[:-1]]))
+
+
+def _gain(left: np.ndarray, whole: np.ndarray, recipe: TreeRecipe) -> np.ndarray:
+    """How much splitting ``left`` off from ``whole`` lowers the loss; 0 if a side is empty."""
+    right = whole - left
+    if recipe.criterion == POISSON:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = sum(side.imag * np.log(side.imag / side.real / (whole.imag / whole.real)) for side in (left, right))
+        return np.where((left.imag > 0) & (right.imag > 0), gain, 0)
+    if recipe.l2:
+        of_left, of_right, of_whole = (side.imag**2 / (side.real + recipe.l2) for side in (left, right, whole))
+        return of_left + of_right - of_whole
+    # The tiny addend changes no positive whole number, and turns an empty side's 0/0 into 0.
+    return (left.imag * right.real - right.imag * left.real) ** 2 / (left.real * right.real + 1e-30)
+
+
+def _absolute_error_gain(histogram: Histogram, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     cuts = np.flatnonzero((np.diff(histogram.lane) == 0) & (np.diff(histogram.bin) != 0)) + 1
     lanes = np.searchsorted(starts, cuts) - 1
-    stops = starts + lengths
     deviations = _absolute_deviations(histogram, np.r_[starts[lanes], cuts, starts], np.r_[cuts, stops[lanes], stops])
     left, right, whole = np.split(deviations, [cuts.size, 2 * cuts.size])
     gain = np.zeros(histogram.lane.size)
@@ -93,7 +106,7 @@ def _absolute_deviations(histogram: Histogram, start: np.ndarray, stop: np.ndarr
 
     All ranges close in on their median's label bin together, one bit at a time, as in a wavelet matrix.
     """
-    _, _, label_bin, count, total = histogram
+    label_bin, count, total = histogram.label_bin, np.int64(histogram.tally.real), np.int64(histogram.tally.imag)
 
     def over_ranges(values: np.ndarray) -> np.ndarray:
         before = np.r_[0, np.cumsum(values)]
@@ -113,18 +126,6 @@ def _absolute_deviations(histogram: Histogram, start: np.ndarray, stop: np.ndarr
     return deviation - 2 * still_lower * (over_ranges(total) / over_ranges(count))
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-
-
-def _running_sums(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums that restart with each run, and each run's total."""
-    totals = np.add.reduceat(values, starts)
-    steps = values.copy()
-    steps[starts[1:]] -= totals[:-1]
-    return np.cumsum(steps, out=steps), totals
-
-
 def _first_maxima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     peaks = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=values.size))
     at_peak = np.flatnonzero(values == peaks)

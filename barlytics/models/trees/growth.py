@@ -2,20 +2,21 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from barlytics.models.trees.criteria import Histogram, Splits, best_splits
+from barlytics.models.trees.criteria import Histogram, Splits, best_splits, best_splits_of_table, run_starts
 from barlytics.models.trees.ensemble import TreeEnsemble
 from barlytics.models.trees.recipe import ABSOLUTE_ERROR, POISSON, TreeRecipe
+from barlytics.models.trees.sampling import RowSampler
 
 NO_FOLD = -1
 
-# A bootstrap sample holds a row a Poisson(1) number of times; these are that law's cumulative probabilities.
-_BOOTSTRAP_STEPS = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+# Tallies are kept in a full table while it has at most this many slots for each value that goes into it.
+_MAX_SLOTS_PER_VALUE = 6
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,13 @@ class Grid:
 
     @property
     def unit(self) -> float:
-        """The step in which labels are counted: as fine as it can be without any total overflowing 64 bits."""
+        """The step in which label totals are counted: as fine as it can be while all their sums stay exact."""
         exponent = np.frexp(max(abs(self.min_label), abs(self.max_label)))[1]
-        return float(np.ldexp(1.0, exponent - min(40, 58 - self.n_rows.bit_length())))
+        return float(np.ldexp(1.0, exponent + self.n_rows.bit_length() - 50))
+
+    def within_labels(self, means: np.ndarray) -> np.ndarray:
+        """Means of labels, moved back inside the labels' range where counting in units put them a hair outside."""
+        return np.clip(means, self.min_label, self.max_label)
 
     def admits(self, recipe: TreeRecipe) -> bool:
         """Whether the recipe can be fitted: Poisson deviance needs non-negative labels with a positive sum."""
@@ -47,7 +52,7 @@ class Cells(NamedTuple):
     fold: np.ndarray
     tag: np.ndarray
     count: np.ndarray
-    total: np.ndarray
+    mean: np.ndarray
 
 
 class Fit(NamedTuple):
@@ -88,72 +93,103 @@ class Frontier(Protocol):
 
 
 class CellFrontier:
-    """A :class:`Frontier` over cells that are in memory. ``fitted`` has a line per chain and a column per cell."""
+    """A :class:`Frontier` over cells that are in memory, as flat arrays with an element per chain and training cell.
+
+    ``fitted`` holds the predictions so far, with a line per chain and a column per cell.
+    """
+
+    def __init__(self, cells: Cells, chains: Sequence[Chain], grid: Grid, fitted: np.ndarray):
+        self._recipe, self._unit = chains[0].fit.recipe, grid.unit
+        self._n_bins = 1 + max(map(len, grid.thresholds))
+        self._n_label_bins = 1 + int(cells.label_bin.max()) if self._recipe.criterion == ABSOLUTE_ERROR else 0
+
+        # Chains that differ only in rate or fold see the same draws.
+        keys = [(replace(chain.fit.recipe, learning_rate=None), chain.first_tree) for chain in chains]
+        samples = {key: number for number, key in enumerate(dict.fromkeys(keys))}
+        self._sampler = RowSampler(cells.tag, cells.count, [recipe for recipe, _ in samples])
+        self._first_trees = np.array([first_tree for _, first_tree in samples])
+        self._draws_rows = any(recipe.bootstrap or recipe.subsample < 1 for recipe, _ in samples)
+        sample = np.array([samples[key] for key in keys])
 
-    def __init__(self, cells: Cells, chains: Sequence[Chain], fitted: np.ndarray):
-        self._cells, self._chains, self._recipe = cells, chains, chains[0].fit.recipe
         self._trains = cells.fold != np.array([[chain.fit.held_out] for chain in chains])
-        if not self._recipe.is_boosted:
-            self._trains &= self._weights(0) > 0
-        self._roots, cell = np.nonzero(self._trains)
-        self._at_roots = cells.bins.take(cell, axis=1), cells.label_bin[cell], cells.count[cell], cells.total[cell]
+        if self._draws_rows and not self._recipe.is_boosted:
+            self._trains &= self._sampler.draw(self._first_trees)[sample] > 0
+        self._root, cell = np.nonzero(self._trains)
+        self._in_sample = sample[self._root] * cells.count.size + cell
+        self._codes = np.vstack([cells.bins, cells.label_bin]).take(cell, axis=1)
+        self._count, self._mean = cells.count[cell].astype(float), cells.mean[cell]
         self._fitted = np.broadcast_to(fitted, self._trains.shape)[self._trains]
-        self._bin_bits = int(cells.bins.max()).bit_length()
-        self._label_bits = int(cells.label_bin.max()).bit_length() if self._recipe.criterion == ABSOLUTE_ERROR else 0
 
     @property
     def fitted(self) -> np.ndarray:
-        """Every chain's current prediction for each cell that it trains on, in label units."""
+        """Every chain's current prediction for each cell that it trains on."""
         fitted = np.zeros(self._trains.shape)
         fitted[self._trains] = self._fitted
         return fitted
 
     def start_trees(self, stage: int) -> None:
-        """Put all rows at the roots, weighted by this stage's random draw; boosted trees see residuals."""
-        self._node, self._pair = self._roots, np.arange(self._roots.size)
-        self._bins, self._label_bin, self._count, self._total = self._at_roots
-        if self._recipe.is_boosted:
-            self._total = self._total - np.rint(self._count * self._fitted).astype(np.int64)
-        if (weights := self._weights(stage)).ndim:
-            weights = weights[self._trains]
-            self._count, self._total = self._count * weights, self._total * weights
-
-    def histogram(self) -> Histogram:
-        """Counts and totals by node, feature and bin."""
-        n_features = len(self._bins)
-        keys = (self._node * (n_features << self._bin_bits)) + self._bins
-        keys += np.arange(n_features)[:, None] << self._bin_bits
-        if self._label_bits:
-            keys = keys << self._label_bits | self._label_bin
-        keys, count, total = _sum_by_key(keys, self._count, self._total)
-        slots, label_bin = _split_bits(keys, self._label_bits)
-        return Histogram(*_split_bits(slots, self._bin_bits), label_bin, count, total)
+        """Put this stage's sample of rows at the roots. Boosted trees see residuals in place of labels."""
+        count = self._count
+        if self._draws_rows:
+            trees = np.array([stage]) if self._recipe.is_boosted else self._first_trees
+            count = self._sampler.draw(trees).ravel()[self._in_sample]
+        target = self._mean - self._fitted if self._recipe.is_boosted else self._mean
+        tally = count.astype(complex)
+        tally.imag = np.rint(count * target / self._unit)
+        self._moving = _Moving(np.arange(count.size), self._root, self._codes, tally)
+        self._n_nodes = len(self._trains)
 
     def splits(self) -> Splits:
         """The best split of every occupied node."""
-        return best_splits(self.histogram(), len(self._bins), self._recipe)
+        if (table := self._table()) is not None:
+            return best_splits_of_table(table, self._recipe)
+        return best_splits(self.histogram(), len(self._codes) - 1, self._recipe)
+
+    def histogram(self) -> Histogram:
+        """The occupied tallies by node, feature and bin."""
+        _, node, codes, tally = self._moving
+        n_features, n_label_bins = len(codes) - 1, max(self._n_label_bins, 1)
+        if (table := self._table()) is not None:
+            keys = np.flatnonzero(table.real > 0)
+            sums = table.ravel()[keys]
+        else:
+            keys = (node * n_features + np.arange(n_features)[:, None]) * self._n_bins + codes[:-1]
+            keys, sums = _sum_by_key(keys * n_label_bins + codes[-1] if self._n_label_bins else keys, tally)
+        slots = keys // n_label_bins
+        lanes = slots // self._n_bins
+        return Histogram(lanes, slots - lanes * self._n_bins, keys - slots * n_label_bins, sums)
 
     def descend(self, level: Level) -> None:
         """Move the rows down a level. Those that reach a leaf add its value to their fit so far."""
-        if (level.child < 0).any():
-            self._fitted[self._pair] += np.where(level.child < 0, level.value, 0)[self._node]
-            moving = np.flatnonzero((level.child >= 0)[self._node])
-            state = self._node, self._pair, self._bins, self._label_bin, self._count, self._total
-            self._node, self._pair, self._bins, self._label_bin, self._count, self._total = (
-                values.take(moving, axis=-1) for values in state
-            )
-        n_pairs = self._node.size
-        tested = self._bins.ravel()[(level.feature * n_pairs)[self._node] + np.arange(n_pairs)]
-        self._node = level.child[self._node] + (tested > level.bin[self._node])
-
-    def _weights(self, stage: int) -> np.ndarray:
-        """How often each chain's tree sees each cell; a plain 1 if nothing is drawn."""
-        shares = np.array([[chain.fit.recipe.subsample] for chain in self._chains])
-        trees, tree_of_chain = np.unique([chain.first_tree + stage for chain in self._chains], return_inverse=True)
-        if not self._recipe.bootstrap and shares.min() == 1:
-            return np.array(1)
-        draws = _uniform(self._cells.tag, trees, self._recipe.seed)[tree_of_chain]
-        return np.searchsorted(_BOOTSTRAP_STEPS, draws) if self._recipe.bootstrap else draws < shares
+        moving, is_leaf = self._moving, level.child < 0
+        self._n_nodes = 2 * (is_leaf.size - np.count_nonzero(is_leaf))
+        if self._n_nodes < 2 * is_leaf.size:
+            np.add.at(self._fitted, moving.position, (level.value * is_leaf)[moving.node])
+            if not self._n_nodes:
+                return
+            going_on = (~is_leaf)[moving.node].nonzero()[0]
+            moving = _Moving(*(values.take(going_on, axis=-1, mode="clip") for values in moving))
+        tested = moving.codes.ravel()[(level.feature * moving.node.size)[moving.node] + np.arange(moving.node.size)]
+        self._moving = moving._replace(node=level.child[moving.node] + (tested > level.bin[moving.node]))
+
+    def _table(self) -> np.ndarray | None:
+        """All tallies by node, feature and bin, unless that table would be mostly empty."""
+        _, node, codes, tally = self._moving
+        if self._n_label_bins or self._n_nodes * self._n_bins > _MAX_SLOTS_PER_VALUE * node.size + 2048:
+            return None
+        table, first_slot = np.zeros((len(codes) - 1, self._n_nodes * self._n_bins), complex), node * self._n_bins
+        for of_feature, bins in zip(table, codes):
+            np.add.at(of_feature, first_slot + bins, tally)
+        return table.reshape(len(table), self._n_nodes, self._n_bins).swapaxes(0, 1)
+
+
+class _Moving(NamedTuple):
+    """The elements of a frontier that have not yet reached a leaf. ``codes`` has their bins, the label's last."""
+
+    position: np.ndarray
+    node: np.ndarray
+    codes: np.ndarray
+    tally: np.ndarray
 
 
 def in_step(fits: Iterable[Fit], max_chains: int) -> list[list[Chain]]:
@@ -170,7 +206,7 @@ def in_step(fits: Iterable[Fit], max_chains: int) -> list[list[Chain]]:
 
 
 def training_means(chains: Sequence[Chain], fold: np.ndarray, count: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Each chain's mean training label in label units, from counts and totals by fold."""
+    """Each chain's mean training label, from counts and label totals by fold."""
     held_out = {chain.fit.held_out for chain in chains}
     means = {out: total[fold != out].sum() / max(count[fold != out].sum(), 1) for out in held_out}
     return np.array([means[chain.fit.held_out] for chain in chains])
@@ -178,8 +214,9 @@ def training_means(chains: Sequence[Chain], fold: np.ndarray, count: np.ndarray,
 
 def grow_on_cells(cells: Cells, chains: Sequence[Chain], grid: Grid) -> dict[Fit, TreeEnsemble]:
     """:func:`grow` for cells that are in memory."""
-    means = training_means(chains, cells.fold, cells.count, cells.total)
-    return grow(CellFrontier(cells, chains, means[:, None]), chains, means, grid)
+    totals = np.rint(cells.count * cells.mean / grid.unit) * grid.unit
+    means = grid.within_labels(training_means(chains, cells.fold, cells.count, totals))
+    return grow(CellFrontier(cells, chains, grid, means[:, None]), chains, means, grid)
 
 
 def grow(frontier: Frontier, chains: Sequence[Chain], means: np.ndarray, grid: Grid) -> dict[Fit, TreeEnsemble]:
@@ -191,7 +228,7 @@ def grow(frontier: Frontier, chains: Sequence[Chain], means: np.ndarray, grid: G
     levels = []
     for stage in range(recipe.n_trees if recipe.is_boosted else 1):
         frontier.start_trees(stage)
-        levels += _grow_levels(frontier, recipe, rates, without_rows)
+        levels += _grow_levels(frontier, recipe, rates * grid.unit, without_rows)
     return _assemble(levels, chains, means, grid)
 
 
@@ -204,29 +241,26 @@ def join_parts(parts: Iterable[tuple[Fit, TreeEnsemble]]) -> dict[Fit, TreeEnsem
 
 
 def _grow_levels(frontier: Frontier, recipe: TreeRecipe, rates: np.ndarray, without_rows: np.ndarray) -> Iterator[Level]:
-    """One tree per chain, level by level, until no node splits."""
-    chain = np.arange(rates.size)
-    count, total = np.zeros((2, chain.size), np.int64)
-    depth = 0
+    """One tree per chain, level by level, until no node splits. ``rates`` turn a tally's mean into a leaf's value."""
+    chain, tally, depth = np.arange(rates.size), np.zeros(rates.size, complex), 0
     while chain.size:
-        splits = Splits(chain, count, total, *np.full((4, chain.size), -1))
+        feature, bins, left_tally = np.full(chain.size, -1), np.zeros_like(chain), np.zeros_like(tally)
         if depth == 0 or recipe.max_depth is None or depth < recipe.max_depth:
-            found = frontier.splits()
-            for of_all_nodes, of_occupied_nodes in zip(splits[1:], found[1:]):
-                of_all_nodes[found.node] = of_occupied_nodes
-        parents = splits.feature >= 0
-        child = np.where(parents, 2 * np.cumsum(parents) - 2, -1)
-        value = np.divide(rates[chain] * total, count + recipe.l2, out=without_rows[chain], where=count > 0)
-        level = Level(chain, splits.feature, splits.bin, child, value)
+            node, *found = frontier.splits()
+            feature[node], bins[node], tally[node], left_tally[node] = found
+        parents = (feature >= 0).nonzero()[0]
+        child = np.full(chain.size, -1)
+        child[parents] = np.arange(0, 2 * parents.size, 2)
+        value = np.divide(rates[chain] * tally.imag, tally.real + recipe.l2, without_rows[chain], where=tally.real > 0)
+        level = Level(chain, feature, bins, child, value)
         frontier.descend(level)
         yield level
-        count = np.column_stack([splits.left_count, count - splits.left_count])[parents].ravel()
-        total = np.column_stack([splits.left_total, total - splits.left_total])[parents].ravel()
-        chain, depth = np.repeat(chain[parents], 2), depth + 1
+        tally = np.array([left_tally, tally - left_tally]).T[parents].ravel()
+        chain, depth = chain[parents].repeat(2), depth + 1
 
 
 def _assemble(levels: list[Level], chains: Sequence[Chain], means: np.ndarray, grid: Grid) -> dict[Fit, TreeEnsemble]:
-    """Sort the nodes out by fit, and turn bins and units back into feature and label values."""
+    """Sort the nodes out by fit, and turn their bins back into thresholds."""
     nodes = Level(*map(np.concatenate, zip(*levels)))
     sizes = [level.chain.size for level in levels]
     is_leaf = nodes.child < 0
@@ -244,43 +278,23 @@ def _assemble(levels: list[Level], chains: Sequence[Chain], means: np.ndarray, g
     for fit, number in first_chain.items():
         own = np.flatnonzero(owner == number)
         renumbered[own] = np.arange(own.size)
-        # Counting in units can put a mean a hair outside the labels' range.
-        base = float(np.clip(means[number] * grid.unit, grid.min_label, grid.max_label))
-        value = nodes.value[own] * grid.unit
         ensembles[fit] = TreeEnsemble(
             list(grid.features),
-            base if fit.recipe.is_boosted else None,
+            float(means[number]) if fit.recipe.is_boosted else None,
             np.flatnonzero(is_root[own]).astype(np.int32),
             np.maximum(nodes.feature[own], 0).astype(np.int32),
             threshold[own],
             renumbered[left[own]],
-            value if fit.recipe.is_boosted else np.clip(value, grid.min_label, grid.max_label),
+            nodes.value[own] if fit.recipe.is_boosted else grid.within_labels(nodes.value[own]),
         )
     return ensembles
 
 
-def _sum_by_key(keys: np.ndarray, count: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add each column's count and total to all its keys. Keys index a table directly unless they are too spread out."""
-    n_slots, distinct = int(keys.max(initial=0)) + 1, None
-    if n_slots > 8 * keys.size:
-        distinct, keys = np.unique(keys, return_inverse=True)
-        n_slots = distinct.size
-    counts, totals = np.zeros((2, n_slots), np.int64)
-    for line in keys:
-        np.add.at(counts, line, count)
-        np.add.at(totals, line, total)
-    occupied = np.flatnonzero(counts > 0)
-    return occupied if distinct is None else distinct[occupied], counts[occupied], totals[occupied]
-
-
-def _split_bits(values: np.ndarray, n_low_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return values >> n_low_bits, values & (1 << n_low_bits) - 1
-
-
-def _uniform(tags: np.ndarray, trees: np.ndarray, seed: int) -> np.ndarray:
-    """A number in [0, 1) per tree and tag that depends on nothing else (SplitMix64; Steele, Lea and Flood 2014)."""
-    streams = (trees[:, None] + (seed << 32) + 1).astype(np.uint64)
-    mixed = tags.astype(np.uint64) + streams * 0x9E3779B97F4A7C15
-    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-    return (mixed >> 11) * 2.0**-53
+def _sum_by_key(keys: np.ndarray, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add each column's tally to all of its keys; give the keys that get any rows, in order, and their sums."""
+    order = keys.argsort(axis=None)
+    ordered = keys.ravel()[order]
+    starts = run_starts(ordered)
+    sums = np.add.reduceat(np.tile(tally, len(keys))[order], starts)
+    occupied = np.flatnonzero(sums.real > 0)
+    return ordered[starts[occupied]], sums[occupied]

@@ -51,6 +51,12 @@ _PAIRS_PER_BATCH = 40_000
 _CHAINS_PER_PASS = 96
 _STAGES_PER_CHECKPOINT = 4
 
+_SLOT = ("lane", "bin", "label_bin")
+_HISTOGRAM_SCHEMA = "lane bigint, bin bigint, label_bin bigint, count double, total double"
+_SPLITS_SCHEMA = (
+    "node bigint, feature bigint, bin bigint, count double, total double, left_count double, left_total double"
+)
+
 
 class PooledTrees:
     """Fits and cross-validates tree recipes on one training table, which is binned once for all of them.
@@ -100,7 +106,7 @@ class PooledTrees:
                 corners, errors = binning.lower_corners(cells, grid), []
                 for fit, model in models.items():
                     held_out = cells.fold == fit.held_out
-                    mean, spread = batch["mean"].to_numpy()[held_out], batch["spread"].to_numpy()[held_out]
+                    mean, spread = cells.mean[held_out], batch["spread"].to_numpy()[held_out]
                     predicted = model.predict(corners[held_out], [recipe.n_trees for recipe in groups[fit.recipe]])
                     errors.extend((predicted - mean) ** 2 @ cells.count[held_out] + spread.sum())
                 yield pa.record_batch({"number": np.arange(len(errors)), "error": np.array(errors, float)})
@@ -181,7 +187,7 @@ def _grow_on_copies(cells: DataFrame, n_cells: int, fits: Sequence[Fit], grid: G
         ]
         return pa.Table.from_pylist(records, arrow_schema)
 
-    copies = cells.drop("mean", "spread").withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    copies = cells.drop("spread").withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
     grown = copies.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(grow_share, schema)
     table = grown.toArrow().sort_by("batch")
     return join_parts(zip((fits[number] for number in table["fit"].to_pylist()), TreeEnsemble.from_table(table)))
@@ -189,10 +195,11 @@ def _grow_on_copies(cells: DataFrame, n_cells: int, fits: Sequence[Fit], grid: G
 
 def _grow_on_partitions(cells: DataFrame, fits: Sequence[Fit], grid: Grid) -> dict[Fit, TreeEnsemble]:
     """Leave the cells where they are, and aggregate a histogram for each level of each batch of trees."""
-    per_fold = [np.array(values) for values in zip(*cells.groupBy(FOLD).sum("count", "total").collect())]
+    total = F.rint(F.col("count") * F.col("mean") / grid.unit) * grid.unit
+    per_fold = [np.array(values) for values in zip(*cells.groupBy(FOLD).agg(F.sum("count"), F.sum(total)).collect())]
     parts = []
     for chains in in_step(fits, _CHAINS_PER_PASS):
-        means = training_means(chains, *per_fold)
+        means = grid.within_labels(training_means(chains, *per_fold))
         parts += grow(_PartitionedFrontier(cells, chains, means, grid), chains, means, grid).items()
     return join_parts(parts)
 
@@ -205,7 +212,7 @@ class _PartitionedFrontier:
     """
 
     def __init__(self, cells: DataFrame, chains: Sequence[Chain], means: np.ndarray, grid: Grid):
-        self._cells = cells.drop("mean", "spread").withColumn("fitted", F.lit(means.tolist()))
+        self._cells = cells.drop("spread").withColumn("fitted", F.lit(means.tolist()))
         self._chains, self._grid = chains, grid
         self._moves: list[methodcaller] = []
 
@@ -220,18 +227,19 @@ class _PartitionedFrontier:
 
     def splits(self) -> Splits:
         n_features, recipe = len(self._grid.features), self._chains[0].fit.recipe
-        slot = list(Histogram._fields[:3])
+        schema = StructType.fromDDL(_SPLITS_SCHEMA)
 
         def split_nodes(entries: pa.Table) -> pa.Table:
-            ordered = entries.sort_by([(name, "ascending") for name in slot])
-            histogram = Histogram(*(ordered[name].to_numpy() for name in Histogram._fields))
-            return pa.table(best_splits(histogram, n_features, recipe)._asdict())
+            *slot, count, total = (column.to_numpy() for column in entries.sort_by([(c, "ascending") for c in _SLOT]))
+            *choice, whole, left = best_splits(Histogram(*slot, count + total * 1j), n_features, recipe)
+            return pa.table([*choice, whole.real, whole.imag, left.real, left.imag], names=schema.names)
 
-        partial = self._after_replay(_histogram_batch, _all_bigint(Histogram._fields))
-        histogram = partial.groupBy(*slot).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+        partial = self._after_replay(_histogram_batch, _HISTOGRAM_SCHEMA)
+        histogram = partial.groupBy(*_SLOT).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
         share = F.floor(F.col("lane") / n_features) % shuffle_partitions(histogram.sparkSession)
-        found = histogram.groupBy(share).applyInArrow(split_nodes, _all_bigint(Splits._fields)).toArrow()
-        return Splits(*(column.to_numpy() for column in found.columns))
+        found = histogram.groupBy(share).applyInArrow(split_nodes, schema).toArrow()
+        *choice, count, total, left_count, left_total = (column.to_numpy() for column in found)
+        return Splits(*choice, count + total * 1j, left_count + left_total * 1j)
 
     def _after_replay(
         self, report: Callable[[pa.RecordBatch, CellFrontier], pa.RecordBatch], schema: StructType | str
@@ -241,7 +249,7 @@ class _PartitionedFrontier:
         def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 fitted = batch["fitted"].flatten().to_numpy().reshape(batch.num_rows, -1).T
-                frontier = CellFrontier(binning.read_cells(batch, grid), chains, fitted)
+                frontier = CellFrontier(binning.read_cells(batch, grid), chains, grid, fitted)
                 for move in moves:
                     move(frontier)
                 yield report(batch, frontier)
@@ -250,14 +258,11 @@ class _PartitionedFrontier:
 
 
 def _histogram_batch(_: pa.RecordBatch, frontier: CellFrontier) -> pa.RecordBatch:
-    return pa.record_batch(frontier.histogram()._asdict())
+    *slot, tally = frontier.histogram()
+    return pa.record_batch([*slot, tally.real, tally.imag], names=[*_SLOT, "count", "total"])
 
 
 def _with_fitted(batch: pa.RecordBatch, frontier: CellFrontier) -> pa.RecordBatch:
     fitted = frontier.fitted
     lists = pa.ListArray.from_arrays(np.arange(0, fitted.size + 1, len(fitted)), fitted.T.ravel())
     return batch.drop_columns("fitted").append_column("fitted", lists)
-
-
-def _all_bigint(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} bigint" for name in names)
