@@ -55,7 +55,7 @@ def best_splits(histogram: Histogram, n_features: int, recipe: TreeRecipe) -> Sp
     first_lanes = run_starts(lane[starts] // n_features)
     best = _first_maxima(gain, starts[first_lanes])
     node, feature = np.divmod(lane[best], n_features)
-    feature[gain[best] <= 0] = -1
+    feature[~_helps(gain[best], left[best], whole[first_lanes], recipe)] = -1
     next_bin = bins.take(best + 1, mode="clip")
     return Splits(node, feature, (bins[best] + next_bin - 1) // 2, whole[first_lanes], left[best])
 
@@ -68,7 +68,7 @@ def best_splits_of_table(table: np.ndarray, recipe: TreeRecipe) -> Splits:
     feature, bins = np.divmod(best, table.shape[2])
     left_tally = left[node, feature, bins]
     next_bin = (left[node, feature].real > left_tally.real[:, None]).argmax(axis=1)
-    feature[gain[node, best] <= 0] = -1
+    feature[~_helps(gain[node, best], left_tally, left[:, 0, -1], recipe)] = -1
     return Splits(node, feature, (bins + next_bin - 1) // 2, left[:, 0, -1], left_tally)
 
 
@@ -91,6 +91,14 @@ def _gain(left: np.ndarray, whole: np.ndarray, recipe: TreeRecipe) -> np.ndarray
     return (left.imag * right.real - right.imag * left.real) ** 2 / (left.real * right.real + 1e-30)
 
 
+def _helps(gain: np.ndarray, left: np.ndarray, whole: np.ndarray, recipe: TreeRecipe) -> np.ndarray:
+    """Whether a split is worth making. Means that lie within one unit of each other differ only by rounding."""
+    if recipe.criterion == ABSOLUTE_ERROR:
+        return gain > 0
+    right = whole - left
+    return (gain > 0) & (abs(left.imag * right.real - right.imag * left.real) > left.real * right.real)
+
+
 def _absolute_error_gain(histogram: Histogram, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     cuts = np.flatnonzero((np.diff(histogram.lane) == 0) & (np.diff(histogram.bin) != 0)) + 1
     lanes = np.searchsorted(starts, cuts) - 1

@@ -61,10 +61,7 @@ def nearest_neighbours(
     found = _search_boxes(at_home, boxed, k, max_box_points)
     if cuts:
         found = materialize(found, "home-neighbours").withColumn("id", F.struct(*(f"query.{c}" for c in query_key)))
-        radius = F.sqrt(F.element_at("neighbours", k)["squared_distance"]) * (_ROUNDING_MARGIN / slack)
-        setting_out = found.select("id", "at", radius.alias("radius"), found.box.alias("home"), found.origin.alias("box"))
-        visits = _route(setting_out, cuts, F.col("radius")).where(F.col("box") != F.col("home"))
-        visits = materialize(visits.select("box", "at", F.col("id").alias("query")), "box-visits")
+        visits = materialize(_other_boxes_in_reach(found, cuts, k, slack), "box-visits")
         found = _merge(found, _search_boxes(visits, boxed, k, max_box_points), k)
     return found.select("query.*", "neighbours")
 
@@ -139,6 +136,16 @@ def _route(rows: DataFrame, passes: Sequence[DataFrame], radius: Column) -> Data
     return reduce(through, passes, rows)
 
 
+def _other_boxes_in_reach(found: DataFrame, passes: Sequence[DataFrame], k: int, slack: float) -> DataFrame:
+    """One row per query and further box that may hold a nearer point. Whoever found fewer than ``k`` has seen all."""
+    radius = F.sqrt(F.get("neighbours", k - 1)["squared_distance"]) * (_ROUNDING_MARGIN / slack)
+    setting_out = found.select(
+        F.col("origin").alias("box"), "at", F.col("id").alias("query"), F.col("box").alias("home"), radius.alias("reach")
+    )
+    visits = _route(setting_out.dropna(subset=["reach"]), passes, F.col("reach"))
+    return visits.where(F.col("box") != F.col("home")).drop("home", "reach")
+
+
 def _search_boxes(queries: DataFrame, points: DataFrame, k: int, queries_per_task: int) -> DataFrame:
     """Add each query's ``neighbours`` within its box. A box with very many queries is searched by many tasks."""
     neighbour = StructType([StructField("squared_distance", DoubleType()), *points.schema["point"].dataType])

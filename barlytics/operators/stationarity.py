@@ -77,8 +77,11 @@ def adf_per_series(series: Series, column: str, chunk_values: int = CHUNK_VALUES
     """Test the non-null values of series of any length. No task holds more than a chunk or a few factors of one."""
 
     @F.pandas_udf("array<double>")
-    def factor_each(chunks: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([_factor(chunk, _max_lag(n)).ravel() for chunk, n in zip(chunks, lengths)])
+    def factor_each(chunks: pd.Series, numbers: pd.Series, lengths: pd.Series) -> pd.Series:
+        # The overlap suits the longest series. A shorter one skips what it does not need, or rows would count twice.
+        lags = lengths.map(_max_lag)
+        surplus = (overlap - lags - 1) * (numbers > 0)
+        return pd.Series([_factor(chunk[skip:], lag).ravel() for chunk, skip, lag in zip(chunks, surplus, lags)])
 
     @F.pandas_udf("array<double>")
     def merge_each(groups: pd.Series, lengths: pd.Series) -> pd.Series:
@@ -96,7 +99,7 @@ def adf_per_series(series: Series, column: str, chunk_values: int = CHUNK_VALUES
         series.key,
         "n",
         "chunk",
-        factor_each("values", "n").alias("factor"),
+        factor_each("values", "chunk", "n").alias("factor"),
         F.when(F.col("chunk") == 0, F.slice("values", 1, overlap)).alias("opening"),
     )
     gathered = (F.collect_list("factor").alias("factors"), F.first("opening", ignorenulls=True).alias("opening"))

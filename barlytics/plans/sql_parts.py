@@ -62,7 +62,9 @@ model_table AS (
 
 BY_DATE = "PARTITION BY symbol ORDER BY trade_date"
 VALUES = each("{field}")
-_WITHOUT_NAN = each("CASE WHEN NOT isnan({field}) THEN {field} END AS {field}")
+
+# DuckDB can wrongly rule out isnan() from a Parquet file's statistics, so NaN is found with isfinite().
+_WITHOUT_NAN = each("CASE WHEN isfinite({field}) THEN {field} END AS {field}")
 
 BARS = f"bars AS (SELECT DISTINCT symbol, trade_date, {_WITHOUT_NAN} FROM daily_bars)"
 
@@ -95,11 +97,12 @@ panels AS (
 )"""
 
 _FIRST_ENTRY = "list_filter(form_fields, lambda entry: entry.field_name = '{heading}')[1] AS {field}"
+_ENTRY_VALUE = "CASE WHEN isfinite(entries.{field}.field_value) THEN entries.{field}.field_value END AS {field}"
 
 REQUEST_INPUTS = f"""
 request_inputs AS (
   SELECT DISTINCT request_id, symbol, trade_date,
-         {each("nullif(entries.{field}.field_value, 'NaN'::DOUBLE) AS {field}", MODEL_INPUTS)},
+         {each(_ENTRY_VALUE, MODEL_INPUTS)},
          concat_ws(',', {each("CASE WHEN entries.{field} IS NULL THEN '{heading}' END", MODEL_INPUTS)}) AS missing_names
   FROM (SELECT *, {each(_FIRST_ENTRY, MODEL_INPUTS)} FROM score_requests) AS entries
 )"""
@@ -107,7 +110,7 @@ request_inputs AS (
 PAIRS = f"""{BARS},
 predictions AS (
   SELECT log.*, close_price AS actual
-  FROM (SELECT DISTINCT * REPLACE (if(isnan(predicted), NULL, predicted) AS predicted) FROM prediction_log) AS log
+  FROM (SELECT DISTINCT * REPLACE (if(isfinite(predicted), predicted, NULL) AS predicted) FROM prediction_log) AS log
   LEFT JOIN bars USING (symbol, trade_date)
 ),
 pairs AS (SELECT * FROM predictions WHERE actual IS NOT NULL AND predicted IS NOT NULL)"""
