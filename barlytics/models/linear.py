@@ -136,9 +136,12 @@ class GroupLinearModels:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` and ``n_train``. They are null for a group that has no model."""
+        return look_up(rows, self.table, [self.by]).withColumn(PREDICTED, self.prediction()).drop("intercept", "slopes")
+
+    def prediction(self) -> Column:
+        """The prediction for rows that have been joined with the table."""
         slopes = [F.col("slopes")[position] for position in range(len(self.features))]
-        prediction = _prediction(self.features, F.col("intercept"), slopes)
-        return look_up(rows, self.table, [self.by]).withColumn(PREDICTED, prediction).drop("intercept", "slopes")
+        return _prediction(self.features, F.col("intercept"), slopes)
 
 
 class FoldScore(NamedTuple):

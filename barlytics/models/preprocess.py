@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.numbers import all_equal
+from barlytics.functions.numbers import all_equal, exact_quantile
 from barlytics.operators.joins import look_up
 from barlytics.operators.medians import exact_medians
 from barlytics.schema import MODEL_INPUTS, SPLIT, SYMBOL, TRAIN
@@ -102,7 +102,7 @@ class GroupPreprocessors:
     @classmethod
     def fit(cls, train: DataFrame, by: str, fields: Sequence[str] = MODEL_INPUTS) -> "GroupPreprocessors":
         """Learn from each group's training rows. Groups must be of bounded size, like a symbol's days or a file."""
-        figures = F.struct(*(_figures(field, F.median(field)) for field in fields))
+        figures = F.struct(*(_figures(field, exact_quantile(F.col(field).cast("double"), 0.5)) for field in fields))
         return cls(train.groupBy(by).agg(figures.alias("figures")), by)
 
     def stored(self) -> "GroupPreprocessors":
@@ -111,12 +111,15 @@ class GroupPreprocessors:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the scaled columns. They are null for a group that has no figures."""
+        return look_up(rows, self.table, [self.by]).withColumns(self.scaled_columns()).drop("figures")
+
+    def scaled_columns(self) -> dict[str, Column]:
+        """The scaled columns of rows that have been joined with the table."""
         figures = {field: F.col("figures")[field] for field in self.table.schema["figures"].dataType.names}
-        scaled = {
+        return {
             scaled_name(field): _scaled(field, own["fill_value"], own["mean_value"], own["scale_value"])
             for field, own in figures.items()
         }
-        return look_up(rows, self.table, [self.by]).withColumns(scaled).drop("figures")
 
 
 def fill_within_symbols(bars: DataFrame, fields: Sequence[str] = MODEL_INPUTS) -> DataFrame:

@@ -1,12 +1,12 @@
 """Reducing training rows to a joint histogram of their features.
 
 Once each feature has a fixed set of candidate thresholds, rows that fall into the same bins go the same way in
-every tree. Such a cell can stand in for its rows exactly, by their number and their mean label. Two scans
+every tree. Such a cell can stand in for its rows exactly, by their number and their mean label. Three scans
 build the cells, and however many trees are then grown, the rows are not read again.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,28 +14,38 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.functions.numbers import magnitude_bucket
 from barlytics.models.base import FitError
 from barlytics.models.trees.growth import Cells, Grid
 from barlytics.schema import FOLD, LABEL
 
-MAX_BINS = 64
+DEFAULT_BINS = 64
 LABEL_BINS = 512
 
-# Values are first tallied in buckets of this many per doubling, which bounds the tally whatever the data.
-_BUCKETS_PER_OCTAVE = 1024
+# These features say little about the level of the close, yet vary freely at any price, so that each of their bins
+# multiplies the number of cells. They get fewer bins unless the caller decides otherwise.
+COARSE_FEATURE_BINS = {"volume": 8, "volume_scaled": 8, "close_std_5": 8}
 
+_BUCKETS_PER_OCTAVE = 128
 
-def propose_grid(rows: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS) -> tuple[Grid, np.ndarray]:
+
+def propose_grid(
+    rows: DataFrame, features: Sequence[str], bins_by_feature: Mapping[str, int] = COARSE_FEATURE_BINS
+) -> tuple[Grid, np.ndarray]:
     """Candidate thresholds for the features, and the thresholds that bin the label.
 
     Half of a column's thresholds follow its quantiles and half its range, so that neither the bulk nor a thin tail
     is lumped together. Each column's are offset a little, so that near-equal columns such as open and high
-    complement one another. They come from exact counts and do not depend on how the rows are partitioned.
+    complement one another. They come from exact counts of narrow buckets around the column's mean, and so do not
+    depend on how the rows are partitioned.
     """
-    columns = [*features, LABEL]
-    values = rows.select(F.posexplode(F.array(*(F.col(c).cast("double") for c in columns))).alias("column", "value"))
-    bucket = F.floor(F.log2(F.abs("value")) * _BUCKETS_PER_OCTAVE)
-    tally = values.groupBy("column", F.signum("value"), bucket).agg(
+    columns = [F.col(name).cast("double") for name in (*features, LABEL)]
+    means = list(rows.agg(*map(F.avg, columns)).first())
+    if None in means:
+        raise FitError("There are no training rows")
+    values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value"))
+    bucket = magnitude_bucket(F.col("value") - F.lit(means)[F.col("column")].cast("float"), _BUCKETS_PER_OCTAVE)
+    buckets = values.groupBy("column", bucket).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
@@ -44,13 +54,11 @@ def propose_grid(rows: DataFrame, features: Sequence[str], max_bins: int = MAX_B
     lowest, highest = F.min("low").over(whole), F.max("high").over(whole)
     by_rank = F.sum("count").over(ascending) / F.sum("count").over(whole)
     by_range = F.try_divide(F.col("high") - lowest, highest - lowest)
-    n_bins = F.when(F.col("column") == len(features), LABEL_BINS).otherwise(max_bins)
+    n_bins = F.lit([*(bins_by_feature.get(name, DEFAULT_BINS) for name in features), LABEL_BINS])[F.col("column")]
     spaced = F.floor((by_rank + by_range) / 2 * (n_bins - 1) + F.col("column") / len(columns))
-    few_values = F.count("*").over(whole) <= n_bins
-    binned = tally.withColumn("bin", F.when(few_values, F.row_number().over(ascending)).otherwise(spaced))
+    few_buckets = F.count("*").over(whole) <= n_bins
+    binned = buckets.withColumn("bin", F.when(few_buckets, F.row_number().over(ascending)).otherwise(spaced))
     bins = binned.groupBy("column", "bin").agg(F.min("low"), F.max("high"), F.sum("count")).drop("bin").collect()
-    if not bins:
-        raise FitError("There are no training rows")
 
     column, low, high, count = map(np.array, zip(*sorted(bins)))
     thresholds = [midpoints(high[column == c][:-1], low[column == c][1:]) for c in range(len(columns))]

@@ -68,11 +68,11 @@ class PooledTrees:
         self,
         train: DataFrame,
         features: Sequence[str],
-        max_bins: int = binning.MAX_BINS,
+        bins_by_feature: Mapping[str, int] = binning.COARSE_FEATURE_BINS,
         max_copied_cells: int = MAX_COPIED_CELLS,
     ):
         self._rows = train if FOLD in train.columns else train.withColumn(FOLD, F.lit(0))
-        self._grid, self._label_thresholds = binning.propose_grid(train, features, max_bins)
+        self._grid, self._label_thresholds = binning.propose_grid(train, features, bins_by_feature)
         self._max_copied_cells = max_copied_cells
         self._cell_tables: dict[bool, tuple[DataFrame, int]] = {}
         self._building = {False: Lock(), True: Lock()}

@@ -12,7 +12,7 @@ MAX_HOT_KEYS = 10_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Add to each of ``rows`` the columns of its match in ``table``, whose keys are unique and not null.
+    """Add to each of ``rows`` the columns of its match in ``table``, whose keys are unique. Null matches null.
 
     Adaptive execution splits a hot key's partition only if both sides come straight from a shuffle, and ``table``
     usually comes from an aggregation on this very key. Joining on the key packed into a struct gives it a shuffle
@@ -38,6 +38,6 @@ def salt_hot_keys(
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot_keys, list(key), "left").withColumn(SALT, F.pmod(F.hash(*spread_by), salts))
-    copied = partners.join(hot_keys, list(key), "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = look_up(rows, hot_keys, key).withColumn(SALT, F.pmod(F.hash(*spread_by), salts))
+    copied = look_up(partners, hot_keys, key).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("_salts"), copied.drop("_salts")

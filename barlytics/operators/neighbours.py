@@ -8,7 +8,6 @@ The cuts live in tables that rows join against, so no part of the structure has
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from barlytics.operators.joins import SALT, salt_hot_keys
+from barlytics.operators.joins import SALT, look_up, salt_hot_keys
 from barlytics.session import shuffle_partitions
 from barlytics.sources.scratch import materialize
 
@@ -27,7 +26,8 @@ MAX_BOX_POINTS = 8192
 _DEPTH_PER_PASS = 8
 _GUIDE_POINTS = 8192
 
-_QUERIES_PER_BLOCK = 64
+_PAIRS_PER_BLOCK = 131_072
+_PRODUCT_ERROR = 1e-13
 # Radii are widened by this factor, so that rounding never hides a point at exactly the k-th distance.
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -52,12 +52,13 @@ def nearest_neighbours(
     """
     located = _locate(points, features, within, F.struct(*describe_by).alias("point"))
     # Of points at one spot only the first k can ever be chosen, and no cut could separate the rest.
-    rank_on_spot = F.row_number().over(Window.partitionBy("box", "at").orderBy("point"))
+    # The leading hash only makes the sort cheap.
+    rank_on_spot = F.row_number().over(Window.partitionBy(F.xxhash64("at"), "box", "at").orderBy("point"))
     useful = located.withColumn("rank", rank_on_spot).where(F.col("rank") <= k).drop("rank")
     boxed, cuts = _cut_into_boxes(materialize(useful, "points"), k, max_box_points)
 
     asking = _locate(queries, features, within, F.struct(*queries.columns).alias("query"))
-    at_home = _route(asking.withColumn("origin", F.col("box")), cuts, F.lit(0.0))
+    at_home = _route(asking.withColumn("origin", F.col("box")), cuts)
     found = _search_boxes(at_home, boxed, k, max_box_points)
     if cuts:
         found = materialize(found, "home-neighbours").withColumn("id", F.struct(*(f"query.{c}" for c in query_key)))
@@ -77,19 +78,20 @@ def _cut_into_boxes(points: DataFrame, k: int, max_box_points: int) -> tuple[Dat
     cuts_schema = StructType.fromDDL("box string, axes array<int>, limits array<double>")
 
     def cut_box(guides: pa.Table) -> pa.Table:
-        small_enough = max_box_points / 2 * guides.num_rows / guides["count"][0].as_py()
+        small_enough = max_box_points / 4 * guides.num_rows / guides["count"][0].as_py()
         axes, limits = _plan_cuts(_coordinates(guides), k, small_enough)
         cuts = pa.table([guides["box"][:1], [axes], [limits]], schema=to_arrow_schema(cuts_schema))
         return cuts if axes[1] >= 0 else cuts[:0]
 
     passes = []
     while not (crowded := points.groupBy("box").count().where(F.col("count") > max_box_points)).isEmpty():
-        guides = points.join(crowded, "box").where(F.pmod(F.xxhash64("at", "point"), "count") < _GUIDE_POINTS)
-        cuts = materialize(guides.drop("point").groupBy("box").applyInArrow(cut_box, cuts_schema), "box-cuts")
+        inside = look_up(points, materialize(crowded, "crowded-boxes"), ["box"], "inner")
+        guides = inside.where(F.pmod(F.xxhash64("at", "point"), "count") < _GUIDE_POINTS).drop("point")
+        cuts = materialize(guides.groupBy("box").applyInArrow(cut_box, cuts_schema), "box-cuts")
         if cuts.isEmpty():
             break
         passes.append(cuts)
-        points = materialize(_route(points, [cuts], F.lit(0.0)), "boxed-points")
+        points = materialize(_route(points, [cuts]), "boxed-points")
     return points, passes
 
 
@@ -114,26 +116,22 @@ def _plan_cuts(guides: np.ndarray, k: int, small_enough: float) -> tuple[np.ndar
     return axes, limits
 
 
-def _route(rows: DataFrame, passes: Sequence[DataFrame], radius: Column) -> DataFrame:
-    """Move each row from its box to every final box that comes within ``radius`` of it on each axis."""
+def _route(rows: DataFrame, passes: Sequence[DataFrame], reach: Column | None = None) -> DataFrame:
+    """Move each row on to the final box that holds it, or to all that come within ``reach`` of it on every axis."""
+    node = F.col("node")
+    # How far the row lies beyond the node's cut. At a leaf this is null, and the row stays where it is.
+    beyond = F.get("at", F.get("axes", node)) - F.get("limits", node)
 
-    def children_reached(node: Column) -> Column:
-        axis = F.coalesce(F.get("axes", node), F.lit(-1))
-        beyond = F.get("at", axis) - F.get("limits", node)
-        first, last = 2 * node + (beyond > radius).cast("int"), 2 * node + (beyond > -radius).cast("int")
-        return F.when(axis < 0, F.array(node)).otherwise(F.sequence(first, last))
+    def child(margin: Column | int) -> Column:
+        return F.coalesce(2 * node + (beyond > margin).cast("int"), node)
 
-    leaves = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_DEPTH_PER_PASS)),
-        F.array(F.lit(1)),
-        lambda nodes, _: F.flatten(F.transform(nodes, children_reached)),
-    )
-
-    def through(moving: DataFrame, cuts: DataFrame) -> DataFrame:
-        reached = moving.join(cuts, "box", "left").select(*rows.columns, F.explode(leaves).alias("leaf"))
-        return reached.withColumn("box", F.concat_ws("/", "box", "leaf")).drop("leaf")
-
-    return reduce(through, passes, rows)
+    step = child(0) if reach is None else F.explode(F.sequence(child(reach), child(-reach)))
+    for cuts in passes:
+        moving = look_up(rows, cuts, ["box"]).withColumn("node", F.lit(1))
+        for _ in range(_DEPTH_PER_PASS):
+            moving = moving.withColumn("node", step)
+        rows = moving.withColumn("box", F.concat_ws("/", "box", node)).select(*rows.columns)
+    return rows
 
 
 def _other_boxes_in_reach(found: DataFrame, passes: Sequence[DataFrame], k: int, slack: float) -> DataFrame:
@@ -172,30 +170,28 @@ def _neighbour_lists(asked: pa.Table, known: pa.Table, k: int) -> pa.Array:
 
 
 def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` nearest points and squared distances; the earlier point wins a tie.
+    """Each query's ``k`` nearest points in one box, and their squared distances; the earlier point wins a tie.
 
-    Both sides are sorted along the widest axis, and a block of queries meets only the stretch of points it can reach.
+    A matrix product ranks the points quickly but with rounding error. Only those that it cannot rule out, allowing
+    for that error, have their distance computed exactly.
     """
-    axis = np.argmax(np.ptp(points, axis=0))
-    along = np.argsort(points[:, axis])
-    line = points[along, axis]
-    chosen, distances = np.empty((len(queries), k), np.int64), np.empty((len(queries), k))
-    for block in np.array_split(np.argsort(queries[:, axis]), -(-len(queries) // _QUERIES_PER_BLOCK)):
-        spots = queries[block, axis]
-        first, last = np.searchsorted(line, spots[[0, -1]])
-        nearby = _squared_distances(queries[block], points[along[max(first - k, 0) : last + k]])
-        reach = np.sqrt(np.partition(nearby, k - 1)[:, k - 1]) * _ROUNDING_MARGIN
-        stretch = along[np.searchsorted(line, min(spots - reach)) : np.searchsorted(line, max(spots + reach), "right")]
-        squared = _squared_distances(queries[block], points[stretch])
-        rows, columns = np.nonzero(squared <= np.partition(squared, k - 1)[:, [k - 1]])
-        ranked = np.lexsort((stretch[columns], squared[rows, columns], rows))
-        best = ranked[np.searchsorted(rows, np.arange(len(block)))[:, None] + np.arange(k)]
-        chosen[block], distances[block] = stretch[columns[best]], squared[rows[best], columns[best]]
-    return chosen, distances
-
-
-def _squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(of_queries, of_points) ** 2 for of_queries, of_points in zip(queries.T, points.T))
+    centred = points - points.mean(axis=0)
+    lengths = (centred**2).sum(axis=1)
+    chosen, distances = [], []
+    for block in np.array_split(queries, -(-len(queries) * len(points) // _PAIRS_PER_BLOCK)):
+        offsets = block - points.mean(axis=0)
+        rough = -2 * offsets @ centred.T
+        rough += lengths
+        # The best of k different runs of points are k candidates, which bounds the k-th best of all.
+        run_starts = np.arange(0, len(points), max(1, len(points) // (8 * k)))
+        bound = np.partition(np.minimum.reduceat(rough, run_starts, axis=1), k - 1)[:, k - 1]
+        margin = _PRODUCT_ERROR * (lengths.max() + (offsets**2).sum(axis=1))
+        query, point = np.divmod(np.flatnonzero(rough <= (bound + margin)[:, None]), len(points))
+        exact = sum((block[query] - points[point]).T ** 2)
+        best = np.lexsort((exact, query))[np.searchsorted(query, np.arange(len(block)))[:, None] + np.arange(k)]
+        chosen.append(point[best])
+        distances.append(exact[best])
+    return np.vstack(chosen), np.vstack(distances)
 
 
 def _coordinates(rows: pa.Table) -> np.ndarray:

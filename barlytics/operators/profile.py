@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.numbers import sample_deviation
+from barlytics.functions.numbers import exact_quantile, sample_deviation
 from barlytics.schema import BAR_VALUES, SYMBOL, TRADE_DATE
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -37,11 +37,11 @@ def describe(rows: DataFrame, fields: Sequence[str] = BAR_VALUES, rank_error: fl
 
     def figures(field: str) -> list[Column]:
         value = F.col(field).cast("double")
-        levels = list(QUARTILES.values())
-        # Asking for twice the accuracy leaves room for the error that merging sketches adds.
-        quartiles = (
-            F.percentile_approx(value, levels, math.ceil(2 / rank_error)) if rank_error else F.percentile(value, levels)
-        )
+        if rank_error:
+            # Asking for twice the accuracy leaves room for the error that merging sketches adds.
+            quartiles = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(2 / rank_error))
+        else:
+            quartiles = [exact_quantile(value, level) for level in QUARTILES.values()]
         return [
             F.count(value).alias("n_values"),
             F.avg(value).alias("mean_value"),

@@ -14,8 +14,7 @@ from tests import brute_force
 from tests.support import KEY, column, to_pandas, to_spark
 
 
-@pytest.mark.parametrize("max_gathered", [10, 1_000_000])
-def test_medians_are_exact_on_awkward_distributions(spark, max_gathered):
+def test_medians_are_exact_on_awkward_distributions(spark):
     random = np.random.default_rng(0)
     groups = {
         "even": random.lognormal(0, 5, 30_000),
@@ -23,12 +22,15 @@ def test_medians_are_exact_on_awkward_distributions(spark, max_gathered):
         "two_spikes": np.repeat([1.0, 9.0], 5000),
         "spike_at_median": np.r_[np.zeros(8000), random.normal(0, 1, 9000)],
         "spike_beside_median": np.r_[np.zeros(5000), random.random(5000) + 1],
+        "last_bits": 1 + np.arange(1001) * 2.0**-52,
+        "nested_clusters": 1 + 10.0 ** -random.uniform(3, 15, 2000),
+        "signed_zeros": np.array([-1.0, -0.0, 0.0, 5e-324]),
         "constant": np.full(3000, 0.1),
         "four": np.array([1.0, 2.0, 4.0, 9.0, np.nan]),
         "lone": np.array([-3.0]),
     }
     values = pd.concat(pd.DataFrame({"name": name, "x": own}) for name, own in groups.items())
-    medians = exact_medians(to_spark(spark, values).repartition(5), ["name"], "x", max_gathered)
+    medians = exact_medians(to_spark(spark, values).repartition(5), ["name"], "x")
     assert dict(medians.collect()) == pytest.approx({name: np.nanmedian(own) for name, own in groups.items()}, rel=1e-15)
 
 

@@ -134,7 +134,7 @@ def test_thresholds_isolate_a_thin_tail_and_still_divide_the_bulk(spark):
     values = np.r_[np.random.default_rng(0).lognormal(3, 1, 20_000), [600_000.0] * 3]
     grid, _ = binning.propose_grid(to_spark(spark, pd.DataFrame({"a": values, "b": 1.0, "label": values})), ["a", "b"])
     sizes = np.bincount(np.searchsorted(grid.thresholds[0], values))
-    assert sizes[-1] == 3 and sizes.max() < 0.1 * values.size and sizes.size <= binning.MAX_BINS
+    assert sizes[-1] == 3 and sizes.max() < 0.1 * values.size and sizes.size <= binning.DEFAULT_BINS
     assert grid.thresholds[1].size == 0
 
 
