@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlytics.operators.cleaning import clean_bars
 from barlytics.operators.feed import RECENCY, current_bars, unkeyed_deliveries
-from barlytics.schema import BAR_KEY, BAR_SCHEMA, TABLE_SCHEMAS
+from barlytics.schema import BAR_KEY, BAR_SCHEMA, SYMBOL, TABLE_SCHEMAS, TRADE_DATE
 from barlytics.sources.keyed_table import KeyedTable
 
 
@@ -18,7 +18,7 @@ class BarStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         ddl = f"{BAR_SCHEMA}, fetched_at timestamp, delivery_id bigint, outcome string"
-        self.bars = KeyedTable(spark, f"{folder}/bars", ddl, BAR_KEY)
+        self.bars = KeyedTable(spark, f"{folder}/bars", ddl, (TRADE_DATE, SYMBOL))
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TABLE_SCHEMAS["bar_feed"], ["delivery_id"])
 
     def load_history(self, source: DataFrame) -> None:
@@ -32,7 +32,7 @@ class BarStore:
         Batches may come in any order and any number of times, so a merge that was stopped is simply run again.
         """
         incoming = current_bars(feed)
-        stored = self.bars_among(feed.select(*BAR_KEY)).select(
+        stored = self.bars_for(feed).select(
             *BAR_KEY, F.struct(*RECENCY).alias("stored"), (F.col("outcome") != "inserted").alias("in_history")
         )
         is_newer = F.col("stored.delivery_id").isNull() | (F.struct(*RECENCY) > F.col("stored"))
@@ -40,6 +40,12 @@ class BarStore:
         self.bars.upsert(incoming.join(stored, list(BAR_KEY), "left").where(is_newer).withColumn("outcome", outcome))
         self.quarantine.upsert(unkeyed_deliveries(feed))
 
-    def bars_among(self, keys: DataFrame) -> DataFrame:
-        """The stored bars that equal some row of ``keys`` in its columns. Few keys spare the store a shuffle."""
-        return self.bars.read().join(keys.distinct(), keys.columns, "left_semi")
+    def bars_for(self, rows: DataFrame) -> DataFrame:
+        """The stored bars with the symbol and date of any of ``rows``.
+
+        Their dates, which the calendar bounds, go to the scan as a filter, so that it skips the store's other days.
+        """
+        keys = rows.select(*BAR_KEY).dropna()
+        days = [f"DATE '{day}'" for (day,) in keys.select(F.col(TRADE_DATE).cast("string")).distinct().collect()]
+        on_those_days = F.expr(f"{TRADE_DATE} IN ({', '.join(days)})") if days else F.lit(False)
+        return self.bars.read(lambda bars: bars.where(on_those_days).join(keys.distinct(), list(BAR_KEY), "left_semi"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlytics.operators import profile, resample, smoothing, stationarity
 from barlytics.schema import SYMBOL, TRADE_DATE
-from barlytics.session import map_concurrently
+from barlytics.session import cores, map_concurrently
 from barlytics.sources.folders import publishing, write_table
 from barlytics.sources.tables import DateRange, bars_during
 
@@ -29,6 +29,8 @@ REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "expanding_mean": smoothing.expanding_open_mean,
 }
 
+_BARS_PER_PART = 4_000_000
+
 
 def explore(source: DataFrame, period: DateRange, report_dir: str) -> DataFrame:
     """Publish all ``REPORTS`` on the period's bars, and a ``summary`` per symbol drawn from them, which it returns.
@@ -36,18 +38,23 @@ def explore(source: DataFrame, period: DateRange, report_dir: str) -> DataFrame:
     The bars are shuffled by symbol once and cached, so that the reports need no further shuffle of them.
     """
     spark = source.sparkSession
-    bars = bars_during(source, period).repartition(SYMBOL).sortWithinPartitions(SYMBOL, TRADE_DATE).persist()
+    n_parts = max(cores(spark), source.count() // _BARS_PER_PART)
+    bars = bars_during(source, period).repartition(n_parts, SYMBOL).sortWithinPartitions(SYMBOL, TRADE_DATE).persist()
     try:
         with publishing(spark, report_dir) as version:
-            written = map_concurrently(spark, lambda name: write_table(REPORTS[name](bars), f"{version}/{name}"), REPORTS)
-            return write_table(_summary(dict(zip(REPORTS, written))), f"{version}/summary")
+
+            def write_report(name: str) -> DataFrame:
+                return write_table(REPORTS[name](bars), f"{version}/{name}")
+
+            written = dict(zip(REPORTS, map_concurrently(spark, write_report, REPORTS)))
+            return write_table(_summary(written), f"{version}/summary")
     finally:
         bars.unpersist()
 
 
 def _summary(reports: Mapping[str, DataFrame]) -> DataFrame:
-    of_open = F.col("field_name") == "open_price"
-    earliest_peak = F.min_by("month_end", F.when(F.col("max_open").isNotNull(), F.struct(-F.col("max_open"), "month_end")))
+    of_open, peak = F.col("field_name") == "open_price", F.col("max_open")
+    earliest_peak = F.min_by("month_end", F.when(peak.isNotNull(), F.struct(-peak, "month_end")))
     last_mean = F.max_by("open_mean_30", TRADE_DATE)
     parts = [
         reports["profile_columns"].where(of_open).selectExpr(SYMBOL, "n_rows AS n_days", "first_date", "last_date"),

@@ -2,18 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.jobs.bar_store import BarStore
-from barlytics.operators.features import model_table
+from barlytics.operators.features import HISTORY_ROWS, model_table
 from barlytics.operators.feed import names_a_bar
 from barlytics.schema import BAR_KEY, SYMBOL, TRADE_DATE
 from barlytics.sources.keyed_table import KeyedTable
 
 
 class FeatureStore:
-    """A bar store and the table that ``derive`` makes of it, in which a row depends only on its symbol's past."""
+    """A bar store and the table that ``derive`` makes of it, from each bar and at most ``HISTORY_ROWS`` before it."""
 
     def __init__(self, spark: SparkSession, folder: str, derive: Callable[[DataFrame], DataFrame] = model_table):
         self.bar_store = BarStore(spark, folder)
@@ -33,8 +33,14 @@ class FeatureStore:
         """
         self.bar_store.merge(feed)
         touched = feed.where(names_a_bar()).groupBy(SYMBOL).agg(F.min(TRADE_DATE).alias("first_change"))
+        is_affected = F.col(TRADE_DATE) >= F.col("first_change")
+        histories = self.bar_store.bars.read(lambda bars: bars.join(touched, SYMBOL, "left_semi"))
+        derived = self._derive(_with_lead_in(histories.join(touched, SYMBOL), is_affected).drop("first_change"))
+        self.features.replace_part(lambda rows: rows.join(touched, SYMBOL).where(is_affected), derived)
 
-        def affected(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, SYMBOL).where(F.col(TRADE_DATE) >= F.col("first_change"))
 
-        self.features.replace_part(affected, self._derive(self.bar_store.bars_among(touched.select(SYMBOL))))
+def _with_lead_in(bars: DataFrame, is_affected: Column) -> DataFrame:
+    """The affected bars and the few before them that their windows read. The rest is dropped before any shuffle."""
+    # Each affected bar is ranked on its own, and a symbol's earlier bars are ranked together.
+    latest_first = Window.partitionBy(SYMBOL, F.when(is_affected, F.col(TRADE_DATE))).orderBy(F.desc(TRADE_DATE))
+    return bars.withColumn("rank", F.row_number().over(latest_first)).where(F.col("rank") <= HISTORY_ROWS).drop("rank")

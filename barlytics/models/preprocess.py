@@ -53,8 +53,8 @@ class Preprocessor:
             fills = {field: F.percentile_approx(field, 0.5, math.ceil(2 / rank_error)) for field in fields}
         else:
             stacked = values.unpivot([], list(fields), "field", "value")
-            medians = dict(exact_medians(stacked, ["field"], "value").collect())
-            fills = {field: _number(medians.get(field)) for field in fields}
+            medians = exact_medians(stacked, ["field"], "value")
+            fills = {field: _number(medians.get((field,))) for field in fields}
         learned = values.agg(*(_figures(field, fills[field]) for field in fields)).first()
         return cls({field: Figures(*learned[field]) for field in fields})
 
@@ -74,11 +74,8 @@ class Preprocessor:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The figures, one row per input."""
-        return small_table(
-            spark,
-            [(field, *figures) for field, figures in self.figures.items()],
-            "field_name string, n_values long, n_missing long, fill_value double, mean_value double, scale_value double",
-        )
+        ddl = "n_values bigint, n_missing bigint, fill_value double, mean_value double, scale_value double"
+        return small_table(spark, [(field, *own) for field, own in self.figures.items()], f"field_name string, {ddl}")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the figures to a folder that holds none yet."""

@@ -224,11 +224,11 @@ def grow(frontier: Frontier, chains: Sequence[Chain], means: np.ndarray, grid: G
     recipe = chains[0].fit.recipe
     rates = np.array([chain.fit.recipe.learning_rate if recipe.is_boosted else 1.0 for chain in chains])
     # A tree whose random draw came up empty adds nothing to a boosted model, and the mean to a forest.
-    without_rows = np.zeros_like(means) if recipe.is_boosted else means
+    if_empty = np.zeros_like(means) if recipe.is_boosted else means
     levels = []
     for stage in range(recipe.n_trees if recipe.is_boosted else 1):
         frontier.start_trees(stage)
-        levels += _grow_levels(frontier, recipe, rates * grid.unit, without_rows)
+        levels += _grow_levels(frontier, recipe, rates * grid.unit, if_empty)
     return _assemble(levels, chains, means, grid)
 
 
@@ -240,7 +240,7 @@ def join_parts(parts: Iterable[tuple[Fit, TreeEnsemble]]) -> dict[Fit, TreeEnsem
     return {fit: TreeEnsemble.joined(pieces) for fit, pieces in by_fit.items()}
 
 
-def _grow_levels(frontier: Frontier, recipe: TreeRecipe, rates: np.ndarray, without_rows: np.ndarray) -> Iterator[Level]:
+def _grow_levels(frontier: Frontier, recipe: TreeRecipe, rates: np.ndarray, if_empty: np.ndarray) -> Iterator[Level]:
     """One tree per chain, level by level, until no node splits. ``rates`` turn a tally's mean into a leaf's value."""
     chain, tally, depth = np.arange(rates.size), np.zeros(rates.size, complex), 0
     while chain.size:
@@ -251,7 +251,7 @@ def _grow_levels(frontier: Frontier, recipe: TreeRecipe, rates: np.ndarray, with
         parents = (feature >= 0).nonzero()[0]
         child = np.full(chain.size, -1)
         child[parents] = np.arange(0, 2 * parents.size, 2)
-        value = np.divide(rates[chain] * tally.imag, tally.real + recipe.l2, without_rows[chain], where=tally.real > 0)
+        value = np.divide(rates[chain] * tally.imag, tally.real + recipe.l2, if_empty[chain], where=tally.real > 0)
         level = Level(chain, feature, bins, child, value)
         frontier.descend(level)
         yield level

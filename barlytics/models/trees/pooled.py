@@ -37,7 +37,7 @@ from barlytics.models.trees.growth import (
 from barlytics.models.trees.recipe import ABSOLUTE_ERROR, TreeRecipe, group_by_largest
 from barlytics.operators.medians import exact_medians
 from barlytics.schema import FOLD, LABEL
-from barlytics.session import shuffle_partitions
+from barlytics.session import cores
 from barlytics.sources.scratch import materialize
 
 # The histogram is copied to tasks up to this many cells, which is about 50 MB.
@@ -112,7 +112,7 @@ class PooledTrees:
                 yield pa.record_batch({"number": np.arange(len(errors)), "error": np.array(errors, float)})
 
         cells = self._cells(with_label_bins=False)[0]
-        partial = cells.repartition(shuffle_partitions(cells.sparkSession), "tag").mapInArrow(
+        partial = cells.repartition(cores(cells.sparkSession), "tag").mapInArrow(
             squared_errors, "number bigint, error double"
         )
         fold_of = F.array(*(F.lit(fit.held_out) for fit in scored))
@@ -135,11 +135,13 @@ class PooledTrees:
             return {}
         leaves = F.array(*(F.when(F.col(FOLD) != fit.held_out, tree.leaf_id()) for fit, tree in trees.items()))
         placed = self._rows.select(LABEL, F.posexplode(leaves).alias("tree", "leaf")).dropna(subset=["leaf"])
-        leaf = ["tree", "leaf"]
-        centres = exact_medians(placed, leaf, LABEL) if by_median else placed.groupBy(*leaf).agg(F.avg(LABEL))
+        if by_median:
+            centres = exact_medians(placed, ["tree", "leaf"], LABEL)
+        else:
+            centres = {(tree, leaf): mean for tree, leaf, mean in placed.groupBy("tree", "leaf").avg(LABEL).collect()}
         values = [tree.value.copy() for tree in trees.values()]
-        for number, node, centre in centres.collect():
-            values[number][node] = centre
+        for (number, leaf), centre in centres.items():
+            values[number][leaf] = centre
         return {fit: replace(tree, value=value) for (fit, tree), value in zip(trees.items(), values)}
 
 
@@ -171,7 +173,7 @@ def _with_bounded_depth(fit: Fit) -> Fit:
 
 def _grow_on_copies(cells: DataFrame, n_cells: int, fits: Sequence[Fit], grid: Grid) -> dict[Fit, TreeEnsemble]:
     """Spread the trees over tasks, each of which receives all cells."""
-    width = shuffle_partitions(cells.sparkSession)
+    width = cores(cells.sparkSession)
     chains_per_task = math.ceil(len(in_step(fits, 1)) / width)
     batches = in_step(fits, max(1, min(chains_per_task, _PAIRS_PER_BATCH // n_cells)))
     n_tasks = min(width, len(batches))
@@ -236,7 +238,7 @@ class _PartitionedFrontier:
 
         partial = self._after_replay(_histogram_batch, _HISTOGRAM_SCHEMA)
         histogram = partial.groupBy(*_SLOT).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-        share = F.floor(F.col("lane") / n_features) % shuffle_partitions(histogram.sparkSession)
+        share = F.floor(F.col("lane") / n_features) % cores(histogram.sparkSession)
         found = histogram.groupBy(share).applyInArrow(split_nodes, schema).toArrow()
         *choice, count, total, left_count, left_total = (column.to_numpy() for column in found)
         return Splits(*choice, count + total * 1j, left_count + left_total * 1j)

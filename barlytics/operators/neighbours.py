@@ -137,9 +137,7 @@ def _route(rows: DataFrame, passes: Sequence[DataFrame], reach: Column | None =
 def _other_boxes_in_reach(found: DataFrame, passes: Sequence[DataFrame], k: int, slack: float) -> DataFrame:
     """One row per query and further box that may hold a nearer point. Whoever found fewer than ``k`` has seen all."""
     radius = F.sqrt(F.get("neighbours", k - 1)["squared_distance"]) * (_ROUNDING_MARGIN / slack)
-    setting_out = found.select(
-        F.col("origin").alias("box"), "at", F.col("id").alias("query"), F.col("box").alias("home"), radius.alias("reach")
-    )
+    setting_out = found.withColumn("reach", radius).selectExpr("origin box", "at", "id query", "box home", "reach")
     visits = _route(setting_out.dropna(subset=["reach"]), passes, F.col("reach"))
     return visits.where(F.col("box") != F.col("home")).drop("home", "reach")
 

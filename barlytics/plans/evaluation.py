@@ -69,9 +69,8 @@ scores AS (
   FROM pairs WHERE split_name = 'test' GROUP BY run_id, model_name
 )
 SELECT run_id, model_name, test_r2,
-       row_number() OVER (PARTITION BY run_id
-                          ORDER BY printf('%.10e', 1 - test_r2)::DOUBLE NULLS LAST, model_order, model_name)::INT AS place
-FROM scores
+       row_number() OVER (PARTITION BY run_id ORDER BY unexplained NULLS LAST, model_order, model_name)::INT AS place
+FROM (SELECT *, printf('%.10e', 1 - test_r2)::DOUBLE AS unexplained FROM scores)
 """
 
 

@@ -16,13 +16,13 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
-def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
+def local_session(n_cores: int = 8, memory: str = "4g") -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        SparkSession.builder.master(f"local[{n_cores}]")
         .appName("barlytics")
         .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.sql.shuffle.partitions", n_cores)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -31,10 +31,15 @@ def local_session(cores: int = 8, memory: str = "4g") -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, which operators take as the measure of the cluster's size."""
+    """The session's shuffle width: into how many parts to cut work that grows with the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once: into how many parts to cut work of a bounded size."""
+    return spark.sparkContext.defaultParallelism
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few tuples, such as scores or coefficients, as a local relation that needs no task to read."""
     schema = StructType.fromDDL(ddl)

@@ -61,22 +61,20 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     Location(spark, f"{version}/{_COMPLETE_MARKER}").write_json({})
 
 
-def published_versions(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The paths of the folder's complete versions, newest first."""
-    for number in sorted(_version_numbers(spark, folder), reverse=True):
-        version = _version_path(folder, number)
-        if Location(spark, f"{version}/{_COMPLETE_MARKER}").exists():
-            yield version
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the folder's newest complete version, if it has one."""
+    versions = (_version_path(folder, number) for number in sorted(_version_numbers(spark, folder), reverse=True))
+    return next((version for version in versions if Location(spark, f"{version}/{_COMPLETE_MARKER}").exists()), None)
 
 
 def is_published(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a complete version."""
-    return next(published_versions(spark, folder), None) is not None
+    return newest_version(spark, folder) is not None
 
 
 def current_version(spark: SparkSession, folder: str, holding: str = "published result") -> str:
     """The path of the newest complete version. ``holding`` names what is sought, for the error if there is none."""
-    version = next(published_versions(spark, folder), None)
+    version = newest_version(spark, folder)
     if version is None:
         raise FileNotFoundError(f"{folder} holds no {holding}")
     return version

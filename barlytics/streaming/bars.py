@@ -36,13 +36,11 @@ class LiveBars:
 class LiveMonthlyHighs:
     """Each symbol's number of bars and highest open per month."""
 
-    _KEY = (SYMBOL, "month_end")
-
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._store = BarStore(spark, folder)
         ddl = "symbol string, month_end date, n_days bigint, max_open double"
-        self._months = KeyedTable(spark, f"{folder}/months", ddl, self._KEY)
+        self._months = KeyedTable(spark, f"{folder}/months", ddl, (SYMBOL, "month_end"))
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following the feed."""
@@ -55,11 +53,10 @@ class LiveMonthlyHighs:
     def _update(self, batch: DataFrame) -> None:
         self._store.merge(batch)
         month = month_end(F.col(TRADE_DATE)).alias("month_end")
-        touched = batch.select(SYMBOL, month).distinct()
-        bars = self._store.bars.read().select(SYMBOL, month, "open_price").join(touched, list(self._KEY), "left_semi")
-        self._months.upsert(
-            bars.groupBy(*self._KEY).agg(F.count("*").alias("n_days"), F.max("open_price").alias("max_open"))
-        )
+        days_of_month = F.sequence(F.trunc("month_end", "month"), F.col("month_end"))
+        touched = batch.select(SYMBOL, month).distinct().withColumn(TRADE_DATE, F.explode(days_of_month))
+        months = self._store.bars_for(touched).groupBy(SYMBOL, month)
+        self._months.upsert(months.agg(F.count("*").alias("n_days"), F.max("open_price").alias("max_open")))
 
 
 class LiveCloseHistory:

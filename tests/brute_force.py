@@ -159,7 +159,8 @@ def adf(values):
 
     def regress(lag, first):
         steps = np.arange(first, n - 1)
-        terms = np.column_stack([np.ones(len(steps)), y[steps] - y[0], *(changes[steps - k] for k in range(1, lag + 1))])
+        earlier_changes = [changes[steps - back] for back in range(1, lag + 1)]
+        terms = np.column_stack([np.ones(len(steps)), y[steps] - y[0], *earlier_changes])
         coefficients = np.linalg.lstsq(terms, changes[steps])[0]
         return terms, coefficients, np.sum((changes[steps] - terms @ coefficients) ** 2)
 

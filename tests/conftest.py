@@ -10,7 +10,7 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4)
+    session = local_session(n_cores=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -35,8 +35,8 @@ def test_ingest_says_where_the_folders_are(spark, odd_dir, tmp_path, capsys):
         (["prepare"], "matrices/v00000001"),
         (["search", "--family", "linear"], "report/v00000001"),
         (["transform-exports"], "v00000001/matrices"),
-        (["refresh"], "features/v00000002/changes"),
-        (["follow", "bars"], "bars/v00000001/changes"),
+        (["refresh"], "features/v00000002"),
+        (["follow", "bars"], "bars/v00000001"),
         (["follow", "exports"], "receipts"),
     ],
 )

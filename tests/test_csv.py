@@ -27,7 +27,8 @@ def export_of(spark, train, test=None):
 
 
 def test_any_symbol_and_value_survives_a_round_trip(spark, tmp_path):
-    symbols = ["", " A ", "NA", "null", 'say "x", y', "a\nb", "a\r\nb", "a\rb", "#1", "back\\", "Symbol", "株", "007", '"']
+    symbols = ["", " A ", "NA", "null", 'say "x", y', "a\nb", "a\r\nb", "a\rb"]
+    symbols += ["#1", "back\\", "Symbol", "株", "007", '"']
     rows = [(s, day(n), 0.1 + 0.2, 5e-324, 1.797e308, None, -1.5, 2**63 - 1) for n, s in enumerate(symbols)]
     write_bars_csv(small_table(spark, rows, BAR_SCHEMA), f"{tmp_path}/bars")
     assert [tuple(row) for row in read_bars_csv(spark, f"{tmp_path}/bars").orderBy("trade_date").collect()] == rows
@@ -46,7 +47,7 @@ def test_missing_columns_are_named_with_train_before_test(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="train table lacks these columns: Low, Volume"):
         folders.read(spark)
     Path(folders.train).write_text(HEADER)
-    with pytest.raises(MissingColumnsError, match="test table lacks these columns: Open, Low, Adj Close, Volume, Close"):
+    with pytest.raises(MissingColumnsError, match="test table .*: Open, Low, Adj Close, Volume, Close$"):
         folders.read(spark)
 
 

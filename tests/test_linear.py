@@ -27,7 +27,8 @@ def test_pooled_coefficients(spark, data_dir):
 def test_dependent_features_get_the_smallest_slopes_in_their_own_units(spark):
     random = np.random.default_rng(0)
     x, volume = random.normal(100, 1, 50), random.integers(1, 100, 50) * 1e9
-    rows = pd.DataFrame({"x": x, "double_x": 2 * x, "constant": 7e9, "volume": volume, "label": 3 + 5 * x + volume / 1e9})
+    rows = pd.DataFrame({"x": x, "double_x": 2 * x, "constant": 7e9, "volume": volume})
+    rows["label"] = 3 + 5 * x + volume / 1e9
     model = LinearModel.fit(to_spark(spark, rows).repartition(9), ["x", "double_x", "constant", "volume"])
     np.testing.assert_allclose([model.intercept, *model.slopes], [3, 1, 2, 0, 1e-9], rtol=1e-9)
 

@@ -15,7 +15,7 @@ AXES = ["x", "y", "z"]
 def cloud(name, size, seed):
     random = np.random.default_rng(seed)
     coordinates = {
-        "round": lambda: random.normal(size=(size, 3)),
+        "ball": lambda: random.normal(size=(size, 3)),
         "lattice": lambda: random.integers(0, 7, (size, 3)),
         "one_wide_axis": lambda: random.random((size, 3)) * [1e9, 1, 1] * (random.random((size, 1)) < [0.6, 1, 1]),
         "a_third_on_one_spot": lambda: random.lognormal(0, 3, (size, 3)) * (random.random((size, 1)) < 2 / 3),
@@ -32,7 +32,7 @@ def field(lists, name):
     return [[neighbour[name] for neighbour in neighbours] for neighbours in lists]
 
 
-@pytest.mark.parametrize("shape", ["round", "lattice", "one_wide_axis", "a_third_on_one_spot"])
+@pytest.mark.parametrize("shape", ["ball", "lattice", "one_wide_axis", "a_third_on_one_spot"])
 def test_search_across_boxes_is_exact_including_ties(spark, shape):
     points, queries = cloud(shape, 2500, seed=1), cloud(shape, 600, seed=2)
     queries.loc[0, AXES] = -1e12
@@ -41,13 +41,13 @@ def test_search_across_boxes_is_exact_including_ties(spark, shape):
 
 
 def test_search_is_exact_after_several_passes_of_cutting(spark):
-    points, queries = cloud("round", 20_000, seed=1), cloud("round", 300, seed=2)
+    points, queries = cloud("ball", 20_000, seed=1), cloud("ball", 300, seed=2)
     found = search(spark, queries, points, max_box_points=50)
     assert field(found, "id") == brute_force.nearest(points[AXES], queries[AXES])[0].tolist()
 
 
 def test_search_stays_within_groups_even_when_they_are_cut(spark):
-    points, queries = cloud("round", 1000, seed=1), cloud("round", 100, seed=2)
+    points, queries = cloud("ball", 1000, seed=1), cloud("ball", 100, seed=2)
     points.loc[:2, "side"], queries.loc[0, "side"], queries.loc[1, "side"] = 2, 2, 3
     expected = []
     for _, query in queries.iterrows():
@@ -58,10 +58,10 @@ def test_search_stays_within_groups_even_when_they_are_cut(spark):
 
 
 def test_slack_bounds_the_farthest_distance(spark):
-    points, queries = cloud("round", 2500, seed=1), cloud("round", 500, seed=2)
+    points, queries = cloud("ball", 2500, seed=1), cloud("ball", 500, seed=2)
     found = search(spark, queries, points, slack=1.5, max_box_points=100)
-    ratio = np.sqrt(field(found, "squared_distance"))[:, -1] / brute_force.nearest(points[AXES], queries[AXES])[1][:, -1]
-    assert 1 < ratio.max() <= 1.5
+    ratios = np.sqrt(field(found, "squared_distance")) / brute_force.nearest(points[AXES], queries[AXES])[1]
+    assert 1 < ratios[:, -1].max() <= 1.5
 
 
 def test_listed_neighbours_are_true_training_bars_within_a_tenth_of_exact(spark, data_dir):

@@ -31,7 +31,7 @@ def test_medians_are_exact_on_awkward_distributions(spark):
     }
     values = pd.concat(pd.DataFrame({"name": name, "x": own}) for name, own in groups.items())
     medians = exact_medians(to_spark(spark, values).repartition(5), ["name"], "x")
-    assert dict(medians.collect()) == pytest.approx({name: np.nanmedian(own) for name, own in groups.items()}, rel=1e-15)
+    assert medians == pytest.approx({(name,): np.nanmedian(own) for name, own in groups.items()}, rel=1e-15)
 
 
 def test_figures_are_taken_after_filling(spark):
@@ -89,7 +89,9 @@ def test_feed_statistics_are_exact_apart_from_the_quartiles(spark, data_dir):
         if values.empty:
             assert set(row[3:]) == {None}
             continue
-        assert (row.mean_value, row.min_value, row.max_value) == pytest.approx(tuple(values.agg(["mean", "min", "max"])))
-        assert row.std_value == (None if len(values) == 1 else 0 if values.nunique() == 1 else pytest.approx(values.std()))
+        assert (row.min_value, row.max_value) == (values.min(), values.max())
+        assert row.mean_value == pytest.approx(values.mean())
+        deviation = 0 if values.nunique() == 1 else pytest.approx(values.std())
+        assert row.std_value == (deviation if len(values) > 1 else None)
         for level, quartile in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
             assert_near_rank(quartile, values, level, 0.001)

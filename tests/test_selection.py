@@ -100,7 +100,8 @@ def test_a_stopped_search_ends_as_an_uninterrupted_one(spark, source, tmp_path,
     assert scored_folds == [0, 1, 2, 2]
     assert column(resumed, "attempt", ["n_trees", "fold"]) == [1, 2, 3] * 2
     assert_same_rows(resumed.drop("attempt"), in_one_go.drop("attempt"), ["n_trees", "fold"], 1e-12)
-    assert Predictor.load(spark, f"{tmp_path}/stopped/model").model.roots.size == resumed.where("chosen").first().n_trees
+    forest = Predictor.load(spark, f"{tmp_path}/stopped/model").model
+    assert forest.roots.size == resumed.where("chosen").first().n_trees
     with pytest.raises(ValueError, match="another period or grid"):
         search.run(source, STUDY_PERIOD)
 
@@ -161,7 +162,8 @@ def test_training_per_symbol_saves_the_winners_that_pass(spark, source, tmp_path
     for symbol, own in served[served.symbol != "FLAT.X"].groupby("symbol"):
         row, (train, test) = by_symbol.loc[symbol], brute_force.parts(own.fillna({"adj_close": 0}))
         assert (row.n_train, row.n_test) == (len(train), len(test))
-        assert row.linear_r2 == pytest.approx(brute_force.r2(test.close_price, brute_force.served_predictions(train, test)))
+        by_least_squares = brute_force.served_predictions(train, test)
+        assert row.linear_r2 == pytest.approx(brute_force.r2(test.close_price, by_least_squares))
         served_r2 = brute_force.r2(test.close_price, test.predicted)
         assert served_r2 == pytest.approx(row.test_r2 if row.saved else np.nan, nan_ok=True)
 

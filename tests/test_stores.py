@@ -38,10 +38,13 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
-def test_a_keyed_table_follows_upserts_and_deletions_across_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("n_stored", [0, 100])
+def test_a_keyed_table_follows_upserts_and_deletions_while_changes_are_folded(spark, tmp_path, n_stored):
     ddl = "id int, value string"
-    table, expected = KeyedTable(spark, str(tmp_path), ddl, ["id"], max_change_sets=3), {}
+    table = KeyedTable(spark, str(tmp_path), ddl, ["id"], max_change_sets=3)
     assert table.read().collect() == []
+    expected = {5 - n: "old" for n in range(n_stored)}
+    table.replace(small_table(spark, expected.items(), ddl))
     for changes in ({1: "a", 2: "b", 7: "c"}, {2: None, 3: "d"}, {1: "e", 8: "f"}):
         table.upsert(small_table(spark, changes.items(), ddl))
         expected |= changes
@@ -49,6 +52,7 @@ def test_a_keyed_table_follows_upserts_and_deletions_across_snapshots(spark, tmp
         table.replace_part(lambda rows: rows.where("id > 2"), small_table(spark, [(1, "ignored"), (7, "g")], ddl))
         expected = {key: value for key, value in expected.items() if key <= 2} | {7: "g"}
         assert sorted(table.read().collect()) == sorted(expected.items())
+    assert spark.read.parquet(f"{tmp_path}/*").where("value = 'old'").count() == n_stored
 
 
 def test_batches_in_any_order_and_repeated_give_the_same_stores(spark, odd_dir, tmp_path):
@@ -75,6 +79,6 @@ def test_a_refresh_writes_only_what_a_correction_changes(spark, tmp_path):
     correction = small_table(spark, [(1, START, "A", day(5), *[None] * 6)], TABLE_SCHEMAS["bar_feed"])
     for rows_written in (5, 0):
         store.refresh(correction)
-        changes = spark.read.parquet(f"{folders.current_version(spark, store.features.folder)}/changes")
+        changes = folders.read_published_table(spark, store.features.folder)
         assert changes.count() == rows_written
         assert column(store.features.read(), "label") == [4, 10, 11, *range(4, 12)]

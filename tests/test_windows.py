@@ -43,7 +43,7 @@ def test_equal_closes_have_a_deviation_of_exactly_zero(spark):
 
 def test_past_only_features_ignore_the_rows_own_close(spark):
     bars = flat_bars(spark, {"A": [1.0, 3.0, 2.0, 5.0, 4.0, 7.0]})
-    changed = bars.withColumn("close_price", F.when(F.col("trade_date") == day(5), 70.0).otherwise(F.col("close_price")))
+    changed = bars.replace(7.0, 70.0, "close_price")
     before, after = (model_table(rows, past_only=True).select(*FEATURES).collect() for rows in (bars, changed))
     assert len(before) == 1 and before == after
 
