@@ -3,7 +3,8 @@
 MLlib's trees lack the absolute-error and Poisson criteria and penalized leaves, its boosting does not shrink the
 first tree, and its random draws depend on how the input is partitioned. These trees are fitted from histograms:
 
-- ``binning`` and ``pooled`` build the histograms with Spark, for one model over any number of rows;
+- ``recipe`` says what to fit, and ``ensemble`` is the fitted model;
+- ``pooled`` fits one model to any number of rows, with the Spark jobs in ``binning``, ``partitioned`` and ``stages``;
 - ``per_symbol`` has Spark spread many small fits, one per symbol;
-- ``criteria`` and ``growth`` are the steps that both run inside their tasks.
+- ``growth``, ``frontier``, ``criteria`` and ``sampling`` are the steps on ``cells`` that both have in common.
 """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.numbers import magnitude_bucket
 from barlytics.models.base import FitError
-from barlytics.models.trees.growth import Cells, Grid
+from barlytics.models.trees.cells import Cells, Grid, midpoints
 from barlytics.schema import FOLD, LABEL
 
 DEFAULT_BINS = 64
@@ -41,8 +41,8 @@ def propose_grid(
     """
     columns = [F.col(name).cast("double") for name in (*features, LABEL)]
     means = list(rows.agg(*map(F.avg, columns)).first())
-    if None in means:
-        raise FitError("There are no training rows")
+    if None in means or not features:
+        raise FitError("There are no training rows, or no features that have values")
     values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value"))
     bucket = magnitude_bucket(F.col("value") - F.lit(means)[F.col("column")].cast("float"), _BUCKETS_PER_OCTAVE)
     buckets = values.groupBy("column", bucket).agg(
@@ -67,12 +67,6 @@ def propose_grid(
     return grid, thresholds[-1]
 
 
-def midpoints(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """Thresholds halfway between two values, and above the lower one even if no number lies between them."""
-    middle = below / 2 + above / 2
-    return np.where(middle > below, middle, above)
-
-
 def cell_table(rows: DataFrame, grid: Grid, label_thresholds: Sequence[float] = ()) -> DataFrame:
     """One row per occupied cell and fold, with the fields of :class:`Cells` and its labels' ``spread``.
 

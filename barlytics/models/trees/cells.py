@@ -1,0 +1,54 @@
+"""Training rows in binned form, which is all that tree growth sees of them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from barlytics.models.trees.recipe import POISSON, TreeRecipe
+
+
+@dataclass(frozen=True)
+class Grid:
+    """How training rows are coded as whole numbers. A value's bin is the number of thresholds at or below it."""
+
+    features: Sequence[str]
+    thresholds: Sequence[np.ndarray]
+    n_rows: int
+    min_label: float
+    max_label: float
+
+    @property
+    def unit(self) -> float:
+        """The step in which label totals are counted: as fine as it can be while all their sums stay exact."""
+        exponent = np.frexp(max(abs(self.min_label), abs(self.max_label)))[1]
+        return float(np.ldexp(1.0, exponent + self.n_rows.bit_length() - 50))
+
+    def within_labels(self, means: np.ndarray) -> np.ndarray:
+        """Means of labels, moved back inside the labels' range where counting in units put them a hair outside."""
+        return np.clip(means, self.min_label, self.max_label)
+
+    def admits(self, recipe: TreeRecipe) -> bool:
+        """Whether the recipe can be fitted: Poisson deviance needs non-negative labels with a positive sum."""
+        return recipe.criterion != POISSON or (self.min_label >= 0 and self.max_label > 0)
+
+
+class Cells(NamedTuple):
+    """Groups of rows that no split can tell apart, each with its number of rows and their mean label.
+
+    ``bins`` has a line per feature. ``tag`` identifies a cell for random draws.
+    """
+
+    bins: np.ndarray
+    label_bin: np.ndarray
+    fold: np.ndarray
+    tag: np.ndarray
+    count: np.ndarray
+    mean: np.ndarray
+
+
+def midpoints(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between two values, and above the lower one even if no number lies between them."""
+    middle = below / 2 + above / 2
+    return np.where(middle > below, middle, above)

@@ -10,6 +10,8 @@ import numpy as np
 
 from barlytics.models.trees.recipe import ABSOLUTE_ERROR, POISSON, TreeRecipe
 
+_ROUNDING_UNITS = 64
+
 
 class Histogram(NamedTuple):
     """The tally of every occupied combination, in ascending order of the first three fields.
@@ -92,11 +94,10 @@ def _gain(left: np.ndarray, whole: np.ndarray, recipe: TreeRecipe) -> np.ndarray
 
 
 def _helps(gain: np.ndarray, left: np.ndarray, whole: np.ndarray, recipe: TreeRecipe) -> np.ndarray:
-    """Whether a split is worth making. Means that lie within one unit of each other differ only by rounding."""
-    if recipe.criterion == ABSOLUTE_ERROR:
+    """Whether a split is worth making. Deep trees would otherwise go on splitting equal labels over rounding."""
+    if recipe.is_boosted or recipe.criterion == ABSOLUTE_ERROR:
         return gain > 0
-    right = whole - left
-    return (gain > 0) & (abs(left.imag * right.real - right.imag * left.real) > left.real * right.real)
+    return (gain > 0) & (abs(left.imag * whole.real - whole.imag * left.real) > _ROUNDING_UNITS * whole.real)
 
 
 def _absolute_error_gain(histogram: Histogram, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

@@ -1,0 +1,152 @@
+"""Keeping track of which node each training row has reached while trees grow."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple, Protocol
+
+import numpy as np
+
+from barlytics.models.trees.cells import Cells, Grid
+from barlytics.models.trees.criteria import Histogram, Splits, best_splits, best_splits_of_table, run_starts
+from barlytics.models.trees.recipe import ABSOLUTE_ERROR, Chain
+from barlytics.models.trees.sampling import RowSampler
+
+# Tallies are kept in a full table if it is small, or has few slots for each value that goes into it.
+_SMALL_TABLE_SLOTS = 2048
+_MAX_SLOTS_PER_VALUE = 6
+
+
+class Level(NamedTuple):
+    """One level of nodes across trees. ``child`` numbers a left child within the next level, and is -1 for a leaf."""
+
+    chain: np.ndarray
+    feature: np.ndarray
+    bin: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+
+
+class Frontier(Protocol):
+    """The training rows, each placed in its current node of each chain's current tree."""
+
+    def start_trees(self, stage: int) -> None:
+        """Put all rows at the roots of every chain's next tree."""
+
+    def splits(self) -> Splits:
+        """The best split of every occupied node."""
+
+    def descend(self, level: Level) -> None:
+        """Move the rows down a level. Those that reach a leaf add its value to their fit so far."""
+
+
+class CellFrontier:
+    """A :class:`Frontier` over cells that are in memory, as flat arrays with an element per chain and training cell.
+
+    ``fitted`` holds the predictions so far, with a line per chain and a column per cell.
+    """
+
+    def __init__(self, cells: Cells, chains: Sequence[Chain], grid: Grid, fitted: np.ndarray):
+        self._recipe, self._unit = chains[0].fit.recipe, grid.unit
+        self._n_bins = 1 + max(map(len, grid.thresholds))
+        self._n_label_bins = 1 + int(cells.label_bin.max()) if self._recipe.criterion == ABSOLUTE_ERROR else 0
+
+        # Chains that differ only in rate or fold see the same draws.
+        keys = [(replace(chain.fit.recipe, learning_rate=None), chain.first_tree) for chain in chains]
+        samples = {key: number for number, key in enumerate(dict.fromkeys(keys))}
+        self._sampler = RowSampler(cells.tag, cells.count, [recipe for recipe, _ in samples])
+        self._first_trees = np.array([first_tree for _, first_tree in samples])
+        self._draws_rows = any(recipe.bootstrap or recipe.subsample < 1 for recipe, _ in samples)
+        sample = np.array([samples[key] for key in keys])
+
+        self._trains = cells.fold != np.array([[chain.fit.held_out] for chain in chains])
+        if self._draws_rows and not self._recipe.is_boosted:
+            self._trains &= self._sampler.draw(self._first_trees)[sample] > 0
+        self._root, cell = np.nonzero(self._trains)
+        self._in_sample = sample[self._root] * cells.count.size + cell
+        self._codes = np.vstack([cells.bins, cells.label_bin]).take(cell, axis=1)
+        self._count, self._mean = cells.count[cell].astype(float), cells.mean[cell]
+        self._fitted = np.broadcast_to(fitted, self._trains.shape)[self._trains]
+        self._moving: _Moving | None = None
+        self._n_nodes = 0
+
+    @property
+    def fitted(self) -> np.ndarray:
+        """Every chain's current prediction for each cell that it trains on."""
+        fitted = np.zeros(self._trains.shape)
+        fitted[self._trains] = self._fitted
+        return fitted
+
+    def start_trees(self, stage: int) -> None:
+        """Put this stage's sample of rows at the roots. Boosted trees see residuals in place of labels."""
+        count = self._count
+        if self._draws_rows:
+            trees = np.array([stage]) if self._recipe.is_boosted else self._first_trees
+            count = self._sampler.draw(trees).ravel()[self._in_sample]
+        target = self._mean - self._fitted if self._recipe.is_boosted else self._mean
+        tally = count.astype(complex)
+        tally.imag = np.rint(count * target / self._unit)
+        self._moving = _Moving(np.arange(count.size), self._root, self._codes, tally)
+        self._n_nodes = len(self._trains)
+
+    def splits(self) -> Splits:
+        """The best split of every occupied node."""
+        if (table := self._table()) is not None:
+            return best_splits_of_table(table, self._recipe)
+        return best_splits(self.histogram(), len(self._codes) - 1, self._recipe)
+
+    def histogram(self) -> Histogram:
+        """The occupied tallies by node, feature and bin."""
+        _, node, codes, tally = self._moving
+        n_features, n_label_bins = len(codes) - 1, max(self._n_label_bins, 1)
+        if (table := self._table()) is not None:
+            keys = np.flatnonzero(table.real > 0)
+            sums = table.ravel()[keys]
+        else:
+            keys = (node * n_features + np.arange(n_features)[:, None]) * self._n_bins + codes[:-1]
+            keys, sums = _sum_by_key(keys * n_label_bins + codes[-1] if self._n_label_bins else keys, tally)
+        slots = keys // n_label_bins
+        lanes = slots // self._n_bins
+        return Histogram(lanes, slots - lanes * self._n_bins, keys - slots * n_label_bins, sums)
+
+    def descend(self, level: Level) -> None:
+        """Move the rows down a level. Those that reach a leaf add its value to their fit so far."""
+        moving, is_leaf = self._moving, level.child < 0
+        self._n_nodes = 2 * (is_leaf.size - np.count_nonzero(is_leaf))
+        if self._n_nodes < 2 * is_leaf.size:
+            np.add.at(self._fitted, moving.position, (level.value * is_leaf)[moving.node])
+            if not self._n_nodes:
+                return
+            going_on = (~is_leaf)[moving.node].nonzero()[0]
+            moving = _Moving(*(values.take(going_on, axis=-1, mode="clip") for values in moving))
+        tested = moving.codes.ravel()[(level.feature * moving.node.size)[moving.node] + np.arange(moving.node.size)]
+        self._moving = moving._replace(node=level.child[moving.node] + (tested > level.bin[moving.node]))
+
+    def _table(self) -> np.ndarray | None:
+        """All tallies by node, feature and bin, unless that table would be mostly empty."""
+        _, node, codes, tally = self._moving
+        n_slots = self._n_nodes * self._n_bins
+        if self._n_label_bins or n_slots > _SMALL_TABLE_SLOTS + _MAX_SLOTS_PER_VALUE * node.size:
+            return None
+        table, first_slot = np.zeros((len(codes) - 1, n_slots), complex), node * self._n_bins
+        for of_feature, bins in zip(table, codes):
+            np.add.at(of_feature, first_slot + bins, tally)
+        return table.reshape(len(table), self._n_nodes, self._n_bins).swapaxes(0, 1)
+
+
+class _Moving(NamedTuple):
+    """The elements of a frontier that have not yet reached a leaf. ``codes`` has their bins, the label's last."""
+
+    position: np.ndarray
+    node: np.ndarray
+    codes: np.ndarray
+    tally: np.ndarray
+
+
+def _sum_by_key(keys: np.ndarray, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add each column's tally to all of its keys; give the keys that get any rows, in order, and their sums."""
+    order = keys.argsort(axis=None)
+    ordered = keys.ravel()[order]
+    starts = run_starts(ordered)
+    sums = np.add.reduceat(np.tile(tally, len(keys))[order], starts)
+    occupied = np.flatnonzero(sums.real > 0)
+    return ordered[starts[occupied]], sums[occupied]

@@ -1,0 +1,105 @@
+"""Growing trees on a cell table of any size: each level is one Spark aggregation, and only splits are collected."""
+
+from collections.abc import Callable, Iterator, Sequence
+from operator import methodcaller
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from barlytics.models.trees import binning
+from barlytics.models.trees.cells import Grid
+from barlytics.models.trees.criteria import Histogram, Splits, best_splits
+from barlytics.models.trees.ensemble import TreeEnsemble
+from barlytics.models.trees.frontier import CellFrontier, Level
+from barlytics.models.trees.growth import grow, join_parts, training_means
+from barlytics.models.trees.recipe import Chain, Fit, in_step
+from barlytics.schema import FOLD
+from barlytics.session import cores
+from barlytics.sources.scratch import materialize
+
+_CHAINS_PER_PASS = 96
+_STAGES_PER_CHECKPOINT = 4
+
+_SLOT = ("lane", "bin", "label_bin")
+_HISTOGRAM_SCHEMA = "lane bigint, bin bigint, label_bin bigint, count double, total double"
+_SPLITS_SCHEMA = (
+    "node bigint, feature bigint, bin bigint, count double, total double, left_count double, left_total double"
+)
+
+
+def grow_on_partitions(cells: DataFrame, fits: Sequence[Fit], grid: Grid) -> dict[Fit, TreeEnsemble]:
+    """Leave the cells where they are, and aggregate a histogram for each level of each batch of trees."""
+    total = F.rint(F.col("count") * F.col("mean") / grid.unit) * grid.unit
+    per_fold = [np.array(values) for values in zip(*cells.groupBy(FOLD).agg(F.sum("count"), F.sum(total)).collect())]
+    parts = []
+    for chains in in_step(fits, _CHAINS_PER_PASS):
+        means = grid.within_labels(training_means(chains, *per_fold))
+        parts += grow(_PartitionedFrontier(cells, chains, means, grid), chains, means, grid).items()
+    return join_parts(parts)
+
+
+class _PartitionedFrontier:
+    """A ``Frontier`` over a cell table.
+
+    Tasks keep nothing between passes, so any of them can be lost. They replay the moves made since the cells' fitted
+    values were last stored, which happens every few trees.
+    """
+
+    def __init__(self, cells: DataFrame, chains: Sequence[Chain], means: np.ndarray, grid: Grid):
+        self._cells = cells.drop("spread").withColumn("fitted", F.lit(means.tolist()))
+        self._chains, self._grid = chains, grid
+        self._moves: list[methodcaller] = []
+
+    def start_trees(self, stage: int) -> None:
+        if stage and stage % _STAGES_PER_CHECKPOINT == 0:
+            self._cells = materialize(self._after_replay(_with_fitted, self._cells.schema.toNullable()), "fitted-cells")
+            self._moves = []
+        self._moves.append(methodcaller("start_trees", stage))
+
+    def descend(self, level: Level) -> None:
+        self._moves.append(methodcaller("descend", level))
+
+    def splits(self) -> Splits:
+        n_features, recipe = len(self._grid.features), self._chains[0].fit.recipe
+        schema = StructType.fromDDL(_SPLITS_SCHEMA)
+
+        def split_nodes(entries: pa.Table) -> pa.Table:
+            *slot, count, total = (column.to_numpy() for column in entries.sort_by([(c, "ascending") for c in _SLOT]))
+            *choice, whole, left = best_splits(Histogram(*slot, count + total * 1j), n_features, recipe)
+            return pa.table([*choice, whole.real, whole.imag, left.real, left.imag], names=schema.names)
+
+        partial = self._after_replay(_histogram_batch, _HISTOGRAM_SCHEMA)
+        histogram = partial.groupBy(*_SLOT).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+        share = F.floor(F.col("lane") / n_features) % cores(histogram.sparkSession)
+        found = histogram.groupBy(share).applyInArrow(split_nodes, schema).toArrow()
+        *choice, count, total, left_count, left_total = (column.to_numpy() for column in found)
+        return Splits(*choice, count + total * 1j, left_count + left_total * 1j)
+
+    def _after_replay(
+        self, report: Callable[[pa.RecordBatch, CellFrontier], pa.RecordBatch], schema: StructType | str
+    ) -> DataFrame:
+        chains, grid, moves = self._chains, self._grid, tuple(self._moves)
+
+        def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                fitted = batch["fitted"].flatten().to_numpy().reshape(batch.num_rows, -1).T
+                frontier = CellFrontier(binning.read_cells(batch, grid), chains, grid, fitted)
+                for move in moves:
+                    move(frontier)
+                yield report(batch, frontier)
+
+        return self._cells.mapInArrow(replay, schema)
+
+
+def _histogram_batch(_: pa.RecordBatch, frontier: CellFrontier) -> pa.RecordBatch:
+    *slot, tally = frontier.histogram()
+    return pa.record_batch([*slot, tally.real, tally.imag], names=[*_SLOT, "count", "total"])
+
+
+def _with_fitted(batch: pa.RecordBatch, frontier: CellFrontier) -> pa.RecordBatch:
+    fitted = frontier.fitted
+    lists = pa.ListArray.from_arrays(np.arange(0, fitted.size + 1, len(fitted)), fitted.T.ravel())
+    return batch.drop_columns("fitted").append_column("fitted", lists)

@@ -1,17 +1,14 @@
 """Fitting tree models to a table of any size.
 
 Spark first reduces the rows to cells (see ``binning``), whose number levels off as the data grows. If they are few
-enough, each task gets a copy of that histogram and grows its share of the trees. Otherwise the cells stay
-partitioned, and every level of the trees is one Spark aggregation. Both ways give the very same trees.
+enough, each task gets a copy of that histogram and grows its share of the trees. Otherwise the cells stay where
+they are (see ``partitioned``). Both ways give the very same trees.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from operator import methodcaller
-from threading import Lock
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,24 +17,15 @@ from pyspark.sql.types import StructType
 
 from barlytics.functions import metrics
 from barlytics.models.trees import binning
-from barlytics.models.trees.criteria import Histogram, Splits, best_splits
-from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble, feature_matrix
-from barlytics.models.trees.growth import (
-    CellFrontier,
-    Chain,
-    Fit,
-    Grid,
-    Level,
-    grow,
-    grow_on_cells,
-    in_step,
-    join_parts,
-    training_means,
-)
-from barlytics.models.trees.recipe import ABSOLUTE_ERROR, TreeRecipe, group_by_largest
+from barlytics.models.trees.cells import Grid
+from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble
+from barlytics.models.trees.growth import grow_on_cells, join_parts
+from barlytics.models.trees.partitioned import grow_on_partitions
+from barlytics.models.trees.recipe import ABSOLUTE_ERROR, Fit, TreeRecipe, group_by_largest, in_step
+from barlytics.models.trees.stages import held_out_errors
 from barlytics.operators.medians import exact_medians
 from barlytics.schema import FOLD, LABEL
-from barlytics.session import cores
+from barlytics.session import cores, once
 from barlytics.sources.scratch import materialize
 
 # The histogram is copied to tasks up to this many cells, which is about 50 MB.
@@ -48,20 +36,12 @@ TREE_DEPTH = 12
 FOREST_DEPTH = 9
 
 _PAIRS_PER_BATCH = 40_000
-_CHAINS_PER_PASS = 96
-_STAGES_PER_CHECKPOINT = 4
-
-_SLOT = ("lane", "bin", "label_bin")
-_HISTOGRAM_SCHEMA = "lane bigint, bin bigint, label_bin bigint, count double, total double"
-_SPLITS_SCHEMA = (
-    "node bigint, feature bigint, bin bigint, count double, total double, left_count double, left_total double"
-)
 
 
 class PooledTrees:
     """Fits and cross-validates tree recipes on one training table, which is binned once for all of them.
 
-    The rows need their bar key, the features and ``label``, all without nulls, and a ``fold`` for cross-validation.
+    The rows need the features and ``label``, all without nulls, and a ``fold`` for cross-validation.
     """
 
     def __init__(
@@ -71,66 +51,46 @@ class PooledTrees:
         bins_by_feature: Mapping[str, int] = binning.COARSE_FEATURE_BINS,
         max_copied_cells: int = MAX_COPIED_CELLS,
     ):
-        self._rows = train if FOLD in train.columns else train.withColumn(FOLD, F.lit(0))
-        self._grid, self._label_thresholds = binning.propose_grid(train, features, bins_by_feature)
-        self._max_copied_cells = max_copied_cells
-        self._cell_tables: dict[bool, tuple[DataFrame, int]] = {}
-        self._building = {False: Lock(), True: Lock()}
+        rows = train if FOLD in train.columns else train.withColumn(FOLD, F.lit(0))
+        grid, label_thresholds = binning.propose_grid(rows, features, bins_by_feature)
+        self._rows, self._grid, self._max_copied_cells = rows, grid, max_copied_cells
+        self._cells = once(lambda: materialize(binning.cell_table(rows, grid), "cells"))
+        self._cells_by_label = once(lambda: materialize(binning.cell_table(rows, grid, label_thresholds), "cells"))
+        figures = F.count("*").alias("n_rows"), metrics.variance(F.col(LABEL)).alias("variance")
+        self._fold_figures = once(lambda: materialize(rows.groupBy(FOLD).agg(*figures), "fold-figures"))
 
     def fit(self, fits: Sequence[Fit]) -> dict[Fit, TreeEnsemble]:
         """The fitted models. Those that these labels do not admit are left out."""
         bounded = {fit: _with_bounded_depth(fit) for fit in fits if self._grid.admits(fit.recipe)}
-        models = {}
+        distinct, models = dict.fromkeys(bounded.values()), {}
         for by_median in (False, True):
-            wanted = [f for f in dict.fromkeys(bounded.values()) if (f.recipe.criterion == ABSOLUTE_ERROR) == by_median]
-            if wanted:
-                cells, n_cells = self._cells(with_label_bins=by_median)
-                if n_cells <= self._max_copied_cells:
-                    grown = _grow_on_copies(cells, n_cells, wanted, self._grid)
-                else:
-                    grown = _grow_on_partitions(cells, wanted, self._grid)
-                plain = {fit: tree for fit, tree in grown.items() if fit.recipe.is_plain_tree}
-                models |= grown | self._with_exact_leaves(plain, by_median)
+            if alike := [fit for fit in distinct if (fit.recipe.criterion == ABSOLUTE_ERROR) == by_median]:
+                grown = self._grow(self._cells_by_label() if by_median else self._cells(), alike)
+                models |= grown | self._with_exact_leaves(grown, by_median)
         return {fit: models[as_grown] for fit, as_grown in bounded.items()}
 
     def cross_validate(self, recipes: Sequence[TreeRecipe], folds: Sequence[int]) -> dict[Fit, float | None]:
         """Each recipe's R² on each fold after fitting on the others. Scoring reads the cells, not the rows."""
         groups = group_by_largest(recipes)
         models = self.fit([Fit(largest, fold) for largest in groups for fold in folds])
-        scored = [Fit(recipe, fit.held_out) for fit in models for recipe in groups[fit.recipe]]
-        grid = self._grid
-
-        def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = binning.read_cells(batch, grid)
-                corners, errors = binning.lower_corners(cells, grid), []
-                for fit, model in models.items():
-                    held_out = cells.fold == fit.held_out
-                    mean, spread = cells.mean[held_out], batch["spread"].to_numpy()[held_out]
-                    predicted = model.predict(corners[held_out], [recipe.n_trees for recipe in groups[fit.recipe]])
-                    errors.extend((predicted - mean) ** 2 @ cells.count[held_out] + spread.sum())
-                yield pa.record_batch({"number": np.arange(len(errors)), "error": np.array(errors, float)})
-
-        cells = self._cells(with_label_bins=False)[0]
-        partial = cells.repartition(cores(cells.sparkSession), "tag").mapInArrow(
-            squared_errors, "number bigint, error double"
-        )
-        fold_of = F.array(*(F.lit(fit.held_out) for fit in scored))
-        errors = partial.groupBy("number").agg(F.sum("error").alias("error")).withColumn(FOLD, fold_of[F.col("number")])
-        labels = self._rows.groupBy(FOLD).agg(F.count("*").alias("n"), metrics.variance(F.col(LABEL)).alias("variance"))
-        r2 = metrics.r2_score_of(F.col("n"), F.col("error") / F.col("n"), F.col("variance"))
-        return {scored[number]: score for number, score in errors.join(labels, FOLD).select("number", r2).collect()}
-
-    def _cells(self, with_label_bins: bool) -> tuple[DataFrame, int]:
-        with self._building[with_label_bins]:
-            if with_label_bins not in self._cell_tables:
-                label_thresholds = self._label_thresholds if with_label_bins else ()
-                cells = materialize(binning.cell_table(self._rows, self._grid, label_thresholds), "cells")
-                self._cell_tables[with_label_bins] = cells, cells.count()
-            return self._cell_tables[with_label_bins]
-
-    def _with_exact_leaves(self, trees: Mapping[Fit, TreeEnsemble], by_median: bool) -> dict[Fit, TreeEnsemble]:
-        """Give each leaf the median or mean of its own training labels, which cells hold only in summary."""
+        errors = held_out_errors(models, self._cells(), self._grid, sorted({recipe.n_trees for recipe in recipes}))
+        r2 = metrics.r2_score_of(F.col("n_rows"), F.col("error") / F.col("n_rows"), F.col("variance"))
+        scored = errors.join(self._fold_figures(), FOLD).select("model", "n_trees", r2)
+        scores = {(number, n_trees): score for number, n_trees, score in scored.collect()}
+        return {
+            Fit(recipe, fit.held_out): scores.get((number, recipe.n_trees))
+            for number, fit in enumerate(models)
+            for recipe in groups[fit.recipe]
+        }
+
+    def _grow(self, cells: DataFrame, fits: Sequence[Fit]) -> dict[Fit, TreeEnsemble]:
+        if (n_cells := cells.count()) > self._max_copied_cells:
+            return grow_on_partitions(cells, fits, self._grid)
+        return _grow_on_copies(cells, n_cells, fits, self._grid)
+
+    def _with_exact_leaves(self, models: Mapping[Fit, TreeEnsemble], by_median: bool) -> dict[Fit, TreeEnsemble]:
+        """The single trees among the models, with each leaf set to the exact median or mean of its training labels."""
+        trees = {fit: model for fit, model in models.items() if fit.recipe.is_plain_tree}
         if not trees:
             return {}
         leaves = F.array(*(F.when(F.col(FOLD) != fit.held_out, tree.leaf_id()) for fit, tree in trees.items()))
@@ -145,27 +105,6 @@ class PooledTrees:
         return {fit: replace(tree, value=value) for (fit, tree), value in zip(trees.items(), values)}
 
 
-def staged_errors(models: Sequence[TreeEnsemble], rows: DataFrame, sizes: Sequence[int], by: str) -> DataFrame:
-    """``n_rows`` and ``mse`` per group for each ``model`` number cut to each ``n_trees``, from one scan."""
-    features = models[0].features
-
-    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = batch[by].dictionary_encode()
-            membership = groups.indices.to_numpy()[:, None] == np.arange(len(groups.dictionary))
-            matrix, label = feature_matrix(batch.select(features).columns), batch[LABEL].to_numpy()
-            errors = np.array([(model.predict(matrix, sizes) - label) ** 2 @ membership for model in models])
-            model, size, group = np.indices(errors.shape).reshape(3, -1)
-            counts = membership.sum(axis=0)[group]
-            columns = [groups.dictionary.take(group), model, np.int32(sizes)[size], counts, errors.ravel()]
-            yield pa.record_batch(columns, names=[by, "model", "n_trees", "n_rows", "error"])
-
-    schema = f"{rows.select(by).schema.toNullable().toDDL()}, model bigint, n_trees int, n_rows bigint, error double"
-    partial = rows.select(by, *features, LABEL).mapInArrow(squared_errors, schema)
-    totals = partial.groupBy(by, "model", "n_trees")
-    return totals.agg(F.sum("n_rows").alias("n_rows"), (F.sum("error") / F.sum("n_rows")).alias("mse"))
-
-
 def _with_bounded_depth(fit: Fit) -> Fit:
     depth = fit.recipe.max_depth or (TREE_DEPTH if fit.recipe.is_plain_tree else FOREST_DEPTH)
     return Fit(replace(fit.recipe, max_depth=depth), fit.held_out)
@@ -193,78 +132,3 @@ def _grow_on_copies(cells: DataFrame, n_cells: int, fits: Sequence[Fit], grid: G
     grown = copies.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(grow_share, schema)
     table = grown.toArrow().sort_by("batch")
     return join_parts(zip((fits[number] for number in table["fit"].to_pylist()), TreeEnsemble.from_table(table)))
-
-
-def _grow_on_partitions(cells: DataFrame, fits: Sequence[Fit], grid: Grid) -> dict[Fit, TreeEnsemble]:
-    """Leave the cells where they are, and aggregate a histogram for each level of each batch of trees."""
-    total = F.rint(F.col("count") * F.col("mean") / grid.unit) * grid.unit
-    per_fold = [np.array(values) for values in zip(*cells.groupBy(FOLD).agg(F.sum("count"), F.sum(total)).collect())]
-    parts = []
-    for chains in in_step(fits, _CHAINS_PER_PASS):
-        means = grid.within_labels(training_means(chains, *per_fold))
-        parts += grow(_PartitionedFrontier(cells, chains, means, grid), chains, means, grid).items()
-    return join_parts(parts)
-
-
-class _PartitionedFrontier:
-    """A ``Frontier`` over a cell table.
-
-    Tasks keep nothing between passes, so any of them can be lost. They replay the moves made since the cells' fitted
-    values were last stored, which happens every few trees.
-    """
-
-    def __init__(self, cells: DataFrame, chains: Sequence[Chain], means: np.ndarray, grid: Grid):
-        self._cells = cells.drop("spread").withColumn("fitted", F.lit(means.tolist()))
-        self._chains, self._grid = chains, grid
-        self._moves: list[methodcaller] = []
-
-    def start_trees(self, stage: int) -> None:
-        if stage and stage % _STAGES_PER_CHECKPOINT == 0:
-            self._cells = materialize(self._after_replay(_with_fitted, self._cells.schema.toNullable()), "fitted-cells")
-            self._moves = []
-        self._moves.append(methodcaller("start_trees", stage))
-
-    def descend(self, level: Level) -> None:
-        self._moves.append(methodcaller("descend", level))
-
-    def splits(self) -> Splits:
-        n_features, recipe = len(self._grid.features), self._chains[0].fit.recipe
-        schema = StructType.fromDDL(_SPLITS_SCHEMA)
-
-        def split_nodes(entries: pa.Table) -> pa.Table:
-            *slot, count, total = (column.to_numpy() for column in entries.sort_by([(c, "ascending") for c in _SLOT]))
-            *choice, whole, left = best_splits(Histogram(*slot, count + total * 1j), n_features, recipe)
-            return pa.table([*choice, whole.real, whole.imag, left.real, left.imag], names=schema.names)
-
-        partial = self._after_replay(_histogram_batch, _HISTOGRAM_SCHEMA)
-        histogram = partial.groupBy(*_SLOT).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-        share = F.floor(F.col("lane") / n_features) % cores(histogram.sparkSession)
-        found = histogram.groupBy(share).applyInArrow(split_nodes, schema).toArrow()
-        *choice, count, total, left_count, left_total = (column.to_numpy() for column in found)
-        return Splits(*choice, count + total * 1j, left_count + left_total * 1j)
-
-    def _after_replay(
-        self, report: Callable[[pa.RecordBatch, CellFrontier], pa.RecordBatch], schema: StructType | str
-    ) -> DataFrame:
-        chains, grid, moves = self._chains, self._grid, tuple(self._moves)
-
-        def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                fitted = batch["fitted"].flatten().to_numpy().reshape(batch.num_rows, -1).T
-                frontier = CellFrontier(binning.read_cells(batch, grid), chains, grid, fitted)
-                for move in moves:
-                    move(frontier)
-                yield report(batch, frontier)
-
-        return self._cells.mapInArrow(replay, schema)
-
-
-def _histogram_batch(_: pa.RecordBatch, frontier: CellFrontier) -> pa.RecordBatch:
-    *slot, tally = frontier.histogram()
-    return pa.record_batch([*slot, tally.real, tally.imag], names=[*_SLOT, "count", "total"])
-
-
-def _with_fitted(batch: pa.RecordBatch, frontier: CellFrontier) -> pa.RecordBatch:
-    fitted = frontier.fitted
-    lists = pa.ListArray.from_arrays(np.arange(0, fitted.size + 1, len(fitted)), fitted.T.ravel())
-    return batch.drop_columns("fitted").append_column("fitted", lists)

@@ -1,8 +1,10 @@
-"""Settings of the tree families."""
+"""Settings of the tree families, and which trees have to be grown for them."""
 
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import groupby
+from typing import NamedTuple
 
 SQUARED_ERROR = "squared_error"
 FRIEDMAN_MSE = "friedman_mse"
@@ -10,6 +12,8 @@ ABSOLUTE_ERROR = "absolute_error"
 POISSON = "poisson"
 CRITERIA = (SQUARED_ERROR, FRIEDMAN_MSE, ABSOLUTE_ERROR, POISSON)
 
+NO_FOLD = -1
+
 
 @dataclass(frozen=True)
 class TreeRecipe:
@@ -49,6 +53,20 @@ class TreeRecipe:
         return self.n_trees == 1 and self.subsample == 1 and not (self.is_boosted or self.bootstrap or self.l2)
 
 
+class Fit(NamedTuple):
+    """A model to fit on all folds but ``held_out``."""
+
+    recipe: TreeRecipe
+    held_out: int = NO_FOLD
+
+
+class Chain(NamedTuple):
+    """Trees that must be grown one after another: a whole boosted model, or one tree of a forest."""
+
+    fit: Fit
+    first_tree: int
+
+
 def group_by_largest(recipes: Iterable[TreeRecipe]) -> dict[TreeRecipe, list[TreeRecipe]]:
     """Map each model that has to be grown to the recipes that its first trees also answer.
 
@@ -60,3 +78,16 @@ def group_by_largest(recipes: Iterable[TreeRecipe]) -> dict[TreeRecipe, list[Tre
         criterion = SQUARED_ERROR if recipe.criterion == FRIEDMAN_MSE else recipe.criterion
         groups[replace(recipe, criterion=criterion, n_trees=1)].append(recipe)
     return {replace(shared, n_trees=max(r.n_trees for r in group)): group for shared, group in groups.items()}
+
+
+def in_step(fits: Iterable[Fit], max_chains: int) -> list[list[Chain]]:
+    """The fits' chains, in batches whose members can be grown together."""
+
+    def shared_settings(chain: Chain) -> tuple:
+        recipe = chain.fit.recipe
+        stages = recipe.n_trees if recipe.is_boosted else None
+        return recipe.criterion, recipe.max_depth, recipe.bootstrap, recipe.l2, recipe.seed, stages
+
+    chains = [Chain(fit, tree) for fit in fits for tree in range(1 if fit.recipe.is_boosted else fit.recipe.n_trees)]
+    alike = [list(group) for _, group in groupby(chains, shared_settings)]
+    return [group[start : start + max_chains] for group in alike for start in range(0, len(group), max_chains)]

@@ -4,7 +4,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from barlytics.models.base import FitError, Model
 from barlytics.models.families import Candidate, Family, Settings
 from barlytics.models.knn import NearestNeighbours, NeighbourModel
 from barlytics.models.linear import LeastSquares, LinearModel
-from barlytics.models.trees.growth import Fit
 from barlytics.models.trees.pooled import PooledTrees
-from barlytics.models.trees.recipe import TreeRecipe
+from barlytics.models.trees.recipe import Fit, TreeRecipe
 from barlytics.operators.splits import N_FOLDS
 from barlytics.schema import FOLD, LABEL, PREDICTED
+from barlytics.session import once
 
 ALL_FOLDS = tuple(range(N_FOLDS))
 
@@ -32,8 +31,7 @@ class Trainer:
 
     def __init__(self, train: DataFrame, features: Sequence[str]):
         self._train, self._features = train, features
-        self._trees: PooledTrees | None = None
-        self._preparing = Lock()
+        self._pooled_trees = once(lambda: PooledTrees(train, features))
 
     def fit(self, settings: Settings) -> Model:
         """Fit on all rows, or raise ``FitError``."""
@@ -61,13 +59,6 @@ class Trainer:
         model = Trainer(self._train.where(F.col(FOLD) != fold), self._features).fit(settings)
         return r2_on(model, self._train.where(F.col(FOLD) == fold))
 
-    def _pooled_trees(self) -> PooledTrees:
-        if not self._features:
-            raise FitError("Trees need at least one input that has values")
-        with self._preparing:
-            self._trees = self._trees or PooledTrees(self._train, self._features)
-            return self._trees
-
 
 @dataclass(frozen=True)
 class Tuned:

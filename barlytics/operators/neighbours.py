@@ -50,12 +50,9 @@ def nearest_neighbours(
     points that share the query's value in that column count. A ``slack`` above 1 searches fewer boxes, and still
     guarantees that the k-th distance is at most that multiple of the true one.
     """
-    located = _locate(points, features, within, F.struct(*describe_by).alias("point"))
-    # Of points at one spot only the first k can ever be chosen, and no cut could separate the rest.
-    # The leading hash only makes the sort cheap.
-    rank_on_spot = F.row_number().over(Window.partitionBy(F.xxhash64("at"), "box", "at").orderBy("point"))
-    useful = located.withColumn("rank", rank_on_spot).where(F.col("rank") <= k).drop("rank")
-    boxed, cuts = _cut_into_boxes(materialize(useful, "points"), k, max_box_points)
+    boxed, cuts = _locate(points, features, within, F.struct(*describe_by).alias("point")), []
+    if not _crowded(boxed, max_box_points).isEmpty():
+        boxed, cuts = _cut_into_boxes(materialize(_first_on_each_spot(boxed, k), "points"), k, max_box_points)
 
     asking = _locate(queries, features, within, F.struct(*queries.columns).alias("query"))
     at_home = _route(asking.withColumn("origin", F.col("box")), cuts)
@@ -73,6 +70,16 @@ def _locate(rows: DataFrame, features: Sequence[str], within: str | None, payloa
     return rows.select(box.alias("box"), F.array(*(F.col(f).cast("double") for f in features)).alias("at"), payload)
 
 
+def _crowded(points: DataFrame, max_box_points: int) -> DataFrame:
+    return points.groupBy("box").count().where(F.col("count") > max_box_points)
+
+
+def _first_on_each_spot(points: DataFrame, k: int) -> DataFrame:
+    """Of points with equal coordinates only the first ``k`` can ever be chosen, and no cut could separate the rest."""
+    spot = Window.partitionBy(F.xxhash64("at"), "box", "at")
+    return points.withColumn("rank", F.row_number().over(spot.orderBy("point"))).where(F.col("rank") <= k).drop("rank")
+
+
 def _cut_into_boxes(points: DataFrame, k: int, max_box_points: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points in their final boxes, each of which holds at least ``k``, and the cuts made by each pass."""
     cuts_schema = StructType.fromDDL("box string, axes array<int>, limits array<double>")
@@ -84,8 +91,8 @@ def _cut_into_boxes(points: DataFrame, k: int, max_box_points: int) -> tuple[Dat
         return cuts if axes[1] >= 0 else cuts[:0]
 
     passes = []
-    while not (crowded := points.groupBy("box").count().where(F.col("count") > max_box_points)).isEmpty():
-        inside = look_up(points, materialize(crowded, "crowded-boxes"), ["box"], "inner")
+    while not passes or not _crowded(points, max_box_points).isEmpty():
+        inside = look_up(points, materialize(_crowded(points, max_box_points), "crowded-boxes"), ["box"], "inner")
         guides = inside.where(F.pmod(F.xxhash64("at", "point"), "count") < _GUIDE_POINTS).drop("point")
         cuts = materialize(guides.groupBy("box").applyInArrow(cut_box, cuts_schema), "box-cuts")
         if cuts.isEmpty():
@@ -125,7 +132,8 @@ def _route(rows: DataFrame, passes: Sequence[DataFrame], reach: Column | None =
     def child(margin: Column | int) -> Column:
         return F.coalesce(2 * node + (beyond > margin).cast("int"), node)
 
-    step = child(0) if reach is None else F.explode(F.sequence(child(reach), child(-reach)))
+    # Even a single child is exploded: the optimizer would take exponential time to trace a chain of plain aliases.
+    step = F.explode(F.array(child(0)) if reach is None else F.sequence(child(reach), child(-reach)))
     for cuts in passes:
         moving = look_up(rows, cuts, ["box"]).withColumn("node", F.lit(1))
         for _ in range(_DEPTH_PER_PASS):
@@ -184,7 +192,7 @@ def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarra
         run_starts = np.arange(0, len(points), max(1, len(points) // (8 * k)))
         bound = np.partition(np.minimum.reduceat(rough, run_starts, axis=1), k - 1)[:, k - 1]
         margin = _PRODUCT_ERROR * (lengths.max() + (offsets**2).sum(axis=1))
-        query, point = np.divmod(np.flatnonzero(rough <= (bound + margin)[:, None]), len(points))
+        query, point = np.divmod(np.flatnonzero(~(rough > (bound + margin)[:, None])), len(points))
         exact = sum((block[query] - points[point]).T ** 2)
         best = np.lexsort((exact, query))[np.searchsorted(query, np.arange(len(block)))[:, None] + np.arange(k)]
         chosen.append(point[best])

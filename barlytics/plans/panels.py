@@ -1,5 +1,6 @@
 """Fetching bars and laying them out as panels."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,17 @@ from barlytics.functions import calendar
 from barlytics.operators import feed, panels
 from barlytics.plans import sql_parts as sql
 from barlytics.schema import BAR_KEY, BAR_VALUES, TRADE_DATE
-from barlytics.sources.tables import STUDY_PERIOD, TRAINING_PERIOD, read_bars, read_table
+from barlytics.sources.tables import STUDY_PERIOD, TRAINING_PERIOD, DateRange, read_bars, read_table
 
 LEAD_SYMBOL = "ZQALFA"
 PORTFOLIO = (LEAD_SYMBOL, "ZQBETA", "ZQGAMA", "ZQDELT")
 
 
-def scan_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lead symbol's bars in the training period."""
-    return read_bars(spark, data_dir, TRAINING_PERIOD, [LEAD_SYMBOL])
+def scan_symbol(
+    spark: SparkSession, data_dir: str, symbol: str = LEAD_SYMBOL, period: DateRange = TRAINING_PERIOD
+) -> DataFrame:
+    """One symbol's bars in a period."""
+    return read_bars(spark, data_dir, period, [symbol])
 
 
 SCAN_SYMBOL_SQL = f"""
@@ -26,9 +29,11 @@ SELECT * FROM bars WHERE symbol = '{LEAD_SYMBOL}' AND trade_date >= '2020-01-01'
 """
 
 
-def scan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio's bars in the study period, one row per symbol and day."""
-    return read_bars(spark, data_dir, STUDY_PERIOD, PORTFOLIO)
+def scan_symbols(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] = PORTFOLIO, period: DateRange = STUDY_PERIOD
+) -> DataFrame:
+    """Several symbols' bars in a period, one row per symbol and day."""
+    return read_bars(spark, data_dir, period, symbols)
 
 
 SCAN_SYMBOLS_SQL = f"""
@@ -37,9 +42,11 @@ SELECT * FROM bars WHERE symbol IN {PORTFOLIO} AND trade_date >= '2020-01-01' AN
 """
 
 
-def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio side by side: one row per date, and one column per field and symbol."""
-    return panels.widen(read_bars(spark, data_dir, STUDY_PERIOD), PORTFOLIO)
+def wide_panel(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] = PORTFOLIO, period: DateRange = STUDY_PERIOD
+) -> DataFrame:
+    """Several symbols side by side: one row per date, and one column per field and symbol."""
+    return panels.widen(read_bars(spark, data_dir, period), symbols)
 
 
 _WIDE_COLUMNS = ", ".join(

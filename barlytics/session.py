@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -52,3 +54,14 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Put off ``compute`` until its result is needed, and share that result among concurrent actions."""
+    remembered, lock = cache(compute), Lock()
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

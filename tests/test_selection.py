@@ -19,7 +19,7 @@ from barlytics.sources.folders import current_version, is_published
 from barlytics.sources.tables import STUDY_PERIOD, TRAINING_PERIOD, read_table
 from tests import brute_force
 from tests.brute_force import FEATURES
-from tests.support import assert_same_rows, column, to_pandas
+from tests.support import assert_same_rows, column, flat_bars, to_pandas
 
 SMALL_FOREST = families.RANDOM_FOREST.with_grid(n_trees=(2, 8))
 SMALL_BOOSTING = families.GRADIENT_BOOSTING.with_grid(learning_rate=(0.001, 0.3), n_trees=(4, 20), subsample=(0.8,))
@@ -172,6 +172,13 @@ def test_training_per_symbol_saves_the_winners_that_pass(spark, source, tmp_path
     assert_same_rows(alone, report[report.symbol == "ZQBETA"], "symbol")
 
 
+def test_a_symbol_whose_prices_overflow_stops_no_other(spark, tmp_path):
+    closes = [float(n % 7) for n in range(30)]
+    bars = flat_bars(spark, {"FINE": closes, "HUGE": [close * 2.5e307 for close in closes]})
+    report = train_and_select_per_symbol(bars, TRAINING_PERIOD, str(tmp_path), SMALL_FAMILIES)
+    assert column(report, "saved", "symbol") == [True, False]
+
+
 def test_training_per_symbol_over_the_full_grids(spark, small_dir):
     report = to_pandas(selection.train_select_per_symbol(spark, small_dir), "symbol")
     sizes = brute_force.bars(small_dir, brute_force.TRAINING).groupby("symbol").close_price.count()

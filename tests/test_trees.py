@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlytics.models.trees import binning
-from barlytics.models.trees.growth import Cells, Fit, Grid, grow_on_cells, in_step
+from barlytics.models.trees.cells import Cells, Grid, midpoints
+from barlytics.models.trees.growth import grow_on_cells
 from barlytics.models.trees.pooled import PooledTrees
-from barlytics.models.trees.recipe import CRITERIA, TreeRecipe
+from barlytics.models.trees.recipe import CRITERIA, Fit, TreeRecipe, in_step
 from barlytics.models.trees.sampling import RowSampler
 from tests import brute_force
 from tests.support import to_spark
@@ -23,7 +24,7 @@ FOREST = TreeRecipe(n_trees=5, max_depth=4, bootstrap=True)
 
 def fit_in_memory(x, y, recipe):
     distinct, bins = zip(*(np.unique(values, return_inverse=True) for values in (*x.T, y)))
-    grid = Grid(AXES, [binning.midpoints(d[:-1], d[1:]) for d in distinct[:-1]], len(y), y.min(), y.max())
+    grid = Grid(AXES, [midpoints(d[:-1], d[1:]) for d in distinct[:-1]], len(y), y.min(), y.max())
     cells = Cells(np.array(bins[:-1]), bins[-1], np.zeros(len(y), int), np.arange(len(y)), np.ones(len(y), int), y)
     (chains,) = in_step([Fit(recipe)], recipe.n_trees)
     return grow_on_cells(cells, chains, grid)[Fit(recipe)]
@@ -67,6 +68,15 @@ def test_a_constant_label_is_predicted_exactly_without_any_split(recipe):
     assert set(model.predict(x)[0]) == {19.08} and model.left.size == recipe.n_trees
 
 
+def test_cents_are_still_told_apart_in_a_trillion_rows_beside_a_huge_price():
+    means, counts = np.array([10.00, 10.01, 10.03, 600_000.0]), np.array([3 * 10**11] * 3 + [1000])
+    grid = Grid(["a"], [np.array([0.5, 1.5, 2.5])], int(counts.sum()), means[0], means[-1])
+    cells = Cells(np.arange(4)[None], np.zeros(4, int), np.zeros(4, int), np.arange(4), counts, means)
+    fit = Fit(TreeRecipe(n_trees=60, max_depth=3, learning_rate=0.5, subsample=0.8))
+    model = grow_on_cells(cells, in_step([fit], 1)[0], grid)[fit]
+    np.testing.assert_allclose(model.predict(np.arange(4.0)[:, None])[0], means, rtol=1e-4)
+
+
 @pytest.mark.parametrize(("recipe", "mean", "variance"), [(FOREST, 1, 1), (replace(BOOSTED, subsample=0.6), 0.6, 0.24)])
 def test_rows_are_drawn_from_cells_as_they_would_be_one_by_one(recipe, mean, variance):
     sizes = np.array([1, 5, 40, 1_000_000])
@@ -138,7 +148,7 @@ def test_thresholds_isolate_a_thin_tail_and_still_divide_the_bulk(spark):
     assert grid.thresholds[1].size == 0
 
 
-def test_impossible_recipes_are_refused():
-    for settings_ in ({"criterion": "gini"}, {"subsample": 0}, {"criterion": "poisson", "learning_rate": 0.1}):
-        with pytest.raises(ValueError):
-            TreeRecipe(**settings_)
+@pytest.mark.parametrize("fields", [{"criterion": "gini"}, {"subsample": 0}, {"criterion": "poisson", "n_trees": 2}])
+def test_impossible_recipes_are_refused(fields):
+    with pytest.raises(ValueError):
+        TreeRecipe(**fields)
