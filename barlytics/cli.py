@@ -92,10 +92,11 @@ def _search(call: _Call) -> None:
 
 def _compare(call: _Call) -> None:
     """Rank five untuned models on lag and rolling features."""
+    source, output, past_only = call.source(), call.options.output, call.options.past_only
     if call.options.per_symbol:
-        publish_table(compare.compare_per_symbol(call.source(), call.period), call.options.output).show()
+        publish_table(compare.compare_per_symbol(source, call.period, past_only=past_only), output).show()
     else:
-        compare.compare(call.source(), call.period, call.options.output).orderBy("place").show()
+        compare.compare(source, call.period, output, past_only=past_only).orderBy("place").show()
 
 
 def _score(call: _Call) -> None:
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--families", nargs="+", choices=_FAMILIES, default=list(_FAMILIES))
     add("search", _search, TRAINING_PERIOD).add_argument("--family", required=True, choices=_FAMILIES)
     comparing, scoring = add("compare", _compare, STUDY_PERIOD), add("score", _score)
+    comparing.add_argument("--past-only", action="store_true", help="keep each bar's own close out of its features")
     add("transform-exports", _transform_exports)
     add("refresh", _refresh)
     serving, following = add("serve", _serve), add("follow", _follow)

@@ -44,7 +44,9 @@ def propose_grid(
     if None in means or not features:
         raise FitError("There are no training rows, or no features that have values")
     values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value"))
-    bucket = magnitude_bucket(F.col("value") - F.lit(means)[F.col("column")].cast("float"), _BUCKETS_PER_OCTAVE)
+    # A mean's last digits vary with the order of summation, so they are left out.
+    centre = F.lit([float(f"{mean:.8g}") for mean in means])[F.col("column")]
+    bucket = magnitude_bucket(F.col("value") - centre, _BUCKETS_PER_OCTAVE)
     buckets = values.groupBy("column", bucket).agg(
         F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
     )

@@ -19,11 +19,14 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def local_session(n_cores: int = 8, memory: str = "4g") -> SparkSession:
-    """A session on this machine, with one shuffle partition per core."""
+    """A session on this machine, with one shuffle partition per core and tuned for many short jobs."""
     return (
         SparkSession.builder.master(f"local[{n_cores}]")
         .appName("barlytics")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.shuffle.partitions", n_cores)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -21,16 +21,20 @@ class Location:
     """A path on the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._java = spark._jvm
+        self._path = self._java.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The entries of this folder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+    def names_descending(self) -> Iterator[str]:
+        """The entries of this folder, last name first; none if it does not exist. Names are fetched on demand."""
+        if self.exists():
+            entries = self._files.listStatus(self._path)
+            self._java.java.util.Arrays.sort(entries)
+            yield from (entry.getPath().getName() for entry in reversed(entries))
 
     def remove_at_exit(self) -> None:
         """Have this path removed when the application ends. Only for scratch data that this run wrote itself."""
@@ -56,14 +60,14 @@ class Location:
 @contextmanager
 def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
     """Give the path of a new version of ``folder``, which replaces the current one if the block succeeds."""
-    version = _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
+    version = _version_path(folder, next(_version_numbers(spark, folder), 0) + 1)
     yield version
     Location(spark, f"{version}/{_COMPLETE_MARKER}").write_json({})
 
 
 def newest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the folder's newest complete version, if it has one."""
-    versions = (_version_path(folder, number) for number in sorted(_version_numbers(spark, folder), reverse=True))
+    versions = (_version_path(folder, number) for number in _version_numbers(spark, folder))
     return next((version for version in versions if Location(spark, f"{version}/{_COMPLETE_MARKER}").exists()), None)
 
 
@@ -97,9 +101,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
-    matches = map(_VERSION_NAME.fullmatch, Location(spark, folder).names())
-    return [int(match[1]) for match in matches if match]
+def _version_numbers(spark: SparkSession, folder: str) -> Iterator[int]:
+    """The numbers of all versions, complete or not, highest first."""
+    matches = map(_VERSION_NAME.fullmatch, Location(spark, folder).names_descending())
+    return (int(match[1]) for match in matches if match)
 
 
 def _version_path(folder: str, number: int) -> str:

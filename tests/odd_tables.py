@@ -97,12 +97,13 @@ def _with_holes(random, rows, share):
 
 
 def _daily_bars(random):
-    holed = _walk(random, "ZQALFA", date(2019, 12, 2), 420, 80.0, 4, volume=3e8)
-    holed += _walk(random, "ZQBETA", date(2022, 9, 20), 150, 12.0)
+    longest = _walk(random, "ZQALFA", date(2019, 12, 2), 420, 80.0, 4, volume=3e8)
     fund = [(s, d, c, c, c, c, a, 0) for s, d, _, _, _, c, a, _ in _walk(random, "FUND", date(2023, 3, 1), 70, 700.0)]
     without_adjusted = [(*bar[:6], None, bar[7]) for bar in _walk(random, "^NOADJ", date(2024, 4, 1), 80, 45.0)]
     return [
-        *holed,
+        *_with_holes(random, longest, 0.01),
+        *_walk(random, "ZQBETA", date(2022, 9, 20), 150, 12.0),
+        *(("SINKING", date(2020, 4, 9) + timedelta(n), *[30.0 - n * n / 3] * 5, 900 + n) for n in range(13)),
         *fund,
         *without_adjusted,
         *_walk(random, "ZQGAMA", date(2021, 12, 20), 45, 30.0),
