@@ -21,20 +21,16 @@ class Location:
     """A path on the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java = spark._jvm
-        self._path = self._java.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def names_descending(self) -> Iterator[str]:
-        """The entries of this folder, last name first; none if it does not exist. Names are fetched on demand."""
-        if self.exists():
-            entries = self._files.listStatus(self._path)
-            self._java.java.util.Arrays.sort(entries)
-            yield from (entry.getPath().getName() for entry in reversed(entries))
+    def matches_descending(self) -> Iterator[str]:
+        """The names that match this path as a pattern, last first. Hadoop sorts them; they are fetched on demand."""
+        return (entry.getPath().getName() for entry in reversed(self._files.globStatus(self._path) or []))
 
     def remove_at_exit(self) -> None:
         """Have this path removed when the application ends. Only for scratch data that this run wrote itself."""
@@ -103,7 +99,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def _version_numbers(spark: SparkSession, folder: str) -> Iterator[int]:
     """The numbers of all versions, complete or not, highest first."""
-    matches = map(_VERSION_NAME.fullmatch, Location(spark, folder).names_descending())
+    matches = map(_VERSION_NAME.fullmatch, Location(spark, f"{folder}/v*").matches_descending())
     return (int(match[1]) for match in matches if match)
 
 

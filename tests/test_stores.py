@@ -26,6 +26,13 @@ def test_a_failed_rerun_leaves_the_earlier_result_in_force(spark, tmp_path):
     assert folders.read_published_table(spark, str(tmp_path)).count() == 5
 
 
+def test_the_newest_of_many_versions_is_current(spark, tmp_path):
+    for number in range(12):
+        with folders.publishing(spark, f"{tmp_path}/new folder") as version:
+            folders.Location(spark, f"{version}/number.json").write_json(number)
+        assert folders.current_version(spark, f"{tmp_path}/new folder") == version
+
+
 def test_publishing_leaves_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     folders.publish_table(spark.range(1), str(tmp_path))
