@@ -93,8 +93,8 @@ def linear_predictions(x, y, new_x):
 
 
 def served_predictions(train, rows):
-    scale = scaler(train)
-    return linear_predictions(scale(train), train.close_price, scale(rows))
+    scale, usable = scaler(train), train[INPUTS].dropna(axis=1, how="all").columns
+    return linear_predictions(scale(train)[usable], train.close_price, scale(rows)[usable])
 
 
 def nearest(points, queries, k=5):

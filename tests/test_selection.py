@@ -160,7 +160,7 @@ def test_training_per_symbol_saves_the_winners_that_pass(spark, source, tmp_path
 
     served = to_pandas(SymbolPredictors.load(spark, f"{tmp_path}/model").transform(written_split(spark, tmp_path)))
     for symbol, own in served[served.symbol != "FLAT.X"].groupby("symbol"):
-        row, (train, test) = by_symbol.loc[symbol], brute_force.parts(own.fillna({"adj_close": 0}))
+        row, (train, test) = by_symbol.loc[symbol], brute_force.parts(own)
         assert (row.n_train, row.n_test) == (len(train), len(test))
         by_least_squares = brute_force.served_predictions(train, test)
         assert row.linear_r2 == pytest.approx(brute_force.r2(test.close_price, by_least_squares))
