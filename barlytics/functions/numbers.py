@@ -1,5 +1,7 @@
 """Numeric expressions with the edge cases settled."""
 
+import math
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -30,14 +32,24 @@ def magnitude_bucket(value: Column, per_octave: int) -> Column:
     return 2 * F.floor(F.log2(F.abs(value)) * per_octave) + (value > 0).cast("int")
 
 
-def exact_quantile(value: Column, level: float) -> Column:
-    """Aggregate: the linearly interpolated quantile of a group of bounded size, twice as fast as ``percentile``."""
-    ordered = F.sort_array(F.collect_list(value))
-    position = (F.count(value) - 1) * level
+def sorted_values(value: Column) -> Column:
+    """Aggregate: the non-null values of a group of bounded size, in ascending order."""
+    return F.sort_array(F.collect_list(value))
+
+
+def quantile_of(ordered: Column, level: float) -> Column:
+    """The linearly interpolated quantile of :func:`sorted_values`. The pair is twice as fast as ``percentile``."""
+    position = (F.size(ordered) - 1) * level
     below, above = (F.get(ordered, rounded(position).cast("int")) for rounded in (F.floor, F.ceil))
     return below + (above - below) * (position - F.floor(position))
 
 
+def approximate_quantiles(value: Column, levels: Iterable[float], rank_error: float) -> Column:
+    """Aggregate: values whose ranks are within that share of the levels, from a sketch of bounded size."""
+    # Asking for twice the accuracy leaves room for the error that merging sketches adds.
+    return F.percentile_approx(value, list(levels), math.ceil(2 / rank_error))
+
+
 def all_equal(value: Column) -> Column:
     """Aggregate: whether a group's values are all the same. Merged variances can miss zero by a rounding error."""
     return F.min(value) == F.max(value)

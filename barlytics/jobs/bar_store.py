@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barlytics.operators.cleaning import clean_bars
 from barlytics.operators.feed import RECENCY, current_bars, unkeyed_deliveries
 from barlytics.schema import BAR_KEY, BAR_SCHEMA, SYMBOL, TABLE_SCHEMAS, TRADE_DATE
+from barlytics.sources.folders import is_published
 from barlytics.sources.keyed_table import KeyedTable
 
 
@@ -45,6 +46,8 @@ class BarStore:
 
         Their dates, which the calendar bounds, go to the scan as a filter, so that it skips the store's other days.
         """
+        if not is_published(rows.sparkSession, self.bars.folder):
+            return self.bars.read()
         keys = rows.select(*BAR_KEY).dropna()
         days = [f"DATE '{day}'" for (day,) in keys.select(F.col(TRADE_DATE).cast("string")).distinct().collect()]
         on_those_days = F.expr(f"{TRADE_DATE} IN ({', '.join(days)})") if days else F.lit(False)

@@ -4,7 +4,6 @@ The deviation is the population one, taken after filling. A constant input is di
 any training value stays null. MLlib's ``Imputer`` and ``StandardScaler`` differ on the median and the deviation.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.numbers import all_equal, exact_quantile
+from barlytics.functions.numbers import all_equal, approximate_quantiles, quantile_of, sorted_values
 from barlytics.operators.joins import look_up
 from barlytics.operators.medians import exact_medians
 from barlytics.schema import MODEL_INPUTS, SPLIT, SYMBOL, TRAIN
@@ -24,11 +23,11 @@ from barlytics.sources.scratch import materialize
 class Figures(NamedTuple):
     """What is learned about one input. The last three are ``None`` if it has no training values."""
 
-    n_values: int
-    n_missing: int
-    fill_value: float | None
-    mean_value: float | None
-    scale_value: float | None
+    n_values: int = 0
+    n_missing: int = 0
+    fill_value: float | None = None
+    mean_value: float | None = None
+    scale_value: float | None = None
 
 
 def scaled_name(field: str) -> str:
@@ -48,15 +47,15 @@ class Preprocessor:
     @classmethod
     def fit(cls, train: DataFrame, fields: Sequence[str] = MODEL_INPUTS, rank_error: float = 0.0) -> "Preprocessor":
         """Learn from training rows. Medians are exact unless a ``rank_error`` is allowed, which saves some scans."""
-        values = train.select(*(F.col(field).cast("double") for field in fields))
+        doubles = train.select(*(F.col(field).cast("double") for field in fields))
+        stacked, value = doubles.unpivot([], list(fields), "field", "value"), F.col("value")
         if rank_error:
-            fills = {field: F.percentile_approx(field, 0.5, math.ceil(2 / rank_error)) for field in fields}
+            fill = approximate_quantiles(value, [0.5], rank_error)[0]
         else:
-            stacked = values.unpivot([], list(fields), "field", "value")
-            medians = exact_medians(stacked, ["field"], "value")
-            fills = {field: _number(medians.get((field,))) for field in fields}
-        learned = values.agg(*(_figures(field, fills[field]) for field in fields)).first()
-        return cls({field: Figures(*learned[field]) for field in fields})
+            medians = exact_medians(stacked, ["field"], "value").items()
+            fill = F.coalesce(*(F.when(F.col("field") == field, median) for (field,), median in medians), _number(None))
+        learned = dict(stacked.groupBy("field").agg(_figures(value, fill)).collect())
+        return cls({field: Figures(*learned.get(field, ())) for field in fields})
 
     @property
     def usable_outputs(self) -> tuple[str, ...]:
@@ -99,8 +98,9 @@ class GroupPreprocessors:
     @classmethod
     def fit(cls, train: DataFrame, by: str, fields: Sequence[str] = MODEL_INPUTS) -> "GroupPreprocessors":
         """Learn from each group's training rows. Groups must be of bounded size, like a symbol's days or a file."""
-        figures = F.struct(*(_figures(field, exact_quantile(F.col(field).cast("double"), 0.5)) for field in fields))
-        return cls(train.groupBy(by).agg(figures.alias("figures")), by)
+        values = {field: F.col(field).cast("double") for field in fields}
+        figures = [_figures(value, quantile_of(sorted_values(value), 0.5)).alias(f) for f, value in values.items()]
+        return cls(train.groupBy(by).agg(F.struct(*figures).alias("figures")), by)
 
     def stored(self) -> "GroupPreprocessors":
         """The same figures, computed now, so that using them repeatedly does not repeat the fit."""
@@ -136,9 +136,8 @@ def standardize_within_symbols(bars: DataFrame, fields: Sequence[str] = MODEL_IN
     return bars.withColumns({scaled_name(field): scaled(field) for field in fields})
 
 
-def _figures(field: str, fill: Column) -> Column:
+def _figures(value: Column, fill: Column) -> Column:
     """Aggregate: an input's figures. The filled values join the mean and variance as one lump, saving a pass."""
-    value = F.col(field).cast("double")
     n_missing = F.count_if(value.isNull())
     share_missing = F.try_divide(n_missing, F.count("*"))
     shift = fill - F.avg(value)
@@ -149,7 +148,7 @@ def _figures(field: str, fill: Column) -> Column:
         fill.alias("fill_value"),
         F.when(all_equal(value), F.min(value)).otherwise(F.avg(value) + share_missing * shift).alias("mean_value"),
         F.when(all_equal(value) | (variance == 0), 1.0).otherwise(F.sqrt(variance)).alias("scale_value"),
-    ).alias(field)
+    )
 
 
 def _scaled(field: str, fill: Column, mean: Column, scale: Column) -> Column:

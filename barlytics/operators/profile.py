@@ -1,12 +1,11 @@
 """Completeness and summary statistics per symbol and field."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.numbers import exact_quantile, sample_deviation
+from barlytics.functions.numbers import approximate_quantiles, quantile_of, sample_deviation, sorted_values
 from barlytics.schema import BAR_VALUES, SYMBOL, TRADE_DATE
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -37,21 +36,23 @@ def describe(rows: DataFrame, fields: Sequence[str] = BAR_VALUES, rank_error: fl
 
     def figures(field: str) -> list[Column]:
         value = F.col(field).cast("double")
-        if rank_error:
-            # Asking for twice the accuracy leaves room for the error that merging sketches adds.
-            quartiles = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(2 / rank_error))
-        else:
-            quartiles = [exact_quantile(value, level) for level in QUARTILES.values()]
+        ordered = approximate_quantiles(value, QUARTILES.values(), rank_error) if rank_error else sorted_values(value)
         return [
             F.count(value).alias("n_values"),
             F.avg(value).alias("mean_value"),
             sample_deviation(value).alias("std_value"),
             F.min(value).alias("min_value"),
-            *(quartiles[position].alias(name) for position, name in enumerate(QUARTILES)),
+            ordered.alias("ordered"),
             F.max(value).alias("max_value"),
         ]
 
-    return _per_symbol_and_field(rows, fields, figures)
+    summary = _per_symbol_and_field(rows, fields, figures)
+    quartiles = [
+        (summary.ordered[position] if rank_error else quantile_of(summary.ordered, level)).alias(name)
+        for position, (name, level) in enumerate(QUARTILES.items())
+    ]
+    leading = SYMBOL, "field_name", "n_values", "mean_value", "std_value", "min_value"
+    return summary.select(*leading, *quartiles, "max_value")
 
 
 def _per_symbol_and_field(rows: DataFrame, fields: Sequence[str], figures: Callable[[str], list[Column]]) -> DataFrame:
