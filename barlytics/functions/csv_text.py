@@ -1,4 +1,4 @@
-"""Expressions for unquoted CSV files held as text in a column."""
+"""Expressions for unquoted CSV files held as text in a column. Lines end in LF or CRLF; empty ones are skipped."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,23 +6,20 @@ from pyspark.sql import functions as F
 # Cell contents that stand for "no value".
 MISSING_MARKERS = ("", "NaN", "nan", "NA", "N/A", "NULL", "null")
 
+_FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
-def lines(text: Column) -> Column:
-    """The non-empty lines of a text whose lines end in LF or CRLF. A null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), "")
+def header(text: Column) -> Column:
+    """The trimmed names on the first line, found without splitting the rest; empty if there is no line."""
+    first_line = F.nullif(F.regexp_extract(text, _FIRST_LINE, 1), F.lit(""))
+    return F.coalesce(F.transform(cells(first_line), trimmed), F.array())
 
 
-def header(file_lines: Column) -> Column:
-    """The trimmed names on the first line; empty if there is no line."""
-    return F.coalesce(F.transform(cells(F.get(file_lines, 0)), trimmed), F.array())
-
-
-def data_lines(file_lines: Column) -> Column:
+def data_lines(text: Column) -> Column:
     """Every line after the header."""
-    return F.slice(file_lines, 2, F.size(file_lines))
+    return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), _FIRST_LINE, ""), r"\r?\n"), "")
 
 
 def cells(line: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -53,7 +54,7 @@ class TreeEnsemble:
 
     def as_record(self) -> Mapping[str, Any]:
         """The ensemble as one row of ``ENSEMBLE_SCHEMA``."""
-        return vars(self)
+        return {field.name: getattr(self, field.name) for field in fields(self)}
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The node in which each row of the matrix ends, for each tree."""
@@ -73,9 +74,16 @@ class TreeEnsemble:
             return self.base + sums
         return np.clip(sums / sizes[:, None], self.value.min(), self.value.max())
 
+    def predict_many(self, matrix: np.ndarray, sizes: Sequence[int] | None = None) -> np.ndarray:
+        """:meth:`predict` for a large batch. Of rows that no threshold tells apart, only one goes through the trees."""
+        bins = np.array([np.searchsorted(limits, values, "right") for limits, values in zip(self._limits, matrix.T)])
+        order = np.lexsort(bins)
+        is_first = np.diff(bins[:, order], prepend=-1).any(axis=0)
+        return self.predict(matrix[order[is_first]], sizes)[:, (is_first.cumsum() - 1)[order.argsort()]]
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` column. Works on streams as well."""
-        return rows.withColumn(PREDICTED, self._column(lambda matrix: self.predict(matrix)[0], "double"))
+        return rows.withColumn(PREDICTED, self._column(lambda matrix: self.predict_many(matrix)[0], "double"))
 
     def leaf_id(self) -> Column:
         """The leaf that each row reaches in the first tree."""
@@ -90,6 +98,10 @@ class TreeEnsemble:
         """Read what :meth:`save` wrote."""
         return cls.from_table(spark.read.schema(ENSEMBLE_SCHEMA).parquet(path).toArrow())[0]
 
+    @cached_property
+    def _limits(self) -> list[np.ndarray]:
+        return [np.unique(self.threshold[self.feature == position]) for position in range(len(self.features))]
+
     def _column(self, compute: Callable[[np.ndarray], np.ndarray], data_type: str) -> Column:
         @F.arrow_udf(data_type)
         def apply(*columns: pa.Array) -> pa.Array:

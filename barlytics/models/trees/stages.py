@@ -24,7 +24,7 @@ def staged_errors(models: Sequence[TreeEnsemble], rows: DataFrame, sizes: Sequen
             groups = batch[by].dictionary_encode()
             membership = groups.indices.to_numpy()[:, None] == np.arange(len(groups.dictionary))
             matrix, label = feature_matrix(batch.select(features).columns), batch[LABEL].to_numpy()
-            errors = np.array([(model.predict(matrix, sizes) - label) ** 2 @ membership for model in models])
+            errors = np.array([(model.predict_many(matrix, sizes) - label) ** 2 @ membership for model in models])
             model, size, group = np.indices(errors.shape).reshape(3, -1)
             counts = membership.sum(axis=0)[group]
             columns = [groups.dictionary.take(group), model, np.int32(sizes)[size], counts, errors.ravel()]

@@ -25,7 +25,7 @@ def with_header_check(exports: DataFrame) -> DataFrame:
         .when(~has_target, "no_target")
         .otherwise(ACCEPTED)
     )
-    names = {f"_{split}_names": csv_text.header(csv_text.lines(F.col(f"{split}_csv"))) for split in (TRAIN, TEST)}
+    names = {f"_{split}_names": csv_text.header(F.col(f"{split}_csv")) for split in (TRAIN, TEST)}
     missing = {"train_missing": absent_names(train_names, inputs), "test_missing": absent_names(test_names, inputs)}
     return exports.withColumns(names).withColumns(missing).withColumn("status", status).drop(*names)
 
@@ -87,10 +87,6 @@ def infer_columns(exports: DataFrame) -> DataFrame:
 
 def _files(exports: DataFrame) -> DataFrame:
     """One row per file, with its header's ``names`` and its ``data_lines``."""
-    pair = [
-        F.struct(F.lit(split).alias(SPLIT), csv_text.lines(F.col(f"{split}_csv")).alias("lines"))
-        for split in (TRAIN, TEST)
-    ]
-    files = exports.select(EXPORT, SYMBOL, F.inline(F.array(*pair)))
-    lines = F.col("lines")
-    return files.withColumns({"names": csv_text.header(lines), "data_lines": csv_text.data_lines(lines)})
+    pair = F.create_map(F.lit(TRAIN), "train_csv", F.lit(TEST), "test_csv")
+    files = exports.select(EXPORT, SYMBOL, F.explode(pair).alias(SPLIT, "text"))
+    return files.withColumns({"names": csv_text.header(files.text), "data_lines": csv_text.data_lines(files.text)})

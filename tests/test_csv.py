@@ -99,6 +99,21 @@ def test_header_check(spark, train, test, expected):
     assert csv_exports.header_report(export_of(spark, train, test)).first()[1:] == expected
 
 
+def test_any_text_is_split_into_lines_and_cells_as_plain_python_does(spark):
+    random = np.random.default_rng(0)
+    pieces = ["\n", "\r\n", "\r", ",", " ", "\t", "\u2028", "Open", "1"]
+    texts = ["".join(random.choice(pieces, random.integers(0, 9))) for _ in range(2000)]
+    texts.append("\r\n" * 20_000 + "x" * 30_000 + "\n1")
+    expected = set()
+    for number, text in enumerate(texts):
+        lines = [line for line in text.replace("\r\n", "\n").split("\n") if line]
+        names = lines[0].split(",") if lines else []
+        expected |= {(number, place, name.strip(" \t"), len(lines) - 1) for place, name in enumerate(names, 1)}
+    exports = small_table(spark, [(n, None, "A", t, None) for n, t in enumerate(texts)], TABLE_SCHEMAS["csv_exports"])
+    columns = csv_exports.infer_columns(exports).select("export_id", "column_no", "column_name", "n_lines")
+    assert set(columns.collect()) == expected
+
+
 def test_column_types_are_inferred_from_all_lines(spark):
     columns = csv_exports.infer_columns(export_of(spark, "a,b,c,d,e\n1,1,1,1,NA\n-2,,2.0,x", "only_header"))
     order = ["split_name", "column_no"]

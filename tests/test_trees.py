@@ -68,6 +68,13 @@ def test_a_constant_label_is_predicted_exactly_without_any_split(recipe):
     assert set(model.predict(x)[0]) == {19.08} and model.left.size == recipe.n_trees
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 3000])
+def test_predicting_alike_rows_once_changes_no_prediction(table, n_rows):
+    model = fit_in_memory(table[AXES].to_numpy(), table.label.to_numpy(), BOOSTED)
+    rows = np.random.default_rng(0).integers(-1, 25, (n_rows, 3)) / 2
+    np.testing.assert_array_equal(model.predict_many(rows, [2, 6]), model.predict(rows, [2, 6]))
+
+
 def test_cents_are_still_told_apart_in_a_trillion_rows_beside_a_huge_price():
     means, counts = np.array([10.00, 10.01, 10.03, 600_000.0]), np.array([3 * 10**11] * 3 + [1000])
     grid = Grid(["a"], [np.array([0.5, 1.5, 2.5])], int(counts.sum()), means[0], means[-1])
