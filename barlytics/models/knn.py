@@ -32,14 +32,13 @@ class NeighbourModel:
     features: Sequence[str]
     settings: NearestNeighbours = NearestNeighbours()
 
-    def with_neighbours(self, rows: DataFrame, key: Sequence[str] = BAR_KEY) -> DataFrame:
-        """Add ``predicted`` and the ``neighbours`` behind it, to rows that ``key`` identifies."""
+    def with_neighbours(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` and the ``neighbours`` behind it."""
         found = nearest_neighbours(
             rows,
             self.train,
             self.features,
             self.settings.k,
-            query_key=key,
             describe_by=(TRADE_DATE, SYMBOL, LABEL),
             within=SYMBOL if self.settings.same_symbol else None,
             slack=self.settings.slack,
@@ -48,9 +47,8 @@ class NeighbourModel:
         return found.withColumn(PREDICTED, F.try_divide(total, F.size("neighbours")))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` column to distinct rows."""
-        identifying = [name for name in rows.columns if name not in self.features]
-        return self.with_neighbours(rows, identifying).drop("neighbours")
+        """Add the ``predicted`` column."""
+        return self.with_neighbours(rows).drop("neighbours")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the training bars and the settings to a folder that does not exist yet."""

@@ -7,6 +7,7 @@
 The cuts live in tables that rows join against, so no part of the structure has to fit on one machine.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,7 +28,10 @@ _DEPTH_PER_PASS = 8
 _GUIDE_POINTS = 8192
 
 _PAIRS_PER_BLOCK = 131_072
+
+# A generous bound on the relative error of a squared distance that comes from a matrix product.
 _PRODUCT_ERROR = 1e-13
+
 # Radii are widened by this factor, so that rounding never hides a point at exactly the k-th distance.
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -37,7 +41,6 @@ def nearest_neighbours(
     points: DataFrame,
     features: Sequence[str],
     k: int,
-    query_key: Sequence[str],
     describe_by: Sequence[str],
     within: str | None = None,
     slack: float = 1.0,
@@ -46,9 +49,9 @@ def nearest_neighbours(
     """Add ``neighbours`` to each query: its ``k`` nearest points by Euclidean distance, or all if there are fewer.
 
     A neighbour is a struct of ``squared_distance`` and the point's ``describe_by`` columns, which also break ties;
-    the nearest comes first. ``query_key`` must identify a query, and no feature may be null. With ``within``, only
-    points that share the query's value in that column count. A ``slack`` above 1 searches fewer boxes, and still
-    guarantees that the k-th distance is at most that multiple of the true one.
+    the nearest comes first. No feature may be null. With ``within``, only points that share the query's value in
+    that column count. A ``slack`` above 1 searches fewer boxes, and still guarantees that the k-th distance is at
+    most that multiple of the true one.
     """
     boxed, cuts = _locate(points, features, within, F.struct(*describe_by).alias("point")), []
     if not _crowded(boxed, max_box_points).isEmpty():
@@ -58,7 +61,7 @@ def nearest_neighbours(
     at_home = _route(asking.withColumn("origin", F.col("box")), cuts)
     found = _search_boxes(at_home, boxed, k, max_box_points)
     if cuts:
-        found = materialize(found, "home-neighbours").withColumn("id", F.struct(*(f"query.{c}" for c in query_key)))
+        found = materialize(found, "home-neighbours")
         visits = materialize(_other_boxes_in_reach(found, cuts, k, slack), "box-visits")
         found = _merge(found, _search_boxes(visits, boxed, k, max_box_points), k)
     return found.select("query.*", "neighbours")
@@ -117,7 +120,9 @@ def _plan_cuts(guides: np.ndarray, k: int, small_enough: float) -> tuple[np.ndar
         axis = int(np.argmax(ordered[-1] - ordered[0]))
         steps = np.flatnonzero(np.diff(ordered[:, axis]))
         if steps.size:
-            axes[node], limits[node] = axis, ordered[steps[np.argmin(np.abs(steps - len(ordered) / 2))], axis]
+            step = steps[np.argmin(np.abs(steps - len(ordered) / 2))]
+            below, above = ordered[step : step + 2, axis]
+            axes[node], limits[node] = axis, min(below + (above - below) / 2, np.nextafter(above, below))
             goes_left = inside[:, axis] <= limits[node]
             pending += [(2 * node, inside[goes_left]), (2 * node + 1, inside[~goes_left])]
     return axes, limits
@@ -143,11 +148,14 @@ def _route(rows: DataFrame, passes: Sequence[DataFrame], reach: Column | None =
 
 
 def _other_boxes_in_reach(found: DataFrame, passes: Sequence[DataFrame], k: int, slack: float) -> DataFrame:
-    """One row per query and further box that may hold a nearer point. Whoever found fewer than ``k`` has seen all."""
+    """Each queried spot with every further box that may hold a nearer point.
+
+    A query that found fewer than ``k`` points is in an undivided box, and has seen all there are.
+    """
     radius = F.sqrt(F.get("neighbours", k - 1)["squared_distance"]) * (_ROUNDING_MARGIN / slack)
-    setting_out = found.withColumn("reach", radius).selectExpr("origin box", "at", "id query", "box home", "reach")
-    visits = _route(setting_out.dropna(subset=["reach"]), passes, F.col("reach"))
-    return visits.where(F.col("box") != F.col("home")).drop("home", "reach")
+    setting_out = found.select("origin", "at", F.col("box").alias("home"), radius.alias("reach")).dropna(subset="reach")
+    visits = _route(setting_out.withColumn("box", F.col("origin")), passes, F.col("reach"))
+    return visits.where(F.col("box") != F.col("home")).select("origin", "at", "box").distinct()
 
 
 def _search_boxes(queries: DataFrame, points: DataFrame, k: int, queries_per_task: int) -> DataFrame:
@@ -161,7 +169,7 @@ def _search_boxes(queries: DataFrame, points: DataFrame, k: int, queries_per_tas
         return pa.table([*asked.select(arrow_schema.names[:-1]).columns, neighbours], schema=arrow_schema)
 
     width = shuffle_partitions(queries.sparkSession)
-    sides = salt_hot_keys(queries, points, ["box"], ["query"], queries_per_task)
+    sides = salt_hot_keys(queries, points, ["box"], queries.columns, queries_per_task)
     asking, answering = (side.repartition(width, "box", SALT).groupBy("box", SALT) for side in sides)
     return asking.cogroup(answering).applyInArrow(search_box, schema)
 
@@ -181,11 +189,12 @@ def _nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarra
     A matrix product ranks the points quickly but with rounding error. Only those that it cannot rule out, allowing
     for that error, have their distance computed exactly.
     """
-    centred = points - points.mean(axis=0)
+    centre = points.mean(axis=0)
+    centred = points - centre
     lengths = (centred**2).sum(axis=1)
     chosen, distances = [], []
-    for block in np.array_split(queries, -(-len(queries) * len(points) // _PAIRS_PER_BLOCK)):
-        offsets = block - points.mean(axis=0)
+    for block in np.array_split(queries, math.ceil(len(queries) * len(points) / _PAIRS_PER_BLOCK)):
+        offsets = block - centre
         rough = -2 * offsets @ centred.T
         rough += lengths
         # The best of k different runs of points are k candidates, which bounds the k-th best of all.
@@ -206,8 +215,9 @@ def _coordinates(rows: pa.Table) -> np.ndarray:
 
 def _merge(found: DataFrame, found_elsewhere: DataFrame, k: int) -> DataFrame:
     """Keep each query's ``k`` best neighbours from its own box and the others."""
-    candidates = found_elsewhere.select(F.col("query").alias("id"), F.explode("neighbours").alias("neighbour"))
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("neighbour")))
-    others = ranked.where(F.col("rank") <= k).groupBy("id").agg(F.collect_list("neighbour").alias("others"))
-    together = F.coalesce(F.concat("neighbours", "others"), "neighbours")
-    return found.join(others, "id", "left").withColumn("neighbours", F.slice(F.sort_array(together), 1, k))
+    spot = ["origin", "at"]
+    candidates = found_elsewhere.select(*spot, F.explode("neighbours").alias("neighbour"))
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy(*spot).orderBy("neighbour")))
+    others = ranked.where(F.col("rank") <= k).groupBy(*spot).agg(F.collect_list("neighbour").alias("others"))
+    together = F.slice(F.sort_array(F.concat("neighbours", "others")), 1, k)
+    return look_up(found, others, spot).withColumn("neighbours", F.coalesce(together, "neighbours"))

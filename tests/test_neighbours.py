@@ -24,7 +24,7 @@ def cloud(name, size, seed):
 
 
 def search(spark, queries, points, **options):
-    found = nearest_neighbours(to_spark(spark, queries), to_spark(spark, points), AXES, 5, ["id"], ["id"], **options)
+    found = nearest_neighbours(to_spark(spark, queries), to_spark(spark, points), AXES, 5, ["id"], **options)
     return list(to_pandas(found, "id").neighbours)
 
 
