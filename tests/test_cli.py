@@ -3,7 +3,9 @@
 import pytest
 
 from barlytics.cli import main
+from barlytics.jobs.score import fit_and_save
 from barlytics.sources.folders import current_version, read_published_table
+from barlytics.sources.tables import TRAINING_PERIOD, read_table
 
 
 def run(data_dir, output, *arguments):
@@ -19,6 +21,12 @@ def test_train_then_score(spark, odd_dir, tmp_path, mode):
     assert answers.where("status = 'scored'").count() > 100
 
 
+def test_serve_answers_the_waiting_requests(spark, odd_dir, tmp_path):
+    fit_and_save(read_table(spark, odd_dir, "daily_bars"), TRAINING_PERIOD, f"{tmp_path}/model")
+    assert run(odd_dir, tmp_path, "serve", "--model", f"{tmp_path}/model") == 0
+    assert spark.read.parquet(f"{tmp_path}/answers").count() > 100
+
+
 def test_training_that_saves_nothing_exits_with_a_failure(spark, odd_dir, tmp_path, capsys):
     assert run(odd_dir, tmp_path, "train", "--start", "1990-01-01", "--end", "1991-01-01") == 1
     assert "nothing was saved" in capsys.readouterr().out
@@ -32,11 +40,16 @@ def test_ingest_says_where_the_folders_are(spark, odd_dir, tmp_path, capsys):
 @pytest.mark.parametrize(
     ("arguments", "result"),
     [
+        (["explore"], "v00000001/summary"),
+        (["compare", "--past-only"], "v00000001/leaderboard"),
+        (["compare", "--per-symbol", "--symbols", "FUND"], "v00000001"),
         (["prepare"], "matrices/v00000001"),
         (["search", "--family", "linear"], "report/v00000001"),
         (["transform-exports"], "v00000001/matrices"),
         (["refresh"], "features/v00000002"),
         (["follow", "bars"], "bars/v00000001"),
+        (["follow", "actuals"], "matches/v00000001"),
+        (["follow", "metrics"], "metrics/v00000001"),
         (["follow", "exports"], "receipts"),
     ],
 )
