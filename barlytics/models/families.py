@@ -53,12 +53,12 @@ DECISION_TREE = Family("decision_tree", TreeRecipe(), {"criterion": CRITERIA})
 RANDOM_FOREST = Family("random_forest", TreeRecipe(n_trees=100, bootstrap=True), {"n_trees": ENSEMBLE_SIZES})
 GRADIENT_BOOSTING = Family(
     "gradient_boosting",
-    TreeRecipe(n_trees=100, max_depth=3, learning_rate=0.1),
+    TreeRecipe(n_trees=100, max_depth=3, learning_rate=0.1, n_bins=256),
     {"learning_rate": LEARNING_RATES, "n_trees": ENSEMBLE_SIZES, "subsample": ROW_SUBSAMPLES},
 )
 REGULARIZED_BOOSTING = Family(
     "regularized_boosting",
-    TreeRecipe(n_trees=100, max_depth=6, learning_rate=0.3, l2=1.0),
+    TreeRecipe(n_trees=100, max_depth=6, learning_rate=0.3, l2=1.0, n_bins=256),
     {"learning_rate": LEARNING_RATES, "n_trees": ENSEMBLE_SIZES},
 )
 

@@ -1,10 +1,11 @@
 """Regression trees, forests and boosting.
 
-MLlib's trees lack the absolute-error and Poisson criteria and penalized leaves, its boosting does not shrink the
-first tree, and its random draws depend on how the input is partitioned. These trees are fitted from histograms:
+MLlib's trees lack the absolute-error and Poisson criteria, penalized leaves and unlimited depth. Its boosting does not
+shrink the first tree, and its random draws depend on how the input is partitioned.
 
-- ``recipe`` says what to fit, and ``ensemble`` is the fitted model;
-- ``pooled`` fits one model to any number of rows, with the Spark jobs in ``binning``, ``partitioned`` and ``stages``;
+- ``recipe`` says what to fit, and ``ensemble`` holds fitted trees;
+- ``pooled`` fits one model to any number of rows. These stay in ``blocks`` on the executors, and ``trunk`` finds each
+  level's splits from one aggregation over them, for ``boosting`` as well as for ``deep`` trees and forests;
 - ``per_symbol`` has Spark spread many small fits, one per symbol;
-- ``growth``, ``frontier``, ``criteria`` and ``sampling`` are the steps on ``cells`` that both have in common.
+- ``splits``, ``growth`` and ``sampling`` are the NumPy steps that run inside tasks.
 """

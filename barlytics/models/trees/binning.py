@@ -1,104 +1,79 @@
-"""Reducing training rows to a joint histogram of their features.
+"""The candidate thresholds of each feature."""
 
-Once each feature has a fixed set of candidate thresholds, rows that fall into the same bins go the same way in
-every tree. Such a cell can stand in for its rows exactly, by their number and their mean label. Three scans
-build the cells, and however many trees are then grown, the rows are not read again.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.numbers import magnitude_bucket
-from barlytics.models.base import FitError
-from barlytics.models.trees.cells import Cells, Grid, midpoints
-from barlytics.schema import FOLD, LABEL
-
-DEFAULT_BINS = 64
-LABEL_BINS = 512
-
-# These features say little about the level of the close, yet vary freely at any price, so that each of their bins
-# multiplies the number of cells. They get fewer bins unless the caller decides otherwise.
-COARSE_FEATURE_BINS = {"volume": 8, "volume_scaled": 8, "close_std_5": 8}
-
-_BUCKETS_PER_OCTAVE = 128
-
-
-def propose_grid(
-    rows: DataFrame, features: Sequence[str], bins_by_feature: Mapping[str, int] = COARSE_FEATURE_BINS
-) -> tuple[Grid, np.ndarray]:
-    """Candidate thresholds for the features, and the thresholds that bin the label.
-
-    Half of a column's thresholds follow its quantiles and half its range, so that neither the bulk nor a thin tail
-    is lumped together. Each column's are offset a little, so that near-equal columns such as open and high
-    complement one another. They come from exact counts of narrow buckets around the column's mean, and so do not
-    depend on how the rows are partitioned.
-    """
-    columns = [F.col(name).cast("double") for name in (*features, LABEL)]
-    means = list(rows.agg(*map(F.avg, columns)).first())
-    if None in means or not features:
-        raise FitError("There are no training rows, or no features that have values")
-    values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value"))
-    # A mean's last digits vary with the order of summation, so they are left out.
-    centre = F.lit([float(f"{mean:.8g}") for mean in means])[F.col("column")]
-    bucket = magnitude_bucket(F.col("value") - centre, _BUCKETS_PER_OCTAVE)
-    buckets = values.groupBy("column", bucket).agg(
-        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-
-    ascending = Window.partitionBy("column").orderBy("high")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lowest, highest = F.min("low").over(whole), F.max("high").over(whole)
-    by_rank = F.sum("count").over(ascending) / F.sum("count").over(whole)
-    by_range = F.try_divide(F.col("high") - lowest, highest - lowest)
-    n_bins = F.lit([*(bins_by_feature.get(name, DEFAULT_BINS) for name in features), LABEL_BINS])[F.col("column")]
-    spaced = F.floor((by_rank + by_range) / 2 * (n_bins - 1) + F.col("column") / len(columns))
-    few_buckets = F.count("*").over(whole) <= n_bins
-    binned = buckets.withColumn("bin", F.when(few_buckets, F.row_number().over(ascending)).otherwise(spaced))
-    bins = binned.groupBy("column", "bin").agg(F.min("low"), F.max("high"), F.sum("count")).drop("bin").collect()
-
-    column, low, high, count = map(np.array, zip(*sorted(bins)))
-    thresholds = [midpoints(high[column == c][:-1], low[column == c][1:]) for c in range(len(columns))]
-    of_label = column == len(features)
-    grid = Grid(features, thresholds[:-1], int(count[of_label].sum()), low[of_label][0], high[of_label][-1])
-    return grid, thresholds[-1]
-
-
-def cell_table(rows: DataFrame, grid: Grid, label_thresholds: Sequence[float] = ()) -> DataFrame:
-    """One row per occupied cell and fold, with the fields of :class:`Cells` and its labels' ``spread``.
-
-    The spread is their sum of squared distances from the mean. Give ``label_thresholds`` to bin the label as well.
-    """
-    thresholds = {**dict(zip(grid.features, grid.thresholds)), LABEL: label_thresholds}
-    divided = [name for name, limits in thresholds.items() if len(limits)]
-    if divided:
-        rows = Bucketizer(
-            splitsArray=[[-math.inf, *map(float, thresholds[name]), math.inf] for name in divided],
-            inputCols=divided,
-            outputCols=[f"{name}_bin" for name in divided],
-        ).transform(rows)
-    bins = {f"{name}_bin": (F.col(f"{name}_bin") if name in divided else F.lit(0)).cast("short") for name in thresholds}
-    # Summing whole steps makes the mean independent of the order in which partial sums meet.
-    step = grid.unit / 4096
-    cells = rows.withColumns(bins).groupBy(*bins, FOLD).agg(
-        F.count("*").alias("count"),
-        (F.sum(F.rint(F.col(LABEL) / step).cast("bigint")) / F.count("*") * step).alias("mean"),
-        (F.var_pop(LABEL) * F.count("*")).alias("spread"),
-    )
-    return cells.withColumn("tag", F.xxhash64(*bins, FOLD))
-
-
-def read_cells(table: pa.Table | pa.RecordBatch, grid: Grid) -> Cells:
-    """Rows of :func:`cell_table` as arrays."""
-    bins = np.array([table[f"{name}_bin"].to_numpy() for name in grid.features])
-    return Cells(bins, *(table[name].to_numpy() for name in Cells._fields[1:]))
-
-
-def lower_corners(cells: Cells, grid: Grid) -> np.ndarray:
-    """A point in each cell, which any tree on this grid treats like the cell's rows."""
-    return np.column_stack([np.r_[-np.inf, limits][bins] for limits, bins in zip(grid.thresholds, cells.bins)])
+from barlytics.models.trees.ensemble import TreeEnsemble
+
+BIN = np.uint16
+
+_BUCKETS_PER_OCTAVE_AND_BIN = 8
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Codes rows as small whole numbers. A value's bin is the number of its feature's thresholds at or below it."""
+
+    features: Sequence[str]
+    thresholds: Sequence[np.ndarray]
+
+    @classmethod
+    def between_all_values(cls, features: Sequence[str], matrix: np.ndarray) -> "Grid":
+        """A threshold between any two distinct values of each column."""
+        return cls(features, [_midpoints(own[:-1], own[1:]) for own in map(np.unique, matrix.T)])
+
+    @classmethod
+    def propose(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "Grid":
+        """At most ``n_bins`` bins for each feature of a table that has rows.
+
+        Half of a column's thresholds follow its quantiles and half its range, so that neither the bulk nor a thin tail
+        is lumped together. Each column's are offset a little, so that near-equal columns such as open and high
+        complement one another. They come from exact counts of narrow buckets around the column's mean, and so do not
+        depend on how the rows are partitioned.
+        """
+        columns = [F.col(name).cast("double") for name in features]
+        values = rows.select(F.posexplode(F.array(*columns)).alias("column", "value"))
+        # A mean's last digits vary with the order of summation, so it is rounded to a small part of the deviation.
+        figures = np.reshape(rows.agg(*(of(own) for own in columns for of in (F.avg, F.stddev_pop))).first(), (-1, 2))
+        step = np.ldexp(1.0, np.frexp(1.5 * figures[:, 1])[1] - 16)
+        centre = F.lit((np.rint(figures[:, 0] / step) * step).tolist())[F.col("column")]
+        bucket = magnitude_bucket(F.col("value") - centre, _BUCKETS_PER_OCTAVE_AND_BIN * n_bins)
+        buckets = values.groupBy("column", bucket).agg(
+            F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
+
+        ascending = Window.partitionBy("column").orderBy("high")
+        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        lowest, highest = F.min("low").over(whole), F.max("high").over(whole)
+        by_rank = F.sum("count").over(ascending) / F.sum("count").over(whole)
+        by_range = F.try_divide(F.col("high") - lowest, highest - lowest)
+        spaced = F.floor((by_rank + by_range) / 2 * (n_bins - 1) + F.col("column") / len(columns))
+        few_buckets = F.count("*").over(whole) <= n_bins
+        binned = buckets.withColumn("bin", F.when(few_buckets, F.row_number().over(ascending)).otherwise(spaced))
+        bins = binned.groupBy("column", "bin").agg(F.min("low"), F.max("high")).drop("bin").collect()
+        column, low, high = map(np.array, zip(*sorted(bins)))
+        return cls(features, [_midpoints(high[column == c][:-1], low[column == c][1:]) for c in range(len(columns))])
+
+    def bins(self, matrix: np.ndarray) -> np.ndarray:
+        """The matrix with each value replaced by its bin."""
+        columns = [np.searchsorted(own, values, "right") for own, values in zip(self.thresholds, matrix.T)]
+        return np.column_stack(columns).astype(BIN)
+
+    def unbinned(self, trees: TreeEnsemble) -> TreeEnsemble:
+        """Trees that were grown on bins, as trees on the values themselves."""
+        threshold = trees.threshold.copy()
+        for feature, own in enumerate(self.thresholds):
+            splits = (trees.feature == feature) & np.isfinite(trees.threshold)
+            threshold[splits] = own[trees.threshold[splits].astype(int) - 1]
+        return replace(trees, features=list(self.features), threshold=threshold)
+
+
+def _midpoints(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Thresholds halfway between two values, and above the lower one even if no number lies between them."""
+    middle = below / 2 + above / 2
+    return np.where(middle > below, middle, above)

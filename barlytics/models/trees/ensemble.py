@@ -1,13 +1,12 @@
 """A fitted tree, forest or boosted sequence."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
-from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.schema import PREDICTED
@@ -24,7 +23,7 @@ _PAIRS_PER_BLOCK = 32_768
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Trees as flat arrays of nodes; their size depends on the number and depth of trees, not on the data.
+    """Trees as flat arrays of nodes.
 
     A row goes to ``left`` if its feature is below the threshold, and otherwise to the node after ``left``. A leaf
     points at itself and has an infinite threshold. Boosted trees are added to ``base``; without one they are averaged.
@@ -56,9 +55,22 @@ class TreeEnsemble:
         """The ensemble as one row of ``ENSEMBLE_SCHEMA``."""
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
+    def only(self, trees: Sequence[int]) -> "TreeEnsemble":
+        """The trees with these numbers."""
+        levels = [self.roots[trees]]
+        while (parents := levels[-1][self.left[levels[-1]] != levels[-1]]).size:
+            levels.append(np.r_[self.left[parents], self.left[parents] + 1])
+        kept = np.sort(np.concatenate(levels))
+        roots, left = (np.searchsorted(kept, nodes).astype(np.int32) for nodes in (levels[0], self.left[kept]))
+        nodes = {name: getattr(self, name)[kept] for name in ("feature", "threshold", "value")}
+        return replace(self, roots=roots, left=left, **nodes)
+
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The node in which each row of the matrix ends, for each tree."""
-        node = np.repeat(self.roots, len(matrix)).reshape(self.roots.size, len(matrix)).astype(np.intp)
+        return self.descend(np.repeat(self.roots, len(matrix)).reshape(self.roots.size, len(matrix)), matrix)
+
+    def descend(self, node: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """The leaves that the rows reach from these nodes, whose last axis runs over the rows."""
         row_start, flat = np.arange(len(matrix)) * matrix.shape[1], matrix.ravel()
         while not np.array_equal(left := self.left[node], node):
             node = np.add(left, flat[row_start + self.feature[node]] >= self.threshold[node], dtype=np.intp)
@@ -74,20 +86,14 @@ class TreeEnsemble:
             return self.base + sums
         return np.clip(sums / sizes[:, None], self.value.min(), self.value.max())
 
-    def predict_many(self, matrix: np.ndarray, sizes: Sequence[int] | None = None) -> np.ndarray:
-        """:meth:`predict` for a large batch. Of rows that no threshold tells apart, only one goes through the trees."""
-        bins = np.array([np.searchsorted(limits, values, "right") for limits, values in zip(self._limits, matrix.T)])
-        order = np.lexsort(bins)
-        is_first = np.diff(bins[:, order], prepend=-1).any(axis=0)
-        return self.predict(matrix[order[is_first]], sizes)[:, (is_first.cumsum() - 1)[order.argsort()]]
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` column. Works on streams as well."""
-        return rows.withColumn(PREDICTED, self._column(lambda matrix: self.predict_many(matrix)[0], "double"))
+        """Add the ``predicted`` column."""
+
+        @F.arrow_udf("double")
+        def predict(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.predict(feature_matrix(columns))[0])
 
-    def leaf_id(self) -> Column:
-        """The leaf that each row reaches in the first tree."""
-        return self._column(lambda matrix: self.leaves(matrix)[0], "bigint")
+        return rows.withColumn(PREDICTED, predict(*(F.col(name).cast("double") for name in self.features)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees as Parquet to a folder that does not exist yet."""
@@ -98,17 +104,6 @@ class TreeEnsemble:
         """Read what :meth:`save` wrote."""
         return cls.from_table(spark.read.schema(ENSEMBLE_SCHEMA).parquet(path).toArrow())[0]
 
-    @cached_property
-    def _limits(self) -> list[np.ndarray]:
-        return [np.unique(self.threshold[self.feature == position]) for position in range(len(self.features))]
-
-    def _column(self, compute: Callable[[np.ndarray], np.ndarray], data_type: str) -> Column:
-        @F.arrow_udf(data_type)
-        def apply(*columns: pa.Array) -> pa.Array:
-            return pa.array(compute(feature_matrix(columns)))
-
-        return apply(*(F.col(name).cast("double") for name in self.features))
-
 
 def feature_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns side by side as floats, with NaN for null."""

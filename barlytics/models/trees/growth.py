@@ -1,96 +1,83 @@
-"""Growing many trees in step, one level at a time, wherever their rows are."""
+"""Growing many small trees in step inside one task. Their thresholds are bin numbers."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 
-from barlytics.models.trees.cells import Cells, Grid
 from barlytics.models.trees.ensemble import TreeEnsemble
-from barlytics.models.trees.frontier import CellFrontier, Frontier, Level
-from barlytics.models.trees.recipe import Chain, Fit, TreeRecipe
-
-
-def training_means(chains: Sequence[Chain], fold: np.ndarray, count: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Each chain's mean training label, from counts and label totals by fold."""
-    held_out = {chain.fit.held_out for chain in chains}
-    means = {out: total[fold != out].sum() / max(count[fold != out].sum(), 1) for out in held_out}
-    return np.array([means[chain.fit.held_out] for chain in chains])
-
-
-def grow_on_cells(cells: Cells, chains: Sequence[Chain], grid: Grid) -> dict[Fit, TreeEnsemble]:
-    """:func:`grow` for cells that are in memory."""
-    totals = np.rint(cells.count * cells.mean / grid.unit) * grid.unit
-    means = grid.within_labels(training_means(chains, cells.fold, cells.count, totals))
-    return grow(CellFrontier(cells, chains, grid, means[:, None]), chains, means, grid)
-
-
-def grow(frontier: Frontier, chains: Sequence[Chain], means: np.ndarray, grid: Grid) -> dict[Fit, TreeEnsemble]:
-    """Grow one batch from ``in_step``, and return the trees that it contributes to each fit."""
-    recipe = chains[0].fit.recipe
-    rates = np.array([chain.fit.recipe.learning_rate if recipe.is_boosted else 1.0 for chain in chains])
-    # A tree whose random draw came up empty adds nothing to a boosted model, and the mean to a forest.
-    if_empty = np.zeros_like(means) if recipe.is_boosted else means
-    levels = []
-    for stage in range(recipe.n_trees if recipe.is_boosted else 1):
-        frontier.start_trees(stage)
-        levels += _grow_levels(frontier, recipe, rates * grid.unit, if_empty)
-    return _assemble(levels, chains, means, grid)
-
-
-def join_parts(parts: Iterable[tuple[Fit, TreeEnsemble]]) -> dict[Fit, TreeEnsemble]:
-    """Put together, in the order given, the trees that several batches contributed to each fit."""
-    by_fit = defaultdict(list)
-    for fit, part in parts:
-        by_fit[fit].append(part)
-    return {fit: TreeEnsemble.joined(pieces) for fit, pieces in by_fit.items()}
-
-
-def _grow_levels(frontier: Frontier, recipe: TreeRecipe, rates: np.ndarray, if_empty: np.ndarray) -> Iterator[Level]:
-    """One tree per chain, level by level, until no node splits. ``rates`` turn a tally's mean into a leaf's value."""
-    chain, tally, depth = np.arange(rates.size), np.zeros(rates.size, complex), 0
-    while chain.size:
-        feature, bins, left_tally = np.full(chain.size, -1), np.zeros_like(chain), np.zeros_like(tally)
-        if depth == 0 or recipe.max_depth is None or depth < recipe.max_depth:
-            node, *found = frontier.splits()
-            feature[node], bins[node], tally[node], left_tally[node] = found
-        parents = (feature >= 0).nonzero()[0]
-        child = np.full(chain.size, -1)
-        child[parents] = np.arange(0, 2 * parents.size, 2)
-        value = np.divide(rates[chain] * tally.imag, tally.real + recipe.l2, if_empty[chain], where=tally.real > 0)
-        level = Level(chain, feature, bins, child, value)
-        frontier.descend(level)
-        yield level
-        tally = np.array([left_tally, tally - left_tally]).T[parents].ravel()
-        chain, depth = chain[parents].repeat(2), depth + 1
-
-
-def _assemble(levels: list[Level], chains: Sequence[Chain], means: np.ndarray, grid: Grid) -> dict[Fit, TreeEnsemble]:
-    """Sort the nodes out by fit, and turn their bins back into thresholds."""
-    nodes = Level(*map(np.concatenate, zip(*levels)))
-    sizes = [level.chain.size for level in levels]
-    is_leaf = nodes.child < 0
-    left = np.where(is_leaf, np.arange(is_leaf.size), np.repeat(np.cumsum(sizes), sizes) + nodes.child)
-    is_root = np.ones(is_leaf.size, bool)
-    is_root[left[~is_leaf]] = is_root[left[~is_leaf] + 1] = False
-    threshold = np.full(is_leaf.size, np.inf)
-    for feature, candidates in enumerate(grid.thresholds):
-        threshold[nodes.feature == feature] = candidates[nodes.bin[nodes.feature == feature]]
-
-    first_chain = {}
-    owner = np.array([first_chain.setdefault(chain.fit, number) for number, chain in enumerate(chains)])[nodes.chain]
-    renumbered = np.empty(is_leaf.size, np.int32)
-    ensembles = {}
-    for fit, number in first_chain.items():
-        own = np.flatnonzero(owner == number)
-        renumbered[own] = np.arange(own.size)
-        ensembles[fit] = TreeEnsemble(
-            list(grid.features),
-            float(means[number]) if fit.recipe.is_boosted else None,
-            np.flatnonzero(is_root[own]).astype(np.int32),
-            np.maximum(nodes.feature[own], 0).astype(np.int32),
-            threshold[own],
-            renumbered[left[own]],
-            nodes.value[own] if fit.recipe.is_boosted else grid.within_labels(nodes.value[own]),
-        )
-    return ensembles
+from barlytics.models.trees.recipe import ABSOLUTE_ERROR, TreeRecipe
+from barlytics.models.trees.splits import Histogram, Splits, best_splits, sides_of_cuts, sums_of_smallest
+
+NO_SPLITS = Splits(*[np.empty(0, int)] * len(Splits._fields))
+
+
+def grow_trees(
+    root: np.ndarray, bins: np.ndarray, target: np.ndarray, weight: np.ndarray, depths: np.ndarray, recipe: TreeRecipe
+) -> TreeEnsemble:
+    """One tree for each of the ``depths`` allowed, on the rows that name it as ``root``. Without rows it holds NaN."""
+    node, by_feature, weight, levels = root, np.ascontiguousarray(bins.T), weight.astype(float), []
+    while depths.size:
+        value = _node_values(node, target, weight, depths.size, recipe)
+        is_open = (depths > 0) & (np.bincount(node, minlength=depths.size) > 1)
+        if not is_open.all():
+            node, by_feature, target, weight = _rows_where(is_open[node], node, by_feature, target, weight)
+        splits = _splits(node, by_feature, target, weight, value, recipe) if node.size else NO_SPLITS
+        levels.append((value, splits))
+        place = np.full(depths.size, -1)
+        place[splits.node] = np.arange(splits.node.size)
+        split, by_feature, target, weight = _rows_where(place[node] >= 0, place[node], by_feature, target, weight)
+        node = 2 * split + (by_feature[splits.feature[split], np.arange(split.size)] >= splits.cut[split])
+        depths = depths[splits.node].repeat(2) - 1
+    return assemble(levels)
+
+
+def assemble(levels: Sequence[tuple[np.ndarray, Splits]]) -> TreeEnsemble:
+    """Trees from each level's node values and splits. The nodes of a level are the children of the one before."""
+    value = np.concatenate([own for own, _ in levels])
+    firsts = np.cumsum([0, *(own.size for own, _ in levels)])
+    parents = np.concatenate([first + splits.node for first, (_, splits) in zip(firsts, levels)])
+    feature, threshold = np.zeros(value.size, np.int32), np.full(value.size, np.inf)
+    feature[parents], threshold[parents] = np.hstack([(splits.feature, splits.cut) for _, splits in levels])
+    left = np.arange(value.size, dtype=np.int32)
+    left[parents] = np.arange(firsts[1], value.size, 2)
+    return TreeEnsemble([], None, np.arange(firsts[1], dtype=np.int32), feature, threshold, left, value)
+
+
+def finish_model(trees: TreeEnsemble, recipe: TreeRecipe, mean: float, label_range: tuple[float, float]) -> TreeEnsemble:
+    """Shrink boosted trees and start them from the mean. A tree that drew no rows adds nothing, or gives the mean."""
+    if recipe.is_boosted:
+        return replace(trees, base=float(mean), value=recipe.learning_rate * np.nan_to_num(trees.value))
+    return replace(trees, value=np.clip(np.nan_to_num(trees.value, nan=mean), *label_range))
+
+
+def _rows_where(is_kept: np.ndarray, *columns: np.ndarray) -> Sequence[np.ndarray]:
+    kept = np.flatnonzero(is_kept)
+    return columns if kept.size == is_kept.size else [column.take(kept, axis=-1) for column in columns]
+
+
+def _node_values(node: np.ndarray, target: np.ndarray, weight: np.ndarray, n_nodes: int, recipe: TreeRecipe) -> np.ndarray:
+    count = np.bincount(node, weight, n_nodes)
+    if recipe.criterion == ABSOLUTE_ERROR:
+        ascending, middle = np.r_[target[np.lexsort((target, node))], np.nan], count.cumsum() - (count + 1) / 2
+        return (ascending[np.floor(middle).astype(int)] + ascending[np.ceil(middle).astype(int)]) / 2
+    divisor = np.where(count > 0, count + recipe.l2, np.nan)
+    value = np.bincount(node, weight * target, n_nodes) / divisor
+    if recipe.is_boosted or recipe.l2:
+        return value
+    # A second pass takes out the rounding, so that equal labels are their own mean.
+    return value + np.bincount(node, weight * (target - value[node]), n_nodes) / divisor
+
+
+def _splits(
+    node: np.ndarray, by_feature: np.ndarray, target: np.ndarray, weight: np.ndarray, value: np.ndarray, recipe: TreeRecipe
+) -> Splits:
+    _, n_features, n_bins = shape = value.size, len(by_feature), int(by_feature.max()) + 1
+    key = (node * (n_features * n_bins) + by_feature + np.arange(n_features)[:, None] * n_bins).ravel()
+    histogram = Histogram.of(shape, key, np.tile(weight, n_features), np.tile(weight * target, n_features))
+    if recipe.criterion != ABSOLUTE_ERROR:
+        return best_splits(histogram, recipe)
+    order = np.argsort(key, kind="stable")
+    start, stop = sides_of_cuts(key[order], histogram.key, n_bins)
+    around_median = np.tile(target - value[node], n_features)[order]
+    return best_splits(histogram, recipe, sums_of_smallest(around_median, start, stop, (stop - start) / 2))

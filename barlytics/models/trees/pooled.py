@@ -1,134 +1,128 @@
-"""Fitting tree models to a table of any size.
+"""Fitting tree models to a table of any size, from its real rows and with the same Spark jobs at every size."""
 
-Spark first reduces the rows to cells (see ``binning``), whose number levels off as the data grows. If they are few
-enough, each task gets a copy of that histogram and grows its share of the trees. Otherwise the cells stay where
-they are (see ``partitioned``). Both ways give the very same trees.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
+from threading import Lock
 
-import pyarrow as pa
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from barlytics.functions import metrics
-from barlytics.models.trees import binning
-from barlytics.models.trees.cells import Grid
-from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble
-from barlytics.models.trees.growth import grow_on_cells, join_parts
-from barlytics.models.trees.partitioned import grow_on_partitions
-from barlytics.models.trees.recipe import ABSOLUTE_ERROR, Fit, TreeRecipe, group_by_largest, in_step
-from barlytics.models.trees.stages import held_out_errors
-from barlytics.operators.medians import exact_medians
-from barlytics.schema import FOLD, LABEL
-from barlytics.session import cores, once
-from barlytics.sources.scratch import materialize
-
-# The histogram is copied to tasks up to this many cells, which is about 50 MB.
-MAX_COPIED_CELLS = 1_000_000
-
-# Where a recipe leaves the depth open, these bound the size of a model whatever the data.
-TREE_DEPTH = 12
-FOREST_DEPTH = 9
-
-_PAIRS_PER_BATCH = 40_000
+from barlytics.models.base import FitError
+from barlytics.models.trees.binning import Grid
+from barlytics.models.trees.blocks import make_blocks, over_blocks
+from barlytics.models.trees.boosting import boost
+from barlytics.models.trees.deep import DeepTrees, grow_deep, some_trees
+from barlytics.models.trees.ensemble import TreeEnsemble
+from barlytics.models.trees.growth import finish_model
+from barlytics.models.trees.recipe import NO_FOLD, Chain, Fit, TreeRecipe, group_by_largest, in_step
+from barlytics.operators.numbering import number_in_order
+from barlytics.schema import FOLD, LABEL, PREDICTED
+from barlytics.session import map_concurrently, small_table
+
+# Every boosted chain keeps a residual for each row of a block.
+_MAX_CHAINS_IN_STEP = 128
 
 
 class PooledTrees:
-    """Fits and cross-validates tree recipes on one training table, which is binned once for all of them.
+    """Fits and cross-validates tree recipes on one training table, which is prepared once for all of them.
 
-    The rows need the features and ``label``, all without nulls, and a ``fold`` for cross-validation.
+    The rows need the features and ``label``, all without nulls, and a ``fold`` for cross-validation. They need no key,
+    and neither their order nor their partitioning affects a model. Threads may share an instance.
     """
 
-    def __init__(
-        self,
-        train: DataFrame,
-        features: Sequence[str],
-        bins_by_feature: Mapping[str, int] = binning.COARSE_FEATURE_BINS,
-        max_copied_cells: int = MAX_COPIED_CELLS,
-    ):
-        rows = train if FOLD in train.columns else train.withColumn(FOLD, F.lit(0))
-        grid, label_thresholds = binning.propose_grid(rows, features, bins_by_feature)
-        self._rows, self._grid, self._max_copied_cells = rows, grid, max_copied_cells
-        self._cells = once(lambda: materialize(binning.cell_table(rows, grid), "cells"))
-        self._cells_by_label = once(lambda: materialize(binning.cell_table(rows, grid, label_thresholds), "cells"))
-        figures = F.count("*").alias("n_rows"), metrics.variance(F.col(LABEL)).alias("variance")
-        self._fold_figures = once(lambda: materialize(rows.groupBy(FOLD).agg(*figures), "fold-figures"))
-
-    def fit(self, fits: Sequence[Fit]) -> dict[Fit, TreeEnsemble]:
-        """The fitted models. Those that these labels do not admit are left out."""
-        bounded = {fit: _with_bounded_depth(fit) for fit in fits if self._grid.admits(fit.recipe)}
-        distinct, models = dict.fromkeys(bounded.values()), {}
-        for by_median in (False, True):
-            if alike := [fit for fit in distinct if (fit.recipe.criterion == ABSOLUTE_ERROR) == by_median]:
-                grown = self._grow(self._cells_by_label() if by_median else self._cells(), alike)
-                models |= grown | self._with_exact_leaves(grown, by_median)
-        return {fit: models[as_grown] for fit, as_grown in bounded.items()}
+    def __init__(self, train: DataFrame, features: Sequence[str], block_rows: int | None = None):
+        fold = (F.col(FOLD) if FOLD in train.columns else F.lit(0)).cast("int").alias(FOLD)
+        values = [F.col(name).cast("double") for name in (*features, LABEL)]
+        numbered, self._n_rows = number_in_order(train.select(*values, fold), [F.col(LABEL)])
+        if not (self._n_rows and features):
+            raise FitError("There are no training rows, or no features that have values")
+        self._spark, self._rows = train.sparkSession, numbered.select("row.*", "number")
+        self._features, self._block_rows = list(features), block_rows
+        figures = {"n_rows": F.count, "low": F.min, "high": F.max, "variance": metrics.variance}
+        by_fold = self._rows.groupBy(FOLD).agg(*(of(F.col(LABEL)).alias(name) for name, of in figures.items()))
+        self._folds = {own[FOLD]: own for own in sorted(by_fold.collect())}
+        self._label_range = min(own.low for own in self._folds.values()), max(own.high for own in self._folds.values())
+        self._binned: dict[int, tuple[Grid, RDD]] = {}
+        self._boosted: dict[TreeRecipe, TreeEnsemble] = {}
+        self._lock = Lock()
+
+    def fit(self, recipe: TreeRecipe) -> TreeEnsemble | DeepTrees:
+        """Fit on all rows. Raises ``FitError`` if their labels do not admit the recipe."""
+        if not recipe.admits(*self._label_range):
+            raise FitError(f"The {recipe.criterion} criterion does not admit these labels")
+        return self.fit_boosted([recipe])[0] if recipe.is_boosted else self._grow_deep(recipe, [NO_FOLD])[0]
+
+    def fit_boosted(self, recipes: Sequence[TreeRecipe]) -> list[TreeEnsemble]:
+        """Fit several boosted models on all rows in shared passes."""
+        self._boost([recipe for recipe in recipes if recipe not in self._boosted], [])
+        return [self._boosted[recipe].only(np.arange(recipe.n_trees)) for recipe in recipes]
 
     def cross_validate(self, recipes: Sequence[TreeRecipe], folds: Sequence[int]) -> dict[Fit, float | None]:
-        """Each recipe's R² on each fold after fitting on the others. Scoring reads the cells, not the rows."""
-        groups = group_by_largest(recipes)
-        models = self.fit([Fit(largest, fold) for largest in groups for fold in folds])
-        errors = held_out_errors(models, self._cells(), self._grid, sorted({recipe.n_trees for recipe in recipes}))
-        r2 = metrics.r2_score_of(F.col("n_rows"), F.col("error") / F.col("n_rows"), F.col("variance"))
-        scored = errors.join(self._fold_figures(), FOLD).select("model", "n_trees", r2)
-        scores = {(number, n_trees): score for number, n_trees, score in scored.collect()}
-        return {
-            Fit(recipe, fit.held_out): scores.get((number, recipe.n_trees))
-            for number, fit in enumerate(models)
-            for recipe in groups[fit.recipe]
-        }
-
-    def _grow(self, cells: DataFrame, fits: Sequence[Fit]) -> dict[Fit, TreeEnsemble]:
-        if (n_cells := cells.count()) > self._max_copied_cells:
-            return grow_on_partitions(cells, fits, self._grid)
-        return _grow_on_copies(cells, n_cells, fits, self._grid)
-
-    def _with_exact_leaves(self, models: Mapping[Fit, TreeEnsemble], by_median: bool) -> dict[Fit, TreeEnsemble]:
-        """The single trees among the models, with each leaf set to the exact median or mean of its training labels."""
-        trees = {fit: model for fit, model in models.items() if fit.recipe.is_plain_tree}
-        if not trees:
+        """Each recipe's R² on each fold after fitting on the others. What cannot be fitted or scored is left out."""
+        admitted = [recipe for recipe in recipes if recipe.admits(*self._label_range)]
+        usable = [fold for fold in folds if fold in self._folds and len(self._folds) > 1]
+        if not usable:
             return {}
-        leaves = F.array(*(F.when(F.col(FOLD) != fit.held_out, tree.leaf_id()) for fit, tree in trees.items()))
-        placed = self._rows.select(LABEL, F.posexplode(leaves).alias("tree", "leaf")).dropna(subset=["leaf"])
-        if by_median:
-            centres = exact_medians(placed, ["tree", "leaf"], LABEL)
-        else:
-            centres = {(tree, leaf): mean for tree, leaf, mean in placed.groupBy("tree", "leaf").avg(LABEL).collect()}
-        values = [tree.value.copy() for tree in trees.values()]
-        for (number, leaf), centre in centres.items():
-            values[number][leaf] = centre
-        return {fit: replace(tree, value=value) for (fit, tree), value in zip(trees.items(), values)}
-
-
-def _with_bounded_depth(fit: Fit) -> Fit:
-    depth = fit.recipe.max_depth or (TREE_DEPTH if fit.recipe.is_plain_tree else FOREST_DEPTH)
-    return Fit(replace(fit.recipe, max_depth=depth), fit.held_out)
-
-
-def _grow_on_copies(cells: DataFrame, n_cells: int, fits: Sequence[Fit], grid: Grid) -> dict[Fit, TreeEnsemble]:
-    """Spread the trees over tasks, each of which receives all cells."""
-    width = cores(cells.sparkSession)
-    chains_per_task = math.ceil(len(in_step(fits, 1)) / width)
-    batches = in_step(fits, max(1, min(chains_per_task, _PAIRS_PER_BATCH // n_cells)))
-    n_tasks = min(width, len(batches))
-    schema = StructType.fromDDL(f"batch int, fit int, {ENSEMBLE_SCHEMA}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def grow_share(copy: pa.Table) -> pa.Table:
-        in_memory = binning.read_cells(copy, grid)
-        records = [
-            {"batch": number, "fit": fits.index(fit), **part.as_record()}
-            for number in range(copy["task"][0].as_py(), len(batches), n_tasks)
-            for fit, part in grow_on_cells(in_memory, batches[number], grid).items()
+        deep = group_by_largest(recipe for recipe in admitted if not recipe.is_boosted)
+        scores = map_concurrently(self._spark, lambda largest: self._score_deep(largest, deep[largest], usable), deep)
+        return reduce(dict.__or__, scores, self._boost([recipe for recipe in admitted if recipe.is_boosted], usable))
+
+    def _boost(self, recipes: Sequence[TreeRecipe], folds: Sequence[int]) -> dict[Fit, float | None]:
+        """Score the recipes on the folds. Their fits on all rows ride along in the same passes, and are remembered."""
+        groups, scored = group_by_largest(recipes), {}
+        sizes = {recipe.n_trees for recipe in recipes if folds}
+        fits = [Fit(largest, fold) for largest in groups for fold in (NO_FOLD, *folds)]
+        for chains in in_step(fits, _MAX_CHAINS_IN_STEP):
+            grid, blocks = self._blocks(chains[0].fit.recipe)
+            means = self._training_means(blocks, [chain.fit.held_out for chain in chains])
+            trees, errors = boost(self._spark, blocks, len(self._features), chains, means, sizes)
+            for number, ((largest, fold), _) in enumerate(chains):
+                if fold == NO_FOLD:
+                    model = finish_model(grid.unbinned(trees[number]), largest, means[number], self._label_range)
+                    self._boosted |= dict.fromkeys(groups[largest], model)
+                else:
+                    scored |= {Fit(recipe, fold): errors[recipe.n_trees][number] for recipe in groups[largest]}
+        figures = [(self._folds[f].n_rows, self._folds[f].variance, error) for (_, f), error in scored.items()]
+        r2 = metrics.r2_score_of(F.col("n_rows"), F.col("error") / F.col("n_rows"), F.col("variance"))
+        scores = small_table(self._spark, figures, "n_rows long, variance double, error double").select(r2).collect()
+        return {fit: score for fit, (score,) in zip(scored, scores, strict=True)}
+
+    def _grow_deep(self, recipe: TreeRecipe, folds: Sequence[int]) -> list[DeepTrees]:
+        grid, blocks = self._blocks(recipe)
+        chains = [Chain(Fit(recipe, fold), tree) for fold in folds for tree in range(recipe.n_trees)]
+        grown = grow_deep(self._spark, blocks, self._n_rows, grid, chains, self._label_range)
+        models = [some_trees(grown, own) for own in np.split(np.arange(len(chains)), len(folds))]
+        return [
+            replace(model, trunk=finish_model(model.trunk, recipe, mean, self._label_range))
+            for model, mean in zip(models, self._training_means(blocks, folds), strict=True)
         ]
-        return pa.Table.from_pylist(records, arrow_schema)
 
-    copies = cells.drop("spread").withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    grown = copies.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(grow_share, schema)
-    table = grown.toArrow().sort_by("batch")
-    return join_parts(zip((fits[number] for number in table["fit"].to_pylist()), TreeEnsemble.from_table(table)))
+    def _score_deep(
+        self, largest: TreeRecipe, recipes: Sequence[TreeRecipe], folds: Sequence[int]
+    ) -> dict[Fit, float | None]:
+        sizes = [recipe.n_trees for recipe in recipes]
+        predicted = [
+            model.with_staged_predictions(self._rows.where(F.col(FOLD) == fold).drop("number"), sizes)
+            for fold, model in zip(folds, self._grow_deep(largest, folds), strict=True)
+        ]
+        pairs = reduce(DataFrame.union, predicted).select(FOLD, LABEL, F.posexplode("predictions").alias("n", PREDICTED))
+        scores = pairs.groupBy("n", FOLD).agg(metrics.r2_score(F.col(LABEL), F.col(PREDICTED))).collect()
+        return {Fit(recipes[number], fold): score for number, fold, score in scores}
+
+    def _training_means(self, blocks: RDD, held_out: Sequence[int]) -> np.ndarray:
+        """The mean label outside each of these folds. It is summed over the blocks, whose order is fixed."""
+        outside = np.array(held_out)[:, None]
+        totals = over_blocks(blocks, lambda block: np.where(block.fold != outside, block.targets, 0).sum(axis=1))
+        counts = [self._n_rows - (self._folds[fold].n_rows if fold in self._folds else 0) for fold in held_out]
+        return np.clip(totals / counts, *self._label_range)
+
+    def _blocks(self, recipe: TreeRecipe) -> tuple[Grid, RDD]:
+        with self._lock:
+            if recipe.n_bins not in self._binned:
+                grid = Grid.propose(self._rows, self._features, recipe.n_bins)
+                self._binned[recipe.n_bins] = grid, make_blocks(self._rows, self._n_rows, grid, self._block_rows)
+            return self._binned[recipe.n_bins]

@@ -1,5 +1,6 @@
 """Settings of the tree families, and which trees have to be grown for them."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
@@ -22,7 +23,9 @@ class TreeRecipe:
     With a ``learning_rate``, trees are added one after another to the mean label, each fitted to the residuals and
     shrunk by the rate (Friedman 2001). Without one they are independent and averaged. ``subsample`` gives each tree
     a random share of the rows, and ``bootstrap`` a sample with replacement. ``l2`` is added to every leaf's row
-    count, which damps small leaves (Chen and Guestrin 2016). ``max_depth=None`` leaves the depth to the fitter.
+    count, which damps small leaves (Chen and Guestrin 2016). ``max_depth=None`` grows a tree until no split helps.
+
+    A pooled fit cuts every feature into ``n_bins`` bins at most. A fit per symbol may cut between any two values.
     """
 
     criterion: str = SQUARED_ERROR
@@ -33,15 +36,27 @@ class TreeRecipe:
     bootstrap: bool = False
     l2: float = 0.0
     seed: int = 42
+    n_bins: int = 1024
 
     def __post_init__(self) -> None:
         if self.criterion not in CRITERIA:
             raise ValueError(f"criterion must be one of {', '.join(CRITERIA)}, not {self.criterion!r}")
         if self.n_trees < 1 or not 0 < self.subsample <= 1:
             raise ValueError("n_trees must be at least 1, and subsample above 0 and at most 1")
+        if self.depth_limit < 1 or not 2 <= self.n_bins < 2**16:
+            raise ValueError("max_depth must be at least 1, and n_bins from 2 to 65,535")
         if self.criterion in (ABSOLUTE_ERROR, POISSON) and not self.is_plain_tree:
             raise ValueError(f"The {self.criterion} criterion grows single trees on all rows only")
 
+    def admits(self, min_label: float, max_label: float) -> bool:
+        """Whether such labels can be fitted: Poisson deviance needs non-negative ones with a positive sum."""
+        return self.criterion != POISSON or (min_label >= 0 and max_label > 0)
+
+    @property
+    def depth_limit(self) -> float:
+        """``max_depth`` as a number."""
+        return math.inf if self.max_depth is None else self.max_depth
+
     @property
     def is_boosted(self) -> bool:
         """Whether the trees are summed rather than averaged."""
@@ -86,7 +101,7 @@ def in_step(fits: Iterable[Fit], max_chains: int) -> list[list[Chain]]:
     def shared_settings(chain: Chain) -> tuple:
         recipe = chain.fit.recipe
         stages = recipe.n_trees if recipe.is_boosted else None
-        return recipe.criterion, recipe.max_depth, recipe.bootstrap, recipe.l2, recipe.seed, stages
+        return recipe.criterion, recipe.max_depth, recipe.bootstrap, recipe.l2, recipe.seed, recipe.n_bins, stages
 
     chains = [Chain(fit, tree) for fit in fits for tree in range(1 if fit.recipe.is_boosted else fit.recipe.n_trees)]
     alike = [list(group) for _, group in groupby(chains, shared_settings)]

@@ -1,53 +1,29 @@
-"""Random row samples for forests and stochastic boosting, as the number of rows drawn from each cell.
+"""Random row samples for forests and stochastic boosting.
 
-A draw depends only on the seed, the tree's number and the cell's tag, so it is the same on every machine and retry.
+A draw depends only on the seed, the tree's number and the row's tag, so it is the same on every machine and retry.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from barlytics.models.trees.recipe import TreeRecipe
-
-_QUANTILES = 1000
-_LARGEST_TABULATED_CELL = 32
-
-# A bootstrap sample holds one row a Poisson(1) number of times.
-_BOOTSTRAP_CHANCES = np.exp(-1) / np.cumprod([1, *range(1, 12)])
-
-
-class RowSampler:
-    """Draws from fixed cells under several recipes: binomially for a subsample, by Poisson's law for a bootstrap.
-
-    The quantiles of those laws are tabulated for small cells, and stretched to the right mean and variance for large.
-    """
-
-    def __init__(self, tags: np.ndarray, sizes: np.ndarray, recipes: Sequence[TreeRecipe]):
-        tabulated = np.minimum(sizes, _LARGEST_TABULATED_CELL)
-        laws = list(dict.fromkeys(recipes))
-        tables = np.array([_quantiles(recipe, int(tabulated.max())) for recipe in laws])
-        law_numbers = np.array([[laws.index(recipe)] for recipe in recipes])
-        shares = np.array([[1.0 if recipe.bootstrap else recipe.subsample] for recipe in recipes])
-        self._tags, self._seed, self._table = tags.astype(np.uint64), recipes[0].seed, tables.ravel()
-        self._line = (law_numbers * tables.shape[1] + tabulated - 1) * _QUANTILES
-        self._stretch = np.sqrt(sizes / tabulated)
-        self._shift = shares * (sizes - tabulated * self._stretch)
-
-    def draw(self, trees: np.ndarray) -> np.ndarray:
-        """How many rows each cell gives to each recipe's tree of that number."""
-        # This mixing function is SplitMix64 (Steele, Lea and Flood 2014).
-        mixed = self._tags + (trees[:, None] + (self._seed << 32) + 1).astype(np.uint64) * 0x9E3779B97F4A7C15
-        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
-        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
-        quantile = ((mixed >> 32) * _QUANTILES >> 32).astype(np.intp)
-        return np.rint(self._table[self._line + quantile] * self._stretch + self._shift)
-
-
-def _quantiles(recipe: TreeRecipe, largest_cell: int) -> list[np.ndarray]:
-    """For cells of 1, 2, ... rows, the quantiles of the number drawn."""
-    of_one_row = _BOOTSTRAP_CHANCES if recipe.bootstrap else [1 - recipe.subsample, recipe.subsample]
-    chances, lines = [1.0], []
-    for _ in range(largest_cell):
-        chances = np.convolve(chances, of_one_row)
-        lines.append(np.searchsorted(chances.cumsum(), (np.arange(_QUANTILES) + 0.5) / _QUANTILES).astype(np.int8))
-    return lines
+from barlytics.models.trees.recipe import Chain
+
+# A bootstrap sample holds a row a Poisson(1) number of times.
+_AT_MOST_SO_OFTEN = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
+
+
+def training_weights(chains: Sequence[Chain], stage: int, tags: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """How often each row counts in each chain's tree of this stage. Rows of its held-out fold never do."""
+    recipe = chains[0].fit.recipe
+    trees = np.array([[stage]] if recipe.is_boosted else [[chain.first_tree] for chain in chains])
+    # This mixing function is SplitMix64 (Steele, Lea and Flood 2014).
+    mixed = tags.astype(np.uint64) + (trees + (recipe.seed << 32) + 1).astype(np.uint64) * 0x9E3779B97F4A7C15
+    mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9
+    mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB
+    uniform = (mixed >> 11).view(np.int64) / 2.0**53
+    if recipe.bootstrap:
+        drawn = np.searchsorted(_AT_MOST_SO_OFTEN, uniform)
+    else:
+        drawn = uniform < np.array([[chain.fit.recipe.subsample] for chain in chains])
+    return drawn.astype(np.uint8) * (folds != np.array([[chain.fit.held_out] for chain in chains], folds.dtype))

@@ -1,18 +1,14 @@
 """Scoring many ensembles at many sizes at once. Tasks add up their own squared errors, and Spark adds up theirs."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.models.trees import binning
-from barlytics.models.trees.cells import Grid
 from barlytics.models.trees.ensemble import TreeEnsemble, feature_matrix
-from barlytics.models.trees.recipe import Fit
-from barlytics.schema import FOLD, LABEL
-from barlytics.session import cores
+from barlytics.schema import LABEL
 
 
 def staged_errors(models: Sequence[TreeEnsemble], rows: DataFrame, sizes: Sequence[int], by: str) -> DataFrame:
@@ -24,7 +20,7 @@ def staged_errors(models: Sequence[TreeEnsemble], rows: DataFrame, sizes: Sequen
             groups = batch[by].dictionary_encode()
             membership = groups.indices.to_numpy()[:, None] == np.arange(len(groups.dictionary))
             matrix, label = feature_matrix(batch.select(features).columns), batch[LABEL].to_numpy()
-            errors = np.array([(model.predict_many(matrix, sizes) - label) ** 2 @ membership for model in models])
+            errors = np.array([(model.predict(matrix, sizes) - label) ** 2 @ membership for model in models])
             model, size, group = np.indices(errors.shape).reshape(3, -1)
             counts = membership.sum(axis=0)[group]
             columns = [groups.dictionary.take(group), model, np.int32(sizes)[size], counts, errors.ravel()]
@@ -34,27 +30,3 @@ def staged_errors(models: Sequence[TreeEnsemble], rows: DataFrame, sizes: Sequen
     partial = rows.select(by, *features, LABEL).mapInArrow(squared_errors, schema)
     totals = partial.groupBy(by, "model", "n_trees")
     return totals.agg(F.sum("n_rows").alias("n_rows"), (F.sum("error") / F.sum("n_rows")).alias("mse"))
-
-
-def held_out_errors(
-    models: Mapping[Fit, TreeEnsemble], cells: DataFrame, grid: Grid, sizes: Sequence[int]
-) -> DataFrame:
-    """The sum of squared errors on its held-out ``fold`` for each ``model`` number and each ``n_trees`` it reaches.
-
-    A cell's rows share a prediction, so their errors follow from the cell's count, mean and spread.
-    """
-
-    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = binning.read_cells(batch, grid)
-            corners, spread = binning.lower_corners(block, grid), batch["spread"].to_numpy()
-            for number, (fit, model) in enumerate(models.items()):
-                own, reached = block.fold == fit.held_out, [size for size in sizes if size <= fit.recipe.n_trees]
-                misses = model.predict(corners[own], reached) - block.mean[own]
-                errors = misses**2 @ block.count[own] + spread[own].sum()
-                columns = np.broadcast_arrays(number, fit.held_out, reached, errors)
-                yield pa.record_batch(list(columns), names=["model", FOLD, "n_trees", "error"])
-
-    spread_out = cells.repartition(cores(cells.sparkSession), "tag")
-    partial = spread_out.mapInArrow(squared_errors, f"model bigint, {FOLD} bigint, n_trees bigint, error double")
-    return partial.groupBy("model", FOLD, "n_trees").agg(F.sum("error").alias("error"))

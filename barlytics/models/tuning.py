@@ -3,22 +3,22 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions import metrics
-from barlytics.models import linear
 from barlytics.models.base import FitError, Model
 from barlytics.models.families import Candidate, Family, Settings
 from barlytics.models.knn import NearestNeighbours, NeighbourModel
 from barlytics.models.linear import LeastSquares, LinearModel
 from barlytics.models.trees.pooled import PooledTrees
-from barlytics.models.trees.recipe import Fit, TreeRecipe
+from barlytics.models.trees.recipe import TreeRecipe
 from barlytics.operators.splits import N_FOLDS
 from barlytics.schema import FOLD, LABEL, PREDICTED
-from barlytics.session import once
+from barlytics.session import map_concurrently, once
 
 ALL_FOLDS = tuple(range(N_FOLDS))
 
@@ -39,20 +39,17 @@ class Trainer:
             return LinearModel.fit(self._train, self._features)
         if isinstance(settings, NearestNeighbours):
             return NeighbourModel(self._train, self._features, settings)
-        model = self._pooled_trees().fit([Fit(settings)]).get(Fit(settings))
-        if model is None:
-            raise FitError(f"The {settings.criterion} criterion does not admit these labels")
-        return model
+        return self._pooled_trees().fit(settings)
 
     def cross_validate(self, family: Family, folds: Sequence[int] = ALL_FOLDS) -> FoldScores:
         """Score every candidate on each of the folds, named in the ``fold`` column, after fitting on the others."""
         grid = [candidate.settings for candidate in family.candidates]
         if isinstance(family.defaults, TreeRecipe):
             found = self._pooled_trees().cross_validate(grid, folds)
-        elif isinstance(family.defaults, LeastSquares):
-            found = {(family.defaults, s.fold): s.r2 for s in linear.cross_validate(self._train, self._features)}
         else:
-            found = {(settings, fold): self._hold_out(settings, fold) for settings in grid for fold in folds}
+            trials = list(product(grid, folds))
+            scores = map_concurrently(self._train.sparkSession, lambda trial: self._hold_out(*trial), trials)
+            found = dict(zip(trials, scores, strict=True))
         return {(number, fold): found.get((settings, fold)) for number, settings in enumerate(grid) for fold in folds}
 
     def _hold_out(self, settings: Settings, fold: int) -> float | None:
@@ -81,10 +78,12 @@ def tune(trainer: Trainer, family: Family) -> Tuned:
 
 
 def refit_best(trainer: Trainer, family: Family, scores: FoldScores) -> Tuned:
-    """Refit the candidate with the highest mean R². One that lacks a score on any fold is never preferred."""
+    """Refit the candidate with the highest mean R². Raises ``FitError`` if none has a score on every fold."""
     per_candidate = ([scores[number, fold] for fold in ALL_FOLDS] for number in range(len(family.candidates)))
     mean_r2 = [None if None in own else fmean(own) for own in per_candidate]
-    best_number = first_best(mean_r2) or 0
+    best_number = first_best(mean_r2)
+    if best_number is None:
+        raise FitError(f"No {family.name} candidate could be scored on all {N_FOLDS} folds")
     return Tuned(family, mean_r2, best_number, trainer.fit(family.candidates[best_number].settings))
 
 

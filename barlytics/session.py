@@ -1,7 +1,8 @@
 """Creating a session, and small helpers that act on one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -26,6 +27,7 @@ def local_session(n_cores: int = 8, memory: str = "4g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.shuffle.partitions", n_cores)
         .config("spark.sql.session.timeZone", "UTC")
@@ -35,6 +37,20 @@ def local_session(n_cores: int = 8, memory: str = "4g") -> SparkSession:
     )
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the duration of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width: into how many parts to cut work that grows with the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

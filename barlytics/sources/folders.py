@@ -36,6 +36,10 @@ class Location:
         """Have this path removed when the application ends. Only for scratch data that this run wrote itself."""
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove this path now. Only for scratch data that this run wrote itself."""
+        self._files.delete(self._path, True)
+
     def write_json(self, content: Any) -> None:
         """Create a small JSON file. Fails if there is one already."""
         stream = self._files.create(self._path, False)

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.sources.folders import Location, write_table
@@ -24,6 +25,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+class RollingCheckpoint:
+    """Checkpoints of an iteration's state in shared storage. Only those that a recovery may still need are kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._states: list[RDD] = []
+        folder = _shared_folder(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+
+    def replace_with(self, state: RDD) -> None:
+        """Have the next job on ``state`` write it. The checkpoint before it stays, in case that job must recover."""
+        state.checkpoint()
+        self._states.append(state)
+        self.discard(keep=2)
+
+    def discard(self, keep: int = 0) -> None:
+        """Remove the checkpoints that were written through this object, except the newest ``keep``."""
+        while len(self._states) > keep:
+            if written := self._states.pop(0).getCheckpointFile():
+                Location(self._spark, written).remove()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -11,6 +11,7 @@ from barlytics.jobs.search import ResumableSearch, search_grid
 from barlytics.jobs.train import train_and_select
 from barlytics.jobs.train_per_symbol import train_and_select_per_symbol
 from barlytics.models import families
+from barlytics.models.base import FitError
 from barlytics.models.predictor import Predictor
 from barlytics.models.symbol_predictors import SymbolPredictors
 from barlytics.models.tuning import Trainer, first_best
@@ -80,6 +81,16 @@ def test_grid_search_takes_any_family(source):
     assert column(result, "chosen", "k") == [True, False]
 
 
+def test_no_candidate_is_chosen_if_none_can_be_scored(spark):
+    with pytest.raises(FitError, match="No random_forest candidate"):
+        search_grid(flat_bars(spark, {"A": [1.0, 2.0, 3.0, 4.0, 5.0]}), TRAINING_PERIOD, SMALL_FOREST)
+
+
+def test_constant_closes_score_alike_in_cross_validation_and_in_the_test(spark):
+    (row,) = search_grid(flat_bars(spark, {"A": [19.08] * 60}), TRAINING_PERIOD, families.LINEAR).collect()
+    assert (row.mean_r2, row.chosen, row.test_r2) == (1, True, 1)
+
+
 def test_a_stopped_search_ends_as_an_uninterrupted_one(spark, source, tmp_path, monkeypatch):
     in_one_go = ResumableSearch(spark, f"{tmp_path}/whole", SMALL_FOREST).run(source, TRAINING_PERIOD)
     scored_folds, cross_validate = [], Trainer.cross_validate
@@ -101,7 +112,7 @@ def test_a_stopped_search_ends_as_an_uninterrupted_one(spark, source, tmp_path,
     assert column(resumed, "attempt", ["n_trees", "fold"]) == [1, 2, 3] * 2
     assert_same_rows(resumed.drop("attempt"), in_one_go.drop("attempt"), ["n_trees", "fold"], 1e-12)
     forest = Predictor.load(spark, f"{tmp_path}/stopped/model").model
-    assert forest.roots.size == resumed.where("chosen").first().n_trees
+    assert forest.trunk.roots.size == resumed.where("chosen").first().n_trees
     with pytest.raises(ValueError, match="another period or grid"):
         search.run(source, STUDY_PERIOD)
 
@@ -179,6 +190,14 @@ def test_a_symbol_whose_prices_overflow_stops_no_other(spark, tmp_path):
     assert column(report, "saved", "symbol") == [True, False]
 
 
+def test_trees_that_cannot_be_fitted_are_compared_without_a_score(spark):
+    closes = [float(n % 7) for n in range(40)]
+    bars = flat_bars(spark, {"FINE": closes, "HUGE": [close * 2e153 for close in closes]})
+    result = to_pandas(compare_per_symbol(bars, STUDY_PERIOD)).set_index(["symbol", "model_name"])
+    assert sorted(result.place["HUGE"]) == [1, 2, 3, 4, 5] and result.test_r2["FINE"].notna().all()
+    assert result.loc["HUGE"].loc[["decision_tree", "random_forest", "regularized_boosting"], "test_r2"].isna().all()
+
+
 def test_training_per_symbol_over_the_full_grids(spark, small_dir):
     report = to_pandas(selection.train_select_per_symbol(spark, small_dir), "symbol")
     sizes = brute_force.bars(small_dir, brute_force.TRAINING).groupby("symbol").close_price.count()

@@ -1,4 +1,4 @@
-"""Tree growth agrees with exhaustive search, and does not depend on where the rows are."""
+"""Tree growth agrees with exhaustive search on the real rows, and does not depend on where these are."""
 
 from dataclasses import replace
 
@@ -8,35 +8,43 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barlytics.models.trees import binning
-from barlytics.models.trees.cells import Cells, Grid, midpoints
-from barlytics.models.trees.growth import grow_on_cells
+from barlytics.models.base import FitError
+from barlytics.models.trees import boosting, deep, per_symbol, trunk
+from barlytics.models.trees.binning import Grid
+from barlytics.models.trees.growth import grow_trees
 from barlytics.models.trees.pooled import PooledTrees
-from barlytics.models.trees.recipe import CRITERIA, Fit, TreeRecipe, in_step
-from barlytics.models.trees.sampling import RowSampler
+from barlytics.models.trees.recipe import CRITERIA, Chain, Fit, TreeRecipe
+from barlytics.models.trees.sampling import training_weights
 from tests import brute_force
-from tests.support import to_spark
+from tests.support import day, to_pandas, to_spark
 
 AXES = ["a", "b", "c"]
 BOOSTED = TreeRecipe(n_trees=6, max_depth=2, learning_rate=0.3)
 FOREST = TreeRecipe(n_trees=5, max_depth=4, bootstrap=True)
 
 
-def fit_in_memory(x, y, recipe):
-    distinct, bins = zip(*(np.unique(values, return_inverse=True) for values in (*x.T, y)))
-    grid = Grid(AXES, [midpoints(d[:-1], d[1:]) for d in distinct[:-1]], len(y), y.min(), y.max())
-    cells = Cells(np.array(bins[:-1]), bins[-1], np.zeros(len(y), int), np.arange(len(y)), np.ones(len(y), int), y)
-    (chains,) = in_step([Fit(recipe)], recipe.n_trees)
-    return grow_on_cells(cells, chains, grid)[Fit(recipe)]
+def fit_in_one_task(x, y, recipe):
+    grid, depths = Grid.between_all_values(AXES, x), np.array([recipe.depth_limit])
+    return grid.unbinned(grow_trees(np.zeros(len(y), int), grid.bins(x), y, np.ones(len(y)), depths, recipe))
+
+
+def predictions(spark, model, rows):
+    return to_pandas(model.transform(to_spark(spark, rows.assign(order=range(len(rows))))), "order").predicted.to_numpy()
+
+
+def weights_of(recipe, tree, n_rows):
+    """The draws of rows that ascend by label, whose tags are therefore their positions."""
+    return training_weights([Chain(Fit(recipe), tree)], tree, np.arange(n_rows), np.zeros(n_rows, int))[0]
 
 
 @pytest.fixture(scope="module")
 def table():
-    """Few distinct feature values, so that every possible threshold is a candidate and most cells hold many rows."""
+    """6,000 distinct labels on few feature values, so every threshold is a candidate and rows share their features."""
     random = np.random.default_rng(5)
-    x = random.integers(0, [12, 5, 3], (900, 3)).astype(float)
-    label = np.exp(x[:, 0] / 5) + x[:, 1] * x[:, 2] + random.random(len(x))
-    return pd.DataFrame(x, columns=AXES).assign(label=label, fold=np.arange(len(x), dtype=np.int32) % 3)
+    x = random.integers(0, [12, 5, 3], (6_000, 3)).astype(float)
+    label = np.exp(x[:, 0] / 5) + x[:, 1] * x[:, 2] + random.exponential(2, len(x))
+    rows = pd.DataFrame(x, columns=AXES).assign(label=label, fold=np.arange(len(x), dtype=np.int32) % 3)
+    return rows.sort_values("label", ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -44,118 +52,137 @@ def trees(spark, table):
     return PooledTrees(to_spark(spark, table), AXES)
 
 
+@pytest.fixture(scope="module")
+def scattered(spark, table):
+    """The same rows in another order, and in more blocks than one merge takes."""
+    return PooledTrees(to_spark(spark, table.sample(frac=1, random_state=1)).repartition(5), AXES, block_rows=350)
+
+
 @pytest.mark.parametrize("criterion", CRITERIA)
 @settings(max_examples=120, deadline=None, database=None)
 @given(rows=st.lists(st.tuples(*[st.integers(0, 5)] * 3, st.integers(0, 9)), min_size=1, max_size=25))
 def test_one_split_reaches_the_lowest_possible_loss(criterion, rows):
     values = np.array([*rows, (0, 0, 0, 1)], float)
     x, y = values[:, :-1], values[:, -1]
-    leaf = fit_in_memory(x, y, TreeRecipe(criterion, max_depth=1)).leaves(x)[0]
+    leaf = fit_in_one_task(x, y, TreeRecipe(criterion, max_depth=1)).leaves(x)[0]
     reached = sum(brute_force.loss(y[leaf == own], criterion) for own in set(leaf))
     assert reached == pytest.approx(brute_force.best_split(x, y, criterion)[0], abs=1e-8)
 
 
-def test_a_fully_grown_tree_reproduces_distinct_rows():
-    random = np.random.default_rng(0)
-    x, y = random.normal(size=(400, 3)), random.normal(size=400)
-    np.testing.assert_allclose(fit_in_memory(x, y, TreeRecipe()).predict(x)[0], y, atol=1e-9)
-
-
-@pytest.mark.parametrize("recipe", [TreeRecipe(), FOREST, replace(BOOSTED, subsample=0.6, l2=1.0)])
-def test_a_constant_label_is_predicted_exactly_without_any_split(recipe):
-    x = np.random.default_rng(0).normal(size=(3, 3))
-    model = fit_in_memory(x, np.full(3, 19.08), recipe)
-    assert set(model.predict(x)[0]) == {19.08} and model.left.size == recipe.n_trees
+def test_a_fully_grown_tree_tells_cents_apart_beside_a_huge_price(spark):
+    prices = np.r_[0.11, 10 + np.arange(700) / 100, 2.0 ** np.arange(5, 20), 600_000.0]
+    rows = pd.DataFrame({"a": np.arange(prices.size, dtype=float), "label": prices})
+    model = PooledTrees(to_spark(spark, rows), ["a"]).fit(TreeRecipe())
+    np.testing.assert_array_equal(predictions(spark, model, rows), prices)
 
 
-@pytest.mark.parametrize("n_rows", [0, 1, 3000])
-def test_predicting_alike_rows_once_changes_no_prediction(table, n_rows):
-    model = fit_in_memory(table[AXES].to_numpy(), table.label.to_numpy(), BOOSTED)
-    rows = np.random.default_rng(0).integers(-1, 25, (n_rows, 3)) / 2
-    np.testing.assert_array_equal(model.predict_many(rows, [2, 6]), model.predict(rows, [2, 6]))
+def test_a_constant_label_is_predicted_exactly(spark, table):
+    rows = table.head(50).assign(label=19.08)
+    constant = PooledTrees(to_spark(spark, rows), AXES)
+    for recipe in (TreeRecipe(), FOREST, replace(BOOSTED, subsample=0.6, l2=1.0)):
+        assert set(predictions(spark, constant.fit(recipe), rows)) == {19.08}
 
 
-def test_cents_are_still_told_apart_in_a_trillion_rows_beside_a_huge_price():
-    means, counts = np.array([10.00, 10.01, 10.03, 600_000.0]), np.array([3 * 10**11] * 3 + [1000])
-    grid = Grid(["a"], [np.array([0.5, 1.5, 2.5])], int(counts.sum()), means[0], means[-1])
-    cells = Cells(np.arange(4)[None], np.zeros(4, int), np.zeros(4, int), np.arange(4), counts, means)
-    fit = Fit(TreeRecipe(n_trees=60, max_depth=3, learning_rate=0.5, subsample=0.8))
-    model = grow_on_cells(cells, in_step([fit], 1)[0], grid)[fit]
-    np.testing.assert_allclose(model.predict(np.arange(4.0)[:, None])[0], means, rtol=1e-4)
+@pytest.mark.parametrize(("recipe", "mean", "variance"), [(FOREST, 1, 1), (replace(BOOSTED, subsample=0.6), 0.6, 0.24)])
+def test_each_tree_draws_each_row_on_its_own(recipe, mean, variance):
+    one, other = (weights_of(recipe, tree, 100_000) for tree in range(2))
+    assert (one.mean(), one.var()) == pytest.approx((mean, variance), rel=0.02) and abs(np.corrcoef(one, other)[0, 1]) < 0.01
 
 
-@pytest.mark.parametrize(("recipe", "mean", "variance"), [(FOREST, 1, 1), (replace(BOOSTED, subsample=0.6), 0.6, 0.24)])
-def test_rows_are_drawn_from_cells_as_they_would_be_one_by_one(recipe, mean, variance):
-    sizes = np.array([1, 5, 40, 1_000_000])
-    sampler = RowSampler(np.array([11, -3, 2**60, 0]), sizes, [recipe])
-    drawn = np.vstack([sampler.draw(np.array([tree])) for tree in range(5000)])
-    np.testing.assert_allclose(drawn.mean(axis=0), mean * sizes, rtol=0.04)
-    np.testing.assert_allclose(drawn.var(axis=0), variance * sizes, rtol=0.08)
-    assert drawn.min() >= 0 and (recipe.bootstrap or (drawn <= sizes).all())
+@pytest.mark.parametrize("criterion", ["squared_error", "poisson", "absolute_error"])
+def test_every_split_of_a_distributed_tree_is_the_best_one(spark, trees, table, criterion):
+    expected = brute_force.tree_fit(table[AXES].to_numpy(), table.label.to_numpy(), 5, criterion)
+    np.testing.assert_allclose(predictions(spark, trees.fit(TreeRecipe(criterion, max_depth=5)), table), expected)
 
 
-@pytest.mark.parametrize("criterion", ["squared_error", "poisson"])
-def test_a_tree_on_cells_equals_one_on_the_rows(trees, table, criterion):
-    (model,) = trees.fit([Fit(TreeRecipe(criterion, max_depth=4))]).values()
-    x = table[AXES].to_numpy()
-    np.testing.assert_allclose(model.predict(x)[0], brute_force.tree_fit(x, table.label.to_numpy(), 4, criterion))
+def test_medians_are_exact_across_many_blocks_and_passes(spark, scattered, table, monkeypatch):
+    monkeypatch.setattr(trunk, "MAX_CELLS_PER_PASS", 1)
+    expected = brute_force.tree_fit(table[AXES].to_numpy(), table.label.to_numpy(), 2, "absolute_error")
+    np.testing.assert_allclose(predictions(spark, scattered.fit(TreeRecipe("absolute_error", max_depth=2)), table), expected)
 
 
-def test_an_absolute_error_tree_on_cells_equals_one_on_the_rows(spark, table):
-    rows = table.head(301)
-    (model,) = PooledTrees(to_spark(spark, rows), AXES).fit([Fit(TreeRecipe("absolute_error", max_depth=3))]).values()
-    x = rows[AXES].to_numpy()
-    np.testing.assert_allclose(model.predict(x)[0], brute_force.tree_fit(x, rows.label.to_numpy(), 3, "absolute_error"))
+def test_a_forest_equals_trees_on_the_drawn_rows_wherever_these_are(spark, trees, scattered, table):
+    x, y, fitted = table[AXES].to_numpy(), table.label.to_numpy(), []
+    for tree in range(FOREST.n_trees):
+        drawn = np.arange(len(y)).repeat(weights_of(FOREST, tree, len(y)))
+        by_features = dict(zip(map(tuple, x[drawn]), brute_force.tree_fit(x[drawn], y[drawn], FOREST.max_depth)))
+        fitted.append([by_features[tuple(row)] for row in x])
+    assert np.ptp(fitted, axis=0).min() > 0.01
+    for pooled in (trees, scattered):
+        np.testing.assert_allclose(predictions(spark, pooled.fit(FOREST), table), np.mean(fitted, axis=0))
 
 
 @pytest.mark.parametrize("l2", [0.0, 1.0, 50.0])
-def test_boosting_on_cells_equals_boosting_on_the_rows(trees, table, l2):
-    (model,) = trees.fit([Fit(replace(BOOSTED, l2=l2), held_out=1)]).values()
-    train = table[table.fold != 1]
-    x, y = train[AXES].to_numpy(), train.label.to_numpy()
+def test_distributed_boosting_equals_plain_boosting(trees, table, l2):
+    x, y = table[AXES].to_numpy(), table.label.to_numpy()
     expected = [brute_force.boosted_fit(x, y, n_trees, 2, 0.3, l2) for n_trees in (0, 1, 6)]
-    np.testing.assert_allclose(model.predict(x, [0, 1, 6]), expected, rtol=1e-8)
+    np.testing.assert_allclose(trees.fit(replace(BOOSTED, l2=l2)).predict(x, [0, 1, 6]), expected, rtol=1e-8)
+
+
+def test_rows_outside_a_subsample_stay_out_of_its_tree_also_after_losing_the_cache(spark, trees, table, monkeypatch):
+    def lose_cache_and_grow(blocks, n_features, chains, stage):
+        if stage in (1, 5):
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                spark._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+        return trunk.grow_trunk(blocks, n_features, chains, stage)
+
+    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "grow_trunk", lose_cache_and_grow)
+    recipe, x, y = replace(BOOSTED, n_trees=8, subsample=0.6), table[AXES].to_numpy(), table.label.to_numpy()
+    fitted = np.full(len(y), y.mean())
+    for tree in range(recipe.n_trees):
+        drawn = weights_of(recipe, tree, len(y)) > 0
+        by_features = dict(zip(map(tuple, x[drawn]), brute_force.tree_fit(x[drawn], (y - fitted)[drawn], 2)))
+        fitted += 0.3 * np.array([by_features[tuple(row)] for row in x])
+    np.testing.assert_allclose(trees.fit(recipe).predict(x)[0], fitted)
+
+
+def test_cross_validation_equals_separate_fits_on_the_other_folds(trees, table):
+    stump, shallow = replace(BOOSTED, n_trees=2), TreeRecipe(max_depth=4)
+    scores = trees.cross_validate([stump, BOOSTED, shallow, replace(shallow, criterion="friedman_mse")], [0, 2])
+    assert len(scores) == 8
+    for (recipe, fold), score in scores.items():
+        train, held_out = table[table.fold != fold], table[table.fold == fold]
+        x, y = train[AXES].to_numpy(), train.label.to_numpy()
+        fitted = brute_force.boosted_fit(x, y, recipe.n_trees, 2, 0.3) if recipe.is_boosted else brute_force.tree_fit(x, y, 4)
+        by_features = dict(zip(map(tuple, x), fitted))
+        assert score == pytest.approx(brute_force.r2(held_out.label, [by_features[tuple(row)] for row in held_out[AXES].to_numpy()]))
 
 
-def test_partitioned_cells_give_the_very_same_trees(spark, trees, table):
-    recipes = [replace(BOOSTED, subsample=0.7), FOREST, *(TreeRecipe(c, max_depth=2) for c in CRITERIA[2:])]
-    fits = [Fit(recipe, fold) for recipe in recipes for fold in (0, 2)]
-    reordered = to_spark(spark, table.sample(frac=1, random_state=1)).repartition(5)
-    copied, partitioned = trees.fit(fits), PooledTrees(reordered, AXES, max_copied_cells=0).fit(fits)
-    anywhere = np.random.default_rng(2).uniform(-1, [13, 6, 4], (2000, 3))
-    for fit in fits:
-        one, other = copied[fit], partitioned[fit]
-        assert sorted(zip(one.feature, one.threshold)) == sorted(zip(other.feature, other.threshold))
-        sizes = range(1, fit.recipe.n_trees + 1)
-        tolerance = 1e-13 if fit.recipe.criterion == "poisson" else 0
-        np.testing.assert_allclose(one.predict(anywhere, sizes), other.predict(anywhere, sizes), rtol=tolerance)
+def test_negative_labels_leave_only_the_poisson_tree_without_a_score(spark, table):
+    trees = PooledTrees(to_spark(spark, table.assign(label=table.label - 5)), AXES)
+    assert list(trees.cross_validate([TreeRecipe("poisson"), BOOSTED], [0])) == [Fit(BOOSTED, 0)]
+    with pytest.raises(FitError, match="poisson"):
+        trees.fit(TreeRecipe("poisson"))
 
 
-def test_cross_validation_equals_separate_fits_scored_on_the_rows(trees, table):
-    recipes = [replace(recipe, n_trees=n) for recipe in (FOREST, replace(BOOSTED, subsample=0.7)) for n in (2, 5)]
-    recipes += [TreeRecipe(criterion, max_depth=3) for criterion in CRITERIA]
-    scores = trees.cross_validate(recipes, [0, 1, 2])
-    assert len(scores) == 3 * len(recipes)
-    for fit, model in trees.fit(list(scores)).items():
-        held_out = table[table.fold == fit.held_out]
-        assert scores[fit] == pytest.approx(brute_force.r2(held_out.label, model.predict(held_out[AXES].to_numpy())[0]))
+def test_trunks_too_large_to_send_are_refused_and_not_cut(trees, monkeypatch):
+    monkeypatch.setattr(deep, "MAX_TRUNK_NODES", 20)
+    with pytest.raises(FitError, match="max_depth"):
+        trees.fit(FOREST)
 
 
-def test_negative_labels_leave_only_the_poisson_tree_without_a_score(spark, table):
-    trees = PooledTrees(to_spark(spark, table.assign(label=table.label - 5)), AXES)
-    assert list(trees.cross_validate([TreeRecipe("poisson"), BOOSTED], [0])) == [Fit(BOOSTED, 0)]
-    assert trees.cross_validate([TreeRecipe("poisson")], [0]) == {}
+def test_boosting_per_symbol_may_cut_between_any_two_values(spark):
+    random = np.random.default_rng(3)
+    x = random.normal(size=(150, 3))
+    y = x[:, 0] * x[:, 1] + random.normal(size=150)
+    bars = pd.DataFrame(x, columns=AXES).assign(symbol="A", trade_date=list(map(day, range(150))), label=y)
+    rows = to_spark(spark, bars.assign(split_name="train", candidate=np.int32(0)))
+    found = to_pandas(per_symbol.fit_and_predict(rows, AXES, {0: replace(BOOSTED, l2=1.0)}), "label").predicted
+    np.testing.assert_allclose(found, brute_force.boosted_fit(x, y, 6, 2, 0.3, 1.0)[np.argsort(y)])
 
 
 def test_thresholds_isolate_a_thin_tail_and_still_divide_the_bulk(spark):
     values = np.r_[np.random.default_rng(0).lognormal(3, 1, 20_000), [600_000.0] * 3]
-    grid, _ = binning.propose_grid(to_spark(spark, pd.DataFrame({"a": values, "b": 1.0, "label": values})), ["a", "b"])
+    grid = Grid.propose(to_spark(spark, pd.DataFrame({"a": values, "b": 1.0})), ["a", "b"], n_bins=64)
     sizes = np.bincount(np.searchsorted(grid.thresholds[0], values))
-    assert sizes[-1] == 3 and sizes.max() < 0.1 * values.size and sizes.size <= binning.DEFAULT_BINS
+    assert sizes[-1] == 3 and sizes.max() < 0.1 * values.size and sizes.size <= 64
     assert grid.thresholds[1].size == 0
 
 
-@pytest.mark.parametrize("fields", [{"criterion": "gini"}, {"subsample": 0}, {"criterion": "poisson", "n_trees": 2}])
+@pytest.mark.parametrize(
+    "fields", [{"criterion": "gini"}, {"subsample": 0}, {"criterion": "poisson", "n_trees": 2}, {"n_bins": 1}, {"max_depth": 0}]
+)
 def test_impossible_recipes_are_refused(fields):
     with pytest.raises(ValueError):
         TreeRecipe(**fields)
