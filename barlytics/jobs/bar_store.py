@@ -1,5 +1,7 @@
 """A stored table of current bars that the feed keeps up to date."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from barlytics.operators.feed import RECENCY, current_bars, unkeyed_deliveries
 from barlytics.schema import BAR_KEY, BAR_SCHEMA, SYMBOL, TABLE_SCHEMAS, TRADE_DATE
 from barlytics.sources.folders import is_published
 from barlytics.sources.keyed_table import KeyedTable
+from barlytics.sources.layouts import BUCKET, BY_YEAR, in_buckets_of, on_days_of
 
 
 class BarStore:
@@ -17,9 +20,9 @@ class BarStore:
     replaced, and ``inserted`` for one that only the feed knows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partitions: Mapping[str, str] = BY_YEAR):
         ddl = f"{BAR_SCHEMA}, fetched_at timestamp, delivery_id bigint, outcome string"
-        self.bars = KeyedTable(spark, f"{folder}/bars", ddl, (TRADE_DATE, SYMBOL))
+        self.bars = KeyedTable(spark, f"{folder}/bars", ddl, (TRADE_DATE, SYMBOL), partitions)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TABLE_SCHEMAS["bar_feed"], ["delivery_id"])
 
     def load_history(self, source: DataFrame) -> None:
@@ -49,6 +52,5 @@ class BarStore:
         if not is_published(rows.sparkSession, self.bars.folder):
             return self.bars.read()
         keys = rows.select(*BAR_KEY).dropna()
-        days = [f"DATE '{day}'" for (day,) in keys.select(F.col(TRADE_DATE).cast("string")).distinct().collect()]
-        on_those_days = F.expr(f"{TRADE_DATE} IN ({', '.join(days)})") if days else F.lit(False)
-        return self.bars.read(lambda bars: bars.where(on_those_days).join(keys.distinct(), list(BAR_KEY), "left_semi"))
+        touched = on_days_of(keys) & (in_buckets_of(keys) if BUCKET in self.bars.partitions else F.lit(True))
+        return self.bars.read(lambda bars: bars.where(touched).join(keys.distinct(), list(BAR_KEY), "left_semi"))

@@ -10,16 +10,20 @@ from barlytics.operators.features import HISTORY_ROWS, model_table
 from barlytics.operators.feed import names_a_bar
 from barlytics.schema import BAR_KEY, SYMBOL, TRADE_DATE
 from barlytics.sources.keyed_table import KeyedTable
+from barlytics.sources.layouts import BUCKET, BY_YEAR_AND_SYMBOL, in_buckets_since
+
+# The bars that a changed one's windows read are first sought this many days before it.
+_LEAD_IN_DAYS = 31
 
 
 class FeatureStore:
     """A bar store and the table that ``derive`` makes of it, from each bar and at most ``HISTORY_ROWS`` before it."""
 
     def __init__(self, spark: SparkSession, folder: str, derive: Callable[[DataFrame], DataFrame] = model_table):
-        self.bar_store = BarStore(spark, folder)
+        self.bar_store = BarStore(spark, folder, BY_YEAR_AND_SYMBOL)
         self._derive = derive
         ddl = derive(self.bar_store.bars.read()).schema.toNullable().toDDL()
-        self.features = KeyedTable(spark, f"{folder}/features", ddl, BAR_KEY)
+        self.features = KeyedTable(spark, f"{folder}/features", ddl, BAR_KEY, BY_YEAR_AND_SYMBOL)
 
     def build(self, source: DataFrame) -> None:
         """Store a raw table of daily bars and all of its features."""
@@ -29,14 +33,31 @@ class FeatureStore:
     def refresh(self, feed: DataFrame) -> None:
         """Merge the deliveries, and bring each of their symbols up to date from its earliest delivered date on.
 
-        Rows are added, changed or deleted as a rebuild would have them. Running it again changes nothing.
+        Rows are added, changed or deleted as a rebuild would have them. Running it again changes nothing. Of both
+        tables, only the files of those symbols' buckets and of the years from that date on are read.
         """
         self.bar_store.merge(feed)
         touched = feed.where(names_a_bar()).groupBy(SYMBOL).agg(F.min(TRADE_DATE).alias("first_change"))
         is_affected = F.col(TRADE_DATE) >= F.col("first_change")
-        histories = self.bar_store.bars.read(lambda bars: bars.join(touched, SYMBOL, "left_semi"))
+        recent, with_lead_in = self._files_to_read(touched)
+        histories = self.bar_store.bars.read(lambda bars: bars.where(with_lead_in).join(touched, SYMBOL, "left_semi"))
         derived = self._derive(_with_lead_in(histories.join(touched, SYMBOL), is_affected).drop("first_change"))
-        self.features.replace_part(lambda rows: rows.join(touched, SYMBOL).where(is_affected), derived)
+        self.features.replace_part(lambda rows: rows.where(recent).join(touched, SYMBOL).where(is_affected), derived)
+
+    def _files_to_read(self, touched: DataFrame) -> tuple[Column, Column]:
+        """Filters for the files with affected rows, and for those that also hold the bars leading up to them.
+
+        The second reaches further back only in buckets with a symbol that is new or returns after a gap.
+        """
+        bucket = F.expr(BY_YEAR_AND_SYMBOL[BUCKET])
+        first_years = dict(touched.groupBy(bucket).agg(F.year(F.min("first_change") - _LEAD_IN_DAYS)).collect())
+        recent = in_buckets_since(first_years)
+        earlier = self.bar_store.bars.read(
+            lambda bars: bars.where(recent).join(touched, SYMBOL).where(F.col(TRADE_DATE) < F.col("first_change"))
+        )
+        served = earlier.groupBy(SYMBOL).count().where(F.col("count") >= HISTORY_ROWS)
+        short = touched.join(served, SYMBOL, "left_anti").select(bucket).distinct().collect()
+        return recent, in_buckets_since(first_years | {own: None for (own,) in short})
 
 
 def _with_lead_in(bars: DataFrame, is_affected: Column) -> DataFrame:

@@ -1,31 +1,81 @@
 """Tracking each model's daily test error as predictions are logged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barlytics.functions import metrics
 from barlytics.functions.calendar import utc_date
-from barlytics.operators.evaluation import MODEL, complete_pairs, score
+from barlytics.operators.cleaning import drop_copies
+from barlytics.operators.evaluation import ACTUAL, MODEL, complete_pairs
 from barlytics.operators.splits import held_out_rows
+from barlytics.schema import PREDICTED, SYMBOL, TARGET, TRADE_DATE
 from barlytics.sources.keyed_table import KeyedTable
-from barlytics.streaming.sinks import apply_each_batch
+from barlytics.sources.layouts import BY_YEAR, on_days_of
+from barlytics.streaming.sinks import apply_numbered_batches
+
+_KEY = [MODEL, "logged_date"]
+_SUMS_SCHEMA = (
+    "model_name string, logged_date date, last_batch bigint, n_pairs bigint, absolute_error double, "
+    "squared_error double, mean double, spread double, low double, high double"
+)
 
 
 class LiveMetrics:
-    """MAE, RMSE and R² per model and UTC day of logging. The state store holds the seen ids and the running sums."""
+    """MAE, RMSE and R² per model and UTC day of logging.
 
-    _KEY = (MODEL, "logged_date")
+    The state store holds the seen ids, and a stored table the running sums. Each of its rows notes the last batch that
+    it includes, so a batch that comes again is not added twice.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        ddl = "model_name string, logged_date date, n_pairs bigint, mae double, rmse double, r2 double"
-        self._table = KeyedTable(spark, f"{folder}/metrics", ddl, self._KEY)
+        self._sums = KeyedTable(spark, f"{folder}/metrics", _SUMS_SCHEMA, _KEY)
+        ddl = "symbol string, trade_date date, close_price double"
+        self._closes = KeyedTable(spark, f"{folder}/closes", ddl, (TRADE_DATE, SYMBOL), BY_YEAR)
 
     def start(self, log: DataFrame, bars: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume following the log. ``bars`` is the clean, static history that has the true closes."""
-        pairs = complete_pairs(held_out_rows(log), bars).withColumn("logged_date", utc_date(F.col("logged_at")))
-        return apply_each_batch(score(pairs, self._KEY), self._table.upsert, self._folder, "metrics", every)
+        """Start or resume following the log. ``bars`` is the clean, static history that has the true closes.
+
+        They are stored by date once per start, and a batch reads only the dates that it predicts.
+        """
+        self._closes.replace(bars.dropna(subset=[TARGET]))
+        unseen = drop_copies(held_out_rows(log), ["prediction_id"])
+        return apply_numbered_batches(unseen, self._add, self._folder, "metrics", every)
 
     def read(self) -> DataFrame:
         """The current metrics."""
-        return self._table.read()
+        n_pairs = F.col("n_pairs")
+        mae, mse = F.col("absolute_error") / n_pairs, F.col("squared_error") / n_pairs
+        variance = F.when(F.col("low") == F.col("high"), 0.0).otherwise(F.col("spread") / n_pairs)
+        r2 = metrics.r2_score_of(n_pairs, mse, variance)
+        return self._sums.read().select(*_KEY, n_pairs, mae.alias("mae"), F.sqrt(mse).alias("rmse"), r2.alias("r2"))
+
+    def _add(self, batch: DataFrame, number: int) -> None:
+        on_those_days = on_days_of(batch)
+        pairs = complete_pairs(batch, self._closes.read(lambda closes: closes.where(on_those_days)))
+        actual, miss = F.col(ACTUAL), F.col(ACTUAL) - F.col(PREDICTED)
+        new = pairs.groupBy(MODEL, utc_date(F.col("logged_at")).alias("logged_date")).agg(
+            F.count("*").alias("n_pairs"),
+            F.sum(F.abs(miss)).alias("absolute_error"),
+            F.sum(miss * miss).alias("squared_error"),
+            F.avg(actual).alias("mean"),
+            (F.var_pop(actual) * F.count("*")).alias("spread"),
+            F.min(actual).alias("low"),
+            F.max(actual).alias("high"),
+        )
+        both = new.alias("new").join(self._sums.read().alias("old"), _KEY, "left")
+        not_yet_added = both.where(F.coalesce("last_batch", F.lit(-1)) < number)
+        self._sums.upsert(not_yet_added.select(*_KEY, F.lit(number).cast("bigint").alias("last_batch"), *_merged_sums()))
+
+
+def _merged_sums() -> list[Column]:
+    """The sums of ``old`` and ``new`` together. The spreads around their means merge as in Chan et al. (1979)."""
+    added = ("n_pairs", "absolute_error", "squared_error", "spread")
+    merged = {name: F.col(f"new.{name}") + F.coalesce(f"old.{name}", F.lit(0)) for name in added}
+    shift = F.coalesce(F.col("old.mean") - F.col("new.mean"), F.lit(0.0))
+    old_share = F.coalesce("old.n_pairs", F.lit(0)) / merged["n_pairs"]
+    merged["spread"] += shift * shift * old_share * F.col("new.n_pairs")
+    merged["mean"] = F.col("new.mean") + shift * old_share
+    merged["low"], merged["high"] = F.least("old.low", "new.low"), F.greatest("old.high", "new.high")
+    return [value.alias(name) for name, value in merged.items()]

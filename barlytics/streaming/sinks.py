@@ -1,28 +1,49 @@
 """Starting streams so that they resume after a stop without losing or doubling rows.
 
 Every job takes ``every``, a trigger interval such as ``"1 minute"``. Without one it processes what has arrived and
-then stops. No job sets a watermark, because a repeat or a correction counts however late it comes.
+then stops. No job sets a watermark, because a repeat or a correction counts however late it comes. State
+therefore only grows, and is kept on disk in RocksDB unless the session names another store.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barlytics.session import setting
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def append_to_table(rows: DataFrame, output_dir: str, name: str, every: str | None) -> StreamingQuery:
     """Append to the Parquet table ``name``. Spark's file sink commits each batch exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}"), output_dir, name, every)
+    writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
+    return _start(rows.sparkSession, writer, output_dir, name, every)
 
 
 def apply_each_batch(
     rows: DataFrame, update: Callable[[DataFrame], None], output_dir: str, name: str, every: str | None
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows to ``update``, for which a batch that comes again must change nothing."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: update(batch))
-    return _start(writer, output_dir, name, every)
+    return apply_numbered_batches(rows, lambda batch, _: update(batch), output_dir, name, every)
+
+
+def apply_numbered_batches(
+    rows: DataFrame, update: Callable[[DataFrame, int], None], output_dir: str, name: str, every: str | None
+) -> StreamingQuery:
+    """:func:`apply_each_batch` with the batch's number. A batch is read once, however often ``update`` uses it."""
+
+    def apply(batch: DataFrame, number: int) -> None:
+        try:
+            update(batch.persist(), number)
+        finally:
+            batch.unpersist()
+
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), output_dir, name, every)
 
 
-def _start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()
+    with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+        return timed.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()

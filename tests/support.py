@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pandas as pd
 import pyarrow as pa
 
-from barlytics.schema import BAR_SCHEMA
+from barlytics.schema import BAR_SCHEMA, BAR_VALUES
 from barlytics.session import small_table
 
 KEY = ["symbol", "trade_date"]
@@ -22,6 +22,13 @@ def flat_bars(spark, closes):
     return small_table(spark, rows, BAR_SCHEMA)
 
 
+def long_histories(spark):
+    """1,000 days of bars for each of 200 symbols."""
+    prices = [f"double(id % 97) AS {name}" for name in BAR_VALUES[:-1]]
+    key = "concat('S', id div 1000) AS symbol", f"DATE '{day(0)}' + int(id % 1000) AS trade_date"
+    return spark.range(200_000).selectExpr(*key, *prices, "id AS volume")
+
+
 def to_spark(spark, frame):
     return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
 
@@ -51,6 +58,20 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read_by(spark, action):
+    """How many rows the stages that ``action`` starts read from files."""
+
+    def input_by_stage():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = spark._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+        return {stage.stageId(): stage for stage in map(stages.apply, range(stages.size()))}
+
+    last_before = max(input_by_stage(), default=-1)
+    action()
+    return sum(stage.inputRecords() for number, stage in input_by_stage().items() if number > last_before)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}

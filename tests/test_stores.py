@@ -13,7 +13,7 @@ from barlytics.sources.keyed_table import KeyedTable
 from barlytics.sources.scratch import materialize
 from barlytics.sources.tables import read_table
 from tests.odd_tables import START
-from tests.support import KEY, assert_same_rows, column, day, flat_bars
+from tests.support import KEY, assert_same_rows, column, day, flat_bars, long_histories, rows_read_by
 
 
 def test_a_failed_rerun_leaves_the_earlier_result_in_force(spark, tmp_path):
@@ -86,6 +86,21 @@ def test_a_refresh_writes_only_what_a_correction_changes(spark, tmp_path):
     correction = small_table(spark, [(1, START, "A", day(5), *[None] * 6)], TABLE_SCHEMAS["bar_feed"])
     for rows_written in (5, 0):
         store.refresh(correction)
-        changes = folders.read_published_table(spark, store.features.folder)
+        changes = spark.read.schema(store.features.ddl).parquet(folders.current_version(spark, store.features.folder))
         assert changes.count() == rows_written
         assert column(store.features.read(), "label") == [4, 10, 11, *range(4, 12)]
+
+
+def test_one_correction_reads_a_small_share_of_a_large_store(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.build(long_histories(spark))
+    correction = small_table(spark, [(1, START, "S7", day(900), *[2.0] * 5, 1)], TABLE_SCHEMAS["bar_feed"])
+    assert 0 < rows_read_by(spark, lambda: store.refresh(correction)) < 0.05 * 2 * store.bar_store.bars.read().count()
+    assert folders.read_published_table(spark, store.features.folder).count() == 5
+
+
+def test_a_bar_after_a_gap_of_years_finds_the_bars_before_it(spark, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    store.build(flat_bars(spark, {"A": [1.0, 2.0, 3.0, 4.0]}))
+    store.refresh(small_table(spark, [(1, START, "A", day(1_000), *[5.0] * 5, 1)], TABLE_SCHEMAS["bar_feed"]))
+    assert store.features.read().select("close_lag_1", "close_mean_5").collect() == [(4, 3)]

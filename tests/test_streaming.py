@@ -13,7 +13,7 @@ from barlytics.streaming.exports import ExportIntake
 from barlytics.streaming.metrics import LiveMetrics
 from barlytics.streaming.requests import LiveActuals, LiveScoring
 from tests import odd_tables
-from tests.support import KEY, assert_same_rows, column, day
+from tests.support import KEY, assert_same_rows, column, day, long_histories, rows_read_by
 
 PARTS = range(3)
 
@@ -101,6 +101,35 @@ def test_requests_meet_their_bars_whichever_comes_first(spark, odd_dir, inbox, o
     assert_same_rows(live.read(), serving.stream_requests_with_actuals(spark, odd_dir), "request_id")
 
 
+def test_one_delivery_reads_a_small_share_of_many_waiting_requests(spark, inbox, output, tmp_path):
+    waiting = long_histories(spark).selectExpr("xxhash64(volume) AS request_id", *KEY)
+    waiting.write.parquet(f"{tmp_path}/waiting/score_requests.parquet")
+    live, requests = LiveActuals(spark, output), stream_table(spark, f"{tmp_path}/waiting", "score_requests")
+    live.start(requests, inbox.receive("bar_feed", 0, [])).awaitTermination()
+    feed = inbox.receive("bar_feed", 1, [(1, odd_tables.START, "S7", day(500), *[2.0] * 5, 1)])
+    assert 0 < rows_read_by(spark, lambda: live.start(requests, feed).awaitTermination()) < 0.05 * waiting.count()
+    assert live.read().dropna().select(*KEY, "actual").collect() == [("S7", day(500), 2.0)]
+
+
+def test_one_prediction_reads_a_small_share_of_a_long_history_and_keeps_state_on_disk(spark, inbox, output):
+    def logged(number):
+        return [(number, odd_tables.START, 1, "model", 1, "test", "S0", day(500 * number), 1.0)]
+
+    live, bars = LiveMetrics(spark, output), long_histories(spark)
+    query = live.start(inbox.receive("prediction_log", 0, logged(0)), bars, "100 milliseconds")
+
+    def log_another():
+        inbox.receive("prediction_log", 1, logged(1))
+        query.processAllAvailable()
+
+    try:
+        query.processAllAvailable()
+        assert 0 < rows_read_by(spark, log_another) < 0.05 * bars.count()
+        assert "rocksdb" in query.lastProgress.json and live.read().first().n_pairs == 2
+    finally:
+        query.stop()
+
+
 def test_metrics_count_each_prediction_once(spark, odd_dir, inbox, output, fail_after_first_write):
     live, bars = LiveMetrics(spark, output), read_bars(spark, odd_dir)
     for part in PARTS:
