@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.jobs import compare, explore, ingest, score
 from barlytics.jobs.feature_store import FeatureStore
+from barlytics.jobs.load_csv import load_csv
 from barlytics.jobs.search import ResumableSearch
-from barlytics.jobs.train import train_and_select
+from barlytics.jobs.train import TrainingOutcome, train_and_select
+from barlytics.jobs.train_from_files import train_from_files
 from barlytics.jobs.train_per_symbol import train_and_select_per_symbol
 from barlytics.jobs.transform_exports import transform_exports
 from barlytics.models.families import TUNED_FAMILIES
@@ -78,12 +80,26 @@ def _train(call: _Call) -> int:
     if call.options.per_symbol:
         train_and_select_per_symbol(*arguments).show(truncate=False)
         return 0
-    outcome = train_and_select(*arguments)
+    return _announce(train_and_select(*arguments))
+
+
+def _train_files(call: _Call) -> int:
+    """Tune the model families on given train and test CSV files, and save the best if it passes the quality gate."""
+    options, families = call.options, [_FAMILIES[name] for name in call.options.families]
+    return _announce(train_from_files(call.spark, options.train, options.test, options.output, families))
+
+
+def _announce(outcome: TrainingOutcome) -> int:
     outcome.report.show(truncate=False)
     print(outcome)
     return int(not outcome.saved)
 
 
+def _load_csv(call: _Call) -> None:
+    """Load CSV files with any columns into one table, inferring the types."""
+    load_csv(call.spark, call.options.files, call.options.output).show(truncate=False)
+
+
 def _search(call: _Call) -> None:
     """Tune one family, picking up where an earlier start on the same output folder stopped."""
     search = ResumableSearch(call.spark, call.options.output, _FAMILIES[call.options.family])
@@ -101,8 +117,12 @@ def _compare(call: _Call) -> None:
 
 def _score(call: _Call) -> None:
     """Answer the scoring requests with a saved model."""
-    job = score.score_requests_per_symbol if call.options.per_symbol else score.score_requests
-    job(call.table("score_requests"), call.options.model, call.options.output).groupBy("status").count().show()
+    options = call.options
+    if options.training:
+        job = score.score_with_symbol_winners if options.per_symbol else score.score_with_winner
+    else:
+        job = score.score_requests_per_symbol if options.per_symbol else score.score_requests
+    job(call.table("score_requests"), options.training or options.model, options.output).groupBy("status").count().show()
 
 
 def _transform_exports(call: _Call) -> None:
@@ -145,11 +165,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barlytics", description="Analyse and model daily price bars on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Callable[[_Call], int | None], period: DateRange | None = None) -> argparse.ArgumentParser:
+    def add_for_files(name: str, run: Callable[[_Call], int | None], *inputs: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--data", required=True, help="folder that holds the input tables")
+        for option in inputs:
+            command.add_argument(option, required=True, help="a CSV file, folder or pattern")
         command.add_argument("--output", required=True, help="folder for the results")
+        return command
+
+    def add(name: str, run: Callable[[_Call], int | None], period: DateRange | None = None) -> argparse.ArgumentParser:
+        command = add_for_files(name, run)
+        command.add_argument("--data", required=True, help="folder that holds the input tables")
         if period:
             day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
             command.add_argument("--start", default=period.start, help="first day (default %(default)s)", **day)
@@ -161,7 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, TRAINING_PERIOD)
     add("prepare", _prepare, TRAINING_PERIOD)
     training = add("train", _train, TRAINING_PERIOD)
-    training.add_argument("--families", nargs="+", choices=_FAMILIES, default=list(_FAMILIES))
+    for command in (training, add_for_files("train-files", _train_files, "--train", "--test")):
+        command.add_argument("--families", nargs="+", choices=_FAMILIES, default=list(_FAMILIES))
+    add_for_files("load-csv", _load_csv, "--files")
     add("search", _search, TRAINING_PERIOD).add_argument("--family", required=True, choices=_FAMILIES)
     comparing, scoring = add("compare", _compare, STUDY_PERIOD), add("score", _score)
     comparing.add_argument("--past-only", action="store_true", help="keep each bar's own close out of its features")
@@ -172,8 +200,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (training, comparing, scoring):
         command.add_argument("--per-symbol", action="store_true", help="one model per symbol, not one for all")
-    for command in (scoring, serving):
-        command.add_argument("--model", required=True, help="folder of the saved model")
+    chosen = scoring.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--model", help="folder of the saved model")
+    chosen.add_argument("--training", help="output folder of a training run, to score with its winner and name it")
+    serving.add_argument("--model", required=True, help="folder of the saved model")
     for command in (serving, following):
         command.add_argument("--every", help="trigger interval, such as '1 minute'; without it, catch up and stop")
     return parser

@@ -25,11 +25,6 @@ def require_columns(rows: DataFrame, names: Sequence[str], title: str = "input")
     return rows
 
 
-def trim_headers(rows: DataFrame) -> DataFrame:
-    """Strip white space from around the column names."""
-    return rows.toDF(*(name.strip() for name in rows.columns))
-
-
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
     return rows.withColumns({name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"})

@@ -4,11 +4,14 @@ Random choices are hashes of the seed and the row's key. They are the same on ev
 whatever the order or layout of the input.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlytics.functions.numbers import share_rounded_up
 from barlytics.functions.windows import symbol_history
+from barlytics.operators.numbering import number_in_order
 from barlytics.schema import BAR_KEY, FOLD, SPLIT, SYMBOL, TEST, TRADE_DATE, TRAIN
 
 SEED = 42
@@ -50,6 +53,13 @@ def with_contiguous_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return rows.withColumn(FOLD, F.ntile(n_folds).over(symbol_history()) - 1)
 
 
+def with_pooled_contiguous_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
+    """Cut all rows, in the given order, into folds numbered from 0. Earlier folds take the remainder."""
+    numbered, n_rows = number_in_order(rows, [F.col(name) for name in order])
+    starts = [fold * (n_rows // n_folds) + min(fold, n_rows % n_folds) for fold in range(n_folds)]
+    return numbered.select("row.*", (sum((F.col("number") >= start).cast("int") for start in starts) - 1).alias(FOLD))
+
+
 def with_shuffled_folds(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Deal each symbol's rows into random folds whose sizes differ by at most one."""
     return rows.withColumn(FOLD, F.ntile(n_folds).over(_shuffled("fold", seed)) - 1)

@@ -16,15 +16,16 @@ def run(data_dir, output, *arguments):
 def test_train_then_score(spark, odd_dir, tmp_path, mode):
     assert run(odd_dir, tmp_path / "training", "train", "--families", "linear", "--symbols", "ZQALFA", *mode) == 0
     assert read_published_table(spark, f"{tmp_path}/training/report").first().saved
-    assert run(odd_dir, tmp_path / "answers", "score", "--model", f"{tmp_path}/training/model", *mode) == 0
-    answers = spark.read.parquet(f"{current_version(spark, f'{tmp_path}/answers')}/predictions")
-    assert answers.where("status = 'scored'").count() > 100
+    for chosen in (["--model", f"{tmp_path}/training/model"], ["--training", f"{tmp_path}/training"]):
+        assert run(odd_dir, tmp_path / "answers", "score", *chosen, *mode) == 0
+        answers = spark.read.parquet(f"{current_version(spark, f'{tmp_path}/answers')}/predictions")
+        assert answers.where("status = 'scored'").count() > 100
 
 
 def test_serve_answers_the_waiting_requests(spark, odd_dir, tmp_path):
     fit_and_save(read_table(spark, odd_dir, "daily_bars"), TRAINING_PERIOD, f"{tmp_path}/model")
     assert run(odd_dir, tmp_path, "serve", "--model", f"{tmp_path}/model") == 0
-    assert spark.read.parquet(f"{tmp_path}/answers").count() > 100
+    assert read_published_table(spark, f"{tmp_path}/answers").count() > 100
 
 
 def test_training_that_saves_nothing_exits_with_a_failure(spark, odd_dir, tmp_path, capsys):
