@@ -28,7 +28,7 @@ def with_actuals(log: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def complete_pairs(log: DataFrame, bars: DataFrame) -> DataFrame:
-    """The logged predictions that have both a value and a true close. The log may be a stream."""
+    """The logged predictions that have both a value and a true close."""
     return look_up(_predictions(log).dropna(subset=[PREDICTED]), _closes(bars).dropna(), BAR_KEY, "inner")
 
 
@@ -65,16 +65,28 @@ def readable_report(pairs: DataFrame) -> DataFrame:
 
 
 def with_places(scores: DataFrame, by: Sequence[str], r2: str, tie_break: Sequence[str]) -> DataFrame:
-    """Number each group's models from 1 in ``place``: highest R² first, nulls last, ties by ``tie_break``."""
-    group = Window.partitionBy(*by)
+    """Number each group's models from 1 in ``place``: highest R² first, nulls last, ties by ``tie_break``.
+
+    A tier is a best score and all that are within the tolerance of it, so ties do not chain from one to the next.
+    """
+
+    def is_tied(better: Column, worse: Column) -> Column:
+        return F.coalesce(better - worse <= _TIE_TOLERANCE * (1 - worse), F.lit(False))
+
+    group, this = Window.partitionBy(*by), F.col(r2)
     best_first = group.orderBy(F.desc_nulls_last(r2))
-    this, previous = F.col(r2), F.lag(r2).over(best_first)
-    tied = this.eqNullSafe(previous) | F.coalesce(previous - this <= _TIE_TOLERANCE * (1 - this), F.lit(False))
+    steps_down = ~is_tied(F.lag(r2).over(best_first), this)
+    # Only within a run of scores that each tie with the next is there anything left to settle.
+    run_so_far = F.sort_array(F.collect_set(r2).over(Window.partitionBy(*by, "_run").orderBy(F.desc(r2))), asc=False)
+    leader = F.aggregate(
+        run_so_far, F.lit(None).cast("double"), lambda best, own: F.when(is_tied(best, own), best).otherwise(own)
+    )
     return (
-        scores.withColumn("_steps_down", (~tied).cast("int"))
-        .withColumn("_tier", F.sum("_steps_down").over(best_first))
-        .withColumn("place", F.row_number().over(group.orderBy("_tier", *tie_break)))
-        .drop("_steps_down", "_tier")
+        scores.withColumn("_run", steps_down.cast("int"))
+        .withColumn("_run", F.sum("_run").over(best_first))
+        .withColumn("_tier", leader)
+        .withColumn("place", F.row_number().over(group.orderBy(F.desc_nulls_last("_tier"), *tie_break)))
+        .drop("_run", "_tier")
     )
 
 

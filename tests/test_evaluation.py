@@ -57,3 +57,9 @@ def test_report_texts_have_fixed_decimals_and_no_grouping(spark):
     log = log_of(spark, {1: {"m": [1001.0, 1002.0, 1003.0]}})
     report = evaluation.readable_report(evaluation.complete_pairs(log, flat_bars(spark, {"A": [1.0, 2.0, 3.0]})))
     assert report.first()[2:] == (None, None, None, "1000.0000", "1000.0000", "-1499999.0000", "-149999900.00")
+
+
+def test_ties_do_not_chain_from_neighbour_to_neighbour(spark):
+    rows = [(1, order, r2) for order, r2 in enumerate([None, 0.5, 0.5 + 4e-11, 0.5 + 8e-11, 0.5 - 4e-11, None])]
+    placed = evaluation.with_places(small_table(spark, rows, "run int, model int, r2 double"), ["run"], "r2", ["model"])
+    assert column(placed, "model", "place") == [2, 3, 1, 4, 0, 5]
