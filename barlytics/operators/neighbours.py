@@ -94,8 +94,8 @@ def _cut_into_boxes(points: DataFrame, k: int, max_box_points: int) -> tuple[Dat
         return cuts if axes[1] >= 0 else cuts[:0]
 
     passes = []
-    while not passes or not _crowded(points, max_box_points).isEmpty():
-        inside = look_up(points, materialize(_crowded(points, max_box_points), "crowded-boxes"), ["box"], "inner")
+    while not (crowded := materialize(_crowded(points, max_box_points), "crowded-boxes")).isEmpty():
+        inside = look_up(points, crowded, ["box"], "inner")
         guides = inside.where(F.pmod(F.xxhash64("at", "point"), "count") < _GUIDE_POINTS).drop("point")
         cuts = materialize(guides.groupBy("box").applyInArrow(cut_box, cuts_schema), "box-cuts")
         if cuts.isEmpty():
