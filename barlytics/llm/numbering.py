@@ -1,41 +1,16 @@
-"""Gapless row numbers without a window over a whole table or a whole group. Built from SQL functions alone."""
+"""Gapless row numbers within groups of any size. Built from SQL functions alone."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm.tables import stage
+from barlytics.operators.numbering import count_before
 from barlytics.session import shuffle_partitions
 
-# ``monotonically_increasing_id`` holds a row's place within its partition in this many low bits.
-_PLACE_BITS = 33
 _SALTS_PER_PARTITION = 8
 
 
-def number_in_order(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
-    """Number all rows from 0 in ascending ``order``, nulls last, and count them.
-
-    Returns ``row``, a struct of all the columns, and ``number``. Ties are broken by a hash of the row, so only equal
-    rows can trade numbers between runs. The sorted ranges are stored before they are counted; a lost executor
-    therefore cannot move their borders afterwards.
-    """
-    row = F.struct("*")
-    keys = {f"key_{n}": key for n, key in enumerate([*order, F.xxhash64(F.to_json(row))])}
-    ascending = [F.asc_nulls_last(name) for name in keys]
-    ranged = stage(
-        rows.select(row.alias("row"), *(key.alias(name) for name, key in keys.items()))
-        .repartitionByRange(*ascending)
-        .sortWithinPartitions(*ascending)
-        .select("row", F.monotonically_increasing_id().alias("address")),
-        "ordered",
-    ).withColumn("part", F.shiftright("address", _PLACE_BITS))
-    # One row per shuffle partition.
-    offsets = ranged.groupBy("part").count().select("part", _total_before(Window.orderBy("part")).alias("offset"))
-    number = F.col("offset") + F.col("address") % (1 << _PLACE_BITS)
-    return ranged.join(F.broadcast(offsets), "part").select("row", number.alias("number")), ranged.count()
-
-
 def number_within(rows: DataFrame, group: Column, identity: Sequence[Column]) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0, in an order that a hash of ``identity`` fixes.
 
@@ -50,7 +25,7 @@ def number_within(rows: DataFrame, group: Column, identity: Sequence[Column]) ->
     offsets = (
         salted.groupBy("group", "salt")
         .count()
-        .select("group", "salt", _total_before(Window.partitionBy("group").orderBy("salt")).alias("offset"))
+        .select("group", "salt", count_before(Window.partitionBy("group").orderBy("salt")).alias("offset"))
     )
     place = F.row_number().over(Window.partitionBy("group", "salt").orderBy("hash")) - 1
     return (
@@ -58,7 +33,3 @@ def number_within(rows: DataFrame, group: Column, identity: Sequence[Column]) ->
         .join(offsets, ["group", "salt"])
         .select("row", (F.col("offset") + F.col("place")).alias("number"))
     )
-
-
-def _total_before(order: Window) -> Column:
-    return F.sum("count").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")

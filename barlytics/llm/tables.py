@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlytics.session import setting
 from barlytics.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -34,10 +35,5 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
     Later steps restart from the table if an executor is lost, so those files would only take up disk.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
