@@ -1,20 +1,26 @@
 """Histogram gradient-boosted trees for a yes-or-no label, kept in flat arrays that NumPy walks for all rows at once."""
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the ensemble, and the L2 ``penalty`` and ``min_leaf_rows`` that restrain it."""
+    """The size of the ensemble, and the L2 ``penalty`` and ``min_leaf_rows`` that restrain it.
 
-    n_trees: int = 60
+    Each tree sees a random ``feature_share``, so that a verdict rests on many features and not on one narrow margin.
+    """
+
+    n_trees: int = 100
     depth: int = 4
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     n_bins: int = 64
     penalty: float = 1.0
     min_leaf_rows: int = 2
+    feature_share: float = 0.3
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -51,18 +57,22 @@ def fit_boosted_trees(rows: np.ndarray, labels: np.ndarray, settings: BoostingSe
     )
     if not len(rows):
         return model
-    edges = np.stack([_bin_edges(values, settings.n_bins) for values in rows.T])
+    edges, margins = np.stack([_bin_edges(values, settings.n_bins) for values in rows.T], axis=1)
+    # Of cuts that divide the sample equally well, the one in the widest gap is likeliest to hold for new rows.
+    preference = 1 + 1e-9 * margins
+    random, n_offered = np.random.default_rng(settings.seed), ceil(settings.feature_share * len(edges))
     bins = np.stack([np.searchsorted(own, values) for own, values in zip(edges, rows.T, strict=True)])
     logits, every_row = np.full(len(rows), model.prior), np.arange(len(rows))
     for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves, strict=True):
         predicted = _logistic(logits)
         residual, curvature = labels - predicted, predicted * (1 - predicted)
-        node = np.zeros(len(rows), np.intp)
+        node, offered = np.zeros(len(rows), np.intp), random.permutation(len(bins))[:n_offered]
         for level in range(settings.depth):
             width = 2**level
-            gains = _split_gains(bins, node, width, residual, curvature, settings).reshape(width, -1)
-            feature, edge = np.unravel_index(gains.argmax(axis=1), edges.shape)
-            threshold = np.where(gains.max(axis=1) > 0, edges[feature, edge], np.inf)
+            gains = _split_gains(bins[offered], node, width, residual, curvature, settings) * preference[offered]
+            place, edge = np.divmod(gains.reshape(width, -1).argmax(axis=1), settings.n_bins)
+            feature = offered[place]
+            threshold = np.where(gains.max(axis=(1, 2)) > 0, edges[feature, edge], np.inf)
             features[width - 1 : 2 * width - 1], thresholds[width - 1 : 2 * width - 1] = feature, threshold
             node = 2 * node + (rows[every_row, feature[node]] > threshold[node])
         pull, mass = (np.bincount(node, weights, len(leaves)) for weights in (residual, curvature))
@@ -75,12 +85,15 @@ def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     """Thresholds midway between neighbouring values: half at quantiles, half in the widest gaps, then infinity.
 
     The gaps matter where a small class stands far apart, and a quantile would fall right at the edge of the large one.
+    A second line gives each threshold's gap in standard deviations.
     """
     distinct = np.unique(values)
     at_quantiles = np.searchsorted(distinct, np.quantile(values, np.linspace(0, 1, n_bins // 2), method="lower"))
     widest = np.argsort(-np.diff(distinct), kind="stable")[: (n_bins - 1) // 2]
     below = np.union1d(at_quantiles[at_quantiles < len(distinct) - 1], widest)
-    return np.pad((distinct[below] + distinct[below + 1]) / 2, (0, n_bins - len(below)), constant_values=np.inf)
+    found = np.array([np.full(n_bins, np.inf), np.zeros(n_bins)])
+    found[:, : len(below)] = (distinct[below] + distinct[below + 1]) / 2, np.diff(distinct)[below] / values.std()
+    return found
 
 
 def _split_gains(

@@ -41,7 +41,7 @@ _FEATURE_BITS = 13
 _N_FEATURES = 1 << _FEATURE_BITS
 _GRAM_BYTES = (2, 3, 4)
 _ERROR_COST = 10.0
-_MAX_EPOCHS, _TOLERANCE = 50, 0.05
+_MAX_EPOCHS, _TOLERANCE = 300, 0.05
 # A text right on a machine's margin counts as 98% certain.
 _CERTAINTY_SLOPE = 4.0
 
