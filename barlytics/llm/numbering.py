@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barlytics.operators.numbering import count_before
 from barlytics.session import shuffle_partitions
 
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_PARTITION = 3
 
 
 def number_within(rows: DataFrame, group: Column, identity: Sequence[Column]) -> DataFrame:

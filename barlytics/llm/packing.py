@@ -24,7 +24,7 @@ SEQUENCE_LENGTH = 1024
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_SCHEMA = "size long, first_rank long, end_rank long, per_pack long, first_sequence long, first_offset long"
-_ENCODED_BYTES, _ENCODED_ROWS = 1 << 22, 10_000
+_ENCODED_BYTES, _ENCODED_ROWS = 1 << 23, 10_000
 
 
 class Pattern(NamedTuple):
@@ -99,7 +99,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``n_tokens``, its unpadded ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces."""
+    """Per sequence: its ``n_tokens``, its unpadded ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids")
     offsets, doc_ids = F.col("pieces.offset").alias("offsets"), F.col("pieces.doc_id").alias("doc_ids")

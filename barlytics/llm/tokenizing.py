@@ -1,6 +1,7 @@
 """Token ids of whole texts from a ``tokenizers`` file."""
 
 import json
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,12 @@ TOKEN_ID = np.dtype("<u4")
 _MAX_REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 1_000
 
+# Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_STAND_INS = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(256)) - _VISIBLE_BYTES))}
+# Below this character, all Unicode versions in use agree on what is a letter.
+_SETTLED_LETTERS_END = "\u0800"
+
 
 def read_tokenizer(path: str) -> str:
     """A tokenizer file's content. It is sent to the executors, which need not see the file."""
@@ -24,15 +31,15 @@ def read_tokenizer(path: str) -> str:
 class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does, without truncation.
 
-    A plain byte-level tokenizer never merges across the white space that follows a word. For those, each distinct
-    word is encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never merges a word with the white space or punctuation after it. For those, each
+    distinct word is encoded once and remembered, which is several times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._keeps_words_apart()
+        self._by_word, self._merges = self._keeps_words_apart(), self._tokenizer.model
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,11 +59,23 @@ class TextEncoder:
     def _recall(self, words: list[str]) -> list[bytes]:
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._remembered.update(zip(some, self._encode_each(some), strict=True))
-        return [self._remembered[word] for word in words]
+        found, mixed = list(map(self._remembered.get, words)), []
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            word = words[place]
+            if word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < _SETTLED_LETTERS_END):
+                found[place] = self._remembered[word] = self._encode_letters(word)
+            else:
+                mixed.append(place)
+        for start in range(0, len(mixed), _WORDS_PER_CALL):
+            places = mixed[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_each([words[own] for own in places]), strict=True):
+                found[place] = self._remembered[words[place]] = ids
+        return found
+
+    def _encode_letters(self, word: str) -> bytes:
+        """The splitter would leave a run of letters whole, so it goes straight to the merges."""
+        spelled = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(_STAND_INS)
+        return array("I", [token.id for token in self._merges.tokenize(spelled)]).tobytes()
 
     def _encode_each(self, strings: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
@@ -70,12 +89,13 @@ class TextEncoder:
         return (
             self._tokenizer.normalizer is None
             and settings.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
-            and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+            and not any(token.lstrip or token.rstrip or token.content.strip().isalpha() for token in added)
+            and not any(_word_ends(np.frombuffer(token.content.encode(), np.uint8)).any() for token in added)
         )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Which bytes are ASCII white space right after a character that is certainly not white space.
+    """Which bytes are a stop or comma after a letter, or ASCII white space after what is certainly no white space.
 
     White space beyond ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
     """
@@ -84,4 +104,5 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     ends[1:] &= ~space[:-1] & (data[:-1] > 0x20)
     ends[2:] &= data[:-2] != 0xC2
     ends[3:] &= data[:-3] - np.uint8(0xE1) > 2
+    ends[1:] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & ((data[:-1] | 0x20) - np.uint8(ord("a")) < 26)
     return ends
