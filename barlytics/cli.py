@@ -122,7 +122,8 @@ def _score(call: _Call) -> None:
         job = score.score_with_symbol_winners if options.per_symbol else score.score_with_winner
     else:
         job = score.score_requests_per_symbol if options.per_symbol else score.score_requests
-    job(call.table("score_requests"), options.training or options.model, options.output).groupBy("status").count().show()
+    answers = job(call.table("score_requests"), options.training or options.model, options.output)
+    answers.groupBy("status").count().show()
 
 
 def _transform_exports(call: _Call) -> None:

@@ -43,7 +43,8 @@ def load_csv(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
 
     stored_as = _distinct_names([column.column_name for column in columns])
     cells = [csv_text.trimmed(value_named(F.col("names"), F.col("cells"), column.column_name)) for column in columns]
-    typed = [F.when(~csv_text.is_missing(cell), cell).cast(_sql_type(own)) for cell, own in zip(cells, columns, strict=True)]
+    present = [F.when(~csv_text.is_missing(cell), cell) for cell in cells]
+    typed = [cell.cast(_sql_type(column)) for cell, column in zip(present, columns, strict=True)]
     report = [(*column[:-1], name) for column, name in zip(columns, stored_as, strict=True)]
     with publishing(spark, output_dir) as version:
         files.lines.select(*typed, FILE).toDF(*stored_as, SOURCE_FILE).write.parquet(f"{version}/table")

@@ -27,7 +27,7 @@ _PARTS_PER_MERGE = 16
 
 
 class Block(NamedTuple):
-    """Consecutive rows in the order of their labels. A row's ``tag`` is its number, and ``bins`` has a line per feature.
+    """Consecutive rows in the order of their labels. A row's ``tag`` is its number; ``bins`` has a line per feature.
 
     ``targets`` is what the next trees are fitted to: one line for all chains, or one for each.
     """
@@ -52,7 +52,8 @@ def make_blocks(numbered: DataFrame, n_rows: int, grid: Grid, block_rows: int |
 
     def unpack(row: Row) -> Block:
         tag, fold = np.frombuffer(row.number, np.int64), np.frombuffer(row[FOLD], np.int32)
-        return Block(row.block, tag, fold, np.frombuffer(row.bins, BIN).reshape(-1, tag.size), np.frombuffer(row[LABEL])[None])
+        bins = np.frombuffer(row.bins, BIN).reshape(-1, tag.size)
+        return Block(row.block, tag, fold, bins, np.frombuffer(row[LABEL])[None])
 
     return (
         numbered.withColumn("block", F.expr(f"int(number div {size})"))

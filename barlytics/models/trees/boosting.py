@@ -17,7 +17,12 @@ STAGES_PER_CHECKPOINT = 16
 
 
 def boost(
-    spark: SparkSession, blocks: RDD, n_features: int, chains: Sequence[Chain], means: np.ndarray, sizes: Collection[int]
+    spark: SparkSession,
+    blocks: RDD,
+    n_features: int,
+    chains: Sequence[Chain],
+    means: np.ndarray,
+    sizes: Collection[int],
 ) -> tuple[list[TreeEnsemble], dict[int, np.ndarray]]:
     """Each chain's unshrunk trees, and after each of the ``sizes`` its sum of squared errors on its held-out fold.
 

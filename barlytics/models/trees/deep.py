@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barlytics.models.base import FitError
 from barlytics.models.trees.binning import BIN, Grid
 from barlytics.models.trees.blocks import Block
 from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble, feature_matrix
@@ -33,8 +32,6 @@ from barlytics.sources.scratch import materialize
 
 # A node becomes a crown at a quarter of the table's rows, or at this many if that is less.
 MAX_CROWN_ROWS = 500_000
-# Trunks are sent to every task. A fit whose trunks would need more nodes is refused, and needs a depth limit.
-MAX_TRUNK_NODES = 1 << 22
 
 _BUNDLE_ROWS = 40_000
 _PREDICTIONS_PER_GROUP = 500_000
@@ -94,7 +91,7 @@ class DeepTrees:
         return F.least(F.greatest(total / n_trees * unit, F.lit(self.label_range[0])), F.lit(self.label_range[1]))
 
     def _with_aggregates(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Add aggregates of the ``tree``, ``leaf`` and ``value`` that each row reaches. Rows with equal bins go as one."""
+        """Add aggregates of each ``tree``, ``leaf`` and ``value`` that a row reaches. Equal bins travel only once."""
         grid, spark = self.grid, rows.sparkSession
 
         @F.arrow_udf("binary")
@@ -119,8 +116,6 @@ def grow_deep(
 ) -> DeepTrees:
     """One tree per chain."""
     recipe, crown_rows = chains[0].fit.recipe, min(n_rows / 4, MAX_CROWN_ROWS)
-    if 2 * len(chains) * min(n_rows / crown_rows, 2**recipe.depth_limit) > MAX_TRUNK_NODES:
-        raise FitError(f"{len(chains)} trees this deep are too large for {n_rows} rows; lower max_depth")
     trunk, depth, open_rows = grow_trunk(blocks, len(grid.features), chains, small_node=crown_rows)
     bundle_rows = min(_BUNDLE_ROWS, max(open_rows.sum() / 16, 1))
     bundle = np.where(open_rows > 0, (open_rows.cumsum() - open_rows) // bundle_rows, _NO_CROWN).astype(np.int32)

@@ -44,7 +44,9 @@ def assemble(levels: Sequence[tuple[np.ndarray, Splits]]) -> TreeEnsemble:
     return TreeEnsemble([], None, np.arange(firsts[1], dtype=np.int32), feature, threshold, left, value)
 
 
-def finish_model(trees: TreeEnsemble, recipe: TreeRecipe, mean: float, label_range: tuple[float, float]) -> TreeEnsemble:
+def finish_model(
+    trees: TreeEnsemble, recipe: TreeRecipe, mean: float, label_range: tuple[float, float]
+) -> TreeEnsemble:
     """Shrink boosted trees and start them from the mean. A tree that drew no rows adds nothing, or gives the mean."""
     if recipe.is_boosted:
         return replace(trees, base=float(mean), value=recipe.learning_rate * np.nan_to_num(trees.value))
@@ -56,7 +58,9 @@ def _rows_where(is_kept: np.ndarray, *columns: np.ndarray) -> Sequence[np.ndarra
     return columns if kept.size == is_kept.size else [column.take(kept, axis=-1) for column in columns]
 
 
-def _node_values(node: np.ndarray, target: np.ndarray, weight: np.ndarray, n_nodes: int, recipe: TreeRecipe) -> np.ndarray:
+def _node_values(
+    node: np.ndarray, target: np.ndarray, weight: np.ndarray, n_nodes: int, recipe: TreeRecipe
+) -> np.ndarray:
     count = np.bincount(node, weight, n_nodes)
     if recipe.criterion == ABSOLUTE_ERROR:
         ascending, middle = np.r_[target[np.lexsort((target, node))], np.nan], count.cumsum() - (count + 1) / 2
@@ -70,7 +74,12 @@ def _node_values(node: np.ndarray, target: np.ndarray, weight: np.ndarray, n_nod
 
 
 def _splits(
-    node: np.ndarray, by_feature: np.ndarray, target: np.ndarray, weight: np.ndarray, value: np.ndarray, recipe: TreeRecipe
+    node: np.ndarray,
+    by_feature: np.ndarray,
+    target: np.ndarray,
+    weight: np.ndarray,
+    value: np.ndarray,
+    recipe: TreeRecipe,
 ) -> Splits:
     _, n_features, n_bins = shape = value.size, len(by_feature), int(by_feature.max()) + 1
     key = (node * (n_features * n_bins) + by_feature + np.arange(n_features)[:, None] * n_bins).ravel()

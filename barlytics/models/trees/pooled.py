@@ -109,7 +109,8 @@ class PooledTrees:
             model.with_staged_predictions(self._rows.where(F.col(FOLD) == fold).drop("number"), sizes)
             for fold, model in zip(folds, self._grow_deep(largest, folds), strict=True)
         ]
-        pairs = reduce(DataFrame.union, predicted).select(FOLD, LABEL, F.posexplode("predictions").alias("n", PREDICTED))
+        by_size = F.posexplode("predictions").alias("n", PREDICTED)
+        pairs = reduce(DataFrame.union, predicted).select(FOLD, LABEL, by_size)
         scores = pairs.groupBy("n", FOLD).agg(metrics.r2_score(F.col(LABEL), F.col(PREDICTED))).collect()
         return {Fit(recipes[number], fold): score for number, fold, score in scores}
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD
 
+from barlytics.models.base import FitError
 from barlytics.models.trees.binning import BIN
 from barlytics.models.trees.blocks import Block, over_blocks
 from barlytics.models.trees.ensemble import TreeEnsemble
@@ -21,6 +22,8 @@ from barlytics.models.trees.sampling import training_weights
 from barlytics.models.trees.splits import Histogram, Splits, best_splits, sides_of_cuts, sums_of_smallest
 
 MAX_CELLS_PER_PASS = 1 << 21
+# Trunks are sent to every task. A fit that would need more nodes is refused, not cut short.
+MAX_TRUNK_NODES = 1 << 22
 
 _RANGES_PER_SEARCH = 8
 
@@ -48,12 +51,14 @@ def grow_trunk(blocks: RDD, n_features: int, chains: Sequence[Chain], stage: int
     recipe, corner = chains[0].fit.recipe, np.zeros((len(chains), n_features), BIN)
     nodes = _Nodes(chains, stage, np.arange(len(chains)), corner, corner + recipe.n_bins)
     count, total = np.full(len(chains), np.inf), np.zeros(len(chains))
+    # The search for medians counts both sides of every cut in each of its ranges.
+    sums_per_bin = 2 * _RANGES_PER_SEARCH if recipe.criterion == ABSOLUTE_ERROR else 1
     levels, open_rows = [], []
     while nodes.chain.size:
         may_split = len(levels) < recipe.depth_limit
         large, found = np.flatnonzero(may_split & (count > small_node)), [NO_SPLITS]
         open_rows.append(np.where(may_split & (count <= small_node), count, 0))
-        for some in _batches(large, MAX_CELLS_PER_PASS // (n_features * recipe.n_bins)):
+        for some in _batches(large, MAX_CELLS_PER_PASS // (n_features * recipe.n_bins * sums_per_bin)):
             count[some], total[some], splits = _best_splits(blocks, _only(nodes, some))
             found.append(splits._replace(node=some[splits.node]))
         splits = Splits(*map(np.concatenate, zip(*found)))
@@ -63,6 +68,8 @@ def grow_trunk(blocks: RDD, n_features: int, chains: Sequence[Chain], stage: int
         if recipe.criterion == ABSOLUTE_ERROR and leaves.size:
             value[leaves] = _medians(blocks, _only(nodes, leaves), count[leaves])
         levels.append((value, splits))
+        if sum(own.size for own in open_rows) + 2 * splits.node.size > MAX_TRUNK_NODES:
+            raise FitError(f"{len(chains)} trees this deep are too large for this table; lower max_depth")
 
         nodes, lefts = _only(nodes, splits.node.repeat(2)), 2 * np.arange(splits.node.size)
         nodes.high[lefts, splits.feature] = nodes.low[lefts + 1, splits.feature] = splits.cut

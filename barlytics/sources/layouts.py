@@ -18,7 +18,7 @@ BY_YEAR_AND_SYMBOL = {**BY_YEAR, BUCKET: f"pmod(xxhash64({SYMBOL}), {N_SYMBOL_BU
 
 
 def on_days_of(rows: DataFrame) -> Column:
-    """A filter for the dates of ``rows``, which the calendar bounds. It skips other years' files and other days' pages."""
+    """A filter for the dates of ``rows``, which the calendar bounds. It skips other years' files and days' pages."""
     days = [day for (day,) in rows.select(F.unix_date(TRADE_DATE)).dropna().distinct().collect()]
     if not days:
         return F.lit(False)
@@ -28,11 +28,12 @@ def on_days_of(rows: DataFrame) -> Column:
 
 def in_buckets_of(rows: DataFrame) -> Column:
     """A filter for the files that hold the symbols of ``rows``."""
-    return F.col(BUCKET).isin([bucket for (bucket,) in rows.selectExpr(BY_YEAR_AND_SYMBOL[BUCKET]).distinct().collect()])
+    buckets = rows.selectExpr(BY_YEAR_AND_SYMBOL[BUCKET]).distinct().collect()
+    return F.col(BUCKET).isin([bucket for (bucket,) in buckets])
 
 
 def in_buckets_since(first_years: Mapping[int, int | None]) -> Column:
-    """A filter for the files of some symbol buckets, each from its first year on, or for all years if that is ``None``."""
+    """A filter for the files of some symbol buckets, each from its first year on, or for all years if it has none."""
     own_files = (
         (F.col(BUCKET) == bucket) & (F.lit(True) if year is None else F.col(YEAR) >= year)
         for bucket, year in first_years.items()

@@ -66,7 +66,8 @@ class LiveMetrics:
         )
         both = new.alias("new").join(self._sums.read().alias("old"), _KEY, "left")
         not_yet_added = both.where(F.coalesce("last_batch", F.lit(-1)) < number)
-        self._sums.upsert(not_yet_added.select(*_KEY, F.lit(number).cast("bigint").alias("last_batch"), *_merged_sums()))
+        last_batch = F.lit(number).cast("bigint").alias("last_batch")
+        self._sums.upsert(not_yet_added.select(*_KEY, last_batch, *_merged_sums()))
 
 
 def _merged_sums() -> list[Column]:

@@ -43,7 +43,9 @@ def apply_numbered_batches(
     return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(apply), output_dir, name, every)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None
+) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
         return timed.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").start()

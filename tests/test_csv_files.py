@@ -104,12 +104,15 @@ def test_a_file_that_several_tasks_read_keeps_its_header_and_its_order(spark, tm
 
 
 def test_bars_are_matched_by_name_in_each_file(spark, tmp_path):
-    folder = write(tmp_path / "in", {"a [1].csv": "Open, Open,Close\n1,9,2\n", "b.csv": '"Close",open,Open\r\n4,9,3\r\n'})
+    files = {"a [1].csv": "Open, Open,Close\n1,9,2\n", "b.csv": '"Close",open,Open\r\n4,9,3\r\n'}
+    folder = write(tmp_path / "in", files)
     assert sorted(read_bars_csv(spark, folder).select("open_price", "close_price").collect()) == [(1, 2), (3, 4)]
 
 
 def test_the_commands_for_files(spark, folders, tmp_path):
     train, test = folders
-    assert main(["train-files", "--train", train, "--test", test, "--families", "linear", "--output", f"{tmp_path}/a"]) == 0
+    options = ["--train", train, "--test", test, "--families", "linear"]
+    assert main(["train-files", *options, "--output", f"{tmp_path}/a"]) == 0
     assert main(["load-csv", "--files", test, "--output", f"{tmp_path}/b"]) == 0
-    assert is_published(spark, f"{tmp_path}/a/model") and spark.read.parquet(f"{tmp_path}/b/v00000001/table").count() == 30
+    assert is_published(spark, f"{tmp_path}/a/model")
+    assert spark.read.parquet(f"{tmp_path}/b/v00000001/table").count() == 30

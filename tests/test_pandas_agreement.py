@@ -25,7 +25,8 @@ def aligned(odd_dir, bars):
         entries = [] if watchlist.symbols is None else watchlist.symbols
         symbols = sorted({entry.strip(" ").upper() for entry in entries if entry} - {""})
         days = bars.trade_date.astype(str)
-        own = bars[bars.symbol.isin(symbols) & (days >= str(watchlist.start_date or 0)) & (days < str(watchlist.end_date or 9))]
+        in_range = days.between(str(watchlist.start_date or "0000"), str(watchlist.end_date or "9999"), "left")
+        own = bars[bars.symbol.isin(symbols) & in_range]
         if len(own):
             grid = pd.MultiIndex.from_product([symbols, sorted(set(own.trade_date))], names=KEY)
             filled = own.set_index(KEY).reindex(grid).assign(has_bar=grid.isin(own.set_index(KEY).index))
@@ -56,7 +57,8 @@ def test_wide_panel(check, odd_dir):
     study = brute_force.bars(odd_dir, brute_force.STUDY)
     wide = study[study.symbol.isin(symbols)].pivot(index="trade_date", columns="symbol", values=VALUES)
     wide = wide.reindex(columns=pd.MultiIndex.from_product([VALUES, symbols]))
-    check(panels.wide_panel, wide.set_axis(["_".join(pair).lower() for pair in wide], axis=1).reset_index(), "trade_date")
+    wide.columns = ["_".join(pair).lower() for pair in wide]
+    check(panels.wide_panel, wide.reset_index(), "trade_date")
 
 
 def test_aligned_panels(check, aligned):
@@ -95,4 +97,5 @@ def test_filling_and_scaling_by_each_symbols_training_figures(check, bars):
     check(preparation.impute_median, split.fillna(training.transform("median")).assign(label=split.close_price))
     deviation = training.transform("std", ddof=0).mask(training.transform("nunique") == 1, 1)
     scaled = (split[INPUTS] - training.transform("mean")) / deviation
-    check(preparation.standardize, split.join(scaled.rename(columns=lambda name: f"{name.removesuffix('_price')}_scaled")))
+    scaled.columns = [f"{name.removesuffix('_price')}_scaled" for name in INPUTS]
+    check(preparation.standardize, split.join(scaled))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlytics.models.base import FitError
-from barlytics.models.trees import boosting, deep, per_symbol, trunk
+from barlytics.models.trees import boosting, per_symbol, trunk
 from barlytics.models.trees.binning import Grid
 from barlytics.models.trees.growth import grow_trees
 from barlytics.models.trees.pooled import PooledTrees
@@ -29,7 +29,8 @@ def fit_in_one_task(x, y, recipe):
 
 
 def predictions(spark, model, rows):
-    return to_pandas(model.transform(to_spark(spark, rows.assign(order=range(len(rows))))), "order").predicted.to_numpy()
+    numbered = to_spark(spark, rows.assign(order=range(len(rows))))
+    return to_pandas(model.transform(numbered), "order").predicted.to_numpy()
 
 
 def weights_of(recipe, tree, n_rows):
@@ -86,7 +87,8 @@ def test_a_constant_label_is_predicted_exactly(spark, table):
 @pytest.mark.parametrize(("recipe", "mean", "variance"), [(FOREST, 1, 1), (replace(BOOSTED, subsample=0.6), 0.6, 0.24)])
 def test_each_tree_draws_each_row_on_its_own(recipe, mean, variance):
     one, other = (weights_of(recipe, tree, 100_000) for tree in range(2))
-    assert (one.mean(), one.var()) == pytest.approx((mean, variance), rel=0.02) and abs(np.corrcoef(one, other)[0, 1]) < 0.01
+    assert (one.mean(), one.var()) == pytest.approx((mean, variance), rel=0.02)
+    assert abs(np.corrcoef(one, other)[0, 1]) < 0.01
 
 
 @pytest.mark.parametrize("criterion", ["squared_error", "poisson", "absolute_error"])
@@ -98,7 +100,8 @@ def test_every_split_of_a_distributed_tree_is_the_best_one(spark, trees, table,
 def test_medians_are_exact_across_many_blocks_and_passes(spark, scattered, table, monkeypatch):
     monkeypatch.setattr(trunk, "MAX_CELLS_PER_PASS", 1)
     expected = brute_force.tree_fit(table[AXES].to_numpy(), table.label.to_numpy(), 2, "absolute_error")
-    np.testing.assert_allclose(predictions(spark, scattered.fit(TreeRecipe("absolute_error", max_depth=2)), table), expected)
+    model = scattered.fit(TreeRecipe("absolute_error", max_depth=2))
+    np.testing.assert_allclose(predictions(spark, model, table), expected)
 
 
 def test_a_forest_equals_trees_on_the_drawn_rows_wherever_these_are(spark, trees, scattered, table):
@@ -144,9 +147,13 @@ def test_cross_validation_equals_separate_fits_on_the_other_folds(trees, table):
     for (recipe, fold), score in scores.items():
         train, held_out = table[table.fold != fold], table[table.fold == fold]
         x, y = train[AXES].to_numpy(), train.label.to_numpy()
-        fitted = brute_force.boosted_fit(x, y, recipe.n_trees, 2, 0.3) if recipe.is_boosted else brute_force.tree_fit(x, y, 4)
+        if recipe.is_boosted:
+            fitted = brute_force.boosted_fit(x, y, recipe.n_trees, 2, 0.3)
+        else:
+            fitted = brute_force.tree_fit(x, y, 4)
         by_features = dict(zip(map(tuple, x), fitted))
-        assert score == pytest.approx(brute_force.r2(held_out.label, [by_features[tuple(row)] for row in held_out[AXES].to_numpy()]))
+        predicted = [by_features[tuple(row)] for row in held_out[AXES].to_numpy()]
+        assert score == pytest.approx(brute_force.r2(held_out.label, predicted))
 
 
 def test_negative_labels_leave_only_the_poisson_tree_without_a_score(spark, table):
@@ -157,7 +164,7 @@ def test_negative_labels_leave_only_the_poisson_tree_without_a_score(spark, tabl
 
 
 def test_trunks_too_large_to_send_are_refused_and_not_cut(trees, monkeypatch):
-    monkeypatch.setattr(deep, "MAX_TRUNK_NODES", 20)
+    monkeypatch.setattr(trunk, "MAX_TRUNK_NODES", 20)
     with pytest.raises(FitError, match="max_depth"):
         trees.fit(FOREST)
 
@@ -181,7 +188,8 @@ def test_thresholds_isolate_a_thin_tail_and_still_divide_the_bulk(spark):
 
 
 @pytest.mark.parametrize(
-    "fields", [{"criterion": "gini"}, {"subsample": 0}, {"criterion": "poisson", "n_trees": 2}, {"n_bins": 1}, {"max_depth": 0}]
+    "fields",
+    [{"criterion": "gini"}, {"subsample": 0}, {"criterion": "poisson", "n_trees": 2}, {"n_bins": 1}, {"max_depth": 0}],
 )
 def test_impossible_recipes_are_refused(fields):
     with pytest.raises(ValueError):
