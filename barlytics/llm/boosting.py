@@ -97,11 +97,17 @@ def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 def _split_gains(
-    bins: np.ndarray, node: np.ndarray, width: int, residual: np.ndarray, curvature: np.ndarray, settings: BoostingSettings
+    bins: np.ndarray,
+    node: np.ndarray,
+    width: int,
+    residual: np.ndarray,
+    curvature: np.ndarray,
+    settings: BoostingSettings,
 ) -> np.ndarray:
     """The gain of cutting after each bin, by node, feature and bin."""
     cells = bins + node * settings.n_bins
-    histograms = [[np.bincount(own, by, width * settings.n_bins) for own in cells] for by in (residual, curvature, None)]
+    n_cells = width * settings.n_bins
+    histograms = [[np.bincount(own, weights, n_cells) for own in cells] for weights in (residual, curvature, None)]
     left = np.array(histograms).reshape(3, len(bins), width, -1).swapaxes(1, 2).cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left

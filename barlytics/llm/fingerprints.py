@@ -78,7 +78,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     removed, added = differing([leaves(side) for side in sides], "leaf")
     edits = removed.withColumn("change", F.lit("removed")).unionByName(added.withColumn("change", F.lit("added")))
     paragraph, n_chars = F.col("first") + F.col("place"), _leaf_length(F.col("leaf"))
-    return edits.select("doc_id", "change", "section", paragraph.alias("paragraph"), n_chars.alias("n_chars")).distinct()
+    located = edits.select("doc_id", "change", "section", paragraph.alias("paragraph"), n_chars.alias("n_chars"))
+    return located.distinct()
 
 
 def _sections(leaves: Column) -> Column:

@@ -119,7 +119,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified_documents(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, whose language is certain enough and, if some are named, among ``languages``."""
+    """The rows, with all their columns, whose language is certain enough and among ``languages`` if any are named."""
     wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(*languages)
     predicted = _with_predictions(docs, F.struct("*"), model)
     return predicted.where(wanted & (F.col("score") >= min_score)).select("carried.*")

@@ -52,7 +52,7 @@ def fit_licenses(
 ) -> LicenseModel:
     """Fit on the notices and on at most ``max_background_paragraphs`` of the corpus, picked by a hash.
 
-    Corpus paragraphs that resemble no notice are examples of ``unknown``. An empty corpus leaves only the built-in ones.
+    Corpus paragraphs that resemble no notice are examples of ``unknown``. An empty corpus leaves the built-in ones.
     """
     spark, classes = docs.sparkSession, [UNKNOWN, *sorted(notices)]
     wordings = {**notices, UNKNOWN: LOOKALIKES}
@@ -65,7 +65,9 @@ def fit_licenses(
     vocabulary = [gram for gram in all_grams if not set(gram.split()).isdisjoint(keywords)]
 
     background = _background(docs, known, max_background_paragraphs)
-    examples = stage(_variants(seeds).unionByName(background).repartition(1).sortWithinPartitions("example"), "examples")
+    all_examples = _variants(seeds).unionByName(background)
+    # They are few, and in one fixed order the fit is the same on every run.
+    examples = stage(all_examples.repartition(1).sortWithinPartitions("example"), "examples")
     is_held_out = F.pmod("example", F.lit(_HELD_OUT_ONE_IN)) == 0
     weights, intercepts = _regress(spark, examples.where(~is_held_out), vocabulary)
     return _calibrated(LicenseModel(classes, keywords, weights, templates, intercepts), examples.where(is_held_out))
@@ -191,7 +193,8 @@ def _regress(spark: SparkSession, examples: DataFrame, vocabulary: list[str]) ->
     regression = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=30)
     fitted = regression.fit(encoder.transform(examples.withColumn("grams", _grams(F.col("words")))))
     by_gram = zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist(), strict=True)
-    return literal_table(spark, by_gram, "gram string, weights array<double>"), fitted.interceptVector.toArray().tolist()
+    weights = literal_table(spark, by_gram, "gram string, weights array<double>")
+    return weights, fitted.interceptVector.toArray().tolist()
 
 
 def _with_logits(paragraphs: DataFrame, key: list[str], model: LicenseModel) -> DataFrame:

@@ -61,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float, max
 def draw_copies(
     sizes: DataFrame, targets: DataFrame, seed: int = 0, block_documents: int = BLOCK_DOCUMENTS
 ) -> DataFrame:
-    """Decide how often the mix takes each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+    """Draw each row's ``copies``, and give them with its id, ``source``, ``size``, ``source_size`` and ``target``.
 
     ``copies`` is the source's rate rounded down or up, and the source's words miss its target by half of its longest
     document at most. A source without words is not taken. Repeated rows and rows without an id are drawn like any

@@ -65,7 +65,7 @@ def fit_quality(
         .toArrow()
         .sort_by("doc_id")
     )
-    rows = from_binary(examples["statistics"], float)[0].reshape(len(examples), -1) if len(examples) else np.empty((0, 0))
+    rows = from_binary(examples["statistics"], float)[0].reshape(len(examples), -1 if len(examples) else 0)
     return fit_boosted_trees(rows, examples["label"].to_numpy(), settings)
 
 

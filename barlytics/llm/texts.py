@@ -43,7 +43,8 @@ def sliced(
 
 def framed_bytes(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes and bounds of the texts, each between two markers. Null counts as empty."""
-    return from_binary(pc.binary_join_element_wise(before, texts.cast(pa.binary()).fill_null(b""), after, b""), np.uint8)
+    framed = pc.binary_join_element_wise(before, texts.cast(pa.binary()).fill_null(b""), after, b"")
+    return from_binary(framed, np.uint8)
 
 
 def byte_windows(data: np.ndarray, dtype: str = "<u8") -> np.ndarray:

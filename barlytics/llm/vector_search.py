@@ -66,7 +66,7 @@ def nearest_vectors(
     n_blocks = max(ceil(asked.count() / settings.block_queries), 1)
 
     def tiled(rows: DataFrame, shard: Column, block: Column):
-        tiles = rows.select("vec_id", "embedding", F.size("embedding").alias("size"), shard.alias("s"), block.alias("b"))
+        tiles = rows.select("*", F.size("embedding").alias("size"), shard.alias("s"), block.alias("b"))
         # Tiles are small but slow, so adaptive execution must not merge their partitions by size.
         return tiles.repartition(shuffle_partitions(rows.sparkSession), "size", "s", "b").groupBy("size", "s", "b")
 

@@ -33,8 +33,9 @@ def odd_rows():
     random = np.random.default_rng(0)
     ordinary, long = prose(random, 60) + ".\n" + prose(random, 30), "\n".join(prose(random, 12) for _ in range(5_000))
     texts = [None, "", " \t\r\n", "1234 !!", "x" * 300_000, long, ordinary, ordinary, "Ünï ΣΟΦΊΑ 漢字 🙂 \x00 a\x0bb"]
-    rows = [(number, text, "aa" if number % 3 else None, "web" if number % 2 else None) for number, text in enumerate(texts)]
-    return [*rows, rows[6], (None, "no id at all", "aa", "web"), (-(2**63), "first", "aa", "é"), (2**63 - 1, "last", "aa", "Z")]
+    rows = [(n, text, "aa" if n % 3 else None, "web" if n % 2 else None) for n, text in enumerate(texts)]
+    odd_ids = [(None, "no id at all", "aa", "web"), (-(2**63), "first", "aa", "é"), (2**63 - 1, "last", "aa", "Z")]
+    return [*rows, rows[6], *odd_ids]
 
 
 def odd_documents(spark):

@@ -59,7 +59,8 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
 
 
 def test_likeness_is_the_share_of_common_paragraphs(spark):
-    cases = [(None, "", 1.0), ("abc", "abd", 0.0), ("abc\nd", "abc\nefg", 8 / 14), ("a\na\nb", "a", 4 / 6), ("", "a", 0.0)]
+    cases = [(None, "", 1.0), ("", "a", 0.0), ("abc", "abd", 0.0)]
+    cases += [("abc\nd", "abc\nefg", 8 / 14), ("a\na\nb", "a", 4 / 6)]
     pairs = small_table(spark, cases, "one string, other string, expected double")
     found = pairs.select(likeness(merkle_tree(F.col("one")), merkle_tree(F.col("other"))), "expected").collect()
     assert [value for value, _ in found] == pytest.approx([expected for _, expected in found])

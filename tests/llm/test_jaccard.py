@@ -97,7 +97,9 @@ def test_one_frequent_token_in_common_makes_no_candidate_and_signatures_stay_few
         assert bool(one.keys() & other.keys()) == meet and len(one) < 10_000
 
 
-@pytest.mark.parametrize(("similarity", "chunk_tokens"), [(STRICT, 250_000), (STRICT, 1_500), (Similarity(2, 0.5), 3_000)])
+@pytest.mark.parametrize(
+    ("similarity", "chunk_tokens"), [(STRICT, 250_000), (STRICT, 1_500), (Similarity(2, 0.5), 3_000)]
+)
 def test_components_equal_those_of_all_pairs(spark, near_copies, similarity, chunk_tokens):
     result = similar_components(documents(spark, near_copies).repartition(3), similarity, chunk_tokens)
     assert_same_components(result, list(enumerate(near_copies)), similarity)
@@ -153,7 +155,8 @@ def test_the_corpus_has_the_components_of_all_pairs(spark, medium_dir):
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
     random = np.random.default_rng(3)
     path = random.permutation(150).tolist()
-    links = [*zip(path, path[1:]), *((999, n) for n in range(500, 700)), *random.integers(200, 400, (120, 2)).tolist(), (-1, -1)]
+    links = [*zip(path, path[1:]), *((999, n) for n in range(500, 700)), (-1, -1)]
+    links += random.integers(200, 400, (120, 2)).tolist()
     roots = plain_roots({node for link in links for node in link}, links)
     found = connected_components(small_table(spark, links, "left long, right long")).collect()
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)

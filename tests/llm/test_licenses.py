@@ -59,7 +59,7 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
 def test_all_notices_of_a_long_wrapped_text_are_found(spark, model):
     text = "filler\n\n" * 30_000 + NOTICES["bsd"][0].replace(", ", ",\n") + "\n\nAll rights\nreserved"
     result = scan(spark, model, [text], separator=r"\n\s*\n").iloc[0]
-    assert (result.license, result.paragraph, result.n_notices, result.families) == ("bsd", 30_000, 2, "bsd,proprietary")
+    assert list(result[["license", "paragraph", "n_notices", "families"]]) == ["bsd", 30_000, 2, "bsd,proprietary"]
 
 
 def test_odd_rows_have_no_licence(odd_docs, model):
@@ -76,5 +76,7 @@ def test_the_corpus_is_scanned_without_python(spark, medium_dir):
     scanned = queries.document_licenses(spark, medium_dir)
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|UDF", physical_plan(scanned))
     result = to_pandas(scanned).merge(read(medium_dir, "documents"), how="outer")
-    marks = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT License", "proprietary": "rights reserved"}
-    assert list(result.families) == [",".join(name for name, mark in marks.items() if mark in text) for text in result.text]
+    marks = {"apache": "Apache", "cc-by-nc": "BY-NC", "gpl": "GNU", "mit": "MIT License"}
+    marks["proprietary"] = "rights reserved"
+    expected = [",".join(name for name, mark in marks.items() if mark in text) for text in result.text]
+    assert list(result.families) == expected

@@ -61,11 +61,13 @@ def test_the_textbook_coder_wastes_no_probability():
 def test_scores_do_not_depend_on_how_much_of_a_model_is_broadcast(spark, odd_docs, order, n_broadcast):
     training = [prose(np.random.default_rng(5), 400), "Abracadabra", "", None, "x" * 9, "Ünï ΣΟΦΊΑ"]
     train = documents(spark, training)
-    scored = score_texts(odd_docs, {"bytes": fit_ppm(train, order), "words": fit_unigrams(train)}, n_broadcast).collect()
+    models = {"bytes": fit_ppm(train, order), "words": fit_unigrams(train)}
+    scored = score_texts(odd_docs, models, n_broadcast).collect()
     assert len(scored) == len(odd_rows())
     by_id, coder = {doc_id: text for doc_id, text, *_ in odd_rows()}, TextbookPpm(training, order)
     texts = [by_id[row.doc_id] for row in scored]
-    np.testing.assert_allclose([row.bytes.log_prob for row in scored], list(map(coder.log_probability, texts)), rtol=1e-9)
+    expected = [coder.log_probability(text) for text in texts]
+    np.testing.assert_allclose([row.bytes.log_prob for row in scored], expected, rtol=1e-9)
     np.testing.assert_allclose([row.words for row in scored], unigram_figures(training, texts), rtol=1e-9)
 
 

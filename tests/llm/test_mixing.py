@@ -51,12 +51,15 @@ def test_a_flight_keeps_both_totals_and_leaves_two_undecided_at_most(units):
 def test_every_document_keeps_its_inclusion_probability_in_flight():
     random = np.random.default_rng(1)
     chances, sizes = random.random(12), random.lognormal(4, 1, 12).round()
-    np.testing.assert_allclose(np.mean([mixing.fly(chances, sizes, random) for _ in range(1_500)], axis=0), chances, atol=0.045)
+    flights = [mixing.fly(chances, sizes, random) for _ in range(1_500)]
+    np.testing.assert_allclose(np.mean(flights, axis=0), chances, atol=0.045)
 
 
 def test_a_hot_source_flies_in_blocks_and_is_balanced_as_a_whole_under_any_partitioning(spark):
-    sizes = spark.range(1_500).selectExpr("id AS doc_id", "if(id % 10 = 0, 'cold', 'hot') AS source", "pmod(hash(id), 500L) AS size")
-    targets = mixing.source_targets(sizes, small_table(spark, [("hot", 5.0), ("cold", 1.0)], "source string, weight double"), 0.7, 2)
+    columns = "id AS doc_id", "if(id % 10 = 0, 'cold', 'hot') AS source", "pmod(hash(id), 500L) AS size"
+    sizes = spark.range(1_500).selectExpr(*columns)
+    weights = small_table(spark, [("hot", 5.0), ("cold", 1.0)], "source string, weight double")
+    targets = mixing.source_targets(sizes, weights, 0.7, 2)
     drawn = to_pandas(mixing.draw_copies(sizes, targets, block_documents=32), "doc_id")
     assert list(drawn.doc_id) == list(range(1_500))
     for _, own in drawn.groupby("source"):
@@ -70,7 +73,8 @@ def test_a_hot_source_flies_in_blocks_and_is_balanced_as_a_whole_under_any_parti
 def test_targets_stop_at_the_limit_and_an_unlisted_source_gets_nothing(spark):
     sizes = small_table(spark, [(0, "a", 10), (1, "b", 100), (2, "c", 50)], "doc_id long, source string, size long")
     weights = small_table(spark, [("a", 1.0), ("b", 1.0)], "source string, weight double")
-    assert dict(mixing.source_targets(sizes, weights, 9, 2).select("source", "target").collect()) == {"a": 20, "b": 200, "c": 0}
+    targets = mixing.source_targets(sizes, weights, 9, 2)
+    assert dict(targets.select("source", "target").collect()) == {"a": 20, "b": 200, "c": 0}
 
 
 def test_odd_rows_are_drawn_and_taken_with_all_their_columns(odd_docs):
@@ -78,7 +82,8 @@ def test_odd_rows_are_drawn_and_taken_with_all_their_columns(odd_docs):
     assert_meets_targets(drawn.collect(), [(text, source) for _, text, _, source in odd_rows()])
     mixed = mixing.take_copies(odd_docs, drawn).collect()
     assert set(mixed) <= set(odd_docs.collect())
-    assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in drawn.collect() for _ in range(row.copies))
+    expected = Counter(row.doc_id for row in drawn.collect() for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed) == expected
 
 
 def test_no_documents_give_no_mix(no_docs):

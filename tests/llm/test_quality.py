@@ -20,14 +20,16 @@ def good_and_junk(seed, n_pairs):
     random, texts = np.random.default_rng(seed), []
     for number in range(n_pairs):
         words = prose(random, random.integers(20, 200)).split()
-        texts += [" ".join(words), ("### ".join(words), " ".join(words[:2] * 30), "!! ".join(words).upper())[number % 3]]
+        corruptions = "### ".join(words), " ".join(words[:2] * 30), "!! ".join(words).upper()
+        texts += [" ".join(words), corruptions[number % 3]]
     return texts
 
 
 @pytest.fixture(scope="module")
 def training(spark):
     labels = [(number, 1 - number % 2) for number in range(200)]
-    return documents(spark, good_and_junk(0, 100)), small_table(spark, [*labels, *labels[:9], (3, None), (None, 1), (999, 0)], LABEL_SCHEMA)
+    labels += [*labels[:9], (3, None), (None, 1), (999, 0)]
+    return documents(spark, good_and_junk(0, 100)), small_table(spark, labels, LABEL_SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +38,10 @@ def model(training):
 
 
 def test_statistics_of_a_small_text():
-    found = {name: values[1] for name, values in quality.text_statistics(pa.array(["b", "Ab Ab Ab\n#1 é.", None])).items()}
+    texts = pa.array(["b", "Ab Ab Ab\n#1 é.", None])
+    found = {name: values[1] for name, values in quality.text_statistics(texts).items()}
     expected = {"n_bytes": 15, "n_words": 5, "words_per_line": 2.5, "upper_case": 3 / 15, "symbols": 1 / 15}
-    expected |= {"beyond_ascii": 2 / 15, "mean_word_length": 11 / 5, "longest_word": 3, "words_starting_with_letter": 4 / 5}
+    expected |= {"beyond_ascii": 2 / 15, "mean_word_length": 2.2, "longest_word": 3, "words_starting_with_letter": 0.8}
     expected |= {"lines_ending_sentence": 1 / 2, "words_repeating_previous": 2 / 5, "repeated_words": 2 / 5}
     expected |= {"repeats_of_top_word": 2 / 5, "repeated_word_pairs": 1 / 5}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
@@ -62,7 +65,8 @@ def test_trees_learn_an_interaction_and_equal_a_walk_row_by_row():
 
 def test_the_filter_keeps_the_good_texts_with_their_columns(spark, model):
     docs = documents(spark, good_and_junk(1, 60)).selectExpr("*", "'mine' AS score")
-    assert quality.keep_good_documents(docs, model).orderBy("doc_id").collect() == docs.where("doc_id % 2 = 0").collect()
+    kept = quality.keep_good_documents(docs, model)
+    assert kept.orderBy("doc_id").collect() == docs.where("doc_id % 2 = 0").collect()
 
 
 def test_the_sample_depends_neither_on_partitioning_nor_on_repeats(training, model):
@@ -77,7 +81,9 @@ def test_odd_rows_all_get_a_score(odd_docs, no_docs, model):
     assert dict(scores)[0] == dict(scores)[1] and quality.score_quality(no_docs, model).collect() == []
 
 
-@pytest.mark.parametrize(("labels", "lowest", "highest"), [([], 0.5, 0.5), ([(6, 1), (0, 1)], 0.8, 1), ([(6, 0)], 0, 0.25)])
+@pytest.mark.parametrize(
+    ("labels", "lowest", "highest"), [([], 0.5, 0.5), ([(6, 1), (0, 1)], 0.8, 1), ([(6, 0)], 0, 0.25)]
+)
 def test_too_few_labels_give_one_score_for_all(spark, odd_docs, labels, lowest, highest):
     model = quality.fit_quality(odd_docs, small_table(spark, labels, LABEL_SCHEMA))
     (score,) = {row.score for row in quality.score_quality(odd_docs, model).collect()}

@@ -20,7 +20,8 @@ def assert_dealt_in_turn(result, n_shards):
 
 @pytest.mark.parametrize("size", [1, 2, 5, 16, 17, 10_001])
 def test_the_permutation_hits_every_position_once(spark, size):
-    positions = to_pandas(spark.range(size).select(*(permute(F.col("id"), size, seed).alias(str(seed)) for seed in range(3))))
+    by_seed = [permute(F.col("id"), size, seed).alias(str(seed)) for seed in range(3)]
+    positions = to_pandas(spark.range(size).select(by_seed))
     assert all(sorted(positions[seed]) == list(range(size)) for seed in positions)
 
 
@@ -37,7 +38,8 @@ def test_the_shuffle_depends_on_the_seed_and_not_on_partitioning(spark):
     assert abs(np.corrcoef(result["rank"], result.slot)[0, 1]) < 0.05 and abs(result.slot.autocorr()) < 0.05
     computed = to_pandas(rows.select("doc_id", permute(F.col("rank"), 5_000).alias("position")), "doc_id")
     assert list(computed.position) == list(result.slot * 7 + result.shard)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    other_layout = {"spark.sql.shuffle.partitions": 9, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, other_layout):
         assert to_pandas(shard_rows(rows.repartition(3), 7), "doc_id").equals(result)
     assert (to_pandas(shard_rows(rows, 7, seed=1), "doc_id").shard == result.shard).mean() < 0.2
 
@@ -69,4 +71,5 @@ def test_the_corpus_is_sharded_without_python(spark, medium_dir):
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", physical_plan(manifest))
     result = to_pandas(manifest).merge(read(medium_dir, "documents"), how="outer")
     assert_dealt_in_turn(result, 16)
-    assert list(zip(result["size"], result.text_crc32)) == [(len(text.encode()) + 1, crc32(text.encode())) for text in result.text]
+    expected = [(len(text.encode()) + 1, crc32(text.encode())) for text in result.text]
+    assert list(zip(result["size"], result.text_crc32)) == expected

@@ -28,4 +28,4 @@ def test_long_words_that_differ_in_one_byte_or_in_order_differ_in_hash():
 
 def test_slices_cover_every_text_once_and_never_cut_one():
     texts = pa.array(["aaa", None, "bb", "c" * 50, "", "", "", "d"])
-    assert [(part.start, part.stop) for part in slices(texts, max_bytes=5, max_rows=3)] == [(0, 3), (3, 4), (4, 7), (7, 8)]
+    assert list(slices(texts, max_bytes=5, max_rows=3)) == [slice(0, 3), slice(3, 4), slice(4, 7), slice(7, 8)]
