@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm.license_notices import LOOKALIKES, NOTICES, STOP_WORDS
-from barlytics.llm.tables import ids_and_texts, literal_table, stage
+from barlytics.llm.tables import ids_and_texts, literal_table, sample_by_id, stage
 
 UNKNOWN = "unknown"
 MAX_BACKGROUND_PARAGRAPHS = 2_000
@@ -167,7 +167,7 @@ def _variants(seeds: DataFrame) -> DataFrame:
 def _background(docs: DataFrame, notices: DataFrame, size: int) -> DataFrame:
     """One paragraph each from some documents, unless it has half of the word pairs of a notice."""
     texts = ids_and_texts(docs)
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(size)
+    chosen = sample_by_id(texts.select("doc_id"), size)
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     sample = stage(
         texts.join(F.broadcast(chosen), "doc_id", "left_semi")

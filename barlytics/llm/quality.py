@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import GOLDEN, from_binary, owners, reduce_rows, run_bounds, sort_rows, to_binary
 from barlytics.llm.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
-from barlytics.llm.tables import ids_and_texts
+from barlytics.llm.tables import ids_and_texts, sample_by_id
 from barlytics.llm.texts import Words, sliced, slices
 
 MAX_TRAINING_ROWS = 50_000
@@ -42,14 +42,13 @@ def fit_quality(
     A repeated id counts once, with its lowest label. Without any label the model gives every text one half.
     """
     texts = ids_and_texts(docs)
-    sample = (
+    labelled = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").cast("double").alias("label"))
         .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
     )
+    sample = sample_by_id(labelled, max_training_rows)
 
     def describe(batches):
         for batch in sliced(batches):

@@ -23,6 +23,12 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, those whose ``doc_id`` has the smallest hash. Only about twice as many are sorted."""
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * size + 20).orderBy(draw, "doc_id").limit(size)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few tuples as one SQL literal, which involves neither Python workers nor Arrow."""
     names = StructType.fromDDL(ddl).names
