@@ -22,6 +22,7 @@ BLOCK_DOCUMENTS = 2_048
 
 _UNIT = ("doc_id", "source", "size")
 _DECIDED_WITHIN = 1e-9
+_FEW_UNDECIDED = 200
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -116,20 +117,24 @@ def take_copies(docs: DataFrame, drawn: DataFrame) -> DataFrame:
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move the chances until two at most are fractional, keeping their sum, their weighted sum and their expectations.
 
-    For three documents, the cross product of their sizes with (1, 1, 1) spans the null space of both constraints.
-    Disjoint triples move along theirs at the same time, each as far as the cube allows, which decides one of the three.
+    Every step follows a direction in the null space of both constraints as far as the cube allows, which decides one
+    document at least. While many are undecided, disjoint triples step at the same time, along the cross product of
+    their sizes with (1, 1, 1). The last few move together, the longest against all others, so that short ones are left.
     """
     chances = chances.copy()
     while len(undecided := np.flatnonzero(chances % 1)) >= 3:
-        triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
-        now, direction = chances[triples], np.cross(sizes[triples], np.ones(3))
-        direction[~direction.any(axis=1)] = (1, -1, 0)
+        groups, direction = undecided[None], _longest_against_the_rest(chances[undecided], sizes[undecided])[None]
+        if len(undecided) > _FEW_UNDECIDED or direction.max() < 1e-6:
+            groups = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
+            direction = np.cross(sizes[groups], np.ones(3))
+            direction[~direction.any(axis=1)] = (1, -1, 0)
+        now = chances[groups]
         with np.errstate(divide="ignore"):
             forward = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min(axis=1)
             backward = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min(axis=1)
-        step = np.where(random.random(len(triples)) * (forward + backward) < backward, forward, -backward)
+        step = np.where(random.random(len(groups)) * (forward + backward) < backward, forward, -backward)
         moved = now + step[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - moved.round()) < _DECIDED_WITHIN, moved.round(), moved)
+        chances[groups] = np.where(np.abs(moved - moved.round()) < _DECIDED_WITHIN, moved.round(), moved)
     return chances
 
 
@@ -146,8 +151,17 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
+def _longest_against_the_rest(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The longest document's axis, projected into the null space such that those with most room to move give way."""
+    longest, room = sizes.argmax(), chances * (1 - chances) + 1e-3
+    centred = (sizes - sizes[longest]) - np.average(sizes - sizes[longest], weights=room)
+    direction = -room * (1 / room.sum() + centred * centred[longest] / (room @ centred**2 or 1))
+    direction[longest] += 1
+    return direction
+
+
 def _fly_block(block: pa.Table) -> pa.Table:
-    # Long documents meet each other first, where they can decide each other instead of being left for the landing.
+    # Triples of like sizes thin out long and short documents evenly.
     ordered = block.sort_by([("size", "descending"), ("hash", "ascending"), ("copies", "ascending")])
     sizes = ordered["size"].to_numpy().astype(float)
     chances, certain = np.modf(ordered["copies"].to_numpy())

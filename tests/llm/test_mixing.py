@@ -55,6 +55,13 @@ def test_every_document_keeps_its_inclusion_probability_in_flight():
     np.testing.assert_allclose(np.mean(flights, axis=0), chances, atol=0.045)
 
 
+def test_the_landing_is_left_with_short_documents():
+    random = np.random.default_rng(2)
+    chances, sizes = np.full(100, 0.4), -np.sort(-random.lognormal(5, 1, 100).round())
+    misses = [abs((mixing.land(mixing.fly(chances, sizes, random), sizes) - chances) @ sizes) for _ in range(20)]
+    assert np.median(misses) < np.median(sizes) / 5
+
+
 def test_a_hot_source_flies_in_blocks_and_is_balanced_as_a_whole_under_any_partitioning(spark):
     columns = "id AS doc_id", "if(id % 10 = 0, 'cold', 'hot') AS source", "pmod(hash(id), 500L) AS size"
     sizes = spark.range(1_500).selectExpr(*columns)
