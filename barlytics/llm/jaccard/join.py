@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlytics.llm.arrays import GOLDEN, scramble
 from barlytics.llm.components import connected_components, relabel
 from barlytics.llm.jaccard.shingles import shingle_sets
 from barlytics.llm.jaccard.signatures import Similarity, signatures
@@ -29,6 +30,8 @@ NEAR_DUPLICATES = Similarity()
 # A tile is two chunks of about this many tokens. Each set counts for some more, which bounds their number too.
 CHUNK_TOKENS = 250_000
 _TOKENS_PER_SET = 100
+# Verifying each chunk with the next copies no more sets if chunks are smaller, and spreads a crowd more evenly.
+_NEIGHBOURS_PER_CHUNK = 16
 
 
 def similar_components(
@@ -42,7 +45,7 @@ def similar_components(
     verified with the next one only, which connects a crowd of near copies in linear time. Then the sets outside the
     canopy's largest component are verified against all of it, so that no link between components is missed.
     """
-    index = _Index.build(docs, similarity, chunk_tokens)
+    index = _Index.build(docs, similarity, chunk_tokens / _NEIGHBOURS_PER_CHUNK)
     n_tiles = F.greatest(F.col("n_chunks") - 1, F.lit(1))
     neighbouring = (
         index.canopies.withColumn("tile", F.explode(F.array(F.col("chunk") - 1, "chunk")))
@@ -54,7 +57,7 @@ def similar_components(
 
     unfinished = index.canopies.where(F.col("n_chunks") > 2)
     if not unfinished.isEmpty():
-        members = stage(relabel(unfinished, "label", found), "canopies")
+        members = stage(_in_chunks(relabel(unfinished, "label", found), chunk_tokens), "canopies")
         largest = members.groupBy("pivot", "label").count().groupBy("pivot").agg(F.max(F.struct("count", "label")))
         strays = look_up(members, largest.toDF("pivot", "largest"), ["pivot"]).where("label != largest.label")
         more = connected_components(index.verify(_against_all(strays, members, chunk_tokens), spanning_links))
@@ -98,7 +101,7 @@ class _Index:
     canopies: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, similarity: Similarity, chunk_tokens: int) -> "_Index":
+    def build(cls, docs: DataFrame, similarity: Similarity, chunk_tokens: float) -> "_Index":
         all_sets = stage(shingle_sets(docs, similarity), "shingles")
         digests = all_sets.where("n_shared = n_shingles").select("doc_id", F.sha2("tokens", 256).alias("digest"))
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
@@ -109,7 +112,8 @@ class _Index:
             .distinct()
             .join(all_sets.select("doc_id", "n_shingles"), "doc_id", "left")
             .join(copies, "doc_id", "left")
-            .withColumns({"n_shingles": F.coalesce("n_shingles", F.lit(0)), "class_id": F.coalesce("class_id", "doc_id")})
+            .withColumn("class_id", F.coalesce("class_id", "doc_id"))
+            .fillna({"n_shingles": 0})
         )
         sets = all_sets.where(F.length("tokens") > 0)
         members = _canopy_members(sets.join(copies, "doc_id", "left_anti"), similarity)
@@ -127,12 +131,13 @@ class _Index:
 
 
 def _canopy_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    def of_set(own: dict) -> dict[int, int]:
+        hashes = scramble(np.frombuffer(own["tokens"], np.uint64) + GOLDEN)
+        return signatures(own["n_shingles"], hashes.tolist(), own["classes"], similarity)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["tokens"])):
-            found = [
-                signatures(own["n_shingles"], np.frombuffer(own["tokens"], np.uint64).tolist(), own["classes"], similarity)
-                for own in batch.to_pylist()
-            ]
+            found = map(of_set, batch.to_pylist())
             column = pa.array([list(own.items()) for own in found], pa.map_(pa.int64(), pa.int64()))
             yield batch.select(["doc_id", "n_shingles", "n_shared"]).append_column("signatures", column)
 
@@ -151,11 +156,12 @@ def _canopy_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return needed.select("pivot", "doc_id", "n_shared").distinct()
 
 
-def _in_chunks(members: DataFrame, chunk_tokens: int) -> DataFrame:
+def _in_chunks(members: DataFrame, chunk_tokens: float) -> DataFrame:
     """Deal each canopy's ``n_sets`` members to a ``chunk`` below its ``n_chunks``."""
     members = members.drop("n_sets", "n_chunks")
     n_chunks = F.ceil(F.sum(F.col("n_shared") + _TOKENS_PER_SET) / chunk_tokens)
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("n_sets"), F.least(n_chunks, F.count("*")).alias("n_chunks"))
+    n_sets = F.count("*")
+    sizes = members.groupBy("pivot").agg(n_sets.alias("n_sets"), F.least(n_chunks, n_sets).alias("n_chunks"))
     return look_up(members, sizes, ["pivot"]).withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "n_chunks"))
 
 

@@ -3,7 +3,7 @@
 A shingle is represented by a 64-bit hash, its token. Tokens are dealt to buckets to be counted, and come back to their
 documents. They travel in parcels, one row of packed arrays per block of documents and bucket, because a row for each
 would be several times the size of the text. A token that only one document has can be in no intersection, so of those
-only their number comes back.
+only their number comes back. The others come back under short names: their bucket and their place in it.
 """
 
 from collections.abc import Iterator
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm import arrays
-from barlytics.llm.jaccard.signatures import Similarity, token_classes
-from barlytics.llm.tables import ids_and_texts
+from barlytics.llm.jaccard.signatures import Similarity, frequency_levels, token_classes
+from barlytics.llm.tables import ids_and_texts, stage
 from barlytics.llm.texts import Words, sliced
-from barlytics.session import cores
+from barlytics.session import cores, shuffle_partitions
 
 BUCKET_TOKENS = 1 << 20
 
@@ -38,6 +38,7 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, bucket_tokens: int = B
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     n_tokens, frequencies = _common_tokens(texts, similarity.shingle_words)
     n_buckets = max(-(-n_tokens // bucket_tokens), 4 * cores(docs.sparkSession))
+    n_tasks = min(n_buckets, 4 * shuffle_partitions(docs.sparkSession))
     common = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,15 +49,18 @@ def shingle_sets(docs: DataFrame, similarity: Similarity, bucket_tokens: int = B
 
     def count(bucket: pa.Table) -> pa.Table:
         counted = _count_bucket(_unpack(bucket, "doc", np.int64), _unpack(bucket, "token", np.uint64), common.value)
-        return pa.Table.from_batches([_parcels(arrays.scramble(counted["doc"]), n_buckets, **counted)])
+        parcels = pa.table(_parcels(arrays.scramble(counted["doc"]), n_buckets, **counted))
+        return parcels.append_column("origin", pa.repeat(bucket["bucket"][0], len(parcels)))
 
     def gather(bucket: pa.Table) -> pa.Table:
         return _gather_sets(bucket, similarity)
 
     return (
-        texts.mapInArrow(deal, "bucket long, doc binary, token binary")
+        texts.mapInArrow(deal, "bucket int, doc binary, token binary")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(count, "bucket long, doc binary, token binary, frequency binary, weight binary")
+        .applyInArrow(count, "bucket int, doc binary, name binary, level binary, origin int")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(gather, _SET_SCHEMA)
     )
@@ -90,8 +94,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[t
         tokens.append(token)
         size += len(token)
         if size >= BUCKET_TOKENS:
-            yield np.concatenate(docs), np.concatenate(tokens)
+            block = np.concatenate(docs), np.concatenate(tokens)
             docs, tokens, size = [], [], 0
+            yield block
     if size:
         yield np.concatenate(docs), np.concatenate(tokens)
 
@@ -110,54 +115,53 @@ def _common_tokens(texts: DataFrame, shingle_words: int) -> tuple[int, pd.Series
             yield pa.record_batch({"token": distinct[is_common], "count": count[is_common]})
             yield pa.record_batch({"token": pa.nulls(1, pa.int64()), "count": [len(token)]})
 
-    found = (
-        texts.mapInArrow(tally, "token long, count long")
-        .groupBy("token")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= _COMMON_IN_CORPUS)
-        .orderBy(F.desc("count"), "token")
-        .limit(_MAX_COMMON_TOKENS)
-        .toArrow()
-    )
-    tokens = found.drop_null()
-    n_tokens = pc.max(found["count"]).as_py() or 0
-    return n_tokens, pd.Series(tokens["count"].to_numpy(), tokens["token"].to_numpy().view(np.uint64))
+    tallies = texts.mapInArrow(tally, "token long, count long")
+    counts = stage(tallies.groupBy("token").agg(F.sum("count").alias("count")), "common-shingles")
+    n_tokens = counts.agg(F.max("count")).first()[0] or 0
+    found = counts.dropna().where(F.col("count") > max(_COMMON_IN_CORPUS, n_tokens / _MAX_COMMON_TOKENS)).toArrow()
+    return n_tokens, pd.Series(found["count"].to_numpy(), found["token"].to_numpy().view(np.uint64)).sort_index()
 
 
 def _count_bucket(doc: np.ndarray, token: np.ndarray, common: pd.Series) -> dict[str, np.ndarray]:
-    """An entry for each document and shared token, and one per document whose ``weight`` counts its other tokens."""
+    """An entry for each document and shared token, and one at level 0 whose ``name`` counts its other tokens."""
     order = np.argsort(token)
     doc, token = doc[order], token[order]
-    copies = np.diff(arrays.run_bounds(token))
-    repeated = np.flatnonzero(np.repeat(copies > 1, copies))
-    doc[repeated] = doc[repeated][np.lexsort((doc[repeated], token[repeated]))]
+    is_repeat = token[1:] == token[:-1]
+    is_alone = ~(np.append(is_repeat, False) | np.append(False, is_repeat) | (common.index.get_indexer(token) >= 0))
+    lone_owners, doc, token = doc[is_alone], doc[~is_alone], token[~is_alone]
     # Rows that repeat an id bring the same token twice.
-    distinct = arrays.run_bounds(token, doc)[:-1]
+    order = np.lexsort((doc, token))
+    distinct = order[arrays.run_bounds(token[order], doc[order])[:-1]]
     doc, token = doc[distinct], token[distinct]
 
-    copies = np.diff(arrays.run_bounds(token))
-    frequency, place = np.repeat(copies, copies), common.index.get_indexer(token)
-    frequency[place >= 0] = common.to_numpy()[place[place >= 0]]
-    shared = frequency > 1
-    owner, n_own = np.unique(doc[~shared], return_counts=True)
-    return {
-        "doc": np.concatenate([doc[shared], owner]),
-        "token": np.pad(token[shared], (0, len(owner))),
-        "frequency": np.pad(frequency[shared].astype(np.float32), (0, len(owner)), constant_values=1),
-        "weight": np.pad(n_own.astype(np.int32), (shared.sum(), 0), constant_values=1),
+    runs = arrays.run_bounds(token)
+    copies, place = np.diff(runs), common.index.get_indexer(token[runs[:-1]])
+    frequency, name = copies.copy(), _MAX_COMMON_TOKENS + np.arange(len(copies))
+    frequency[place >= 0], name[place >= 0] = common.to_numpy()[place[place >= 0]], place[place >= 0]
+    is_shared = np.repeat(frequency > 1, copies)
+    shared = arrays.owners(runs)[is_shared]
+    owner, n_own = np.unique(np.append(lone_owners, doc[~is_shared]), return_counts=True)
+    entries = {
+        "doc": np.concatenate([doc[is_shared], owner]),
+        "name": np.concatenate([name[shared], n_own]).astype(np.uint32),
+        "level": np.pad(frequency_levels(frequency[shared]), (0, len(owner))),
     }
+    by_document = np.argsort(entries["doc"])
+    return {column: values[by_document] for column, values in entries.items()}
 
 
 def _gather_sets(bucket: pa.Table, similarity: Similarity) -> pa.Table:
-    token, frequency = _unpack(bucket, "token", np.uint64), _unpack(bucket, "frequency", np.float32)
+    (name, parcel_bounds), level = arrays.from_binary(bucket["name"], np.uint32), _unpack(bucket, "level", np.uint8)
+    origin = np.repeat(bucket["origin"].to_numpy(), np.diff(parcel_bounds)) * (name >= _MAX_COMMON_TOKENS)
+    token = origin.astype(np.uint64) << np.uint64(32) | name
     row, doc_ids = pd.factorize(_unpack(bucket, "doc", np.int64))
-    n_shingles = np.bincount(row, _unpack(bucket, "weight", np.int32)).astype(np.int64)
-    n_shared = np.bincount(row[frequency > 1], minlength=len(doc_ids))
+    n_shingles = np.bincount(row, np.where(level > 0, 1, name)).astype(np.int64)
+    n_shared = np.bincount(row[level > 0], minlength=len(doc_ids))
     can_link = n_shared >= similarity.least_overlap(n_shingles)
-    kept = np.flatnonzero((frequency > 1) & can_link[row])
-    kept = kept[np.lexsort((token[kept], frequency[kept], row[kept]))]
+    kept = np.flatnonzero((level > 0) & can_link[row])
+    kept = kept[np.lexsort((token[kept], level[kept], row[kept]))]
     bounds = arrays.bounds_of(n_shared * can_link)
-    tokens, classes = arrays.to_binary(token[kept], bounds), arrays.to_binary(token_classes(frequency[kept]), bounds)
+    tokens, classes = arrays.to_binary(token[kept], bounds), arrays.to_binary(token_classes(level[kept]), bounds)
     return pa.table(
         {"doc_id": doc_ids, "n_shingles": n_shingles, "n_shared": n_shared, "tokens": tokens, "classes": classes}
     )
@@ -168,7 +172,7 @@ def _parcels(address: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.R
     order = np.argsort(bucket, kind="stable")
     bounds = arrays.run_bounds(bucket[order])
     packed = {name: arrays.to_binary(values[order], bounds) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int64), **packed})
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int32), **packed})
 
 
 def _unpack(parcels: pa.Table, name: str, dtype: type) -> np.ndarray:

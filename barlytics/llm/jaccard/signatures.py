@@ -42,9 +42,14 @@ class Similarity:
         return (size - n_lacking) * self.threshold.denominator // self.threshold.numerator - n_lacking
 
 
-def token_classes(frequencies: np.ndarray) -> np.ndarray:
+def frequency_levels(frequencies: np.ndarray) -> np.ndarray:
+    """Frequencies on a logarithmic scale that fits a byte. Only a frequency of 1 has level 0."""
+    return np.ceil(4 * np.log2(frequencies)).astype(np.uint8)
+
+
+def token_classes(levels: np.ndarray) -> np.ndarray:
     """How many tokens of each one's class make a signature."""
-    return (1 + np.searchsorted(CLASS_LIMITS, frequencies)).astype(np.uint8)
+    return (1 + np.searchsorted(frequency_levels(np.array(CLASS_LIMITS)), levels)).astype(np.uint8)
 
 
 def signatures(size: int, tokens: list[int], classes: bytes, similarity: Similarity) -> dict[int, int]:
