@@ -11,10 +11,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm.arrays import from_binary, owners, to_binary
+from barlytics.llm.arrays import owners, to_binary
 from barlytics.llm.texts import byte_windows, framed_bytes, sliced, slices
 from barlytics.session import small_table
 
@@ -125,11 +126,11 @@ def keep_identified_documents(
     return predicted.where(wanted & (F.col("score") >= min_score)).select("carried.*")
 
 
-def fit_support_vectors(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
+def fit_support_vectors(features: Sequence[np.ndarray], signs: np.ndarray) -> np.ndarray:
     """The weights of a linear machine with squared hinge loss, by dual coordinate descent (Hsieh et al. 2008)."""
     ridge = 1 / (2 * _ERROR_COST)
-    curvatures = np.einsum("ij,ij->i", features, features) + ridge
-    weights, duals = np.zeros(features.shape[1], features.dtype), np.zeros(len(features))
+    curvatures = [row @ row + ridge for row in features]
+    weights, duals = np.zeros_like(features[0]), np.zeros(len(features))
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         before = duals.copy()
@@ -190,10 +191,11 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
-    ordered = examples.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    features = from_binary(ordered["features"], np.float32)[0].reshape(-1, _N_FEATURES)
-    weights = fit_support_vectors(features, ordered["sign"].to_numpy())
-    return ordered.select(["contest", "pair"]).slice(0, 1).append_column("weights", pa.array([weights.tobytes()]))
+    order = pc.sort_indices(examples, [("lang", "ascending"), ("rank", "ascending")]).to_numpy()
+    # The rows are read where they lie; a sorted copy would triple the task's memory.
+    features = [np.frombuffer(examples["features"][row].as_buffer(), np.float32) for row in order.tolist()]
+    weights = fit_support_vectors(features, examples["sign"].to_numpy()[order])
+    return examples.select(["contest", "pair"]).slice(0, 1).append_column("weights", pa.array([weights.tobytes()]))
 
 
 def _features(texts: pa.Array) -> np.ndarray:

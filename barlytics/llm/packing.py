@@ -24,7 +24,7 @@ SEQUENCE_LENGTH = 1024
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_SCHEMA = "size long, first_rank long, end_rank long, per_pack long, first_sequence long, first_offset long"
-_ENCODED_BYTES, _ENCODED_ROWS = 1 << 23, 10_000
+_ENCODED_BYTES, _ENCODED_ROWS = 5_000_000, 10_000
 
 
 class Pattern(NamedTuple):

@@ -12,7 +12,7 @@ from barlytics.llm.jaccard.signatures import Similarity
 from barlytics.llm.likelihood import score_texts
 from barlytics.llm.ppm import fit_ppm
 from barlytics.llm.sharding import shard_rows
-from barlytics.llm.tables import read_corpus_table
+from barlytics.llm.tables import limit_arrow_batches, read_corpus_table
 from barlytics.llm.unigrams import fit_unigrams
 from barlytics.llm.vector_search import nearest_vectors
 
@@ -107,6 +107,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_arrow_batches(spark)
     return read_corpus_table(spark, data_dir, "documents")
 
 

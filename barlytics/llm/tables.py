@@ -11,6 +11,7 @@ from barlytics.session import setting
 from barlytics.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +19,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session says otherwise. Batches lie outside the JVM's heap."""
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column is read or can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
