@@ -21,8 +21,8 @@ from barlytics.schema import FOLD, LABEL
 
 Partial = TypeVar("Partial")
 
-# A table is cut into eight blocks, unless that takes them outside these sizes.
-_FEWEST_ROWS, _MOST_ROWS = 4_096, 65_536
+# A table with more rows than this is cut into blocks of no more, and into eight at least.
+MAX_BLOCK_ROWS = 65_536
 _PARTS_PER_MERGE = 16
 
 
@@ -41,7 +41,7 @@ class Block(NamedTuple):
 
 def make_blocks(numbered: DataFrame, n_rows: int, grid: Grid, block_rows: int | None = None) -> RDD:
     """One :class:`Block` per partition, from rows with a ``number``. The cut depends on nothing but the row count."""
-    size = block_rows or min(max(math.ceil(n_rows / 8), _FEWEST_ROWS), _MOST_ROWS)
+    size = block_rows or (n_rows if n_rows <= MAX_BLOCK_ROWS else min(math.ceil(n_rows / 8), MAX_BLOCK_ROWS))
     n_blocks = math.ceil(n_rows / size)
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -66,9 +66,11 @@ def make_blocks(numbered: DataFrame, n_rows: int, grid: Grid, block_rows: int |
 
 
 def over_blocks(
-    blocks: RDD, compute: Callable[[Block], Partial], merge: Callable[[Sequence[Partial]], Partial] = sum
+    blocks: RDD | Block, compute: Callable[[Block], Partial], merge: Callable[[Sequence[Partial]], Partial] = sum
 ) -> Partial:
     """Merge what each block computes, a few parts at a time and always in the same order, so that reruns agree."""
+    if not isinstance(blocks, RDD):
+        return merge([compute(blocks)])
 
     def in_order(parts: Iterable[tuple[int, Partial]]) -> Partial:
         return merge([part for _, part in sorted(parts, key=itemgetter(0))])

@@ -1,6 +1,7 @@
 """Boosting on distributed blocks. All rates, subsamples and folds of a grid advance in the same passes."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,38 +16,77 @@ from barlytics.sources.scratch import RollingCheckpoint
 
 STAGES_PER_CHECKPOINT = 16
 
+_TASKS_FOR_ONE_BLOCK = 8
 
-def boost(
-    spark: SparkSession,
-    blocks: RDD,
-    n_features: int,
-    chains: Sequence[Chain],
-    means: np.ndarray,
-    sizes: Collection[int],
-) -> tuple[list[TreeEnsemble], dict[int, np.ndarray]]:
-    """Each chain's unshrunk trees, and after each of the ``sizes`` its sum of squared errors on its held-out fold.
-
-    Blocks carry the residuals. These are checkpointed now and then, so a lost executor costs only a few stages.
-    """
-    rates = np.array([[chain.fit.recipe.learning_rate] for chain in chains])
-    held_out = np.array([[chain.fit.held_out] for chain in chains])
-    checkpoint, stages, errors = RollingCheckpoint(spark), [], {}
-    residuals = blocks.map(lambda block: block._replace(targets=block.targets - means[:, None]))
-    previous = None
-    for stage in range(chains[0].fit.recipe.n_trees):
-        residuals.persist(StorageLevel.MEMORY_AND_DISK)
-        if stage and stage % STAGES_PER_CHECKPOINT == 0:
-            checkpoint.replace_with(residuals)
-        stages.append(grow_trunk(residuals, n_features, chains, stage).trees)
-        if previous is not None:
-            previous.unpersist()
-        previous, residuals = residuals, residuals.map(partial(_subtract, stages[-1], rates))
-        if stage + 1 in sizes:
-            errors[stage + 1] = over_blocks(residuals, partial(_held_out_errors, held_out))
-    previous.unpersist()
-    checkpoint.discard()
-    trees = TreeEnsemble.joined(stages)
-    return [trees.only(np.arange(number, trees.roots.size, len(chains))) for number in range(len(chains))], errors
+# Each chain's unshrunk trees, and by size each chain's sum of squared errors on its held-out fold.
+Boosted = tuple[list[TreeEnsemble], dict[int, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Chains that start from their ``means`` and are scored after each of the ``sizes``."""
+
+    n_features: int
+    chains: Sequence[Chain]
+    means: np.ndarray
+    sizes: Collection[int]
+
+    def run(self, spark: SparkSession, blocks: RDD) -> Boosted:
+        """Grow all stages.
+
+        Blocks must pool their sums after every level, which takes a Spark job. A lone block has nothing to pool, so
+        there the same steps follow one another inside a task, and the chains are shared out instead.
+        """
+        if blocks.getNumPartitions() > 1:
+            return self._across(spark, blocks)
+        groups = np.array_split(np.arange(len(self.chains)), min(len(self.chains), _TASKS_FOR_ONE_BLOCK))
+        shares = [replace(self, chains=[self.chains[n] for n in own], means=self.means[own]) for own in groups]
+        tasks = blocks.flatMap(lambda block: enumerate([block] * len(shares))).partitionBy(len(shares))
+        trees, errors = zip(*tasks.map(lambda task: shares[task[0]]._within(task[1])).collect())
+        return sum(trees, []), {size: np.concatenate([own[size] for own in errors]) for size in errors[0]}
+
+    def _across(self, spark: SparkSession, blocks: RDD) -> Boosted:
+        """Blocks carry the residuals. These are checkpointed now and then, so a lost executor costs a few stages."""
+        checkpoint, stages, errors = RollingCheckpoint(spark), [], {}
+        previous, residuals = None, blocks.map(partial(_start, self.means))
+        for stage in range(self.chains[0].fit.recipe.n_trees):
+            residuals.persist(StorageLevel.MEMORY_AND_DISK)
+            if stage and stage % STAGES_PER_CHECKPOINT == 0:
+                checkpoint.replace_with(residuals)
+            stages.append(grow_trunk(residuals, self.n_features, self.chains, stage).trees)
+            if previous is not None:
+                previous.unpersist()
+            previous, residuals = residuals, residuals.map(partial(_subtract, stages[-1], self._rates))
+            if stage + 1 in self.sizes:
+                errors[stage + 1] = over_blocks(residuals, partial(_held_out_errors, self._held_out))
+        previous.unpersist()
+        checkpoint.discard()
+        return self._by_chain(stages), errors
+
+    def _within(self, block: Block) -> Boosted:
+        residuals, stages, errors = _start(self.means, block), [], {}
+        for stage in range(self.chains[0].fit.recipe.n_trees):
+            stages.append(grow_trunk(residuals, self.n_features, self.chains, stage).trees)
+            residuals = _subtract(stages[-1], self._rates, residuals)
+            if stage + 1 in self.sizes:
+                errors[stage + 1] = _held_out_errors(self._held_out, residuals)
+        return self._by_chain(stages), errors
+
+    @property
+    def _rates(self) -> np.ndarray:
+        return np.array([[chain.fit.recipe.learning_rate] for chain in self.chains])
+
+    @property
+    def _held_out(self) -> np.ndarray:
+        return np.array([[chain.fit.held_out] for chain in self.chains])
+
+    def _by_chain(self, stages: Sequence[TreeEnsemble]) -> list[TreeEnsemble]:
+        trees, n_chains = TreeEnsemble.joined(stages), len(self.chains)
+        return [trees.only(np.arange(number, trees.roots.size, n_chains)) for number in range(n_chains)]
+
+
+def _start(means: np.ndarray, block: Block) -> Block:
+    return block._replace(targets=block.targets - means[:, None])
 
 
 def _subtract(trees: TreeEnsemble, rates: np.ndarray, block: Block) -> Block:

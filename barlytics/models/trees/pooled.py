@@ -1,4 +1,4 @@
-"""Fitting tree models to a table of any size, from its real rows and with the same Spark jobs at every size."""
+"""Fitting tree models to a table of any size, from its real rows, which stay on the executors."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -14,7 +14,7 @@ from barlytics.functions import metrics
 from barlytics.models.base import FitError
 from barlytics.models.trees.binning import Grid
 from barlytics.models.trees.blocks import make_blocks, over_blocks
-from barlytics.models.trees.boosting import boost
+from barlytics.models.trees.boosting import Boosting
 from barlytics.models.trees.deep import DeepTrees, grow_deep, some_trees
 from barlytics.models.trees.ensemble import TreeEnsemble
 from barlytics.models.trees.growth import finish_model
@@ -79,7 +79,7 @@ class PooledTrees:
         for chains in in_step(fits, _MAX_CHAINS_IN_STEP):
             grid, blocks = self._blocks(chains[0].fit.recipe)
             means = self._training_means(blocks, [chain.fit.held_out for chain in chains])
-            trees, errors = boost(self._spark, blocks, len(self._features), chains, means, sizes)
+            trees, errors = Boosting(len(self._features), chains, means, sizes).run(self._spark, blocks)
             for number, ((largest, fold), _) in enumerate(chains):
                 if fold == NO_FOLD:
                     model = finish_model(grid.unbinned(trees[number]), largest, means[number], self._label_range)

@@ -46,7 +46,9 @@ class _Nodes(NamedTuple):
     high: np.ndarray
 
 
-def grow_trunk(blocks: RDD, n_features: int, chains: Sequence[Chain], stage: int = 0, small_node: float = 1) -> Trunk:
+def grow_trunk(
+    blocks: RDD | Block, n_features: int, chains: Sequence[Chain], stage: int = 0, small_node: float = 1
+) -> Trunk:
     """Grow one tree per chain, and leave open those nodes that have no more than ``small_node`` rows."""
     recipe, corner = chains[0].fit.recipe, np.zeros((len(chains), n_features), BIN)
     nodes = _Nodes(chains, stage, np.arange(len(chains)), corner, corner + recipe.n_bins)
@@ -87,7 +89,7 @@ def _batches(values: np.ndarray, size: int) -> list[np.ndarray]:
     return np.array_split(values, math.ceil(values.size / max(size, 1))) if values.size else []
 
 
-def _best_splits(blocks: RDD, nodes: _Nodes) -> tuple[np.ndarray, np.ndarray, Splits]:
+def _best_splits(blocks: RDD | Block, nodes: _Nodes) -> tuple[np.ndarray, np.ndarray, Splits]:
     """Each node's weighted count and total, and the splits."""
     recipe = nodes.chains[0].fit.recipe
     n_nodes, n_features, n_bins = shape = (*nodes.low.shape, recipe.n_bins)

@@ -50,7 +50,7 @@ def table():
 
 @pytest.fixture(scope="module")
 def trees(spark, table):
-    return PooledTrees(to_spark(spark, table), AXES)
+    return PooledTrees(to_spark(spark, table), AXES, block_rows=3_000)
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +156,15 @@ def test_cross_validation_equals_separate_fits_on_the_other_folds(trees, table):
         assert score == pytest.approx(brute_force.r2(held_out.label, predicted))
 
 
+def test_a_lone_block_gives_the_same_trees_and_scores_as_several(spark, trees, table):
+    recipes = [replace(BOOSTED, n_trees=n, subsample=share, seed=7) for n in (2, 5) for share in (0.5, 0.7, 0.9)]
+    lone, x = PooledTrees(to_spark(spark, table), AXES), table[AXES].to_numpy()
+    assert lone.cross_validate(recipes, [0, 1, 2]) == pytest.approx(trees.cross_validate(recipes, [0, 1, 2]), rel=1e-12)
+    for recipe in recipes:
+        np.testing.assert_array_equal(lone.fit(recipe).threshold, trees.fit(recipe).threshold)
+        np.testing.assert_allclose(lone.fit(recipe).predict(x), trees.fit(recipe).predict(x), rtol=1e-12)
+
+
 def test_negative_labels_leave_only_the_poisson_tree_without_a_score(spark, table):
     trees = PooledTrees(to_spark(spark, table.assign(label=table.label - 5)), AXES)
     assert list(trees.cross_validate([TreeRecipe("poisson"), BOOSTED], [0])) == [Fit(BOOSTED, 0)]
