@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from barlytics.llm import languages, mixing, packing, quality
 from barlytics.llm.jaccard.join import drop_near_duplicates
 from barlytics.llm.queries import standard_mix, standard_tokenizer
-from barlytics.llm.tables import read_corpus_table, stage
+from barlytics.llm.tables import limit_arrow_batches, read_corpus_table, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on ``labels`` scores below one half. Without labels, everything stays."""
+    limit_arrow_batches(spark)
     return quality.keep_good_documents(docs, quality.fit_quality(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` names."""
+    limit_arrow_batches(spark)
     return languages.keep_identified_documents(docs, languages.fit_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that is linked by a Jaccard index of 0.8 on five-word shingles."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -35,6 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row and return its pieces, with their ids, their checksum and their place in a sequence."""
+    limit_arrow_batches(spark)
     return packing.pack_documents(docs, standard_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
