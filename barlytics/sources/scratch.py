@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.sources.folders import Location, write_table
 
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("open_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, grouped by application so that it is easy to expire."""
@@ -17,14 +20,43 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a new table that lasts as long as the application.
 
-    This cuts the lineage and tells the optimizer the rows' true size.
+    This cuts the lineage and tells the optimizer the rows' true size. A :class:`ScratchScope` can free it earlier.
     """
     path = scratch_folder(rows.sparkSession, purpose)
     stored = write_table(rows, path)
-    Location(rows.sparkSession, path).remove_at_exit()
+    table = Location(rows.sparkSession, path)
+    table.remove_at_exit()
+    if scope := _open_scope.get():
+        scope._tables.append(table)
     return stored
 
 
+class ScratchScope:
+    """The tables that this thread makes with :func:`materialize` within a ``with`` block.
+
+    A job of many steps uses it to hold only the latest step on disk. Tables made before the block are never touched,
+    and those that are left at its end pass to the enclosing scope.
+    """
+
+    def __init__(self):
+        self._tables: list[Location] = []
+
+    def __enter__(self) -> "ScratchScope":
+        self._entry = _open_scope.set(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _open_scope.reset(self._entry)
+        if enclosing := _open_scope.get():
+            enclosing._tables += self._tables
+        self._tables = []
+
+    def keep_newest(self) -> None:
+        """Remove all the block's tables but the last. Nothing may read the others afterwards."""
+        while len(self._tables) > 1:
+            self._tables.pop(0).remove()
+
+
 class RollingCheckpoint:
     """Checkpoints of an iteration's state in shared storage. Only those that a recovery may still need are kept."""
 
