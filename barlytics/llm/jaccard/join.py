@@ -24,6 +24,7 @@ from barlytics.llm.jaccard.verification import all_links, spanning_links
 from barlytics.llm.tables import stage
 from barlytics.llm.texts import slices
 from barlytics.operators.joins import look_up
+from barlytics.sources.scratch import ScratchScope
 
 NEAR_DUPLICATES = Similarity()
 
@@ -79,11 +80,14 @@ def similar_pairs(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """One row, with all its columns, for the first document of each component. Rows without an id all stay."""
-    firsts = similar_components(docs, similarity).where(F.col("doc_id") == F.col("component_id"))
+    with ScratchScope() as scratch:
+        components = similar_components(docs, similarity)
+        firsts = stage(components.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "firsts")
+        scratch.keep_newest()
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
     return (
         docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-        .join(stage(firsts.select("doc_id"), "firsts"), "doc_id", "left_semi")
+        .join(firsts, "doc_id", "left_semi")
         .withColumn("turn", turn)
         .where(F.col("turn") == 1)
         .select("row.*")
@@ -116,9 +120,12 @@ class _Index:
             .fillna({"n_shingles": 0})
         )
         sets = all_sets.where(F.length("tokens") > 0)
-        members = _canopy_members(sets.join(copies, "doc_id", "left_anti"), similarity)
-        canopies = _in_chunks(members, chunk_tokens).where(F.col("n_sets") > 1).withColumn("label", F.col("doc_id"))
-        return cls(similarity, classes, sets, stage(canopies, "canopies"))
+        with ScratchScope() as scratch:
+            members = _canopy_members(sets.join(copies, "doc_id", "left_anti"), similarity)
+            chunked = _in_chunks(members, chunk_tokens).where(F.col("n_sets") > 1)
+            canopies = stage(chunked.withColumn("label", F.col("doc_id")), "canopies")
+            scratch.keep_newest()
+        return cls(similarity, classes, sets, canopies)
 
     def verify(self, tiles: DataFrame, find_links: Callable[[pa.Table, Similarity], pa.Table]) -> DataFrame:
         similarity = self.similarity

@@ -11,6 +11,7 @@ from barlytics.llm import languages, mixing, packing, quality
 from barlytics.llm.jaccard.join import drop_near_duplicates
 from barlytics.llm.queries import standard_mix, standard_tokenizer
 from barlytics.llm.tables import limit_arrow_batches, read_corpus_table, stage
+from barlytics.sources.scratch import ScratchScope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read back."""
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read back.
+
+    Once a result is written, the one before it and the stage's own intermediate tables are removed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    with ScratchScope() as scratch:
+        for name, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir), name)
+            scratch.keep_newest()
     return docs
