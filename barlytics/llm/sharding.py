@@ -37,13 +37,17 @@ def shard_rows(rows: DataFrame, n_shards: int, order: Sequence[str] = ("doc_id",
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write to a new folder as ``shard=S/block=B``, where block B holds the slots from ``B * rows_per_file`` in order.
 
-    Each block is a unit of work, so a few large shards do not come down to a few tasks.
+    Each block is a unit of work, so a few large shards do not come down to a few tasks. Rows that have a ``block``
+    column of their own keep it, and the folders' name then ends in as many underscores as it takes to differ.
     """
+    block = "block"
+    while block in map(str.lower, sharded.columns):
+        block += "_"
     (
-        sharded.withColumn("block", _quotient(F.col("slot"), rows_per_file))
-        .repartition("shard", "block")
-        .sortWithinPartitions("shard", "block", "slot")
-        .write.partitionBy("shard", "block")
+        sharded.withColumn(block, _quotient(F.col("slot"), rows_per_file))
+        .repartition("shard", block)
+        .sortWithinPartitions("shard", block, "slot")
+        .write.partitionBy("shard", block)
         .parquet(path)
     )
 

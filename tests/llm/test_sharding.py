@@ -54,6 +54,12 @@ def test_odd_rows_survive_the_round_trip_through_shard_files(spark, odd_docs, tm
     assert list(pd.read_parquet(tmp_path / "shards" / "shard=0").slot) == list(range(5))
 
 
+def test_a_column_named_like_the_block_folders_is_kept(spark, tmp_path):
+    rows = spark.range(6).selectExpr("id AS doc_id", "concat('own ', id) AS Block")
+    write_shards(shard_rows(rows, 2), f"{tmp_path}/shards")
+    assert sorted(spark.read.parquet(f"{tmp_path}/shards").select(*rows.columns).collect()) == rows.collect()
+
+
 def test_rows_that_tie_or_repeat_each_get_a_slot(spark):
     rows = spark.range(600).selectExpr("0 AS doc_id", "map('kind', id % 2) AS tags")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
