@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.tables import stage
@@ -98,20 +98,19 @@ def draw_copies(
 def take_copies(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     """The mix itself: every row of ``docs``, with all its columns, as often as :func:`draw_copies` says.
 
-    Rows that agree in id, source and size share their copies evenly.
+    Rows that agree in id, source and size share their copies evenly. The texts pass through one look-up, which Spark
+    can split at a hot key. Only where such rows have a remainder to share are they numbered, in ranges, to take turns.
     """
-    unit = F.struct(*_UNIT).alias("unit")
-    shares = drawn.groupBy(unit).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
-    turn = F.row_number().over(Window.partitionBy("unit").orderBy("row.text")) - 1
-    own_copies = F.floor((F.col("copies") + turn) / F.col("n_rows")).cast("int")
-    return (
-        _with_sizes(docs)
-        .select("row", unit)
-        .join(shares.where(F.col("copies") > 0), "unit")
-        .select("row", own_copies.alias("copies"))
-        .select("row", F.explode(F.array_repeat(F.lit(0), "copies")))
-        .select("row.*")
-    )
+    totals = drawn.groupBy(*_UNIT).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+    shares = stage(totals.where(F.col("copies") > 0), "shares")
+    rows, is_even = _with_sizes(docs), F.col("copies") % F.col("n_rows") == 0
+    taken = look_up(rows, shares.where(is_even), _UNIT, "inner").withColumn("turn", F.lit(0))
+    if not shares.where(~is_even).isEmpty():
+        sharing = look_up(rows, shares.where(~is_even), _UNIT, "inner")
+        numbered, _ = number_in_order(sharing, [F.col(name) for name in _UNIT])
+        taken = taken.unionByName(numbered.select("row.*", (F.col("number") % F.col("row.n_rows")).alias("turn")))
+    own_copies = F.floor((F.col("copies") + F.col("turn")) / F.col("n_rows")).cast("int")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), own_copies))).select("row.*")
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:

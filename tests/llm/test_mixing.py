@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from barlytics.llm import mixing, queries
 from barlytics.session import small_table
 from tests.llm.corpora import odd_rows, read, words_of
-from tests.support import session_settings, to_pandas
+from tests.support import physical_plan, session_settings, to_pandas
 
 
 def plain_targets(sizes):
@@ -93,6 +93,24 @@ def test_odd_rows_are_drawn_and_taken_with_all_their_columns(odd_docs):
     assert Counter(row.doc_id for row in mixed) == expected
 
 
+def test_rows_that_agree_in_id_source_and_size_share_their_copies_evenly(spark):
+    columns = "nullif(id % 3, 2) AS doc_id", "'web' AS source", "hex(id) AS text"
+    docs = spark.range(90, numPartitions=6).selectExpr(*columns)
+    drawn = docs.selectExpr("doc_id", "source", "1L AS size", "if(doc_id = 0 OR text < '2', 2L, 1L) AS copies")
+    mixed = mixing.take_copies(docs, drawn).collect()
+    assert Counter(row.doc_id for row in mixed) == dict(drawn.groupBy("doc_id").sum("copies").collect())
+    assert set(mixed) == set(docs.collect()) and set(Counter(mixed).values()) == {1, 2}
+    assert Counter(mixing.take_copies(docs.repartition(5), drawn).collect()) == Counter(mixed)
+
+
+def test_taking_the_mix_shuffles_each_side_once(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    mixed = mixing.take_copies(docs, queries.standard_mix(docs))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(mixed)
+    assert plan.count("Exchange") == 2 and "Window" not in plan
+
+
 def test_no_documents_give_no_mix(no_docs):
     assert mixing.take_copies(no_docs, queries.standard_mix(no_docs)).collect() == []
 
