@@ -69,17 +69,19 @@ def draw_copies(
     others. The draw depends only on the rows and the seed.
 
     A source flies in blocks of about ``block_documents`` rows. What those leave undecided flies again in fewer
-    blocks, until the source is one block and lands.
+    blocks, until the source is one block and lands. Rows are dealt by a hash of their number, not of their content,
+    so a crowd of equal rows spreads over the blocks too.
     """
     if block_documents < 8:
         raise ValueError("Blocks must hold at least 8 documents")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    flying = look_up(sizes.select(*_UNIT), targets, ["source"]).select(
+    numbered, _ = number_in_order(sizes.select(*_UNIT), [F.col("doc_id")])
+    flying = look_up(numbered.select("row.*", "number"), targets, ["source"]).select(
         *_UNIT,
         "source_size",
         "target",
         rate.alias("copies"),
-        F.xxhash64(F.lit(seed), *_UNIT).alias("hash"),
+        F.xxhash64(F.lit(seed), "number").alias("hash"),
         F.ceil(F.col("n_documents") / block_documents).alias("n_blocks"),
     )
     is_decided = F.col("copies") == F.floor("copies")

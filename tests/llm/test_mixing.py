@@ -77,6 +77,20 @@ def test_a_hot_source_flies_in_blocks_and_is_balanced_as_a_whole_under_any_parti
     assert not to_pandas(mixing.draw_copies(sizes, targets, seed=1, block_documents=32), "doc_id").equals(drawn)
 
 
+def test_a_crowd_of_equal_rows_is_spread_over_the_blocks(spark, monkeypatch):
+    fly_block = mixing._fly_block
+
+    def fly_small_block(block):
+        assert len(block) <= 64
+        return fly_block(block)
+
+    monkeypatch.setattr(mixing, "_fly_block", fly_small_block)
+    sizes = spark.range(480).selectExpr("7L AS doc_id", "'web' AS source", "10L AS size")
+    targets = mixing.source_targets(sizes, mixing.repeating_weights(sizes, [1]), 0.25, 2)
+    drawn = mixing.draw_copies(sizes, targets, block_documents=32).collect()
+    assert Counter(row.copies for row in drawn) == {0: 360, 1: 120}
+
+
 def test_targets_stop_at_the_limit_and_an_unlisted_source_gets_nothing(spark):
     sizes = small_table(spark, [(0, "a", 10), (1, "b", 100), (2, "c", 50)], "doc_id long, source string, size long")
     weights = small_table(spark, [("a", 1.0), ("b", 1.0)], "source string, weight double")
