@@ -79,20 +79,24 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
-    """One row, with all its columns, for the first document of each component. Rows without an id all stay."""
+    """One row, with all its columns, for the first document of each component. Rows without an id all stay.
+
+    Of rows that repeat an id, the one with the smallest text stays. The texts meet only the ids that lose a row, in a
+    join that Spark can split at a hot id, and repeated rows are thinned out before they are brought together.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1)
+    is_first = F.col("doc_id") == F.col("component_id")
     with ScratchScope() as scratch:
-        components = similar_components(docs, similarity)
-        firsts = stage(components.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "firsts")
+        components = similar_components(docs, similarity).join(repeated, "doc_id", "left")
+        losing = stage(components.where(~is_first | (F.col("count") > 1)).select("doc_id", "component_id"), "losing")
         scratch.keep_newest()
+    kept = rows.join(losing, "doc_id", "left_anti").select("row.*")
+    if losing.where(is_first).isEmpty():
+        return kept
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    return (
-        docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-        .join(firsts, "doc_id", "left_semi")
-        .withColumn("turn", turn)
-        .where(F.col("turn") == 1)
-        .select("row.*")
-        .unionAll(docs.where(F.col("doc_id").isNull()))
-    )
+    repeats = look_up(rows, losing.where(is_first), ["doc_id"], "inner").withColumn("turn", turn)
+    return kept.unionAll(repeats.where(F.col("turn") == 1).select("row.*"))
 
 
 @dataclass(frozen=True)

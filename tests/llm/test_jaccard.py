@@ -1,5 +1,6 @@
 """The Jaccard join finds exactly the links that comparing all pairs finds."""
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -15,6 +16,7 @@ from barlytics.llm.jaccard.join import drop_near_duplicates, similar_components,
 from barlytics.llm.jaccard.signatures import Similarity, signatures
 from barlytics.session import small_table
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose, read, words_of
+from tests.support import physical_plan, session_settings
 
 STRICT = Similarity(4, Fraction(85, 100))
 
@@ -143,6 +145,14 @@ def test_one_whole_row_of_each_group_stays(odd_docs):
     assert in_any_order(drop_near_duplicates(odd_docs).collect()) == in_any_order(expected.collect())
 
 
+def test_a_hot_id_keeps_its_smallest_text_and_is_thinned_out_before_the_shuffle(spark):
+    rows = [(1, f"text {n % 2}") for n in range(300)] + [(2, "twin"), (3, "twin"), (3, "twin"), (None, "twin")] * 2
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert re.search(r"Exchange hashpartitioning\(doc_id.*\n.*WindowGroupLimit.*Partial", physical_plan(kept))
+        assert in_any_order(kept.collect()) == [(1, "text 0"), (2, "twin"), (None, "twin"), (None, "twin")]
+
+
 def test_no_documents_have_no_components(no_docs):
     assert similar_components(no_docs).collect() == []
 
