@@ -21,7 +21,7 @@ from barlytics.llm.components import connected_components, relabel
 from barlytics.llm.jaccard.shingles import shingle_sets
 from barlytics.llm.jaccard.signatures import Similarity, signatures
 from barlytics.llm.jaccard.verification import all_links, spanning_links
-from barlytics.llm.tables import stage
+from barlytics.llm.tables import per_document, stage
 from barlytics.llm.texts import slices
 from barlytics.operators.joins import look_up
 from barlytics.sources.scratch import ScratchScope
@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
         components = similar_components(docs, similarity).join(repeated, "doc_id", "left")
         losing = stage(components.where(~is_first | (F.col("count") > 1)).select("doc_id", "component_id"), "losing")
         scratch.keep_newest()
-    kept = rows.join(losing, "doc_id", "left_anti").select("row.*")
+    kept = rows.join(per_document(losing), "doc_id", "left_anti").select("row.*")
     if losing.where(is_first).isEmpty():
         return kept
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))

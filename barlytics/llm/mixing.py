@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.tables import stage
+from barlytics.llm.tables import per_document, stage
 from barlytics.llm.texts import word_count
 from barlytics.operators.joins import look_up
 from barlytics.operators.numbering import number_in_order
@@ -106,7 +106,7 @@ def take_copies(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     totals = drawn.groupBy(*_UNIT).agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
     shares = stage(totals.where(F.col("copies") > 0), "shares")
     rows, is_even = _with_sizes(docs), F.col("copies") % F.col("n_rows") == 0
-    taken = look_up(rows, shares.where(is_even), _UNIT, "inner").withColumn("turn", F.lit(0))
+    taken = look_up(rows, per_document(shares.where(is_even)), _UNIT, "inner").withColumn("turn", F.lit(0))
     if not shares.where(~is_even).isEmpty():
         sharing = look_up(rows, shares.where(~is_even), _UNIT, "inner")
         numbered, _ = number_in_order(sharing, [F.col(name) for name in _UNIT])

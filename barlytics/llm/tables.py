@@ -35,6 +35,11 @@ def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
     return rows.where(draw * rows.count() <= 2 * size + 20).orderBy(draw, "doc_id").limit(size)
 
 
+def per_document(narrow: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus for a join with the texts. It is not broadcast, nor are they sorted."""
+    return narrow.hint("shuffle_hash")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few tuples as one SQL literal, which involves neither Python workers nor Arrow."""
     names = StructType.fromDDL(ddl).names

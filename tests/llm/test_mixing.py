@@ -119,10 +119,8 @@ def test_rows_that_agree_in_id_source_and_size_share_their_copies_evenly(spark):
 
 def test_taking_the_mix_shuffles_each_side_once(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    mixed = mixing.take_copies(docs, queries.standard_mix(docs))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        plan = physical_plan(mixed)
-    assert plan.count("Exchange") == 2 and "Window" not in plan
+    plan = physical_plan(mixing.take_copies(docs, queries.standard_mix(docs)))
+    assert plan.count("Exchange") == 2 and not any(step in plan for step in ("Window", "Sort", "Broadcast"))
 
 
 def test_no_documents_give_no_mix(no_docs):
