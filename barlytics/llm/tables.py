@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``embeddings``, with all the columns that it has."""
+    """``documents``, ``labels``, ``embeddings`` or ``conversations``, with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -47,10 +48,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{ddl}>>")))
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which each query's shuffle files are removed as soon as it ends."""
+    return setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, and free the shuffle files that led to them.
 
     Later steps restart from the table if an executor is lost, so those files would only take up disk.
     """
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
