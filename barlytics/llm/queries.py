@@ -10,6 +10,7 @@ from barlytics.llm import languages, licenses, mixing, packing, quality
 from barlytics.llm.jaccard.join import similar_components
 from barlytics.llm.jaccard.signatures import Similarity
 from barlytics.llm.likelihood import score_texts
+from barlytics.llm.pieces.coding import decoded_text, encode_pieces
 from barlytics.llm.ppm import fit_ppm
 from barlytics.llm.sharding import shard_rows
 from barlytics.llm.tables import limit_arrow_batches, read_corpus_table
@@ -24,6 +25,11 @@ def standard_tokenizer(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def standard_piece_model(folder: str | None = None) -> str:
+    """The path of the SentencePiece model in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Draw 150% of all words. Sources weigh 3, 1, 2 in turn, and none is taken more than twice."""
     sizes = mixing.document_sizes(docs)
@@ -106,6 +112,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids with the end id, and the text that they decode to, both as checksums.
+
+    ``spanned_bytes`` tells how much of the original text the pieces' spans cover.
+    """
+    model = standard_piece_model()
+    return encode_pieces(_documents(spark, data_dir), model, add_end=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decoded_text(F.col("ids"), model), 256).alias("decoded_sha256"),
+        (F.element_at("ends", -1) - F.element_at("starts", 1)).cast("long").alias("spanned_bytes"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     limit_arrow_batches(spark)
     return read_corpus_table(spark, data_dir, "documents")
