@@ -3,9 +3,12 @@
 MLlib's trees lack the absolute-error and Poisson criteria, penalized leaves and unlimited depth. Its boosting does not
 shrink the first tree, and its random draws depend on how the input is partitioned.
 
-- ``recipe`` says what to fit, and ``ensemble`` holds fitted trees;
-- ``pooled`` fits one model to any number of rows. These stay in ``blocks`` on the executors, and ``trunk`` finds each
-  level's splits from one aggregation over them, for ``boosting`` as well as for ``deep`` trees and forests;
+- ``recipe`` says what to fit. ``ensemble`` holds trees of a bounded size, and ``deep`` those that grow with the data,
+  to which ``routing`` sends the rows to predict;
+- ``pooled`` fits one model to any number of rows, which it stores as ``blocks``;
+- ``boosting`` runs on a ``gang`` of barrier tasks that keep their residuals;
+- single trees and forests get their ``trunk`` from one pass per level, and their ``crowns`` from one shuffle. ``exact``
+  does the same without bins;
 - ``per_symbol`` has Spark spread many small fits, one per symbol;
 - ``splits``, ``growth`` and ``sampling`` are the NumPy steps that run inside tasks.
 """

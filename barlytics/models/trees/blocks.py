@@ -1,82 +1,83 @@
-"""Training rows as blocks of arrays that stay on the executors, and sums over all of them.
-
-Growing trees takes hundreds of short passes over the same rows. Like MLlib's own learners, these run on a cached RDD,
-where a pass needs no planning. A lost block is rebuilt from the stored, numbered rows.
-"""
+"""Training rows as a stored table of blocks of arrays, which a task reads without converting single rows."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from operator import itemgetter
-from typing import NamedTuple, TypeVar
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.models.trees.binning import BIN, Grid
 from barlytics.models.trees.ensemble import feature_matrix
 from barlytics.schema import FOLD, LABEL
+from barlytics.session import arrow_schema
+from barlytics.sources.scratch import materialize
 
-Partial = TypeVar("Partial")
+BLOCK_SCHEMA = "block int, tag binary, fold binary, bins binary, label binary"
 
-# A table with more rows than this is cut into blocks of no more, and into eight at least.
-MAX_BLOCK_ROWS = 65_536
-_PARTS_PER_MERGE = 16
+# A row's place within its block.
+PLACE = np.uint16
+MAX_BLOCK_ROWS = np.iinfo(PLACE).max + 1
+_MIN_BLOCKS = 8
 
 
 class Block(NamedTuple):
-    """Consecutive rows in the order of their labels. A row's ``tag`` is its number; ``bins`` has a line per feature.
-
-    ``targets`` is what the next trees are fitted to: one line for all chains, or one for each.
-    """
+    """Rows in the order of their labels. A row's ``tag`` is its number; ``bins`` has a line per feature."""
 
     number: int
     tag: np.ndarray
     fold: np.ndarray
     bins: np.ndarray
-    targets: np.ndarray
-
-
-def make_blocks(numbered: DataFrame, n_rows: int, grid: Grid, block_rows: int | None = None) -> RDD:
-    """One :class:`Block` per partition, from rows with a ``number``. The cut depends on nothing but the row count."""
-    size = block_rows or (n_rows if n_rows <= MAX_BLOCK_ROWS else min(math.ceil(n_rows / 8), MAX_BLOCK_ROWS))
-    n_blocks = math.ceil(n_rows / size)
-
-    def pack(rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by("number")
-        bins = grid.bins(feature_matrix(ordered.select(grid.features).columns))
-        packed = {name: [ordered[name].to_numpy().tobytes()] for name in ("number", FOLD, LABEL)}
-        return pa.table({"block": rows["block"][:1], **packed, "bins": [bins.T.tobytes()]})
-
-    def unpack(row: Row) -> Block:
-        tag, fold = np.frombuffer(row.number, np.int64), np.frombuffer(row[FOLD], np.int32)
-        bins = np.frombuffer(row.bins, BIN).reshape(-1, tag.size)
-        return Block(row.block, tag, fold, bins, np.frombuffer(row[LABEL])[None])
-
-    return (
-        numbered.withColumn("block", F.expr(f"int(number div {size})"))
-        .repartitionById(n_blocks, "block")
-        .groupBy("block")
-        .applyInArrow(pack, f"block int, number binary, {FOLD} binary, {LABEL} binary, bins binary")
-        .rdd.map(unpack)
-        .cache()
-    )
-
-
-def over_blocks(
-    blocks: RDD | Block, compute: Callable[[Block], Partial], merge: Callable[[Sequence[Partial]], Partial] = sum
-) -> Partial:
-    """Merge what each block computes, a few parts at a time and always in the same order, so that reruns agree."""
-    if not isinstance(blocks, RDD):
-        return merge([compute(blocks)])
-
-    def in_order(parts: Iterable[tuple[int, Partial]]) -> Partial:
-        return merge([part for _, part in sorted(parts, key=itemgetter(0))])
-
-    parts = blocks.map(lambda block: (block.number, compute(block)))
-    while (n_parts := parts.getNumPartitions()) > _PARTS_PER_MERGE:
-        neighbours = parts.keyBy(lambda part: part[0] // _PARTS_PER_MERGE)
-        parts = neighbours.groupByKey(math.ceil(n_parts / _PARTS_PER_MERGE)).mapValues(in_order)
-    return in_order(parts.collect())
+    label: np.ndarray
+
+    @classmethod
+    def from_record(cls, record: Mapping[str, Any]) -> "Block":
+        """The block in one row of ``BLOCK_SCHEMA``."""
+        tag, fold = np.frombuffer(record["tag"], np.int64), np.frombuffer(record["fold"], np.int32)
+        bins = np.frombuffer(record["bins"], BIN).reshape(-1, tag.size)
+        return cls(record["block"], tag, fold, bins, np.frombuffer(record["label"]))
+
+    @classmethod
+    def joined(cls, number: int, blocks: Sequence["Block"]) -> "Block":
+        """The rows of all the blocks, in order."""
+        return cls(number, *(np.concatenate(own, axis=-1) for own in list(zip(*blocks, strict=True))[1:]))
+
+    def as_record(self) -> dict[str, Any]:
+        """The block as one row of ``BLOCK_SCHEMA``."""
+        return {"block": self.number, **{name: getattr(self, name).tobytes() for name in self._fields[1:]}}
+
+    def only(self, places: np.ndarray) -> "Block":
+        """The rows at these places."""
+        return Block(self.number, *(column.take(places, axis=-1) for column in self[1:]))
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """``n_rows`` rows on the bins of ``grid``, in a ``table`` of blocks of ``block_rows`` rows each."""
+
+    table: DataFrame
+    grid: Grid
+    n_rows: int
+    block_rows: int
+
+    @classmethod
+    def store(cls, numbered: DataFrame, n_rows: int, grid: Grid, block_rows: int | None = None) -> "Blocks":
+        """Cut rows that have a ``number``. The cut depends on nothing but the row count."""
+        size, schema = min(block_rows or math.ceil(n_rows / _MIN_BLOCKS), MAX_BLOCK_ROWS), arrow_schema(BLOCK_SCHEMA)
+
+        def pack(rows: pa.Table) -> pa.Table:
+            ordered = rows.sort_by("number")
+            tag, fold, label = (ordered[name].to_numpy() for name in ("number", FOLD, LABEL))
+            bins = grid.bins(feature_matrix(ordered.select(grid.features).columns)).T
+            return pa.Table.from_pylist([Block(rows["block"][0].as_py(), tag, fold, bins, label).as_record()], schema)
+
+        by_block = numbered.withColumn("block", F.expr(f"int(number div {size})")).groupBy("block")
+        return cls(materialize(by_block.applyInArrow(pack, BLOCK_SCHEMA), "blocks", bulky=True), grid, n_rows, size)
+
+    @property
+    def n_blocks(self) -> int:
+        """How many blocks there are."""
+        return math.ceil(self.n_rows / self.block_rows)

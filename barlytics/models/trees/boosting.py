@@ -1,97 +1,250 @@
-"""Boosting on distributed blocks. All rates, subsamples and folds of a grid advance in the same passes."""
+"""Boosting on a gang of barrier tasks, which keep their blocks' residuals and pool one histogram per tree level.
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+All rates, subsamples and folds of a grid advance together. One Spark job grows a run of stages and then stores the
+residuals, so a lost executor costs one run at most.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import SparkSession
+import pyarrow as pa
 
-from barlytics.models.trees.blocks import Block, over_blocks
-from barlytics.models.trees.ensemble import TreeEnsemble
+from barlytics.models.trees.binning import BIN
+from barlytics.models.trees.blocks import Block, Blocks
+from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble
+from barlytics.models.trees.gang import Gang, gang_size, run_as_gang
+from barlytics.models.trees.growth import NO_SPLITS, assemble
 from barlytics.models.trees.recipe import Chain
-from barlytics.models.trees.trunk import grow_trunk
-from barlytics.sources.scratch import RollingCheckpoint
+from barlytics.models.trees.sampling import training_weights
+from barlytics.models.trees.splits import Histogram, Splits, best_splits
+from barlytics.session import arrow_schema
+from barlytics.sources.scratch import ScratchScope
+
+STAGES_PER_RUN = 64
 
-STAGES_PER_CHECKPOINT = 16
+_MAX_CHAINS_IN_STEP = 128
+_MAX_RESIDUALS_PER_TASK = 1 << 25
+# The chains are cut into this many shares, and the splits of each share are chosen by another task.
+_SHARES = 8
 
-_TASKS_FOR_ONE_BLOCK = 8
+# A row holds either a block's residuals under a chain, or a chain's new trees and errors.
+_RUN_SCHEMA = f"chain int, block int, residuals binary, trees struct<{ENSEMBLE_SCHEMA}>, errors array<double>"
 
 # Each chain's unshrunk trees, and by size each chain's sum of squared errors on its held-out fold.
 Boosted = tuple[list[TreeEnsemble], dict[int, np.ndarray]]
 
 
+def max_chains_in_step(blocks: Blocks) -> int:
+    """How many chains' residuals a task has room for."""
+    rows_per_task = blocks.n_rows / gang_size(blocks.table.sparkSession, blocks.n_blocks)
+    return int(np.clip(_MAX_RESIDUALS_PER_TASK / rows_per_task, 1, _MAX_CHAINS_IN_STEP))
+
+
+def boost(blocks: Blocks, chains: Sequence[Chain], means: np.ndarray, sizes: Collection[int]) -> Boosted:
+    """Grow all stages of chains that start from their ``means``, and score them after each of the ``sizes``."""
+    stages, state, trees, errors = range(chains[0].fit.recipe.n_trees), blocks.table, [], []
+    with ScratchScope() as scratch:
+        for first in stages[::STAGES_PER_RUN]:
+            run = _Run(chains, means, sizes, stages[first : first + STAGES_PER_RUN], arrow_schema(_RUN_SCHEMA))
+            stored = run_as_gang(state, blocks.n_blocks, run.take_part, _RUN_SCHEMA)
+            scratch.keep_newest()
+            grown = stored.where("block IS NULL").select("chain", "trees.*", "errors").toArrow().sort_by("chain")
+            trees.append(TreeEnsemble.from_table(grown))
+            errors.append(grown["errors"].to_pylist())
+            residuals = stored.dropna(subset="block").select("chain", "block", "residuals")
+            state = blocks.table.unionByName(residuals, allowMissingColumns=True)
+        scratch.clear()
+    scored_sizes = sorted(size for size in sizes if size <= len(stages))
+    return list(map(TreeEnsemble.joined, zip(*trees))), dict(zip(scored_sizes, np.hstack(errors).T, strict=True))
+
+
 @dataclass(frozen=True)
-class Boosting:
-    """Chains that start from their ``means`` and are scored after each of the ``sizes``."""
+class _Run:
+    """The ``stages`` that one Spark job grows."""
 
-    n_features: int
     chains: Sequence[Chain]
     means: np.ndarray
     sizes: Collection[int]
-
-    def run(self, spark: SparkSession, blocks: RDD) -> Boosted:
-        """Grow all stages.
-
-        Blocks must pool their sums after every level, which takes a Spark job. A lone block has nothing to pool, so
-        there the same steps follow one another inside a task, and the chains are shared out instead.
-        """
-        if blocks.getNumPartitions() > 1:
-            return self._across(spark, blocks)
-        groups = np.array_split(np.arange(len(self.chains)), min(len(self.chains), _TASKS_FOR_ONE_BLOCK))
-        shares = [replace(self, chains=[self.chains[n] for n in own], means=self.means[own]) for own in groups]
-        tasks = blocks.flatMap(lambda block: enumerate([block] * len(shares))).partitionBy(len(shares))
-        trees, errors = zip(*tasks.map(lambda task: shares[task[0]]._within(task[1])).collect())
-        return sum(trees, []), {size: np.concatenate([own[size] for own in errors]) for size in errors[0]}
-
-    def _across(self, spark: SparkSession, blocks: RDD) -> Boosted:
-        """Blocks carry the residuals. These are checkpointed now and then, so a lost executor costs a few stages."""
-        checkpoint, stages, errors = RollingCheckpoint(spark), [], {}
-        previous, residuals = None, blocks.map(partial(_start, self.means))
-        for stage in range(self.chains[0].fit.recipe.n_trees):
-            residuals.persist(StorageLevel.MEMORY_AND_DISK)
-            if stage and stage % STAGES_PER_CHECKPOINT == 0:
-                checkpoint.replace_with(residuals)
-            stages.append(grow_trunk(residuals, self.n_features, self.chains, stage).trees)
-            if previous is not None:
-                previous.unpersist()
-            previous, residuals = residuals, residuals.map(partial(_subtract, stages[-1], self._rates))
-            if stage + 1 in self.sizes:
-                errors[stage + 1] = over_blocks(residuals, partial(_held_out_errors, self._held_out))
-        previous.unpersist()
-        checkpoint.discard()
-        return self._by_chain(stages), errors
-
-    def _within(self, block: Block) -> Boosted:
-        residuals, stages, errors = _start(self.means, block), [], {}
-        for stage in range(self.chains[0].fit.recipe.n_trees):
-            stages.append(grow_trunk(residuals, self.n_features, self.chains, stage).trees)
-            residuals = _subtract(stages[-1], self._rates, residuals)
-            if stage + 1 in self.sizes:
-                errors[stage + 1] = _held_out_errors(self._held_out, residuals)
-        return self._by_chain(stages), errors
+    stages: range
+    schema: pa.Schema
+
+    def take_part(self, gang: Gang, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What one task does, from its blocks and the residuals that the run before left."""
+        shares = self._restore(batches)
+        for stage in self.stages:
+            grow_stage(gang, shares, stage)
+            for share in shares if stage + 1 in self.sizes else ():
+                share.score()
+        errors = gang.pool([np.ravel(own.errors) for own in shares], lambda _, parts: sum(parts), lambda _, sums: sums)
+        for share, sums in zip(shares, errors, strict=True):
+            for records in share.residual_records():
+                yield pa.RecordBatch.from_pylist(records, self.schema)
+            if gang.member == 0:
+                yield pa.RecordBatch.from_pylist(share.tree_records(sums), self.schema)
+
+    def _restore(self, batches: Iterator[pa.RecordBatch]) -> list["_Share"]:
+        blocks, stored = [], {}
+        for record in (record for batch in batches for record in batch.to_pylist()):
+            if record.get("residuals") is None:
+                blocks.append(Block.from_record(record))
+            else:
+                stored[record["block"], record["chain"]] = np.frombuffer(record["residuals"])
+        blocks.sort(key=lambda block: block.number)
+
+        def residuals(block: Block, numbers: list[int]) -> np.ndarray:
+            return np.array([stored.pop((block.number, n), block.label - self.means[n]) for n in numbers])
+
+        dealt = [list(range(len(self.chains)))[first::_SHARES] for first in range(min(len(self.chains), _SHARES))]
+        return [
+            _Share({n: self.chains[n] for n in own}, blocks, [residuals(block, own) for block in blocks])
+            for own in dealt
+        ]
+
+
+def grow_stage(gang: Gang, shares: Sequence["_Share"], stage: int) -> None:
+    """Add one tree to every chain."""
+    for share in shares:
+        share.plant(stage)
+    while any(share.is_growing for share in shares):
+        decisions = gang.pool(
+            [share.tally() for share in shares],
+            lambda number, tallies: shares[number].merge(tallies),
+            lambda number, tally: shares[number].decide(tally),
+        )
+        for share, decision in zip(shares, decisions, strict=True):
+            share.split(decision)
+    for share in shares:
+        share.harvest()
+
+
+class _Share:
+    """Some chains on one task's blocks: each row's residual, and the node that it has reached, under each chain.
+
+    Of two siblings only the smaller is tallied. The other's histogram is what that leaves of their parent's.
+    """
+
+    def __init__(self, chains: dict[int, Chain], blocks: Sequence[Block], residuals: Sequence[np.ndarray]):
+        self._numbers, self._chains = list(chains), list(chains.values())
+        self._recipe, self._blocks, self._residuals = self._chains[0].fit.recipe, blocks, residuals
+        self._n_features = len(blocks[0].bins)
+        self._n_cells = self._n_features * self._recipe.n_bins
+        self._stages: list[TreeEnsemble] = []
+        self.errors: list[np.ndarray] = []
+
+    def plant(self, stage: int) -> None:
+        """Draw the stage's rows, and put all rows at the roots."""
+        roots = np.arange(len(self._chains), dtype=np.int32)
+        self._is_drawn = [training_weights(self._chains, stage, own.tag, own.fold) > 0 for own in self._blocks]
+        self._nodes = [np.repeat(roots[:, None], block.tag.size, axis=1) for block in self._blocks]
+        self._levels: list[tuple[np.ndarray, Splits]] = []
+        self._n_settled, self._is_tallied = 0, np.ones(roots.size, bool)
 
     @property
-    def _rates(self) -> np.ndarray:
-        return np.array([[chain.fit.recipe.learning_rate] for chain in self.chains])
+    def is_growing(self) -> bool:
+        """Whether the newest level has nodes that may be split."""
+        return self._is_tallied.size > 0 and len(self._levels) < self._recipe.depth_limit
+
+    def tally(self) -> np.ndarray:
+        """This task's histogram of the newest level: the keys, then the counts, then the totals."""
+        is_tallied, tally = np.concatenate([np.zeros(self._n_settled, bool), self._is_tallied]), np.empty(0)
+        first_cells = np.arange(self._n_features)[:, None] * self._recipe.n_bins - self._n_settled * self._n_cells
+        for block, node, is_drawn, residuals in zip(self._blocks, self._nodes, self._is_drawn, self._residuals):
+            pairs = np.flatnonzero(is_tallied.take(node) & is_drawn)
+            key = first_cells + node.take(pairs).astype(np.intp) * self._n_cells
+            key += block.bins.take(pairs % block.tag.size, axis=1)
+            own = _flat(Histogram.of(self._shape, key.ravel(), None, np.tile(residuals.take(pairs), self._n_features)))
+            tally = self.merge([tally, own]) if tally.size else own
+        return tally
+
+    def merge(self, tallies: Sequence[np.ndarray]) -> np.ndarray:
+        """The sum of several tallies."""
+        return _flat(self._add_up([tally.reshape(3, -1) for tally in tallies]))
+
+    def decide(self, tally: np.ndarray) -> np.ndarray:
+        """From the pooled tally, the count and total of each node of the newest level, and then the splits."""
+        parts = [tally.reshape(3, -1)]
+        if self._levels:
+            (key, count, total), parents = parts[0], self._histogram
+            parts.append((self._moved(key.astype(int), np.arange(self._is_tallied.size) ^ 1), -count, -total))
+            heirs = self._moved(parents.key, self._larger_child)
+            parts.append([own[heirs >= 0] for own in (heirs, parents.count, parents.total)])
+        _, key, count, total = self._histogram = self._add_up(parts)
+        once = np.flatnonzero(key % self._n_cells < self._recipe.n_bins)
+        sums = (np.bincount(key[once] // self._n_cells, own[once], self._is_tallied.size) for own in (count, total))
+        return np.concatenate([*sums, *best_splits(self._histogram, self._recipe)], dtype=float)
+
+    def split(self, decision: np.ndarray) -> None:
+        """Settle the newest level, and move the rows on to its children."""
+        n_nodes = self._is_tallied.size
+        sums, chosen = decision[: 2 * n_nodes].reshape(2, -1), decision[2 * n_nodes :].reshape(len(Splits._fields), -1)
+        splits = Splits(*chosen[:3].astype(int), *chosen[3:])
+        self._levels.append((self._values(*sums), splits))
+        self._child_sums = np.stack([chosen[3:], sums[:, splits.node] - chosen[3:]], axis=-1).reshape(2, -1)
+
+        lefts = 2 * np.arange(splits.node.size)
+        smaller = lefts + (self._child_sums[0, lefts + 1] < splits.left_count)
+        self._is_tallied, self._larger_child = np.zeros(2 * lefts.size, bool), np.full(n_nodes, -1)
+        self._is_tallied[smaller], self._larger_child[splits.node] = True, smaller ^ 1
+
+        parents = self._n_settled + splits.node
+        self._n_settled += n_nodes
+        left, feature = np.arange(self._n_settled, dtype=np.int32), np.zeros(self._n_settled, np.intp)
+        cut = np.full(self._n_settled, np.iinfo(BIN).max, BIN)
+        left[parents], feature[parents], cut[parents] = self._n_settled + lefts, splits.feature, splits.cut
+        for block, nodes in zip(self._blocks, self._nodes, strict=True):
+            node = nodes.astype(np.intp)
+            bins = block.bins.take((feature * block.tag.size).take(node) + np.arange(block.tag.size))
+            np.add(left.take(node), bins >= cut.take(node), out=nodes)
+
+    def harvest(self) -> None:
+        """Finish the stage's trees, and take them out of the residuals."""
+        trees = assemble([*self._levels, (self._values(*self._child_sums), NO_SPLITS)])
+        rates = np.array([[chain.fit.recipe.learning_rate] for chain in self._chains])
+        for residuals, node in zip(self._residuals, self._nodes, strict=True):
+            residuals -= rates * np.nan_to_num(trees.value).take(node)
+        self._stages.append(trees)
+
+    def score(self) -> None:
+        """Note each chain's squared errors on this task's rows of its held-out fold."""
+        held_out = np.array([[chain.fit.held_out] for chain in self._chains])
+        pairs = zip(self._blocks, self._residuals, strict=True)
+        self.errors.append(sum(np.square(own).sum(axis=1, where=block.fold == held_out) for block, own in pairs))
+
+    def residual_records(self) -> Iterator[list[dict]]:
+        """Block by block, the rows from which the next run goes on."""
+        for block, residuals in zip(self._blocks, self._residuals, strict=True):
+            lines = zip(self._numbers, residuals, strict=True)
+            yield [{"chain": number, "block": block.number, "residuals": line.tobytes()} for number, line in lines]
+
+    def tree_records(self, pooled_errors: np.ndarray) -> list[dict]:
+        """Each chain's trees and errors from this run."""
+        trees, step = TreeEnsemble.joined(self._stages), len(self._numbers)
+        return [
+            {
+                "chain": number,
+                "trees": trees.only(np.arange(first, trees.roots.size, step)).as_record(),
+                "errors": pooled_errors[first::step].tolist(),
+            }
+            for first, number in enumerate(self._numbers)
+        ]
 
     @property
-    def _held_out(self) -> np.ndarray:
-        return np.array([[chain.fit.held_out] for chain in self.chains])
-
-    def _by_chain(self, stages: Sequence[TreeEnsemble]) -> list[TreeEnsemble]:
-        trees, n_chains = TreeEnsemble.joined(stages), len(self.chains)
-        return [trees.only(np.arange(number, trees.roots.size, n_chains)) for number in range(n_chains)]
-
+    def _shape(self) -> tuple[int, int, int]:
+        return self._is_tallied.size, self._n_features, self._recipe.n_bins
 
-def _start(means: np.ndarray, block: Block) -> Block:
-    return block._replace(targets=block.targets - means[:, None])
+    def _add_up(self, parts: Sequence[Sequence[np.ndarray]]) -> Histogram:
+        key, count, total = map(np.concatenate, zip(*parts, strict=True))
+        _, key, count, total = Histogram.of(self._shape, key.astype(int), count, total)
+        return Histogram(self._shape, key[count > 0], count[count > 0], total[count > 0])
 
+    def _moved(self, key: np.ndarray, new_node: np.ndarray) -> np.ndarray:
+        node, cell = np.divmod(key, self._n_cells)
+        return new_node[node] * self._n_cells + cell
 
-def _subtract(trees: TreeEnsemble, rates: np.ndarray, block: Block) -> Block:
-    return block._replace(targets=block.targets - rates * np.nan_to_num(trees.value)[trees.leaves(block.bins.T)])
+    def _values(self, count: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return total / np.where(count > 0, count + self._recipe.l2, np.nan)
 
 
-def _held_out_errors(held_out: np.ndarray, block: Block) -> np.ndarray:
-    return np.square(block.targets).sum(axis=1, where=block.fold == held_out)
+def _flat(histogram: Histogram) -> np.ndarray:
+    return np.concatenate(histogram[1:], dtype=float)

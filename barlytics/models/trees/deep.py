@@ -1,209 +1,215 @@
-"""Single trees and forests of any depth, whose size grows with the data (Panda et al. 2009, "PLANET").
+"""Fitted trees and forests whose size grows with the data.
 
-Large nodes are split by aggregation, which gives the trunk. The rows of each small node are then shuffled to a task
-that grows the rest, its crown, by the same rule and on the same bins. Where the border lies therefore changes no split.
-Crowns stay in a table, a bundle of them per row, and rows to predict are shuffled to them in the same way.
+Only the top of each tree is held in memory. The rest is a table of bundles of subtrees, to which the leaves above link.
+A node is named by its tree and its path: ``ROOT``, and then one of the ``SIDES`` per level.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from barlytics.models.trees.binning import BIN, Grid
-from barlytics.models.trees.blocks import Block
-from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble, feature_matrix
-from barlytics.models.trees.growth import grow_trees
-from barlytics.models.trees.recipe import Chain
-from barlytics.models.trees.sampling import training_weights
-from barlytics.models.trees.splits import run_starts
-from barlytics.models.trees.trunk import grow_trunk
-from barlytics.operators.joins import look_up
+
+from barlytics.models.trees.ensemble import TreeEnsemble
+from barlytics.models.trees.routing import BUNDLE_SCHEMA, NODE_BITS, TREES_PER_GROVE, Bundle, Reading, route
 from barlytics.schema import PREDICTED
-from barlytics.session import cores, shuffle_partitions, small_table
+from barlytics.session import arrow_schema, small_table
+from barlytics.sources.folders import Location, write_table
 from barlytics.sources.scratch import materialize
 
+NODE = ("tree", "path")
+ROOT, SIDES = "T", "LR"
+
+# The nodes of a trunk. A leaf has no feature, threshold or children.
+TRUNK_SCHEMA = (
+    "tree int, path string, head string, n_rows long, value double, feature int, threshold double, "
+    "children array<struct<n_rows: long, mean: double>>"
+)
+
 # A node becomes a crown at a quarter of the table's rows, or at this many if that is less.
-MAX_CROWN_ROWS = 500_000
+MAX_CROWN_ROWS = 100_000
+# A tier of the trunk ends where its nodes have become this many times smaller.
+TIER_RATIO = 128
 
-_BUNDLE_ROWS = 40_000
-_PREDICTIONS_PER_GROUP = 500_000
-_NO_CROWN = -1
-_CROWN_SCHEMA = f"bundle int, {ENSEMBLE_SCHEMA}"
-_LAYOUT_SCHEMA = "features array<string>, thresholds array<array<double>>, bundle array<int>, label_range array<double>"
+_MAX_BUNDLE_ROWS = 250_000
+_MIN_BUNDLES = 48
+_SERIAL_BITS = 28
 
 
 @dataclass(frozen=True)
-class DeepTrees:
-    """Averaged trees on the bins of ``grid``. ``bundle`` tells for each node of the ``trunk`` where its crown is.
+class Tiers:
+    """The node sizes at which a tree is cut into subtrees, largest first, and how many rows a bundle of crowns has."""
 
-    The crowns of a bundle are the trees of its row in ``crowns``, in the order of their nodes in the trunk.
-    """
+    bounds: Sequence[int]
+    bundle_rows: int
 
-    grid: Grid
-    trunk: TreeEnsemble
-    bundle: np.ndarray
-    crowns: DataFrame
-    label_range: tuple[float, float]
+    @classmethod
+    def of(cls, n_rows: int, n_trees: int) -> "Tiers":
+        """The cuts for a table of this size."""
+        bounds, crown_rows = [n_rows // TIER_RATIO], min(max(n_rows // 4, 1), MAX_CROWN_ROWS)
+        while bounds[-1] > crown_rows:
+            bounds.append(bounds[-1] // TIER_RATIO)
+        return cls([*bounds[:-1], crown_rows], min(1 + n_rows * n_trees // _MIN_BUNDLES, _MAX_BUNDLE_ROWS))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` column."""
-        if self.trunk.roots.size == 1:
-            return self.with_leaves(rows).drop("leaf_id")
-        return self._with_aggregates(rows, self._mean_of_first(self.trunk.roots.size).alias(PREDICTED))
+    @property
+    def crown_rows(self) -> int:
+        """The most rows of a node that one task finishes."""
+        return self.bounds[-1]
 
-    def with_leaves(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` and the ``leaf_id`` that it comes from, for a single tree."""
-        return self._with_aggregates(rows, F.max("value").alias(PREDICTED), F.max("leaf").alias("leaf_id"))
 
-    def with_staged_predictions(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-        """Add ``predictions``: for each size, the mean of that many of the first trees."""
-        return self._with_aggregates(rows, F.array(*map(self._mean_of_first, sizes)).alias("predictions"))
+def grove_of_tree() -> Column:
+    """The number of the group of trees that share bundles."""
+    return F.expr(f"int(tree div {TREES_PER_GROVE})")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the trees as Parquet to a folder that does not exist yet."""
-        layout = list(self.grid.features), list(self.grid.thresholds), self.bundle, self.label_range
-        small_table(spark, [layout], _LAYOUT_SCHEMA).write.parquet(f"{path}/layout")
-        self.trunk.save(spark, f"{path}/trunk")
-        self.crowns.write.parquet(f"{path}/crowns")
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "DeepTrees":
-        """Read what :meth:`save` wrote."""
-        features, thresholds, bundle, label_range = spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{path}/layout").first()
-        trunk, crowns = TreeEnsemble.load(spark, f"{path}/trunk"), spark.read.parquet(f"{path}/crowns")
-        grid = Grid(features, [np.array(own) for own in thresholds])
-        return cls(grid, trunk, np.array(bundle, np.int32), crowns, tuple(label_range))
+def address_stubs(trunk: DataFrame, tiers: Tiers) -> DataFrame:
+    """The children at which a subtree ends, having no more rows than their parent's ``bound``.
 
-    def _mean_of_first(self, n_trees: int) -> Column:
-        """Adds leaves as whole multiples of about the largest label's last bit, so that their order cannot matter."""
-        if n_trees == 1:
-            return F.max(F.when(F.col("tree") == 0, F.col("value")))
-        unit = float(np.ldexp(1.0, np.frexp(np.abs(self.label_range).max())[1] + n_trees.bit_length() - 63))
-        total = F.sum(F.when(F.col("tree") < n_trees, F.rint(F.col("value") / unit).cast("long")))
-        return F.least(F.greatest(total / n_trees * unit, F.lit(self.label_range[0])), F.lit(self.label_range[1]))
-
-    def _with_aggregates(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Add aggregates of each ``tree``, ``leaf`` and ``value`` that a row reaches. Equal bins travel only once."""
-        grid, spark = self.grid, rows.sparkSession
-
-        @F.arrow_udf("binary")
-        def cell_of(*columns: pa.Array) -> pa.Array:
-            return _as_cells(grid.bins(feature_matrix(columns)))
-
-        binned = rows.withColumn("_cell", cell_of(*(F.col(name).cast("double") for name in grid.features)))
-        cells = materialize(binned.select("_cell").repartition(shuffle_partitions(spark), "_cell").distinct(), "cells")
-        n_salts = 1 + cells.count() // _PREDICTIONS_PER_GROUP
-        route = partial(_route_cells, self.trunk, self.bundle, len(grid.features))
-        parcels = cells.mapInArrow(route, "bundle int, tree int, node binary, bins binary")
-        asking = parcels.withColumn("salt", F.pmod(F.hash("bins"), F.lit(n_salts)))
-        answering = self.crowns.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-        reached = _by(asking, "bundle", "salt").cogroup(_by(answering, "bundle", "salt")).applyInArrow(
-            _leaf_finder(self.trunk.value, self.bundle), "_cell binary, tree int, leaf long, value double"
-        )
-        return look_up(binned, reached.groupBy("_cell").agg(*aggregates), ["_cell"]).drop("_cell")
-
-
-def grow_deep(
-    spark: SparkSession, blocks: RDD, n_rows: int, grid: Grid, chains: Sequence[Chain], label_range: tuple[float, float]
-) -> DeepTrees:
-    """One tree per chain."""
-    recipe, crown_rows = chains[0].fit.recipe, min(n_rows / 4, MAX_CROWN_ROWS)
-    trunk, depth, open_rows = grow_trunk(blocks, len(grid.features), chains, small_node=crown_rows)
-    bundle_rows = min(_BUNDLE_ROWS, max(open_rows.sum() / 16, 1))
-    bundle = np.where(open_rows > 0, (open_rows.cumsum() - open_rows) // bundle_rows, _NO_CROWN).astype(np.int32)
-    schema = to_arrow_schema(StructType.fromDDL(_CROWN_SCHEMA))
-
-    def deal(block: Block) -> Iterator[tuple]:
-        bins = np.ascontiguousarray(block.bins.T)
-        for number, chain in enumerate(chains):
-            weight = training_weights([chain], 0, block.tag, block.fold)[0]
-            rows = np.flatnonzero(weight)
-            node = trunk.descend(np.full(rows.size, trunk.roots[number]), bins[rows])
-            for own, *packed in _parcels(bundle[node], node, bins[rows], block.targets[0, rows], weight[rows]):
-                if own != _NO_CROWN:
-                    yield own, number, block.number, *packed
-
-    def grow(parcels: pa.Table) -> pa.Table:
-        ordered, own = parcels.sort_by([("tree", "ascending"), ("block", "ascending")]), parcels["bundle"][0].as_py()
-        roots, (node, bins) = np.flatnonzero(bundle == own), _nodes_and_bins(ordered)
-        label, weight = _unpack(ordered["label"], float), _unpack(ordered["weight"], np.uint8)
-        trees = grow_trees(np.searchsorted(roots, node), bins, label, weight, recipe.depth_limit - depth[roots], recipe)
-        return pa.Table.from_pylist([{"bundle": own, **trees.as_record()}], schema)
-
-    dealt = spark.createDataFrame(
-        blocks.flatMap(deal), "bundle int, tree int, block int, node binary, bins binary, label binary, weight binary"
+    Each gets the ``bundle`` in which its own subtree will lie, and its ``root`` there. Crowns are bundled in the order
+    of their mean labels, so those in a bundle tend to have the same rows. A piece of the trunk is a bundle by itself.
+    """
+    children = trunk.select(*NODE, "head", "bound", F.posexplode("children").alias("side", "child"))
+    stubs = children.where(F.col("child.n_rows") <= F.col("bound")).select(
+        "tree",
+        F.concat("path", F.lit(list(SIDES))[F.col("side")]).alias("path"),
+        "head",
+        "child.*",
+        grove_of_tree().alias("grove"),
+        (F.col("child.n_rows") <= tiers.crown_rows).alias("is_crown"),
     )
-    crowns = _by(dealt, "bundle").applyInArrow(grow, _CROWN_SCHEMA)
-    return DeepTrees(grid, trunk, bundle, materialize(crowns, "crowns"), label_range)
+    size = F.when(F.col("is_crown"), F.col("n_rows")).otherwise(tiers.bundle_rows)
+    shelf, order = ("grove", "is_crown"), ("mean", *NODE)
+    serial = F.floor((F.sum(size).over(Window.partitionBy(*shelf).orderBy(*order)) - size) / tiers.bundle_rows)
+    prefix = 1 + 2 * F.col("grove") + F.col("is_crown").cast("long")
+    bundled = stubs.withColumn("bundle", F.shiftleft(F.shiftleft(prefix, _SERIAL_BITS) + serial, NODE_BITS))
+    root = F.row_number().over(Window.partitionBy(*shelf, "bundle").orderBy(*order)) - 1
+    return materialize(bundled.withColumn("root", root), "stubs")
 
 
-def some_trees(model: DeepTrees, trees: Sequence[int]) -> DeepTrees:
-    """The model made of the trees with these consecutive numbers."""
-    used = replace(model.trunk, value=model.bundle).only(trees).value
-    used = used[used != _NO_CROWN].tolist() or [_NO_CROWN]
-    crowns = model.crowns.where(F.col("bundle").between(min(used), max(used)))
-    return replace(model, trunk=replace(model.trunk, roots=model.trunk.roots[trees]), crowns=crowns)
+def store_trees(
+    trunk: DataFrame, stubs: DataFrame, crowns: DataFrame, on_values: Callable[[TreeEnsemble], TreeEnsemble]
+) -> tuple[dict[int, Bundle], DataFrame]:
+    """The top of each tree that has rows, and a table of the trunk's other subtrees together with the crowns.
 
+    ``on_values`` turns the trunk's thresholds into those that feature values are compared with.
+    """
+    ddl = f"tree int, {BUNDLE_SCHEMA}"
+    schema = arrow_schema(ddl)
+
+    def build(nodes: pa.Table) -> pa.Table:
+        trees, link = _subtree(nodes)
+        return pa.Table.from_pylist([nodes[:1].to_pylist()[0] | Bundle(on_values(trees), link).as_record()], schema)
+
+    def subtrees(nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("grove", grove_of_tree()).groupBy("tree", "head").applyInArrow(build, ddl)
 
-def _by(rows: DataFrame, *keys: str):
-    """Groups that are slow for their size, spread over several tasks per core."""
-    spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), 2 * cores(spark)), *keys).groupBy(*keys)
+    links = stubs.select(*NODE, "head", (F.col("bundle") + F.col("root")).alias("link"))
+    nodes = trunk.drop("children").unionByName(links, allowMissingColumns=True)
+    heads = stubs.where(~F.col("is_crown")).selectExpr("tree", "path AS head", "bundle")
+    bundles = crowns.unionByName(subtrees(nodes.join(heads, ["tree", "head"])).drop("tree"))
+    tops = subtrees(nodes.where(F.col("head") == ROOT)).toArrow().to_pylist()
+    return {top["tree"]: Bundle.from_record(top) for top in tops}, materialize(bundles, "bundles", bulky=True)
 
 
-def _parcels(bundle: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
-    """For each bundle, its rows' nodes and other columns as bytes."""
-    order = np.argsort(bundle, kind="stable")
-    for rows in np.split(order, run_starts(bundle[order]))[1:]:
-        yield int(bundle[rows[0]]), node[rows].astype(np.int32).tobytes(), *(own[rows].tobytes() for own in columns)
+@dataclass(frozen=True)
+class DeepTrees:
+    """Averaged trees. From the ``top``, a row passes through at most ``n_hops`` of the ``bundles`` in each tree.
 
+    Predicting is a lazy plan without state, so it takes a stream as well as a table.
+    """
 
-def _unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), dtype)
+    features: Sequence[str]
+    top: Bundle
+    bundles: DataFrame
+    n_hops: int
+    label_range: Sequence[float]
 
+    @property
+    def n_trees(self) -> int:
+        """How many trees are averaged."""
+        return self.top.trees.roots.size
 
-def _nodes_and_bins(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    node = _unpack(parcels["node"], np.int32)
-    return node, _unpack(parcels["bins"], BIN).reshape(node.size, -1)
+    def only(self, trees: range) -> "DeepTrees":
+        """The model made of these trees of a newly grown one."""
+        groves = F.col("grove").between(trees[0] // TREES_PER_GROVE, trees[-1] // TREES_PER_GROVE)
+        top = self.top._replace(trees=replace(self.top.trees, roots=self.top.trees.roots[trees]))
+        return replace(self, top=top, bundles=self.bundles.where(groves))
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted`` column."""
+        if self.n_trees == 1:
+            return self._read_one_tree(rows, f"{PREDICTED} double")
+        return self._read_means(rows, [self.n_trees], f"{PREDICTED} double", lambda means: pa.array(means[:, 0]))
 
-def _as_cells(bins: np.ndarray) -> pa.Array:
-    fixed = pa.binary(bins.shape[1] * bins.itemsize)
-    return pa.Array.from_buffers(fixed, len(bins), [None, pa.py_buffer(bins.tobytes())]).cast(pa.binary())
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` and the ``leaf_id`` that it comes from, for a single tree."""
+        return self._read_one_tree(rows, f"{PREDICTED} double", "leaf_id long")
 
+    def with_staged_predictions(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """Add ``predictions``: for each size, the mean of that many of the first trees."""
 
-def _route_cells(
-    trunk: TreeEnsemble, bundle: np.ndarray, n_features: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"bundle": pa.int32(), "tree": pa.int32(), "node": pa.binary(), "bins": pa.binary()})
-    for batch in batches:
-        bins = _unpack(batch["_cell"], BIN).reshape(-1, n_features)
-        for tree, root in enumerate(trunk.roots):
-            node = trunk.descend(np.full(len(bins), root), bins)
-            bundles, nodes, cells = zip(*_parcels(bundle[node], node, bins))
-            yield pa.record_batch([bundles, [tree] * len(bundles), nodes, cells], schema=schema)
+        def as_lists(means: np.ndarray) -> pa.Array:
+            return pa.FixedSizeListArray.from_arrays(means.ravel(), len(sizes))
 
+        return self._read_means(rows, sizes, "predictions array<double>", as_lists)
 
-def _leaf_finder(trunk_values: np.ndarray, bundle: np.ndarray):
-    schema = pa.schema({"_cell": pa.binary(), "tree": pa.int32(), "leaf": pa.int64(), "value": pa.float64()})
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees as Parquet to a folder that does not exist yet."""
+        top = [(None, None, *self.top.as_record().values())]
+        small_table(spark, top, BUNDLE_SCHEMA).write.parquet(f"{path}/top")
+        write_table(self.bundles, f"{path}/bundles", bulky=True)
+        layout = {"features": list(self.features), "n_hops": self.n_hops, "label_range": list(self.label_range)}
+        Location(spark, f"{path}/layout.json").write_json(layout)
 
-    def find(parcels: pa.Table, stored: pa.Table) -> pa.Table:
-        if not parcels.num_rows:
-            return schema.empty_table()
-        own, (leaf, bins) = parcels["bundle"][0].as_py(), _nodes_and_bins(parcels)
-        values = trunk_values
-        if own != _NO_CROWN:
-            (crowns,) = TreeEnsemble.from_table(stored)
-            leaf, values = crowns.descend(np.searchsorted(np.flatnonzero(bundle == own), leaf), bins), crowns.value
-        tree = parcels["tree"].to_numpy().repeat([len(nodes) // 4 for nodes in parcels["node"].to_pylist()])
-        return pa.table([_as_cells(bins), tree, leaf + (np.int64(own + 1) << 32), values[leaf]], schema=schema)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DeepTrees":
+        """Read what :meth:`save` wrote."""
+        top, bundles = (spark.read.schema(BUNDLE_SCHEMA).parquet(f"{path}/{name}") for name in ("top", "bundles"))
+        layout = Location(spark, f"{path}/layout.json").read_json()
+        return cls(top=Bundle.from_record(top.toArrow().to_pylist()[0]), bundles=bundles, **layout)
+
+    def _read_one_tree(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """With one tree nothing is added up, so a value can travel as its bits."""
+        width, label_range = len(columns), self.label_range
+        reading = Reading(
+            class_of_tree=np.zeros(1, int),
+            width=width,
+            measure=lambda value, leaf: np.column_stack([np.clip(value, *label_range).view(np.int64), leaf][:width]),
+            finish=lambda sums: [pa.array(own) for own in (sums[:, 0, 0].view(float), *sums[:, 0, 1:].T)],
+            ddl=", ".join(columns),
+        )
+        return route(rows, self.features, self.top, self.bundles, self.n_hops, reading)
 
-    return find
+    def _read_means(
+        self, rows: DataFrame, sizes: Sequence[int], ddl: str, as_column: Callable[[np.ndarray], pa.Array]
+    ) -> DataFrame:
+        """Adds leaves as whole multiples of about the largest label's last bit, so that their order cannot matter."""
+        ascending, label_range = np.unique(sizes), self.label_range
+        unit = np.ldexp(1.0, np.frexp(np.abs(label_range).max())[1] + int(ascending[-1]).bit_length() - 63)
+
+        def finish(sums: np.ndarray) -> list[pa.Array]:
+            means = sums[:, :, 0].cumsum(axis=1) / ascending * unit
+            return [as_column(np.clip(means[:, np.searchsorted(ascending, sizes)], *label_range))]
+
+        reading = Reading(
+            class_of_tree=np.searchsorted(ascending, np.arange(ascending[-1]), "right"),
+            width=1,
+            measure=lambda value, leaf: np.rint(value / unit).astype(np.int64)[:, None],
+            finish=finish,
+            ddl=ddl,
+        )
+        return route(rows, self.features, self.top, self.bundles, self.n_hops, reading)
+
+
+def _subtree(nodes: pa.Table) -> Bundle:
+    """One head's nodes as arrays. In the order of depth and path, the children follow in the order of their parents."""
+    by_level = nodes.append_column("depth", pc.binary_length(nodes["path"]))
+    ordered = by_level.sort_by([("depth", "ascending"), ("path", "ascending")])
+    fills = {"feature": 0, "threshold": np.inf, "value": 0.0, "link": 0}
+    feature, threshold, value, link = (ordered[name].fill_null(fill).to_numpy() for name, fill in fills.items())
+    is_split = np.isfinite(threshold)
+    left = np.where(is_split, 2 * is_split.cumsum() - 1, np.arange(nodes.num_rows)).astype(np.int32)
+    return Bundle(TreeEnsemble([], None, np.zeros(1, np.int32), feature, threshold, left, value), link)

@@ -76,6 +76,17 @@ class TreeEnsemble:
             node = np.add(left, flat[row_start + self.feature[node]] >= self.threshold[node], dtype=np.intp)
         return node
 
+    def leaves_from(self, start: np.ndarray, line: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """The leaf that each of these lines of the matrix reaches from its ``start``, in trees of uneven depth."""
+        leaf, moving, node = start.astype(np.intp), np.arange(start.size), start
+        line_start, flat = line * matrix.shape[1], matrix.ravel()
+        while moving.size:
+            child = self.left[node] + (flat[line_start + self.feature[node]] >= self.threshold[node])
+            moved = np.flatnonzero(child != node)
+            moving, line_start, node = moving[moved], line_start[moved], child[moved].astype(np.intp)
+            leaf[moving] = node
+        return leaf
+
     def predict(self, matrix: np.ndarray, sizes: Sequence[int] | None = None) -> np.ndarray:
         """One line of predictions per size, using that many of the first trees; by default one line using all."""
         sizes = np.array([self.roots.size] if sizes is None else sizes)

@@ -1,31 +1,29 @@
 """Fitting tree models to a table of any size, from its real rows, which stay on the executors."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 from threading import Lock
 
 import numpy as np
-from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions import metrics
 from barlytics.models.base import FitError
 from barlytics.models.trees.binning import Grid
-from barlytics.models.trees.blocks import make_blocks, over_blocks
-from barlytics.models.trees.boosting import Boosting
-from barlytics.models.trees.deep import DeepTrees, grow_deep, some_trees
+from barlytics.models.trees.blocks import Blocks
+from barlytics.models.trees.boosting import boost, max_chains_in_step
+from barlytics.models.trees.crowns import grow_deep
+from barlytics.models.trees.deep import DeepTrees
 from barlytics.models.trees.ensemble import TreeEnsemble
+from barlytics.models.trees.exact import ExactTree
 from barlytics.models.trees.growth import finish_model
 from barlytics.models.trees.recipe import NO_FOLD, Chain, Fit, TreeRecipe, group_by_largest, in_step
 from barlytics.operators.numbering import number_in_order
 from barlytics.schema import FOLD, LABEL, PREDICTED
 from barlytics.session import map_concurrently, small_table
 
-# Every boosted chain keeps a residual for each row of a block.
-_MAX_CHAINS_IN_STEP = 128
-
 
 class PooledTrees:
     """Fits and cross-validates tree recipes on one training table, which is prepared once for all of them.
@@ -46,7 +44,8 @@ class PooledTrees:
         by_fold = self._rows.groupBy(FOLD).agg(*(of(F.col(LABEL)).alias(name) for name, of in figures.items()))
         self._folds = {own[FOLD]: own for own in sorted(by_fold.collect())}
         self._label_range = min(own.low for own in self._folds.values()), max(own.high for own in self._folds.values())
-        self._binned: dict[int, tuple[Grid, RDD]] = {}
+        self._means = self._means_outside_folds()
+        self._binned: dict[int, Blocks] = {}
         self._boosted: dict[TreeRecipe, TreeEnsemble] = {}
         self._lock = Lock()
 
@@ -76,13 +75,14 @@ class PooledTrees:
         groups, scored = group_by_largest(recipes), {}
         sizes = {recipe.n_trees for recipe in recipes if folds}
         fits = [Fit(largest, fold) for largest in groups for fold in (NO_FOLD, *folds)]
-        for chains in in_step(fits, _MAX_CHAINS_IN_STEP):
-            grid, blocks = self._blocks(chains[0].fit.recipe)
-            means = self._training_means(blocks, [chain.fit.held_out for chain in chains])
-            trees, errors = Boosting(len(self._features), chains, means, sizes).run(self._spark, blocks)
+        room = min((max_chains_in_step(self._blocks(largest)) for largest in groups), default=1)
+        for chains in in_step(fits, room):
+            blocks = self._blocks(chains[0].fit.recipe)
+            means = np.array([self._means[chain.fit.held_out] for chain in chains])
+            trees, errors = boost(blocks, chains, means, sizes)
             for number, ((largest, fold), _) in enumerate(chains):
                 if fold == NO_FOLD:
-                    model = finish_model(grid.unbinned(trees[number]), largest, means[number], self._label_range)
+                    model = finish_model(blocks.grid.unbinned(trees[number]), largest, means[number], self._label_range)
                     self._boosted |= dict.fromkeys(groups[largest], model)
                 else:
                     scored |= {Fit(recipe, fold): errors[recipe.n_trees][number] for recipe in groups[largest]}
@@ -92,14 +92,14 @@ class PooledTrees:
         return {fit: score for fit, (score,) in zip(scored, scores, strict=True)}
 
     def _grow_deep(self, recipe: TreeRecipe, folds: Sequence[int]) -> list[DeepTrees]:
-        grid, blocks = self._blocks(recipe)
+        """One model per held-out fold. On bins, all of them grow in the same passes."""
+        if recipe.n_bins is None:
+            parts = (self._rows.where(F.col(FOLD) != fold) for fold in folds)
+            return [ExactTree.grow(rows, self._features, recipe.depth_limit).model() for rows in parts]
         chains = [Chain(Fit(recipe, fold), tree) for fold in folds for tree in range(recipe.n_trees)]
-        grown = grow_deep(self._spark, blocks, self._n_rows, grid, chains, self._label_range)
-        models = [some_trees(grown, own) for own in np.split(np.arange(len(chains)), len(folds))]
-        return [
-            replace(model, trunk=finish_model(model.trunk, recipe, mean, self._label_range))
-            for model, mean in zip(models, self._training_means(blocks, folds), strict=True)
-        ]
+        means = [self._means[chain.fit.held_out] for chain in chains]
+        grown = grow_deep(self._blocks(recipe), chains, means, self._label_range)
+        return [grown.only(range(first, first + recipe.n_trees)) for first in range(0, len(chains), recipe.n_trees)]
 
     def _score_deep(
         self, largest: TreeRecipe, recipes: Sequence[TreeRecipe], folds: Sequence[int]
@@ -114,16 +114,20 @@ class PooledTrees:
         scores = pairs.groupBy("n", FOLD).agg(metrics.r2_score(F.col(LABEL), F.col(PREDICTED))).collect()
         return {Fit(recipes[number], fold): score for number, fold, score in scores}
 
-    def _training_means(self, blocks: RDD, held_out: Sequence[int]) -> np.ndarray:
-        """The mean label outside each of these folds. It is summed over the blocks, whose order is fixed."""
-        outside = np.array(held_out)[:, None]
-        totals = over_blocks(blocks, lambda block: np.where(block.fold != outside, block.targets, 0).sum(axis=1))
-        counts = [self._n_rows - (self._folds[fold].n_rows if fold in self._folds else 0) for fold in held_out]
-        return np.clip(totals / counts, *self._label_range)
-
-    def _blocks(self, recipe: TreeRecipe) -> tuple[Grid, RDD]:
+    def _means_outside_folds(self) -> dict[int, float]:
+        """The mean label outside each fold. Labels are added as whole numbers, so that their order cannot matter."""
+        unit = math.ldexp(1.0, math.frexp(max(map(abs, self._label_range)))[1] - 62)
+        whole = F.rint(F.col(LABEL) / unit).cast("long").cast("decimal(38, 0)")
+        sums, means = dict(self._rows.groupBy(FOLD).agg(F.sum(whole)).collect()), {}
+        for held_out in (NO_FOLD, *sums):
+            if others := sums.keys() - {held_out}:
+                mean = sum(int(sums[fold]) for fold in others) / sum(self._folds[fold].n_rows for fold in others)
+                means[held_out] = float(np.clip(mean * unit, *self._label_range))
+        return means
+
+    def _blocks(self, recipe: TreeRecipe) -> Blocks:
         with self._lock:
             if recipe.n_bins not in self._binned:
                 grid = Grid.propose(self._rows, self._features, recipe.n_bins)
-                self._binned[recipe.n_bins] = grid, make_blocks(self._rows, self._n_rows, grid, self._block_rows)
+                self._binned[recipe.n_bins] = Blocks.store(self._rows, self._n_rows, grid, self._block_rows)
             return self._binned[recipe.n_bins]

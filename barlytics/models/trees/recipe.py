@@ -25,7 +25,8 @@ class TreeRecipe:
     a random share of the rows, and ``bootstrap`` a sample with replacement. ``l2`` is added to every leaf's row
     count, which damps small leaves (Chen and Guestrin 2016). ``max_depth=None`` grows a tree until no split helps.
 
-    A pooled fit cuts every feature into ``n_bins`` bins at most. A fit per symbol may cut between any two values.
+    A pooled fit cuts every feature into ``n_bins`` bins at most. With ``n_bins=None``, which a single squared-error
+    tree allows, it may cut between any two values, as every fit per symbol does.
     """
 
     criterion: str = SQUARED_ERROR
@@ -36,15 +37,17 @@ class TreeRecipe:
     bootstrap: bool = False
     l2: float = 0.0
     seed: int = 42
-    n_bins: int = 1024
+    n_bins: int | None = 1024
 
     def __post_init__(self) -> None:
         if self.criterion not in CRITERIA:
             raise ValueError(f"criterion must be one of {', '.join(CRITERIA)}, not {self.criterion!r}")
         if self.n_trees < 1 or not 0 < self.subsample <= 1:
             raise ValueError("n_trees must be at least 1, and subsample above 0 and at most 1")
-        if self.depth_limit < 1 or not 2 <= self.n_bins < 2**16:
+        if self.depth_limit < 1 or not (self.n_bins is None or 2 <= self.n_bins < 2**16):
             raise ValueError("max_depth must be at least 1, and n_bins from 2 to 65,535")
+        if self.n_bins is None and not (self.is_plain_tree and self.criterion in (SQUARED_ERROR, FRIEDMAN_MSE)):
+            raise ValueError("Only a single squared-error tree on all rows can do without bins")
         if self.criterion in (ABSOLUTE_ERROR, POISSON) and not self.is_plain_tree:
             raise ValueError(f"The {self.criterion} criterion grows single trees on all rows only")
 

@@ -1,5 +1,6 @@
 """Choosing each node's best split from a histogram, for many nodes at once."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +20,9 @@ class Histogram(NamedTuple):
     total: np.ndarray
 
     @classmethod
-    def of(cls, shape: tuple[int, int, int], key: np.ndarray, count: np.ndarray, total: np.ndarray) -> "Histogram":
-        """Add up entries in any order. The shape is the number of nodes, features and bins."""
-        if np.prod(shape) > 8 * key.size:
+    def of(cls, shape: tuple[int, ...], key: np.ndarray, count: np.ndarray | None, total: np.ndarray) -> "Histogram":
+        """Add up entries in any order, by default once each. The shape is the number of nodes, features and bins."""
+        if math.prod(shape) > 8 * key.size:
             cells, slot = np.unique(key, return_inverse=True)
             return cls(shape, cells, np.bincount(slot, count), np.bincount(slot, total))
         counts = np.bincount(key, count)

@@ -1,199 +1,162 @@
-"""Splitting nodes whose rows are spread over the cluster, for many trees in step.
+"""Splitting the large nodes of many trees in step, with one pass over the rows per level.
 
-A node is a box of bins. One pass sums the weighted rows of all open nodes by node, feature and bin. Only those sums
-leave the executors, and a pass takes no more nodes than keep them below ``MAX_CELLS_PER_PASS``.
+The index from rows to nodes is a table of parts, each naming one node's rows in one block. A pass divides every part by
+its node's split and tallies the children. The splits are chosen on the executors and stay in tables, so nothing limits
+the number of nodes.
+
+Parts would dwindle as nodes multiply. So the trunk grows in tiers, and at the end of each, the nodes that are still
+large get blocks of their own. Such a node is the ``head`` of all that the next tier grows from it.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from barlytics.models.base import FitError
-from barlytics.models.trees.binning import BIN
-from barlytics.models.trees.blocks import Block, over_blocks
-from barlytics.models.trees.ensemble import TreeEnsemble
-from barlytics.models.trees.growth import NO_SPLITS, assemble
+from barlytics.models.trees import tallies
+from barlytics.models.trees.blocks import BLOCK_SCHEMA, PLACE, Block, Blocks
+from barlytics.models.trees.deep import NODE, ROOT, SIDES, Tiers, grove_of_tree
 from barlytics.models.trees.recipe import ABSOLUTE_ERROR, Chain
+from barlytics.models.trees.routing import TREES_PER_GROVE
 from barlytics.models.trees.sampling import training_weights
-from barlytics.models.trees.splits import Histogram, Splits, best_splits, sides_of_cuts, sums_of_smallest
-
-MAX_CELLS_PER_PASS = 1 << 21
-# Trunks are sent to every task. A fit that would need more nodes is refused, not cut short.
-MAX_TRUNK_NODES = 1 << 22
+from barlytics.session import arrow_schema, slow_groups
+from barlytics.sources.scratch import materialize, materialize_and_count
 
-_RANGES_PER_SEARCH = 8
+# Only the parts of nodes that the current tier goes on splitting have a tally.
+_PART_SCHEMA = "tree int, path string, head string, block int, n_rows long, places binary, tally binary, halves binary"
 
 
 class Trunk(NamedTuple):
-    """The trees so far. For each node, its ``depth``, and the ``open_rows`` of a leaf that may still be split."""
-
-    trees: TreeEnsemble
-    depth: np.ndarray
-    open_rows: np.ndarray
-
-
-class _Nodes(NamedTuple):
-    """Nodes of the chains' trees at one stage. Each holds the rows whose bins are from ``low`` and below ``high``."""
+    """The large ``nodes``, and the ``parts`` of the small ones below them, which refer to ``blocks``."""
+
+    nodes: DataFrame
+    parts: DataFrame
+    blocks: DataFrame
+
+
+def grow_trunk(blocks: Blocks, chains: Sequence[Chain], tiers: Tiers) -> Trunk:
+    """Grow one tree per chain, until no open node has more than ``tiers.crown_rows`` rows."""
+    groves = F.explode(F.sequence(F.lit(0), F.lit((len(chains) - 1) // TREES_PER_GROVE))).alias("source")
+    sources = [blocks.table.select(groves, "*").withColumn("source", F.col("source").cast("string"))]
+    levels, small_parts = [], []
+    for bound in tiers.bounds:
+        nodes, left_over = _grow_tier(sources[-1], _Steps(chains, bound), blocks.n_blocks, len(blocks.grid.features))
+        levels.append(nodes.withColumn("bound", F.lit(bound)))
+        small_parts.append(left_over.where(F.col("n_rows") <= tiers.crown_rows))
+        heads = left_over.where(F.col("n_rows") > tiers.crown_rows)
+        if bound == tiers.crown_rows or heads.isEmpty():
+            break
+        sources.append(_own_blocks(heads, sources[-1], blocks.block_rows))
+    return Trunk(*(reduce(DataFrame.union, tables) for tables in (levels, small_parts, sources)))
+
+
+def over_parts(
+    parts: DataFrame, blocks: DataFrame, compute: Callable[[Block, list[dict]], Iterable[dict]], ddl: str
+) -> DataFrame:
+    """The records that ``compute`` makes of each block and the parts in it, for one grove of trees at a time."""
+    schema = arrow_schema(ddl)
+
+    def apply(own_parts: pa.Table, block: pa.Table) -> pa.Table:
+        records = [part | {"places": np.frombuffer(part["places"], PLACE)} for part in own_parts.to_pylist()]
+        return pa.Table.from_pylist(list(compute(Block.from_record(block.to_pylist()[0]), records)), schema)
+
+    by_block = slow_groups(parts.withColumn("source", _source("head")), "source", "block")
+    return by_block.cogroup(slow_groups(blocks, "source", "block")).applyInArrow(apply, ddl)
+
+
+def _source(head: str) -> Column:
+    """Names the blocks below a head. The first blocks are shared by a grove, and later ones belong to one node."""
+    return F.when(F.col(head) == ROOT, grove_of_tree().cast("string")).otherwise(F.concat_ws("/", "tree", head))
+
+
+def _grow_tier(blocks: DataFrame, steps: "_Steps", max_blocks: int, n_features: int) -> tuple[DataFrame, DataFrame]:
+    """Split every head, and then every open node. Gives these nodes, and the parts of the children that are left."""
+    recipe, is_open = steps.chains[0].fit.recipe, F.col("n_rows").isNull() | (F.col("n_rows") > steps.bound)
+    schema = arrow_schema(_PART_SCHEMA)
+
+    def plant(block: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(steps.plant(block.to_pylist()[0])), schema)
+
+    parts = materialize(slow_groups(blocks, "source", "block").applyInArrow(plant, _PART_SCHEMA), "parts", bulky=True)
+    levels, left_over, n_open = [], [], 1
+    while n_open:
+        parts = judged = parts.where(is_open)
+        if recipe.criterion == ABSOLUTE_ERROR:
+            judged = over_parts(tallies.with_context(parts, max_blocks), blocks, steps.halve, _PART_SCHEMA)
+        levels.append(materialize(tallies.choose_splits(judged, max_blocks, n_features, recipe), "nodes"))
+        splits = levels[-1].dropna(subset="feature").select(*NODE, "feature", "threshold", "children")
+        divided = over_parts(parts.drop("tally").join(splits, list(NODE)), blocks, steps.divide, _PART_SCHEMA)
+        parts, n_open = materialize_and_count(divided, "parts", is_open, bulky=True)
+        left_over.append(parts.where(~is_open).drop("tally", "halves"))
+    return reduce(DataFrame.union, levels), reduce(DataFrame.union, left_over)
+
+
+@dataclass(frozen=True)
+class _Steps:
+    """What tasks do to the parts in a block. A node stays open while it has more than ``bound`` rows."""
 
     chains: Sequence[Chain]
-    stage: int
-    chain: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-
-def grow_trunk(
-    blocks: RDD | Block, n_features: int, chains: Sequence[Chain], stage: int = 0, small_node: float = 1
-) -> Trunk:
-    """Grow one tree per chain, and leave open those nodes that have no more than ``small_node`` rows."""
-    recipe, corner = chains[0].fit.recipe, np.zeros((len(chains), n_features), BIN)
-    nodes = _Nodes(chains, stage, np.arange(len(chains)), corner, corner + recipe.n_bins)
-    count, total = np.full(len(chains), np.inf), np.zeros(len(chains))
-    # The search for medians counts both sides of every cut in each of its ranges.
-    sums_per_bin = 2 * _RANGES_PER_SEARCH if recipe.criterion == ABSOLUTE_ERROR else 1
-    levels, open_rows = [], []
-    while nodes.chain.size:
-        may_split = len(levels) < recipe.depth_limit
-        large, found = np.flatnonzero(may_split & (count > small_node)), [NO_SPLITS]
-        open_rows.append(np.where(may_split & (count <= small_node), count, 0))
-        for some in _batches(large, MAX_CELLS_PER_PASS // (n_features * recipe.n_bins * sums_per_bin)):
-            count[some], total[some], splits = _best_splits(blocks, _only(nodes, some))
-            found.append(splits._replace(node=some[splits.node]))
-        splits = Splits(*map(np.concatenate, zip(*found)))
-
-        value = total / np.where(count > 0, count + recipe.l2, np.nan)
-        leaves = np.setdiff1d(np.flatnonzero(open_rows[-1] < count), splits.node)
-        if recipe.criterion == ABSOLUTE_ERROR and leaves.size:
-            value[leaves] = _medians(blocks, _only(nodes, leaves), count[leaves])
-        levels.append((value, splits))
-        if sum(own.size for own in open_rows) + 2 * splits.node.size > MAX_TRUNK_NODES:
-            raise FitError(f"{len(chains)} trees this deep are too large for this table; lower max_depth")
-
-        nodes, lefts = _only(nodes, splits.node.repeat(2)), 2 * np.arange(splits.node.size)
-        nodes.high[lefts, splits.feature] = nodes.low[lefts + 1, splits.feature] = splits.cut
-        count = np.column_stack([splits.left_count, count[splits.node] - splits.left_count]).ravel()
-        total = np.column_stack([splits.left_total, total[splits.node] - splits.left_total]).ravel()
-    depth = np.repeat(np.arange(len(levels)), [own.size for own in open_rows])
-    return Trunk(assemble(levels), depth, np.concatenate(open_rows))
-
-
-def _only(nodes: _Nodes, chosen: np.ndarray) -> _Nodes:
-    return nodes._replace(chain=nodes.chain[chosen], low=nodes.low[chosen], high=nodes.high[chosen])
-
-
-def _batches(values: np.ndarray, size: int) -> list[np.ndarray]:
-    return np.array_split(values, math.ceil(values.size / max(size, 1))) if values.size else []
-
-
-def _best_splits(blocks: RDD | Block, nodes: _Nodes) -> tuple[np.ndarray, np.ndarray, Splits]:
-    """Each node's weighted count and total, and the splits."""
-    recipe = nodes.chains[0].fit.recipe
-    n_nodes, n_features, n_bins = shape = (*nodes.low.shape, recipe.n_bins)
-    histogram = Histogram(shape, *over_blocks(blocks, partial(_tally, nodes), _add_tallies))
-    halves = _lower_halves(blocks, nodes, histogram) if recipe.criterion == ABSOLUTE_ERROR else None
-    node, cell = np.divmod(histogram.key, n_features * n_bins)
-    once = np.flatnonzero(cell < n_bins)
-    count, total = (np.bincount(node[once], sums[once], n_nodes) for sums in (histogram.count, histogram.total))
-    return count, total, best_splits(histogram, recipe, halves)
-
-
-def _members(nodes: _Nodes, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each node that reaches into the block: its number, and the bins, weights and targets of its rows there."""
-    meets = (nodes.low <= block.bins.max(axis=1)) & (nodes.high > block.bins.min(axis=1))
-    present = np.flatnonzero(meets.all(axis=1))
-    if not present.size:
-        return
-    used, lines = np.unique(nodes.chain[present], return_inverse=True)
-    weights = training_weights([nodes.chains[own] for own in used], nodes.stage, block.tag, block.fold)
-    targets, is_drawn = np.broadcast_to(block.targets, (len(nodes.chains), block.tag.size)), weights > 0
-    low, width = nodes.low[..., None], (nodes.high - nodes.low)[..., None]
-    for node, line in zip(present.tolist(), lines.tolist()):
-        # Bins are unsigned, so those below the box wrap around to beyond its width.
-        rows = ((block.bins - low[node] < width[node]).all(axis=0) & is_drawn[line]).nonzero()[0]
-        yield node, block.bins.take(rows, axis=1), weights[line].take(rows), targets[used[line]].take(rows)
-
-
-def _tally(nodes: _Nodes, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n_features, n_bins = len(block.bins), nodes.chains[0].fit.recipe.n_bins
-    first_cells, parts = np.arange(n_features)[:, None] * n_bins, [(np.empty(0, int), np.empty(0), np.empty(0))]
-    for node, bins, weight, target in _members(nodes, block):
-        cells = (bins + first_cells).ravel()
-        count, total = (np.bincount(cells, np.concatenate([own] * n_features)) for own in (weight, weight * target))
-        occupied = count.nonzero()[0]
-        parts.append((node * n_features * n_bins + occupied, count[occupied], total[occupied]))
-    key, count, total = map(np.concatenate, zip(*parts))
-    return key.astype(np.int32), count.astype(np.int32), total
-
-
-def _add_tallies(parts: Sequence[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    key, count, total = map(np.concatenate, zip(*parts))
-    counts = np.bincount(key, count)
-    occupied = np.flatnonzero(counts > 0)
-    return occupied, counts[occupied], np.bincount(key, total)[occupied]
-
-
-def _lower_halves(blocks: RDD, nodes: _Nodes, histogram: Histogram) -> np.ndarray:
-    """On either side of every cut, the exact sum of the smaller half of the labels."""
-    (_, n_features, n_bins), cells = histogram.shape, histogram.key
-
-    def sides(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        keys, labels = [np.empty(0, int)], [np.empty(0)]
-        for node, bins, _, label in _members(nodes, block):
-            keys.append((bins + (node * n_features + np.arange(n_features)[:, None]) * n_bins).ravel())
-            labels.append(np.tile(label, n_features))
-        order = np.argsort(key := np.concatenate(keys), kind="stable")
-        return np.concatenate(labels)[order], *sides_of_cuts(key[order], cells, n_bins)
-
-    def sizes(block: Block) -> np.ndarray:
-        _, start, stop = sides(block)
-        return stop - start
-
-    def share(block: Block) -> np.ndarray:
-        labels, start, stop = sides(block)
-        wanted = np.select([block.number < last_block, block.number == last_block], [stop - start, remaining])
-        return sums_of_smallest(labels, start, stop, wanted)
-
-    before_start, before_stop = np.r_[0, histogram.count.cumsum()][np.array(sides_of_cuts(cells, cells, n_bins))]
-    last_block, remaining = _find_ranks(blocks, sizes, (before_stop - before_start) / 2)
-    return over_blocks(blocks, share)
-
-
-def _medians(blocks: RDD, nodes: _Nodes, counts: np.ndarray) -> np.ndarray:
-    def sizes(block: Block) -> np.ndarray:
-        found = np.zeros((counts.size, 2))
-        for node, _, _, label in _members(nodes, block):
-            found[node] = label.size
-        return found
-
-    def middle_labels(block: Block) -> np.ndarray:
-        found = np.zeros((counts.size, 2))
-        for node, _, _, label in _members(nodes, block):
-            here = home[node] == block.number
-            found[node, here] = label[rank[node, here].astype(int) - 1]
-        return found
-
-    home, rank = _find_ranks(blocks, sizes, np.column_stack([(counts + 1) // 2, counts // 2 + 1]))
-    return over_blocks(blocks, middle_labels).mean(axis=1)
-
-
-def _find_ranks(blocks: RDD, sizes: Callable[[Block], np.ndarray], ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sets of rows with these ``sizes`` per block, the block that holds each one's rank, and the rank within it.
-
-    Blocks ascend by label, so this is a search over block numbers that every pass narrows by a fixed factor.
-    """
-
-    def sizes_by_range(first: np.ndarray, width: int, block: Block) -> np.ndarray:
-        return sizes(block)[..., None] * ((block.number - first[..., None]) // width == np.arange(_RANGES_PER_SEARCH))
-
-    first, widths = np.zeros(ranks.shape, int), [1]
-    while widths[-1] * _RANGES_PER_SEARCH < blocks.getNumPartitions():
-        widths.append(widths[-1] * _RANGES_PER_SEARCH)
-    for width in reversed(widths):
-        counts = over_blocks(blocks, partial(sizes_by_range, first, width))
-        is_before = counts.cumsum(axis=-1) < ranks[..., None]
-        first, ranks = first + width * is_before.sum(axis=-1), ranks - (counts * is_before).sum(axis=-1)
-    return first, ranks
+    bound: int
+
+    def plant(self, record: dict) -> Iterator[dict]:
+        """The parts of the heads that a stored block serves."""
+        block, (number, _, head) = Block.from_record(record), record["source"].partition("/")
+        grove = range(len(self.chains))[int(number) * TREES_PER_GROVE :][:TREES_PER_GROVE]
+        for tree in [int(number)] if head else grove:
+            node = {"tree": tree, "path": head or ROOT, "head": head or ROOT, "block": block.number}
+            yield from self._part(node, block, np.flatnonzero(self._weights(tree, block)), is_open=True)
+
+    def divide(self, block: Block, parts: list[dict]) -> Iterator[dict]:
+        """The parts of the children, from parts that come with their node's split."""
+        for part in parts:
+            goes_right = block.bins[part["feature"]].take(part["places"]) >= int(part["threshold"])
+            for side, child, goes in zip(SIDES, part["children"], (~goes_right, goes_right), strict=True):
+                node = part | {"path": part["path"] + side, "n_rows": child["n_rows"]}
+                yield from self._part(node, block, part["places"][goes], child["n_rows"] > self.bound)
+
+    def halve(self, block: Block, parts: list[dict]) -> Iterator[dict]:
+        """The parts with the ``halves`` that the absolute error needs."""
+        for part in parts:
+            rows, n_bins = block.only(part.pop("places")), self.chains[0].fit.recipe.n_bins
+            yield part | {"halves": tallies.halves_of(rows, part["whole"], part["earlier"], n_bins)}
+
+    def _part(self, node: dict, block: Block, places: np.ndarray, is_open: bool) -> list[dict]:
+        """The node's part in this block, or none if it has no rows there."""
+        part = node | {"places": places.astype(PLACE).tobytes()}
+        if is_open and places.size:
+            rows, n_bins = block.only(places), self.chains[0].fit.recipe.n_bins
+            part["tally"] = tallies.tally_of(rows, self._weights(node["tree"], rows), n_bins)
+        return [part] if places.size else []
+
+    def _weights(self, tree: int, rows: Block) -> np.ndarray:
+        return training_weights([self.chains[tree]], 0, rows.tag, rows.fold)[0]
+
+
+def _own_blocks(parts: DataFrame, blocks: DataFrame, block_rows: int) -> DataFrame:
+    """New blocks that each hold rows of one node only, still in the order of their labels."""
+    size = F.length("places") / np.dtype(PLACE).itemsize
+    sizes = parts.select(*NODE, "block", size.cast("long").alias("size"))
+    offset = F.sum("size").over(Window.partitionBy(*NODE).orderBy("block")) - F.col("size")
+    placed = parts.join(sizes.withColumn("offset", offset), [*NODE, "block"]).withColumn("target", _source("path"))
+    ddl = f"source string, {BLOCK_SCHEMA}"
+    schema = arrow_schema(ddl)
+
+    def cut(block: Block, own_parts: list[dict]) -> Iterator[dict]:
+        for part in own_parts:
+            numbers = (part["offset"] + np.arange(part["size"])) // block_rows
+            for number in np.unique(numbers).tolist():
+                piece = block.only(part["places"][numbers == number])._replace(number=number)
+                yield {"source": part["target"], **piece.as_record(), "order": block.number}
+
+    def join(pieces: pa.Table) -> pa.Table:
+        records = pieces.sort_by("order").to_pylist()
+        block = Block.joined(records[0]["block"], list(map(Block.from_record, records)))
+        return pa.Table.from_pylist([records[0] | block.as_record()], schema)
+
+    pieces = over_parts(placed, blocks, cut, f"{ddl}, order int")
+    return materialize(pieces.groupBy("source", "block").applyInArrow(join, ddl), "blocks", bulky=True)

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,17 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def slow_groups(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> GroupedData:
+    """Groups that take long for their size, spread over tasks that Spark will not merge."""
+    spark = rows.sparkSession
+    return rows.repartition(max(shuffle_partitions(spark), tasks_per_core * cores(spark)), *keys).groupBy(*keys)
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The schema that a task must return for these columns."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few tuples, such as scores or coefficients, as a local relation that needs no task to read."""
     schema = StructType.fromDDL(ddl)

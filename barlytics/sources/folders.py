@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 _COMPLETE_MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d{8})")
 
+# By default Parquet gathers a hundred rows before it looks at their size, and a reader holds a whole row group.
+_BULKY_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.block.size": 1 << 24, "parquet.enable.dictionary": False}
+
 
 class Location:
     """A path on the session's Hadoop file systems."""
@@ -95,9 +98,9 @@ def read_published_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, folder, "table"))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write Parquet to a path that does not exist yet, and return the rows as read back."""
-    rows.write.parquet(path)
+def write_table(rows: DataFrame, path: str, bulky: bool = False) -> DataFrame:
+    """Write Parquet to a new path, and return the rows as read back. A ``bulky`` row may hold megabytes."""
+    rows.write.options(**_BULKY_ROWS if bulky else {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

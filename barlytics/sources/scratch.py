@@ -4,8 +4,8 @@ import tempfile
 import uuid
 from contextvars import ContextVar
 
-from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barlytics.sources.folders import Location, write_table
 
@@ -17,13 +17,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/barlytics-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once into a new table that lasts as long as the application.
 
     This cuts the lineage and tells the optimizer the rows' true size. A :class:`ScratchScope` can free it earlier.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    stored = write_table(rows, path)
+    stored = write_table(rows, path, bulky)
     table = Location(rows.sparkSession, path)
     table.remove_at_exit()
     if scope := _open_scope.get():
@@ -31,6 +31,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+def materialize_and_count(rows: DataFrame, purpose: str, counted: Column, bulky: bool = False) -> tuple[DataFrame, int]:
+    """:func:`materialize` rows that are not empty, and count those that meet a condition as they are written."""
+    observation = Observation()
+    return materialize(rows.observe(observation, F.count_if(counted).alias("n")), purpose, bulky), observation.get["n"]
+
+
 class ScratchScope:
     """The tables that this thread makes with :func:`materialize` within a ``with`` block.
 
@@ -56,28 +62,10 @@ class ScratchScope:
         while len(self._tables) > 1:
             self._tables.pop(0).remove()
 
-
-class RollingCheckpoint:
-    """Checkpoints of an iteration's state in shared storage. Only those that a recovery may still need are kept."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._states: list[RDD] = []
-        folder = _shared_folder(spark)
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(folder)
-
-    def replace_with(self, state: RDD) -> None:
-        """Have the next job on ``state`` write it. The checkpoint before it stays, in case that job must recover."""
-        state.checkpoint()
-        self._states.append(state)
-        self.discard(keep=2)
-
-    def discard(self, keep: int = 0) -> None:
-        """Remove the checkpoints that were written through this object, except the newest ``keep``."""
-        while len(self._states) > keep:
-            if written := self._states.pop(0).getCheckpointFile():
-                Location(self._spark, written).remove()
+    def clear(self) -> None:
+        """Remove all the block's tables. Nothing may read them afterwards."""
+        while self._tables:
+            self._tables.pop().remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

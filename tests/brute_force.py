@@ -42,11 +42,11 @@ def split_by_time(rows):
     return rows.assign(split_name=np.where(is_test, "test", "train"))
 
 
-def split_model_table(rows):
-    closes = np.column_stack([rows.groupby("symbol").close_price.shift(n) for n in range(5)])
+def split_model_table(rows, past_only=False):
+    closes = np.column_stack([rows.groupby("symbol").close_price.shift(n + past_only) for n in range(5)])
     table = rows.assign(
-        close_lag_1=closes[:, 1],
-        close_lag_2=closes[:, 2],
+        close_lag_1=closes[:, 1 - past_only],
+        close_lag_2=closes[:, 2 - past_only],
         close_mean_5=closes[:, ::-1].sum(axis=1) / 5,
         close_std_5=(closes - closes[:, :1]).std(axis=1, ddof=1),
         label=rows.close_price,
@@ -141,6 +141,23 @@ def tree_fit(x, y, depth, criterion="squared_error", l2=0.0):
     return fitted
 
 
+def exact_tree(x, y, path="T", max_depth=math.inf):
+    """Every node's path, size, mean, feature and threshold, from trying all midpoints in the order of preference."""
+    splits, shifted = [], y - y.min()
+    for feature in range(x.shape[1]) if shifted.any() and len(path) <= max_depth else ():
+        values, place = np.unique(x[:, feature], return_inverse=True)
+        n_left, sum_left = np.bincount(place).cumsum()[:-1], np.bincount(place, shifted - shifted.mean()).cumsum()[:-1]
+        gains = sum_left**2 / n_left + sum_left**2 / (len(y) - n_left)
+        splits += zip(gains.tolist(), [feature] * len(gains), ((values[:-1] + values[1:]) / 2).tolist())
+    if not splits:
+        return [(path, len(y), y.mean(), None, None)]
+    needed = max(splits)[0] - 1e-9 * shifted.var() * len(y)
+    _, feature, threshold = next(split for split in splits if split[0] >= needed)
+    sides = {"L": x[:, feature] <= threshold, "R": x[:, feature] > threshold}
+    below = [node for side, own in sides.items() for node in exact_tree(x[own], y[own], path + side, max_depth)]
+    return [(path, len(y), y.mean(), feature, threshold), *below]
+
+
 def boosted_fit(x, y, n_trees, depth, rate, l2=0.0):
     fitted = np.full(len(y), y.mean())
     for _ in range(n_trees):

@@ -1,5 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
+import posixpath
 from contextlib import contextmanager
 from datetime import date, timedelta
 
@@ -8,6 +9,8 @@ import pyarrow as pa
 
 from barlytics.schema import BAR_SCHEMA, BAR_VALUES
 from barlytics.session import small_table
+from barlytics.sources.folders import Location
+from barlytics.sources.scratch import scratch_folder
 
 KEY = ["symbol", "trade_date"]
 
@@ -72,6 +75,17 @@ def rows_read_by(spark, action):
     return sum(stage.inputRecords() for number, stage in input_by_stage().items() if number > last_before)
 
 
+def jobs_run_by(spark, action):
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.nextJobId()
+    action()
+    return scheduler.nextJobId() - before
+
+
+def scratch_tables(spark):
+    return set(Location(spark, f"{posixpath.dirname(scratch_folder(spark, 'any'))}/*").matches_descending())
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name) for name in settings}

@@ -112,11 +112,24 @@ def test_a_stopped_search_ends_as_an_uninterrupted_one(spark, source, tmp_path,
     assert column(resumed, "attempt", ["n_trees", "fold"]) == [1, 2, 3] * 2
     assert_same_rows(resumed.drop("attempt"), in_one_go.drop("attempt"), ["n_trees", "fold"], 1e-12)
     forest = Predictor.load(spark, f"{tmp_path}/stopped/model").model
-    assert forest.trunk.roots.size == resumed.where("chosen").first().n_trees
+    assert forest.n_trees == resumed.where("chosen").first().n_trees
     with pytest.raises(ValueError, match="another period or grid"):
         search.run(source, STUDY_PERIOD)
 
 
+def test_comparison_on_past_features_keeps_each_close_out_of_its_own_window(spark, odd_dir):
+    result = to_pandas(selection.compare_models_past_only(spark, odd_dir)).set_index(["split_name", "model_name"])
+    bars = brute_force.bars(odd_dir, brute_force.STUDY)
+    train, test = brute_force.parts(brute_force.split_model_table(bars, past_only=True))
+    assert (set(result.n_rows["train"]), set(result.n_rows["test"])) == ({len(train)}, {len(test)})
+    for model, predicted in (
+        ("linear", brute_force.linear_predictions(train[FEATURES], train.label, test[FEATURES])),
+        ("knn", brute_force.neighbour_predictions(train, test)),
+    ):
+        reported = result.loc[("test", model), ["mae", "rmse", "r2"]].to_dict()
+        assert reported == pytest.approx(brute_force.errors(test.label, predicted))
+
+
 def test_comparison_matches_brute_force_for_the_linear_and_neighbour_models(spark, data_dir, tmp_path):
     result = to_pandas(compare(read_table(spark, data_dir, "daily_bars"), STUDY_PERIOD, str(tmp_path)))
     result = result.set_index(["split_name", "model_name"])

@@ -1,5 +1,6 @@
 """Tree growth agrees with exhaustive search on the real rows, and does not depend on where these are."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -9,14 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barlytics.models.base import FitError
-from barlytics.models.trees import boosting, per_symbol, trunk
+from barlytics.models.trees import boosting, deep, gang, per_symbol, routing, tallies
 from barlytics.models.trees.binning import Grid
 from barlytics.models.trees.growth import grow_trees
 from barlytics.models.trees.pooled import PooledTrees
 from barlytics.models.trees.recipe import CRITERIA, Chain, Fit, TreeRecipe
 from barlytics.models.trees.sampling import training_weights
 from tests import brute_force
-from tests.support import day, to_pandas, to_spark
+from tests.support import day, jobs_run_by, to_pandas, to_spark
 
 AXES = ["a", "b", "c"]
 BOOSTED = TreeRecipe(n_trees=6, max_depth=2, learning_rate=0.3)
@@ -55,10 +56,19 @@ def trees(spark, table):
 
 @pytest.fixture(scope="module")
 def scattered(spark, table):
-    """The same rows in another order, and in more blocks than one merge takes."""
+    """The same rows in another order, and in more blocks than there are tasks."""
     return PooledTrees(to_spark(spark, table.sample(frac=1, random_state=1)).repartition(5), AXES, block_rows=350)
 
 
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Shrink every bound, so that a small table needs several tiers, merges in several steps, and salted bundles."""
+    monkeypatch.setattr(deep, "MAX_CROWN_ROWS", 400)
+    monkeypatch.setattr(deep, "TIER_RATIO", 3)
+    monkeypatch.setattr(tallies, "PARTS_PER_MERGE", 4)
+    monkeypatch.setattr(routing, "QUESTIONS_PER_PARCEL", 100)
+
+
 @pytest.mark.parametrize("criterion", CRITERIA)
 @settings(max_examples=120, deadline=None, database=None)
 @given(rows=st.lists(st.tuples(*[st.integers(0, 5)] * 3, st.integers(0, 9)), min_size=1, max_size=25))
@@ -97,22 +107,43 @@ def test_every_split_of_a_distributed_tree_is_the_best_one(spark, trees, table,
     np.testing.assert_allclose(predictions(spark, trees.fit(TreeRecipe(criterion, max_depth=5)), table), expected)
 
 
-def test_medians_are_exact_across_many_blocks_and_passes(spark, scattered, table, monkeypatch):
-    monkeypatch.setattr(trunk, "MAX_CELLS_PER_PASS", 1)
+def test_medians_are_exact_across_many_blocks_and_passes(spark, scattered, table, as_if_huge):
     expected = brute_force.tree_fit(table[AXES].to_numpy(), table.label.to_numpy(), 2, "absolute_error")
     model = scattered.fit(TreeRecipe("absolute_error", max_depth=2))
     np.testing.assert_allclose(predictions(spark, model, table), expected)
 
 
-def test_a_forest_equals_trees_on_the_drawn_rows_wherever_these_are(spark, trees, scattered, table):
+def plain_forest(table):
     x, y, fitted = table[AXES].to_numpy(), table.label.to_numpy(), []
     for tree in range(FOREST.n_trees):
         drawn = np.arange(len(y)).repeat(weights_of(FOREST, tree, len(y)))
         by_features = dict(zip(map(tuple, x[drawn]), brute_force.tree_fit(x[drawn], y[drawn], FOREST.max_depth)))
         fitted.append([by_features[tuple(row)] for row in x])
     assert np.ptp(fitted, axis=0).min() > 0.01
+    return np.mean(fitted, axis=0)
+
+
+def test_a_forest_equals_trees_on_the_drawn_rows_wherever_these_are(spark, trees, scattered, table):
     for pooled in (trees, scattered):
-        np.testing.assert_allclose(predictions(spark, pooled.fit(FOREST), table), np.mean(fitted, axis=0))
+        np.testing.assert_allclose(predictions(spark, pooled.fit(FOREST), table), plain_forest(table))
+
+
+def test_a_trunk_of_several_tiers_stays_in_a_table_and_changes_no_tree(spark, scattered, table, as_if_huge, tmp_path):
+    scattered.fit(FOREST).save(spark, str(tmp_path))
+    model = deep.DeepTrees.load(spark, str(tmp_path))
+    assert model.n_hops == 3 and model.bundles.where("link IS NOT NULL").count() > 2 * FOREST.n_trees
+    assert model.top.trees.left.size < 2**FOREST.max_depth * FOREST.n_trees
+    np.testing.assert_allclose(predictions(spark, model, table), plain_forest(table))
+
+
+def test_trees_that_draw_no_row_predict_the_mean(spark):
+    rows = pd.DataFrame({"a": [0.0, 1.0], "label": [2.0, 4.0]})
+    recipe, by_draws = replace(FOREST, n_trees=40), {(0, 0): [3, 3], (0, 1): [4, 4], (1, 0): [2, 2], (1, 1): [2, 4]}
+    fitted = [by_draws[tuple(weights_of(recipe, tree, 2) > 0)] for tree in range(recipe.n_trees)]
+    assert [3, 3] in fitted
+    model, sizes = PooledTrees(to_spark(spark, rows), ["a"]).fit(recipe), [40, 1, 17]
+    staged = to_pandas(model.with_staged_predictions(to_spark(spark, rows), sizes), "a").predictions
+    np.testing.assert_allclose(np.stack(staged).T, [np.mean(fitted[:size], axis=0) for size in sizes])
 
 
 @pytest.mark.parametrize("l2", [0.0, 1.0, 50.0])
@@ -122,15 +153,17 @@ def test_distributed_boosting_equals_plain_boosting(trees, table, l2):
     np.testing.assert_allclose(trees.fit(replace(BOOSTED, l2=l2)).predict(x, [0, 1, 6]), expected, rtol=1e-8)
 
 
-def test_rows_outside_a_subsample_stay_out_of_its_tree_also_after_losing_the_cache(spark, trees, table, monkeypatch):
-    def lose_cache_and_grow(blocks, n_features, chains, stage):
-        if stage in (1, 5):
-            for cached in spark.sparkContext._jsc.getPersistentRDDs():
-                spark._jsc.sc().env().blockManager().master().removeRdd(cached, True)
-        return trunk.grow_trunk(blocks, n_features, chains, stage)
+def test_rows_outside_a_subsample_stay_out_of_its_tree_also_after_tasks_die(trees, table, monkeypatch, tmp_path):
+    grow_stage = boosting.grow_stage
+
+    def die_once_and_grow(own_gang, shares, stage):
+        if (own_gang.member, stage) in ((0, 1), (1, 5)) and not (tmp_path / str(stage)).exists():
+            (tmp_path / str(stage)).touch()
+            os._exit(1)
+        grow_stage(own_gang, shares, stage)
 
-    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting, "grow_trunk", lose_cache_and_grow)
+    monkeypatch.setattr(boosting, "STAGES_PER_RUN", 3)
+    monkeypatch.setattr(boosting, "grow_stage", die_once_and_grow)
     recipe, x, y = replace(BOOSTED, n_trees=8, subsample=0.6), table[AXES].to_numpy(), table.label.to_numpy()
     fitted = np.full(len(y), y.mean())
     for tree in range(recipe.n_trees):
@@ -138,6 +171,23 @@ def test_rows_outside_a_subsample_stay_out_of_its_tree_also_after_losing_the_cac
         by_features = dict(zip(map(tuple, x[drawn]), brute_force.tree_fit(x[drawn], (y - fitted)[drawn], 2)))
         fitted += 0.3 * np.array([by_features[tuple(row)] for row in x])
     np.testing.assert_allclose(trees.fit(recipe).predict(x)[0], fitted)
+    assert sorted(os.listdir(tmp_path)) == ["1", "5"]
+
+
+def test_a_hundred_boosted_trees_take_a_few_jobs_and_leave_nothing_cached(spark, scattered, table, monkeypatch):
+    monkeypatch.setattr(gang, "PARTS_PER_MERGE", 2)
+    recipe, x, y = replace(BOOSTED, n_trees=100, max_depth=3), table[AXES].to_numpy(), table.label.to_numpy()
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert jobs_run_by(spark, lambda: scattered.fit(recipe)) < 20
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    np.testing.assert_allclose(scattered.fit(recipe).predict(x)[0], brute_force.boosted_fit(x, y, 100, 3, 0.3))
+
+
+def test_sums_are_gathered_in_bounded_pieces_where_tasks_cannot_open_the_shared_folder(trees, table, monkeypatch):
+    monkeypatch.setattr(gang, "_open_with_arrow", lambda folder: None)
+    monkeypatch.setattr(gang, "MAX_GATHERED_BYTES", 800)
+    recipe, x, y = replace(BOOSTED, n_trees=1, learning_rate=0.7), table[AXES].to_numpy(), table.label.to_numpy()
+    np.testing.assert_allclose(trees.fit(recipe).predict(x)[0], brute_force.boosted_fit(x, y, 1, 2, 0.7))
 
 
 def test_cross_validation_equals_separate_fits_on_the_other_folds(trees, table):
@@ -172,12 +222,6 @@ def test_negative_labels_leave_only_the_poisson_tree_without_a_score(spark, tabl
         trees.fit(TreeRecipe("poisson"))
 
 
-def test_trunks_too_large_to_send_are_refused_and_not_cut(trees, monkeypatch):
-    monkeypatch.setattr(trunk, "MAX_TRUNK_NODES", 20)
-    with pytest.raises(FitError, match="max_depth"):
-        trees.fit(FOREST)
-
-
 def test_boosting_per_symbol_may_cut_between_any_two_values(spark):
     random = np.random.default_rng(3)
     x = random.normal(size=(150, 3))
