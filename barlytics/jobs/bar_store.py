@@ -1,7 +1,5 @@
 """A stored table of current bars that the feed keeps up to date."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +8,24 @@ from barlytics.operators.feed import RECENCY, current_bars, unkeyed_deliveries
 from barlytics.schema import BAR_KEY, BAR_SCHEMA, SYMBOL, TABLE_SCHEMAS, TRADE_DATE
 from barlytics.sources.folders import is_published
 from barlytics.sources.keyed_table import KeyedTable
-from barlytics.sources.layouts import BUCKET, BY_YEAR, in_buckets_of, on_days_of
+from barlytics.sources.layouts import BY_YEAR, BY_YEAR_AND_SYMBOL, SLOT, SYMBOL_SLOTS, in_slots_of, on_days_of
+
+_BY_DAY = {"partitions": BY_YEAR}
+_BY_SYMBOL = {"partitions": BY_YEAR_AND_SYMBOL, "derived": SYMBOL_SLOTS, "sort_by": [SLOT], "rows_per_page": 128}
 
 
 class BarStore:
     """One bar per symbol and date, with the delivery that it came from.
 
     ``outcome`` is ``kept`` for a bar of the initial history that no delivery touched, ``updated`` for one that was
-    replaced, and ``inserted`` for one that only the feed knows.
+    replaced, and ``inserted`` for one that only the feed knows. The files keep each day's bars together, or with
+    ``by_symbol`` each symbol's bars of a year.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partitions: Mapping[str, str] = BY_YEAR):
+    def __init__(self, spark: SparkSession, folder: str, by_symbol: bool = False):
         ddl = f"{BAR_SCHEMA}, fetched_at timestamp, delivery_id bigint, outcome string"
-        self.bars = KeyedTable(spark, f"{folder}/bars", ddl, (TRADE_DATE, SYMBOL), partitions)
+        layout, self._pages_of = (_BY_SYMBOL, in_slots_of) if by_symbol else (_BY_DAY, on_days_of)
+        self.bars = KeyedTable(spark, f"{folder}/bars", ddl, (TRADE_DATE, SYMBOL), **layout)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", TABLE_SCHEMAS["bar_feed"], ["delivery_id"])
 
     def load_history(self, source: DataFrame) -> None:
@@ -35,22 +38,23 @@ class BarStore:
 
         Batches may come in any order and any number of times, so a merge that was stopped is simply run again.
         """
-        incoming = current_bars(feed)
-        stored = self.bars_for(feed).select(
-            *BAR_KEY, F.struct(*RECENCY).alias("stored"), (F.col("outcome") != "inserted").alias("in_history")
-        )
-        is_newer = F.col("stored.delivery_id").isNull() | (F.struct(*RECENCY) > F.col("stored"))
-        outcome = F.when(F.col("in_history"), "updated").otherwise("inserted")
-        self.bars.upsert(incoming.join(stored, list(BAR_KEY), "left").where(is_newer).withColumn("outcome", outcome))
+        self.bars.upsert(newer_bars(feed, self.bars_for(feed)))
         self.quarantine.upsert(unkeyed_deliveries(feed))
 
     def bars_for(self, rows: DataFrame) -> DataFrame:
-        """The stored bars with the symbol and date of any of ``rows``.
-
-        Their dates, which the calendar bounds, go to the scan as a filter, so that it skips the store's other days.
-        """
+        """The stored bars with the symbol and date of any of ``rows``. The scan skips the pages that hold none."""
         if not is_published(rows.sparkSession, self.bars.folder):
             return self.bars.read()
         keys = rows.select(*BAR_KEY).dropna()
-        touched = on_days_of(keys) & (in_buckets_of(keys) if BUCKET in self.bars.partitions else F.lit(True))
+        touched = self._pages_of(keys)
         return self.bars.read(lambda bars: bars.where(touched).join(keys.distinct(), list(BAR_KEY), "left_semi"))
+
+
+def newer_bars(feed: DataFrame, stored_bars: DataFrame) -> DataFrame:
+    """Each bar's latest delivery with its ``outcome``, unless the stored bar came from that one or a later one."""
+    stored = stored_bars.select(
+        *BAR_KEY, F.struct(*RECENCY).alias("stored"), (F.col("outcome") != "inserted").alias("in_history")
+    )
+    is_newer = F.col("stored.delivery_id").isNull() | (F.struct(*RECENCY) > F.col("stored"))
+    outcome = F.when(F.col("in_history"), "updated").otherwise("inserted")
+    return current_bars(feed).join(stored, list(BAR_KEY), "left").where(is_newer).withColumn("outcome", outcome)

@@ -1,67 +1,113 @@
-"""Stored tables derived from each symbol's bar history, refreshed where the feed changed that history."""
+"""Stored tables derived from each symbol's bar history, refreshed where the feed changed that history.
+
+Beside the bars and the features, the store keeps a tail for each symbol: its last few bars, and a calendar with one
+character per day from its first date on. The calendar names the bars around a delivered one. For a delivery on time
+these are all in the tail. Only a late correction reads stored bars, and only the pages of its own symbol and year.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.jobs.bar_store import BarStore
+from barlytics.jobs.bar_store import BarStore, newer_bars
 from barlytics.operators.features import HISTORY_ROWS, model_table
-from barlytics.operators.feed import names_a_bar
+from barlytics.operators.feed import names_a_bar, unkeyed_deliveries
 from barlytics.schema import BAR_KEY, SYMBOL, TRADE_DATE
 from barlytics.sources.keyed_table import KeyedTable
-from barlytics.sources.layouts import BUCKET, BY_YEAR_AND_SYMBOL, in_buckets_since
+from barlytics.sources.layouts import BY_SYMBOL, BY_YEAR_AND_SYMBOL, in_buckets_of
+from barlytics.sources.scratch import ScratchScope, materialize
+
+# The bars that a new one's features read, and two more so that the latest bars can be revised as well.
+TAIL_BARS = HISTORY_ROWS + 2
 
-# The bars that a changed one's windows read are first sought this many days before it.
-_LEAD_IN_DAYS = 31
+_BAR, _NO_BAR = "x", "."
 
 
 class FeatureStore:
     """A bar store and the table that ``derive`` makes of it, from each bar and at most ``HISTORY_ROWS`` before it."""
 
     def __init__(self, spark: SparkSession, folder: str, derive: Callable[[DataFrame], DataFrame] = model_table):
-        self.bar_store = BarStore(spark, folder, BY_YEAR_AND_SYMBOL)
+        self.bar_store = BarStore(spark, folder, by_symbol=True)
         self._derive = derive
         ddl = derive(self.bar_store.bars.read()).schema.toNullable().toDDL()
         self.features = KeyedTable(spark, f"{folder}/features", ddl, BAR_KEY, BY_YEAR_AND_SYMBOL)
+        tail_ddl = f"{SYMBOL} string, first_date date, calendar string, bars array<struct<{self.bar_store.bars.ddl}>>"
+        self.tails = KeyedTable(spark, f"{folder}/tails", tail_ddl, [SYMBOL], BY_SYMBOL, max_change_sets=4)
 
     def build(self, source: DataFrame) -> None:
         """Store a raw table of daily bars and all of its features."""
         self.bar_store.load_history(source)
-        self.features.replace(self._derive(self.bar_store.bars.read()))
+        bars = self.bar_store.bars.read()
+        self.tails.replace(_tails(_histories(bars).withColumn("days", F.col("bars")[TRADE_DATE])))
+        self.features.replace(self._derive(bars))
 
     def refresh(self, feed: DataFrame) -> None:
-        """Merge the deliveries, and bring each of their symbols up to date from its earliest delivered date on.
+        """Merge the deliveries, and add, change or delete features as a rebuild would have them.
 
-        Rows are added, changed or deleted as a rebuild would have them. Running it again changes nothing. Of both
-        tables, only the files of those symbols' buckets and of the years from that date on are read.
+        Running it again changes nothing. If it was stopped, it must be run again before any other deliveries. The
+        stored features are not read: what they were follows from the bars as they were.
         """
-        self.bar_store.merge(feed)
-        touched = feed.where(names_a_bar()).groupBy(SYMBOL).agg(F.min(TRADE_DATE).alias("first_change"))
-        is_affected = F.col(TRADE_DATE) >= F.col("first_change")
-        recent, with_lead_in = self._files_to_read(touched)
-        histories = self.bar_store.bars.read(lambda bars: bars.where(with_lead_in).join(touched, SYMBOL, "left_semi"))
-        derived = self._derive(_with_lead_in(histories.join(touched, SYMBOL), is_affected).drop("first_change"))
-        self.features.replace_part(lambda rows: rows.where(recent).join(touched, SYMBOL).where(is_affected), derived)
-
-    def _files_to_read(self, touched: DataFrame) -> tuple[Column, Column]:
-        """Filters for the files with affected rows, and for those that also hold the bars leading up to them.
-
-        The second reaches further back only in buckets with a symbol that is new or returns after a gap.
+        with ScratchScope() as scratch:
+            symbols = materialize(self._touched_symbols(feed), "touched-symbols")
+            beyond_tails = symbols.select(SYMBOL, F.explode("beyond_tail").alias(TRADE_DATE))
+            old = materialize(symbols.select(F.inline("bars")).union(self.bar_store.bars_for(beyond_tails)), "old-bars")
+            changes = materialize(newer_bars(feed, old).select(*old.columns), "changed-bars")
+            new = old.join(changes, list(BAR_KEY), "left_anti").union(changes)
+            affected = symbols.select(SYMBOL, F.explode("affected").alias(TRADE_DATE))
+            stored, wanted = (self._derive(bars).join(affected, list(BAR_KEY), "left_semi") for bars in (old, new))
+
+            # Each table is written before those that it is derived from, so a second try finds the same work to do.
+            self.features.change(stored, wanted)
+            self.bar_store.bars.upsert(changes)
+            self.bar_store.quarantine.upsert(unkeyed_deliveries(feed))
+            self.tails.upsert(_tails(_histories(new).join(symbols.select(SYMBOL, "days"), SYMBOL)))
+            scratch.clear()
+
+    def _touched_symbols(self, feed: DataFrame) -> DataFrame:
+        """Each delivered symbol with its last ``bars``, and all the ``days`` on which it will have one.
+
+        The features of the ``affected`` days may change. They also need the stored bars on the days ``beyond_tail``.
         """
-        bucket = F.expr(BY_YEAR_AND_SYMBOL[BUCKET])
-        first_years = dict(touched.groupBy(bucket).agg(F.year(F.min("first_change") - _LEAD_IN_DAYS)).collect())
-        recent = in_buckets_since(first_years)
-        earlier = self.bar_store.bars.read(
-            lambda bars: bars.where(recent).join(touched, SYMBOL).where(F.col(TRADE_DATE) < F.col("first_change"))
+        delivered = feed.where(names_a_bar()).groupBy(SYMBOL).agg(F.collect_set(TRADE_DATE).alias("delivered"))
+        own_buckets = in_buckets_of(delivered)
+        tails = self.tails.read(lambda rows: rows.where(own_buckets).join(delivered, SYMBOL, "left_semi"))
+        marked = F.transform(F.split("calendar", ""), lambda mark, n: F.when(mark == _BAR, F.col("first_date") + n))
+
+        def around_deliveries(n_before: int) -> Column:
+            def around(place: Column) -> Column:
+                first = F.greatest(place - n_before, F.lit(1))
+                return F.slice("days", first, place + HISTORY_ROWS - first + 1)
+
+            return F.array_distinct(F.flatten(F.transform("places", around)))
+
+        needed = F.array_intersect(around_deliveries(HISTORY_ROWS), "stored")
+        return (
+            delivered.join(tails, SYMBOL, "left")
+            .withColumn("stored", F.coalesce(F.array_compact(marked), F.array()))
+            .withColumn("days", F.sort_array(F.array_union("stored", "delivered")))
+            .withColumn("places", F.transform("delivered", lambda day: F.array_position("days", day).cast("int")))
+            .withColumn("beyond_tail", F.array_except(needed, F.col("bars")[TRADE_DATE]))
+            .select(SYMBOL, "bars", "days", "beyond_tail", around_deliveries(0).alias("affected"))
         )
-        served = earlier.groupBy(SYMBOL).count().where(F.col("count") >= HISTORY_ROWS)
-        short = touched.join(served, SYMBOL, "left_anti").select(bucket).distinct().collect()
-        return recent, in_buckets_since(first_years | {own: None for (own,) in short})
 
 
-def _with_lead_in(bars: DataFrame, is_affected: Column) -> DataFrame:
-    """The affected bars and the few before them that their windows read. The rest is dropped before any shuffle."""
-    # Each affected bar is ranked on its own, and a symbol's earlier bars are ranked together.
-    latest_first = Window.partitionBy(SYMBOL, F.when(is_affected, F.col(TRADE_DATE))).orderBy(F.desc(TRADE_DATE))
-    return bars.withColumn("rank", F.row_number().over(latest_first)).where(F.col("rank") <= HISTORY_ROWS).drop("rank")
+def _histories(bars: DataFrame) -> DataFrame:
+    """Each symbol's ``bars`` in date order. The calendar bounds their number."""
+    dated = F.struct(TRADE_DATE, F.struct(*bars.columns).alias("bar"))
+    return bars.groupBy(SYMBOL).agg(F.sort_array(F.collect_list(dated))["bar"].alias("bars"))
+
+
+def _tails(symbols: DataFrame) -> DataFrame:
+    """The tails of symbols that come with their latest ``bars`` and all their ``days``."""
+    days = F.col("days")
+
+    def since_last_bar(day: Column, place: Column) -> Column:
+        return F.lpad(F.lit(_BAR), F.coalesce(F.datediff(day, F.get(days, place - 1)), F.lit(1)), _NO_BAR)
+
+    return symbols.select(
+        SYMBOL,
+        days[0].alias("first_date"),
+        F.array_join(F.transform(days, since_last_bar), "").alias("calendar"),
+        F.slice("bars", -F.least(F.size("bars"), F.lit(TAIL_BARS)), TAIL_BARS).alias("bars"),
+    )

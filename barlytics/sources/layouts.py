@@ -1,20 +1,26 @@
 """How stored tables of bars are laid out, and filters that let an update read only the files it touches."""
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.schema import SYMBOL, TRADE_DATE
 
 N_SYMBOL_BUCKETS = 16
+SLOTS_PER_BUCKET = 4096
+
+# A filter names no more ranges than this. Beyond that, the closest ones are merged and a few more pages are read.
+_MAX_RANGES = 128
 
-YEAR, BUCKET = "trade_year", "symbol_bucket"
+YEAR, BUCKET, SLOT = "trade_year", "symbol_bucket", "symbol_slot"
 
 BY_YEAR = {YEAR: f"year({TRADE_DATE})"}
-BY_YEAR_AND_SYMBOL = {**BY_YEAR, BUCKET: f"pmod(xxhash64({SYMBOL}), {N_SYMBOL_BUCKETS})"}
+BY_SYMBOL = {BUCKET: f"pmod(xxhash64({SYMBOL}), {N_SYMBOL_BUCKETS})"}
+BY_YEAR_AND_SYMBOL = BY_YEAR | BY_SYMBOL
+
+# A number for a symbol's year, shared with few others. Each folder holds one run of these numbers.
+_FOLDER = f"({BY_YEAR[YEAR]} * {N_SYMBOL_BUCKETS} + {BY_SYMBOL[BUCKET]})"
+SYMBOL_SLOTS = {SLOT: f"{_FOLDER} * {SLOTS_PER_BUCKET} + pmod(hash({SYMBOL}), {SLOTS_PER_BUCKET})"}
 
 
 def on_days_of(rows: DataFrame) -> Column:
@@ -32,10 +38,22 @@ def in_buckets_of(rows: DataFrame) -> Column:
     return F.col(BUCKET).isin([bucket for (bucket,) in buckets])
 
 
-def in_buckets_since(first_years: Mapping[int, int | None]) -> Column:
-    """A filter for the files of some symbol buckets, each from its first year on, or for all years if it has none."""
-    own_files = (
-        (F.col(BUCKET) == bucket) & (F.lit(True) if year is None else F.col(YEAR) >= year)
-        for bucket, year in first_years.items()
-    )
-    return reduce(or_, own_files, F.lit(False))
+def in_slots_of(rows: DataFrame) -> Column:
+    """A filter for the files and pages that hold the symbols of ``rows``, in the years of their dates."""
+    slots = distinct_numbers(rows, F.expr(SYMBOL_SLOTS[SLOT]))
+    folder = F.col(YEAR) * N_SYMBOL_BUCKETS + F.col(BUCKET)
+    return folder.isin(np.unique(slots // SLOTS_PER_BUCKET).tolist()) & in_ranges_around(SLOT, slots)
+
+
+def distinct_numbers(rows: DataFrame, number: Column) -> np.ndarray:
+    """The sorted values of an expression that can take only a bounded number of them."""
+    return np.sort(rows.select(number).distinct().toArrow().column(0).to_numpy())
+
+
+def in_ranges_around(column: str, ascending: np.ndarray) -> Column:
+    """A filter that passes at least these numbers. Unlike a long ``IN`` list, it lets Parquet skip pages."""
+    if not ascending.size:
+        return F.lit(False)
+    widest_gaps = np.sort(np.argsort(-np.diff(ascending), kind="stable")[: _MAX_RANGES - 1])
+    runs = np.split(ascending, widest_gaps + 1)
+    return F.expr(" OR ".join(f"({column} >= {run[0]} AND {column} <= {run[-1]})" for run in runs))

@@ -1,10 +1,14 @@
 """Published folders, keyed tables, and the stores that the feed updates."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from barlytics.jobs import feature_store
 from barlytics.jobs.bar_store import BarStore
 from barlytics.jobs.feature_store import FeatureStore
+from barlytics.operators.features import model_table
 from barlytics.plans import stores
 from barlytics.schema import TABLE_SCHEMAS
 from barlytics.session import small_table
@@ -104,3 +108,44 @@ def test_a_bar_after_a_gap_of_years_finds_the_bars_before_it(spark, tmp_path):
     store.build(flat_bars(spark, {"A": [1.0, 2.0, 3.0, 4.0]}))
     store.refresh(small_table(spark, [(1, START, "A", day(1_000), *[5.0] * 5, 1)], TABLE_SCHEMAS["bar_feed"]))
     assert store.features.read().select("close_lag_1", "close_mean_5").collect() == [(4, 3)]
+
+
+def test_a_real_day_of_the_feed_reads_under_a_tenth_of_the_store_and_equals_a_rebuild(spark, tmp_path, monkeypatch):
+    large_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    feed, fetched = read_table(spark, large_dir, "bar_feed"), F.to_date("fetched_at")
+    store, plain = FeatureStore(spark, f"{tmp_path}/refreshed"), BarStore(spark, f"{tmp_path}/plain")
+    store.build(read_table(spark, large_dir, "daily_bars"))
+    store.refresh(feed.where(fetched < "2024-08-14"))
+    one_day, stored = spark.createDataFrame(feed.where(fetched == "2024-08-14").toArrow()), store.bar_store.bars.read()
+    assert one_day.dropna().join(stored, "symbol", "left_anti").count() and one_day.where("trade_date < '2024'").count()
+
+    # With its intermediate tables in memory, all that the refresh reads from files are stored bars, tails and features.
+    monkeypatch.setattr(feature_store, "materialize", lambda rows, _: spark.createDataFrame(rows.toArrow()))
+    assert 0 < rows_read_by(spark, lambda: store.refresh(one_day)) < 0.1 * stored.count()
+    plain.load_history(read_table(spark, large_dir, "daily_bars"))
+    plain.merge(feed.where(fetched <= "2024-08-14"))
+    assert_same_rows(store.bar_store.bars.read(), plain.bars.read(), KEY, 0)
+    assert_same_rows(store.features.read(), model_table(plain.bars.read()), KEY, 0)
+
+
+@pytest.mark.parametrize("last_written", ["features", "bars"])
+def test_a_stopped_refresh_is_finished_by_running_it_again(spark, tmp_path, monkeypatch, last_written):
+    closes = [float(n * n) for n in range(40)]
+    store = FeatureStore(spark, str(tmp_path))
+    store.build(flat_bars(spark, {"A": closes}).where(~F.col("trade_date").isin(*map(day, (0, 11, 12, 39)))))
+    closes[20], closes[37] = None, 7.0
+    late = [(n, START, "A", day(n), *[closes[n]] * 5, 100) for n in (0, 11, 12, 20, 37, 39)]
+    feed, add_change_set = small_table(spark, late, TABLE_SCHEMAS["bar_feed"]), KeyedTable._add_change_set
+
+    def write_then_fail(table, changes):
+        add_change_set(table, changes)
+        if table.folder.endswith(last_written):
+            raise ConnectionError("the cluster is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "_add_change_set", write_then_fail)
+        store.refresh(feed)
+    store.refresh(feed)
+    assert_same_rows(store.features.read(), model_table(flat_bars(spark, {"A": closes})), KEY, 0)
+    tail = store.tails.read().select("first_date", "calendar", "bars.close_price").first()
+    assert tail == (day(0), "x" * 40, closes[-7:])
