@@ -1,4 +1,8 @@
-"""Expressions for unquoted CSV files held as text in a column. Lines end in LF or CRLF; empty ones are skipped."""
+"""Expressions for CSV held as text in a column. Lines end in LF or CRLF; empty ones are skipped.
+
+Only the functions that say so know about quotes. To them a cell is quoted if a quote is its first character other than
+a blank. Within it a doubled quote stands for one, and a backslash is ordinary text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +14,11 @@ _FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
+_OPENED = r'[ \t]*+"(?:[^"]++|"")*+'
+_BARE_CELL = r'[ \t]*+(?!")[^,]*+'
+_SOUND_CELL = rf'(?:{_OPENED}"[ \t]*+|{_BARE_CELL})'
+_ANY_CELL = rf'(?:{_OPENED}"[^,]*+|{_BARE_CELL})'
+
 
 def header(text: Column) -> Column:
     """The trimmed names on the first line, found without splitting the rest; empty if there is no line."""
@@ -27,6 +36,32 @@ def cells(line: Column) -> Column:
     return F.split(line, ",")
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut at its line feed, without the rest of its ending."""
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text that begins a record leaves a quoted cell open."""
+    return text.rlike(rf"\A(?:{_ANY_CELL},)*+{_OPENED}\z")
+
+
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quoted cell is closed, with nothing but blanks after it."""
+    return record.rlike(rf"\A{_SOUND_CELL}(?:,{_SOUND_CELL})*+\z")
+
+
+def unquoted_cells(record: Column) -> Column:
+    """A record's untrimmed cells without their quoting. A cell that is not well quoted is given as it stands."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.substring(trimmed(cell), 2, F.length(trimmed(cell)) - 2)
+        return F.when(cell.rlike(rf'\A{_OPENED}"[ \t]*+\z'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_CELL}|{_OPENED})"), 1)
+    return F.when(record.contains('"'), F.transform(found, unquoted)).otherwise(cells(record))
+
+
 def trimmed(cell: Column) -> Column:
     """The cell without surrounding spaces and tabs."""
     return F.btrim(cell, F.lit(" \t"))

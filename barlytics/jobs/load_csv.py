@@ -20,14 +20,21 @@ _REPORT_SCHEMA = (
 )
 
 
-def load_csv(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, output_dir: str, quoted: bool = False, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Infer each column's type across all files at ``path``, and publish their lines as one ``table``.
 
     Columns are matched by name, and where a file lacks one its cells are null. The table also has each line's
     ``source_file``. The ``report``, which is returned, has a row per column. Its ``stored_as`` is the column's name,
     with a number added if another differs from it only in case, as Parquet readers would confuse the two.
+
+    With ``quoted``, cells in double quotes may hold commas, doubled quotes and line breaks. Every record then goes
+    either into the table or, with its file, fault and content, into ``malformed``.
+
+    Files without headers would name ever new columns, so more than ``max_columns`` of them raise ``ValueError``.
     """
-    files = CsvFiles.read(spark, path)
+    files = CsvFiles.read_quoted(spark, path) if quoted else CsvFiles.read(spark, path)
     n_rows = F.lit(files.lines.count()).cast("bigint")
     sums = (F.sum(name).alias(name) for name in ("non_null", "n_text", "n_integer"))
     columns = (
@@ -36,10 +43,10 @@ def load_csv(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_files"), *sums, F.max("longest").alias("longest"))
         .select("column_name", "n_files", n_rows, "non_null", "n_text", inferred_type(n_rows), "longest")
         .orderBy(F.desc("n_files"), "column_name")
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The files at {path} name more than {MAX_COLUMNS} columns; do they have headers?")
+    if len(columns) > max_columns:
+        raise ValueError(f"The files at {path} name more than {max_columns} columns; do they have headers?")
 
     stored_as = _distinct_names([column.column_name for column in columns])
     cells = [csv_text.trimmed(value_named(F.col("names"), F.col("cells"), column.column_name)) for column in columns]
@@ -48,6 +55,8 @@ def load_csv(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
     report = [(*column[:-1], name) for column, name in zip(columns, stored_as, strict=True)]
     with publishing(spark, output_dir) as version:
         files.lines.select(*typed, FILE).toDF(*stored_as, SOURCE_FILE).write.parquet(f"{version}/table")
+        if quoted:
+            files.malformed.write.parquet(f"{version}/malformed")
         return write_table(small_table(spark, report, _REPORT_SCHEMA).coalesce(1), f"{version}/report")
 
 
