@@ -1,10 +1,12 @@
-"""Dividing each symbol's daily rows into training and test rows, and training rows into folds.
+"""Dividing each symbol's daily rows, or a whole table, into training and test rows, and training rows into folds.
 
-Random choices are hashes of the seed and the row's key. They are the same on every run and on every retried task,
-whatever the order or layout of the input.
+Random choices are hashes of the seed and the row's key or content. They are the same on every run and on every retried
+task, whatever the order or layout of the input.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 from barlytics.functions.numbers import share_rounded_up
 from barlytics.functions.windows import symbol_history
 from barlytics.operators.numbering import number_in_order
-from barlytics.schema import BAR_KEY, FOLD, SPLIT, SYMBOL, TEST, TRADE_DATE, TRAIN
+from barlytics.schema import BAR_KEY, EXACT_TIME_FORMATS, FOLD, SPLIT, SYMBOL, TEST, TRADE_DATE, TRAIN
+from barlytics.session import shuffle_partitions
+from barlytics.sources.scratch import materialize
 
 SEED = 42
 N_FOLDS = 3
@@ -20,6 +24,10 @@ N_FOLDS = 3
 # A symbol needs this many rows to get a model of its own.
 MIN_ROWS_PER_MODEL = 20
 
+COPIES_PER_TASK = 100_000
+# Draws this many standard deviations from the expected border are accepted or rejected without being ranked.
+WAITING_DEVIATIONS = 6.0
+
 
 def split_at_random(rows: DataFrame, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Mark exactly that share of each symbol's rows, rounded up and drawn at random, as test rows."""
@@ -31,6 +39,26 @@ def split_by_time(rows: DataFrame, test_share: float = 0.2) -> DataFrame:
     return _hold_out_last(rows, symbol_history(), test_share)
 
 
+def split_whole_table(rows: DataFrame, test_share: float = 0.3, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """The training and the test rows of a table without a key. Exactly that share, rounded up, are test rows.
+
+    Equal rows are counted and then numbered, so that each copy has a draw of its own. The test rows are those with the
+    smallest draws. Finding their border takes no sort of the table (Meng 2013, "Scalable simple random sampling").
+    """
+    _check_share(test_share)
+    content = F.unhex(F.sha2(F.to_json("row", EXACT_TIME_FORMATS), 256)).alias("content")
+    alike = rows.select(F.struct("*").alias("row")).groupBy(content)
+    counted = materialize(alike.agg(F.first("row").alias("row"), F.count("*").alias("count")), "distinct-rows")
+    n_rows = counted.agg(F.sum("count")).first()[0]
+    if not n_rows:
+        return counted.select("row.*"), counted.select("row.*")
+
+    ticket = F.struct(F.xxhash64(F.lit(seed), "content", "copy").alias("draw"), "content", "copy").alias("ticket")
+    drawn = _numbered_copies(counted).select("row", ticket)
+    last = _nth_ticket(drawn.select("ticket"), math.ceil(n_rows * Fraction(str(test_share))), n_rows)
+    return drawn.where(F.col("ticket") > last).select("row.*"), drawn.where(F.col("ticket") <= last).select("row.*")
+
+
 def training_rows(rows: DataFrame) -> DataFrame:
     """The training part of a split table."""
     return rows.where(F.col(SPLIT) == TRAIN)
@@ -80,8 +108,35 @@ def _shuffled(purpose: str, seed: int) -> WindowSpec:
 
 
 def _hold_out_last(rows: DataFrame, series: WindowSpec, test_share: float) -> DataFrame:
-    if not 0 < test_share < 1:
-        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
+    _check_share(test_share)
     n_rows = F.count("*").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_test = F.row_number().over(series) > n_rows - share_rounded_up(n_rows, test_share)
     return rows.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN))
+
+
+def _check_share(test_share: float) -> None:
+    if not 0 < test_share < 1:
+        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
+
+
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row ``count`` times, with the number of the ``copy``. Many tasks share the making of a crowd."""
+    is_crowd, last = F.col("count") > COPIES_PER_TASK, F.col("count") - 1
+    batches = counted.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))))
+    crowds = batches.where(is_crowd).repartition(shuffle_partitions(counted.sparkSession), "content", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_TASK - 1, last))
+    return batches.where(~is_crowd).union(crowds).withColumn("copy", F.explode(numbers))
+
+
+def _nth_ticket(tickets: DataFrame, rank: int, n_rows: int) -> Column:
+    """The ticket with this rank, from 1. Draws are uniform, so only the few near the expected one are sorted."""
+    quantile, deviations = F.col("ticket.draw") / 2.0**64 + 0.5, WAITING_DEVIATIONS
+    while True:
+        low, high = (rank / n_rows + sign * deviations / math.sqrt(4 * n_rows) for sign in (-1, 1))
+        n_accepted, n_not_rejected = tickets.agg(F.count_if(quantile < low), F.count_if(quantile <= high)).first()
+        if n_accepted < rank <= n_not_rejected:
+            break
+        deviations *= 4
+    waiting, _ = number_in_order(tickets.where(quantile.between(low, high)), [F.col("ticket")])
+    (ticket,) = waiting.where(F.col("number") == rank - n_accepted - 1).select("row.ticket").first()
+    return F.struct(*map(F.lit, ticket)).cast(tickets.schema["ticket"].dataType)

@@ -7,9 +7,23 @@ from barlytics.functions.windows import symbol_history
 from barlytics.jobs import ingest
 from barlytics.models import preprocess
 from barlytics.operators import splits
+from barlytics.operators.cleaning import nan_as_null
 from barlytics.operators.features import FEATURES, labelled, model_table
 from barlytics.plans import sql_parts as sql
-from barlytics.schema import BAR_KEY, BAR_VALUES, FOLD, LABEL, MODEL_INPUTS, SPLIT, SYMBOL, TARGET
+from barlytics.schema import (
+    BAR_KEY,
+    BAR_VALUES,
+    FOLD,
+    LABEL,
+    MODEL_INPUTS,
+    SPLIT,
+    SYMBOL,
+    TARGET,
+    TEST,
+    TRADE_DATE,
+    TRAIN,
+)
+from barlytics.sources.csv_folders import read_csv
 from barlytics.sources.scratch import materialize, scratch_folder
 from barlytics.sources.tables import TRAINING_PERIOD, read_bars, read_table
 
@@ -122,3 +136,13 @@ def ingest_and_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the training period through CSV, fit and save the preprocessor, and give the scaled rows."""
     source = read_table(spark, data_dir, "daily_bars")
     return ingest.prepare(source, TRAINING_PERIOD, scratch_folder(spark, "prepare")).rows
+
+
+def split_keyless_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the six values of the training period's raw rows as one table, through CSV, and read both parts back."""
+    source = read_table(spark, data_dir, "daily_bars").where(TRAINING_PERIOD.contains(F.col(TRADE_DATE)))
+    values = nan_as_null(source.select(*BAR_VALUES))
+    folders = ingest.ingest_table(values, scratch_folder(spark, "ingest"))
+    train, test = (read_csv(spark, path, values.schema) for path in (folders.train, folders.test))
+    both = train.select(F.lit(TRAIN).alias(SPLIT), "*").union(test.select(F.lit(TEST), "*"))
+    return both.withColumns({"n_train": F.lit(train.count()).cast("long"), "n_test": F.lit(test.count()).cast("long")})

@@ -28,6 +28,13 @@ HEADINGS = {
     "volume": "Volume",
 }
 
+# Options under which JSON and CSV keep every digit of a timestamp. By default they stop at milliseconds.
+EXACT_TIME_FORMATS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 BAR_SCHEMA = (
     "symbol string, trade_date date, open_price double, high_price double, low_price double, "
     "close_price double, adj_close double, volume bigint"
