@@ -1,13 +1,13 @@
 """Nearest-neighbour regression: the mean label of the most similar training bars."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators.neighbours import nearest_neighbours
-from barlytics.schema import BAR_KEY, LABEL, PREDICTED, SYMBOL, TRADE_DATE
+from barlytics.operators.neighbours import NeighbourIndex
+from barlytics.schema import LABEL, PREDICTED, SYMBOL, TRADE_DATE
 from barlytics.sources.folders import Location
 
 
@@ -26,37 +26,45 @@ class NearestNeighbours:
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """The training bars themselves. Distances are Euclidean, and the earlier bar wins a tie."""
+    """An ``index`` of the ``n_rows`` training rows. Distances are Euclidean.
 
-    train: DataFrame
-    features: Sequence[str]
-    settings: NearestNeighbours = NearestNeighbours()
+    A tie goes to the earlier date and then to the first symbol, or to the smaller label among rows without these.
+    """
+
+    index: NeighbourIndex
+    n_rows: int
+    slack: float
+
+    @classmethod
+    def fit(
+        cls, train: DataFrame, features: Sequence[str], settings: NearestNeighbours = NearestNeighbours()
+    ) -> "NeighbourModel":
+        """Index the labelled rows."""
+        describe_by = [name for name in (TRADE_DATE, SYMBOL, LABEL) if name in train.columns]
+        index = NeighbourIndex.build(train, features, settings.k, describe_by, SYMBOL if settings.same_symbol else None)
+        return cls(index, train.count(), settings.slack)
 
     def with_neighbours(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` and the ``neighbours`` behind it."""
-        found = nearest_neighbours(
-            rows,
-            self.train,
-            self.features,
-            self.settings.k,
-            describe_by=(TRADE_DATE, SYMBOL, LABEL),
-            within=SYMBOL if self.settings.same_symbol else None,
-            slack=self.settings.slack,
-        )
         total = F.aggregate(F.col("neighbours")[LABEL], F.lit(0.0), lambda so_far, label: so_far + label)
-        return found.withColumn(PREDICTED, F.try_divide(total, F.size("neighbours")))
+        return self.index.search(rows, self.slack).withColumn(PREDICTED, F.try_divide(total, F.size("neighbours")))
+
+    def with_farthest_distance(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted`` and the last neighbour's ``distance``. Both are null where there are too few neighbours."""
+        last = F.try_element_at("neighbours", F.lit(self.index.k))
+        added = {PREDICTED: F.when(last.isNotNull(), F.col(PREDICTED)), "distance": F.sqrt(last["squared_distance"])}
+        return self.with_neighbours(rows).withColumns(added).drop("neighbours")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` column."""
         return self.with_neighbours(rows).drop("neighbours")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the training bars and the settings to a folder that does not exist yet."""
-        self.train.select(*BAR_KEY, *self.features, LABEL).write.parquet(f"{path}/bars")
-        Location(spark, f"{path}/settings.json").write_json({"features": self.features, **asdict(self.settings)})
+        """Write the index and the settings to a folder that does not exist yet."""
+        self.index.save(f"{path}/index")
+        Location(spark, f"{path}/settings.json").write_json({"n_rows": self.n_rows, "slack": self.slack})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NeighbourModel":
-        """Read what :meth:`save` wrote."""
-        settings = Location(spark, f"{path}/settings.json").read_json()
-        return cls(spark.read.parquet(f"{path}/bars"), settings.pop("features"), NearestNeighbours(**settings))
+        """Open what :meth:`save` wrote."""
+        return cls(NeighbourIndex.load(spark, f"{path}/index"), **Location(spark, f"{path}/settings.json").read_json())

@@ -57,10 +57,20 @@ class Preprocessor:
         learned = dict(stacked.groupBy("field").agg(_figures(value, fill)).collect())
         return cls({field: Figures(*learned.get(field, ())) for field in fields})
 
+    def without_scaling(self) -> "Preprocessor":
+        """The preprocessor whose outputs are the filled inputs in their own units."""
+        as_they_are = {"mean_value": 0.0, "scale_value": 1.0}
+        return Preprocessor({field: own._replace(**as_they_are) for field, own in self.figures.items()})
+
+    @property
+    def usable_inputs(self) -> tuple[str, ...]:
+        """The inputs that had training values."""
+        return tuple(field for field, figures in self.figures.items() if figures.n_values)
+
     @property
     def usable_outputs(self) -> tuple[str, ...]:
         """The scaled columns that are never null."""
-        return tuple(scaled_name(field) for field, figures in self.figures.items() if figures.n_values)
+        return tuple(map(scaled_name, self.usable_inputs))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the scaled columns."""

@@ -38,7 +38,7 @@ class Trainer:
         if isinstance(settings, LeastSquares):
             return LinearModel.fit(self._train, self._features)
         if isinstance(settings, NearestNeighbours):
-            return NeighbourModel(self._train, self._features, settings)
+            return NeighbourModel.fit(self._train, self._features, settings)
         return self._pooled_trees().fit(settings)
 
     def cross_validate(self, family: Family, folds: Sequence[int] = ALL_FOLDS) -> FoldScores:

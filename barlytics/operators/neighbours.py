@@ -4,21 +4,25 @@
 2. Each query searches its own box. Its k-th distance there is a radius that its true neighbours lie within.
 3. Each query also searches the few other boxes that this radius reaches, and the results are merged.
 
-The cuts live in tables that rows join against, so no part of the structure has to fit on one machine.
+The cuts live in tables that rows join against, so no part of the structure has to fit on one machine. A saved
+index keeps each box's points together, and a search reads only the boxes that its queries visit.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from barlytics.operators.joins import SALT, look_up, salt_hot_keys
 from barlytics.session import shuffle_partitions
+from barlytics.sources.folders import Location
+from barlytics.sources.layouts import distinct_numbers, in_ranges_around
 from barlytics.sources.scratch import materialize
 
 MAX_BOX_POINTS = 8192
@@ -27,6 +31,10 @@ MAX_BOX_POINTS = 8192
 _DEPTH_PER_PASS = 8
 _GUIDE_POINTS = 8192
 
+# A saved box lies in one of this many slots, and runs of slots share a folder.
+_N_SLOTS = 1 << 20
+_MAX_FOLDERS = 1024
+
 _PAIRS_PER_BLOCK = 131_072
 
 # A generous bound on the relative error of a squared distance that comes from a matrix product.
@@ -53,18 +61,85 @@ def nearest_neighbours(
     that column count. A ``slack`` above 1 searches fewer boxes, and still guarantees that the k-th distance is at
     most that multiple of the true one.
     """
-    boxed, cuts = _locate(points, features, within, F.struct(*describe_by).alias("point")), []
-    if not _crowded(boxed, max_box_points).isEmpty():
-        boxed, cuts = _cut_into_boxes(materialize(_first_on_each_spot(boxed, k), "points"), k, max_box_points)
-
-    asking = _locate(queries, features, within, F.struct(*queries.columns).alias("query"))
-    at_home = _route(asking.withColumn("origin", F.col("box")), cuts)
-    found = _search_boxes(at_home, boxed, k, max_box_points)
-    if cuts:
-        found = materialize(found, "home-neighbours")
-        visits = materialize(_other_boxes_in_reach(found, cuts, k, slack), "box-visits")
-        found = _merge(found, _search_boxes(visits, boxed, k, max_box_points), k)
-    return found.select("query.*", "neighbours")
+    return NeighbourIndex.build(points, features, k, describe_by, within, max_box_points).search(queries, slack)
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """``points`` in their boxes, and the ``cuts`` that lead there. Settings are as in :func:`nearest_neighbours`.
+
+    Only a loaded index has ``slots_per_folder``, which says how its files are laid out.
+    """
+
+    points: DataFrame
+    cuts: Sequence[DataFrame]
+    features: Sequence[str]
+    k: int
+    within: str | None
+    max_box_points: int
+    slots_per_folder: int | None = None
+
+    @classmethod
+    def build(
+        cls,
+        points: DataFrame,
+        features: Sequence[str],
+        k: int,
+        describe_by: Sequence[str],
+        within: str | None = None,
+        max_box_points: int = MAX_BOX_POINTS,
+    ) -> "NeighbourIndex":
+        """Cut the points into boxes, once for all later searches."""
+        boxed, cuts = _locate(points, features, within, F.struct(*describe_by).alias("point")), []
+        if not _crowded(boxed, max_box_points).isEmpty():
+            boxed, cuts = _cut_into_boxes(materialize(_first_on_each_spot(boxed, k), "points"), k, max_box_points)
+        return cls(boxed, cuts, list(features), k, within, max_box_points)
+
+    def search(self, queries: DataFrame, slack: float = 1.0) -> DataFrame:
+        """Add ``neighbours`` to each query."""
+        asking = _locate(queries, self.features, self.within, F.struct(*queries.columns).alias("query"))
+        at_home = _route(asking.withColumn("origin", F.col("box")), self.cuts)
+        found = self._search_boxes(materialize(at_home, "queries") if self.slots_per_folder else at_home)
+        if self.cuts:
+            found = materialize(found, "home-neighbours")
+            visits = materialize(_other_boxes_in_reach(found, self.cuts, self.k, slack), "box-visits")
+            found = _merge(found, self._search_boxes(visits), self.k)
+        return found.select("query.*", "neighbours")
+
+    def save(self, path: str) -> None:
+        """Write the index to a folder that does not exist yet."""
+        n_folders = min(1 + self.points.count() // self.max_box_points, _MAX_FOLDERS)
+        slots_per_folder = math.ceil(_N_SLOTS / n_folders)
+        slotted = self.points.withColumn("slot", _slot_of_box())
+        laid_out = slotted.withColumn("folder", F.expr(f"int(slot div {slots_per_folder})"))
+        ordered = laid_out.repartitionByRange("slot").sortWithinPartitions("folder", "slot")
+        writer = ordered.write.option("parquet.page.row.count.limit", max(self.max_box_points // 8, 1))
+        writer.parquet(f"{path}/points", partitionBy="folder")
+        for number, cuts in enumerate(self.cuts):
+            cuts.write.parquet(f"{path}/cuts/{number}")
+        settings = {name: getattr(self, name) for name in ("features", "k", "within", "max_box_points")}
+        layout = {"slots_per_folder": slots_per_folder, "n_passes": len(self.cuts), "ddl": laid_out.schema.toDDL()}
+        Location(self.points.sparkSession, f"{path}/index.json").write_json(settings | layout)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NeighbourIndex":
+        """Open what :meth:`save` wrote, without reading a point."""
+        settings = Location(spark, f"{path}/index.json").read_json()
+        cuts = [spark.read.parquet(f"{path}/cuts/{number}") for number in range(settings.pop("n_passes"))]
+        return cls(spark.read.schema(settings.pop("ddl")).parquet(f"{path}/points"), cuts, **settings)
+
+    def _search_boxes(self, visits: DataFrame) -> DataFrame:
+        points = self.points
+        if self.slots_per_folder:
+            slots = distinct_numbers(visits, _slot_of_box())
+            folders = np.unique(slots // self.slots_per_folder).tolist()
+            in_reach = F.col("folder").isin(folders) & in_ranges_around("slot", slots)
+            points = points.where(in_reach).drop("slot", "folder")
+        return _search_boxes(visits, points, self.k, self.max_box_points)
+
+
+def _slot_of_box() -> Column:
+    return F.pmod(F.hash("box"), F.lit(_N_SLOTS))
 
 
 def _locate(rows: DataFrame, features: Sequence[str], within: str | None, payload: Column) -> DataFrame:

@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barlytics.operators.neighbours import nearest_neighbours
-from barlytics.plans import regression
+from barlytics.jobs import score
+from barlytics.operators.neighbours import NeighbourIndex, nearest_neighbours
+from barlytics.plans import regression, serving
 from tests import brute_force
-from tests.support import KEY, to_pandas, to_spark
+from tests.support import KEY, assert_same_rows, rows_read_by, to_pandas, to_spark
 
 AXES = ["x", "y", "z"]
 
@@ -75,3 +76,41 @@ def test_listed_neighbours_are_true_training_bars_within_a_tenth_of_exact(spark,
     distances = result.distance.to_numpy().reshape(-1, 5)
     exact = brute_force.nearest(train[brute_force.FEATURES], test[brute_force.FEATURES])[1]
     assert (np.diff(distances) >= 0).all() and (distances[:, -1] <= 1.1 * exact[:, -1] + 1e-9).all()
+
+
+def test_a_loaded_index_is_exact_and_reads_only_the_boxes_in_reach(spark, tmp_path):
+    points, queries = cloud("ball", 40_000, seed=1), cloud("ball", 400, seed=2)
+    NeighbourIndex.build(to_spark(spark, points), AXES, 5, ["id"], max_box_points=500).save(str(tmp_path))
+    loaded, expected = NeighbourIndex.load(spark, str(tmp_path)), brute_force.nearest(points[AXES], queries[AXES])[0]
+
+    def assert_exact(n_queries):
+        found = to_pandas(loaded.search(to_spark(spark, queries[:n_queries])), "id").neighbours
+        assert field(found, "id") == expected[:n_queries].tolist()
+
+    assert 0 < rows_read_by(spark, lambda: assert_exact(3)) < 0.06 * len(points)
+    assert_exact(len(queries))
+    assert_exact(0)
+
+
+def test_new_bars_get_the_mean_of_their_nearest_stored_bars(spark, data_dir):
+    history = brute_force.bars(data_dir)
+    delivered = brute_force.deliveries(data_dir)[history.columns]
+    current = pd.concat([history, delivered]).drop_duplicates(KEY, keep="last").sort_values(KEY, ignore_index=True)
+    train, table = brute_force.split_model_table(history), brute_force.split_model_table(current)
+    new = table[~table.set_index(KEY).index.isin(history.set_index(KEY).index)]
+    expected = new[KEY].assign(
+        n_train=len(train),
+        actual=new.label,
+        predicted=brute_force.neighbour_predictions(train, new),
+        fifth_distance=brute_force.nearest(train[brute_force.FEATURES], new[brute_force.FEATURES])[1][:, -1],
+    )
+    assert len(expected)
+    assert_same_rows(serving.predict_new_bars_saved_knn(spark, data_dir), expected, KEY)
+
+
+@pytest.mark.parametrize("n_train", [0, 4])
+def test_a_saved_model_of_fewer_than_five_rows_predicts_nothing(spark, tmp_path, n_train):
+    rows = to_spark(spark, cloud("ball", 6, seed=1).assign(label=1.0))
+    score.index_and_save(rows.limit(n_train), str(tmp_path), AXES)
+    scored = score.score_by_neighbours(rows, str(tmp_path))
+    assert scored.select("n_train", "predicted", "distance").collect() == [(n_train, None, None)] * 6

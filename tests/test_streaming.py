@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlytics.jobs import score
+from barlytics.models.predictor import Predictor
 from barlytics.models.trees.recipe import TreeRecipe
 from barlytics.plans import exports, serving, stores
 from barlytics.sources.keyed_table import KeyedTable
@@ -11,9 +12,9 @@ from barlytics.sources.tables import TRAINING_PERIOD, read_bars, read_table, str
 from barlytics.streaming.bars import LiveBars, LiveCloseHistory, LiveMonthlyHighs
 from barlytics.streaming.exports import ExportIntake
 from barlytics.streaming.metrics import LiveMetrics
-from barlytics.streaming.requests import LiveActuals, LiveScoring
+from barlytics.streaming.requests import LiveActuals, LiveModelPanel, LiveScoring
 from tests import odd_tables
-from tests.support import KEY, assert_same_rows, column, day, long_histories, rows_read_by
+from tests.support import KEY, assert_same_rows, column, day, long_histories, rows_read_by, scratch_tables
 
 PARTS = range(3)
 
@@ -150,6 +151,22 @@ def test_each_request_is_answered_once_also_by_a_tree_model(spark, odd_dir, inbo
     assert_same_rows(live.read(), in_one_batch, "request_id")
 
 
+def test_a_saved_forest_answers_a_stream_as_it_does_a_table_and_writes_only_answers(spark, odd_dir, inbox, output):
+    recipes = {"forest": TreeRecipe(n_trees=20, bootstrap=True), "boosted": TreeRecipe(max_depth=2, learning_rate=0.5)}
+    model_dirs = {name: f"{output}/{name}" for name in recipes}
+    for name, recipe in recipes.items():
+        score.fit_and_save(read_table(spark, odd_dir, "daily_bars"), TRAINING_PERIOD, model_dirs[name], recipe)
+    live, before = LiveModelPanel(spark, output), scratch_tables(spark)
+    for part in PARTS:
+        query = live.start(inbox.receive("score_requests", part), model_dirs)
+        query.awaitTermination()
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
+    loaded = {name: Predictor.load(spark, folder) for name, folder in model_dirs.items()}
+    at_rest = score.answers_of_models(read_table(spark, odd_dir, "score_requests"), loaded)
+    assert_same_rows(live.read(), at_rest, ["request_id", "family"], 0)
+    assert scratch_tables(spark) == before
+
+
 def test_exports_are_stored_or_quarantined_once(spark, odd_dir, inbox, output):
     intake = ExportIntake(spark, output)
     for part in PARTS:
