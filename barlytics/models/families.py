@@ -65,3 +65,4 @@ REGULARIZED_BOOSTING = Family(
 # In both lists an earlier family wins a tie.
 TUNED_FAMILIES = (RANDOM_FOREST, DECISION_TREE, GRADIENT_BOOSTING, LINEAR, REGULARIZED_BOOSTING)
 COMPARED_FAMILIES = (LINEAR, KNN, DECISION_TREE, RANDOM_FOREST, REGULARIZED_BOOSTING)
+FAMILIES_BY_NAME = {family.name: family for family in (*TUNED_FAMILIES, KNN)}
