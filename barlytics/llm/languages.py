@@ -4,6 +4,7 @@ Both steps are contests of one-versus-one linear support vector machines over ha
 A machine for two close relatives sees only those two, so it weighs just what tells them apart.
 """
 
+import math
 import string
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,8 +22,8 @@ from barlytics.session import small_table
 
 UNDETERMINED = "und"
 MAX_TEXTS_PER_LANGUAGE = 1_000
-# Bounds the model, which has one machine per pair, to 266 MB. Languages grouped into families need far less.
-MAX_LANGUAGES = 128
+# The first contest has up to this many families, or the square root of the number of languages if that is more.
+FAMILIES_IN_CONTEST = 16
 
 # ISO 639-1 codes by family. A language that is not listed forms a family of its own.
 FAMILIES = {
@@ -78,12 +79,15 @@ def fit_languages(
 
     Rows whose language is null or whose text has no letter teach nothing. Each machine is fitted in a task of its
     own, on no more than twice that many texts, and only its weights are collected.
+
+    There may be any number of languages. Every pair of rivals needs a machine of 32 kB, so while there are more
+    families than ``FAMILIES_IN_CONTEST`` allows, the smallest joins the one whose texts are most like its own.
     """
     usable = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    counts = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"The documents name more than {MAX_LANGUAGES} languages")
-    groups = _group_by_family(counts, families)
+    counts = dict(usable.groupBy("lang").count().collect())
+    sample = _sample(usable, counts, max_texts_per_language)
+    examples = sample.mapInArrow(_with_features, "lang string, rank int, features binary")
+    groups = _merge_small_families(_group_by_family(counts, families), examples)
     contests = [groups, *([[language] for language in members] for members in groups)]
     pairs = [list(combinations(rivals, 2)) for rivals in contests]
     sides = [
@@ -95,9 +99,7 @@ def fit_languages(
     ]
     roles = small_table(docs.sparkSession, sides, "lang string, contest int, pair int, sign double, quota int")
     machines = (
-        _sample(usable, counts, max_texts_per_language)
-        .mapInArrow(_with_features, "lang string, rank int, features binary")
-        .join(F.broadcast(roles), "lang")
+        examples.join(F.broadcast(roles), "lang")
         .where(F.col("rank") <= F.col("quota"))
         .groupBy("contest", "pair")
         .applyInArrow(_fit_machine, "contest int, pair int, weights binary")
@@ -120,7 +122,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified_documents(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, with all their columns, whose language is certain enough and among ``languages`` if any are named."""
+    """The rows, with all their columns, whose language is certain enough and among ``languages`` if any are named.
+
+    If the model has learned no language and none is named, there is nothing to judge by, and every row stays.
+    """
+    if not model.families and languages is None:
+        return docs
     wanted = F.col("lang_pred") != UNDETERMINED if languages is None else F.col("lang_pred").isin(*languages)
     predicted = _with_predictions(docs, F.struct("*"), model)
     return predicted.where(wanted & (F.col("score") >= min_score)).select("carried.*")
@@ -171,6 +178,28 @@ def _group_by_family(languages: Collection[str], families: Mapping[str, Collecti
     return sorted(members for members in listed + alone if members)
 
 
+def _merge_small_families(groups: list[list[str]], examples: DataFrame) -> list[list[str]]:
+    n_languages = sum(map(len, groups))
+    n_wanted = max(FAMILIES_IN_CONTEST, math.isqrt(n_languages))
+    if len(groups) <= n_wanted:
+        return groups
+    summed = examples.groupBy("lang").applyInArrow(_sum_features, "lang string, features binary").collect()
+    of_language = {language: np.frombuffer(features, np.float32) for language, features in summed}
+    profiles = {tuple(group): sum(map(of_language.get, group)) for group in groups}
+    while len(profiles) > n_wanted:
+        smallest = min(profiles, key=len)
+        own, room = profiles.pop(smallest), 2 * n_languages / n_wanted - len(smallest)
+        likeness = {group: own @ other / np.linalg.norm(other) for group, other in profiles.items()}
+        nearest = max((group for group in profiles if len(group) <= room), key=likeness.get)
+        profiles[tuple(sorted(smallest + nearest))] = own + profiles.pop(nearest)
+    return sorted(map(list, profiles))
+
+
+def _sum_features(examples: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(row.as_buffer(), np.float32) for row in examples.sort_by("rank")["features"])
+    return pa.table({"lang": examples["lang"][:1], "features": [total.tobytes()]})
+
+
 def _sample(usable: DataFrame, counts: Mapping[str, int], size: int) -> DataFrame:
     """Ranked texts of each language. The scan passes about twice as many as needed, so that few are shuffled."""
     shares = [(language, (2 * size + 20) / count) for language, count in counts.items()]
