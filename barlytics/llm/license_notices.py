@@ -1,11 +1,15 @@
 """Wording that marks licence families, and wording that only looks like it."""
 
+# The one family that grants nothing.
+RESERVATION = "proprietary"
+
 # Customary notices and characteristic sentences of public licences, by family.
 NOTICES = {
     "agpl": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
         "SPDX-License-Identifier: AGPL-3.0",
     ),
     "apache": (
@@ -63,6 +67,7 @@ NOTICES = {
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU Lesser General Public License along with this program.",
         "SPDX-License-Identifier: LGPL-2.1",
     ),
     "mit": (
@@ -77,7 +82,7 @@ NOTICES = {
         "Licensed under the Mozilla Public License, Version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
-    "proprietary": (
+    RESERVATION: (
         "All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
         "Unauthorized copying of this file is strictly prohibited.",
@@ -109,6 +114,9 @@ LOOKALIKES = (
     "You may copy the source of this file and modify the code.",
 )
 
+# Verbs that put a work under a licence, unless they are negated.
+GRANTING_VERBS = ("available", "covered", "dedicated", "distributed", "governed", "licensed", "released", "subject")
+
 # Words too common to be evidence on their own.
 STOP_WORDS = (
     "a", "all", "along", "an", "and", "any", "are", "as", "at", "be", "by", "can", "for", "have", "in", "into", "is",

@@ -3,6 +3,8 @@
 A multinomial logistic regression over sparse word n-grams names a paragraph's licence family, or ``unknown``. It learns
 from garbled variants of known notices and from ordinary paragraphs of the corpus, and a held-out part of these
 calibrates it. A prediction counts only once the paragraph is shown to contain most of a notice of that family.
+
+Wrapped lines are one paragraph, comment markers count for nothing, and a clause that denies a licence is no evidence.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.llm.license_notices import LOOKALIKES, NOTICES, STOP_WORDS
+from barlytics.llm.license_notices import GRANTING_VERBS, LOOKALIKES, NOTICES, RESERVATION, STOP_WORDS
 from barlytics.llm.tables import ids_and_texts, literal_table, sample_by_id, stage
 
 UNKNOWN = "unknown"
@@ -22,6 +24,14 @@ MAX_BACKGROUND_PARAGRAPHS = 2_000
 MIN_PROBABILITY = 0.5
 MIN_TEMPLATE_SHARE = 0.6
 
+# A line break ends a paragraph after a finished sentence, around a line without words, or before a line with a tag.
+_MARKER = r"[^\p{L}\p{N}\n]"
+_AFTER_SENTENCE = rf"(?<=[.!?\n]{_MARKER}{{0,8}}\n)(?!{_MARKER}*+\d+\.\d)"
+PARAGRAPH_BREAK = rf"\n(?:{_AFTER_SENTENCE}|(?={_MARKER}*+(?:\n|SPDX-|Copyright\b)))"
+
+_NEGATION = r"(?:not|never|no\W+longer|n['’]t)"
+_DENIAL = rf"(?i){_NEGATION}\W+(?:be\W+|been\W+)?(?:{'|'.join(GRANTING_VERBS)})\b(?:(?!\bbut\b)[^.,;]|\.\d)*+"
+
 _VARIANTS_PER_NOTICE = 40
 _DROPPED_WORD_ONE_IN, _HELD_OUT_ONE_IN = 12, 4
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
@@ -73,15 +83,19 @@ def fit_licenses(
     return _calibrated(LicenseModel(classes, keywords, weights, templates, intercepts), examples.where(is_held_out))
 
 
-def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = "\n") -> DataFrame:
+def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = PARAGRAPH_BREAK) -> DataFrame:
     """``doc_id``, ``paragraph`` (from 0), likeliest ``family``, its ``probability``, and the ``template_share``.
 
     That share is the largest part of the word pairs of one of the family's notices that the paragraph contains.
     Paragraphs lie between matches of the ``separator`` pattern. Those of unknown family are left out; this includes
-    all without a keyword, which have no feature. Repeated rows count once.
+    all without a keyword, which have no feature. Of equally likely families ``unknown`` wins, and then the first in
+    alphabetical order. Repeated rows count once.
     """
-    paragraphs = _paragraphs(docs, separator).where(F.exists("words", lambda word: word.isin(*model.keywords)))
-    logits = _with_logits(paragraphs, ["doc_id", "paragraph"], model)
+    pieces = F.posexplode(F.split("text", separator)).alias("paragraph", "text")
+    has_keyword = F.exists(_words("text"), lambda word: word.isin(*model.keywords))
+    paragraphs = ids_and_texts(docs).select("doc_id", pieces).where(has_keyword)
+    affirmed = paragraphs.withColumn("words", _words(F.regexp_replace("text", _DENIAL, " ")))
+    logits = _with_logits(affirmed, ["doc_id", "paragraph"], model)
     chances = _probabilities(F.col("logits"), F.lit(model.temperature), F.lit(model.unknown_shift))
     likeliest = F.element_at(F.lit(model.classes), F.array_position("chances", F.array_max("chances")).cast("int"))
     return (
@@ -97,18 +111,20 @@ def scan_licenses(
     model: LicenseModel,
     min_probability: float = MIN_PROBABILITY,
     min_template_share: float = MIN_TEMPLATE_SHARE,
-    separator: str = "\n",
+    separator: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """One row per ``doc_id``, with its best confirmed notice, its ``n_notices`` and all its ``families``.
 
-    The best notice is the one that matches a template most fully, and then the first. It is given as ``license``,
-    ``probability``, ``template_share`` and ``paragraph``. A document without one, such as a null or empty text, has the
-    licence ``unknown`` and nulls for the other three. Rows that repeat an id, or lack one, are reported together.
+    A grant is better than a mere reservation of rights. After that, the best notice is the one that matches a template
+    most fully, and then the first. It is given as ``license``, ``probability``, ``template_share`` and ``paragraph``.
+    A document without one, such as a null or empty text, has the licence ``unknown`` and nulls for the other three.
+    Rows that repeat an id, or lack one, are reported together.
     """
     confirmed = classify_paragraphs(docs, model, separator).where(
         (F.col("probability") >= min_probability) & (F.col("template_share") >= min_template_share)
     )
-    notice = F.struct("template_share", -F.col("paragraph"), "paragraph", "probability", "family")
+    is_grant = F.col("family") != RESERVATION
+    notice = F.struct(is_grant, "template_share", -F.col("paragraph"), "paragraph", "probability", "family")
     per_document = (
         ids_and_texts(docs)
         .select("doc_id")
@@ -127,12 +143,7 @@ def scan_licenses(
     )
 
 
-def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
-    lines = ids_and_texts(docs).select("doc_id", F.posexplode(F.split("text", separator)).alias("paragraph", "text"))
-    return lines.select("doc_id", "paragraph", _words("text").alias("words"))
-
-
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
@@ -168,11 +179,11 @@ def _background(docs: DataFrame, notices: DataFrame, size: int) -> DataFrame:
     """One paragraph each from some documents, unless it has half of the word pairs of a notice."""
     texts = ids_and_texts(docs)
     chosen = sample_by_id(texts.select("doc_id"), size)
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    paragraphs = F.split(F.coalesce("text", F.lit("")), PARAGRAPH_BREAK)
     sample = stage(
         texts.join(F.broadcast(chosen), "doc_id", "left_semi")
         .groupBy(F.xxhash64("doc_id").alias("example"))
-        .agg(F.min(F.get(lines, F.pmod(F.hash("doc_id"), F.size(lines)))).alias("text"))
+        .agg(F.min(F.get(paragraphs, F.pmod(F.hash("doc_id"), F.size(paragraphs)))).alias("text"))
         .select("example", F.lit(0).alias("label"), _words("text").alias("words")),
         "background",
     )

@@ -1,7 +1,9 @@
 """Licence notices are recognized in wordings that training has not seen, and other texts are left alone."""
 
 import re
+import textwrap
 
+import numpy as np
 import pytest
 
 from barlytics.llm import licenses, queries
@@ -21,6 +23,7 @@ REWORDED = {
     "The codec is licensed under the GNU Lesser General Public License, version 2.1": "lgpl",
     "The server is licensed under the GNU Affero General Public License": "agpl",
     "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+    "It is not licensed under CC BY-NC 4.0 but released under the MIT License.": "mit",
 }
 UNRELATED = [
     "The Apache and their neighbours traded along the river.",
@@ -30,6 +33,44 @@ UNRELATED = [
     "We reserved a table for all of us.",
     "Licensed under the Imaginary Teapot Covenant.",
 ]
+DENIED = [
+    "This code is not released under the MIT License.",
+    "These files aren't licensed under the Apache License, Version 2.0.",
+    "The work is no longer\nlicensed under the GNU General Public License, version 3.",
+]
+
+
+def gnu_header(name):
+    return [
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+        "version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+        f"implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.",
+        f"You should have received a copy of the {name} along with this program. If not, see the web site.",
+    ]
+
+
+# The customary headers of source files, by paragraph.
+HEADERS = {
+    "gpl": gnu_header("GNU General Public License"),
+    "agpl": gnu_header("GNU Affero General Public License"),
+    "lgpl": gnu_header("GNU Lesser General Public License"),
+    "mit": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without '
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies of the Software.",
+    ],
+    "bsd": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:",
+        "1. Redistributions of source code must retain the above copyright notice and this list of conditions.",
+        "2. The names of the contributors may not be used to endorse products without prior written permission.",
+    ],
+}
 
 
 @pytest.fixture(scope="module")
@@ -43,13 +84,41 @@ def scan(spark, model, texts, **options):
 
 def test_known_and_reworded_notices_get_their_family_and_unrelated_texts_none(spark, model):
     expected = {text: family for family, own in NOTICES.items() for text in own} | REWORDED
-    expected |= dict.fromkeys(UNRELATED, "unknown")
+    expected |= dict.fromkeys(UNRELATED + DENIED, "unknown")
     result = scan(spark, model, [f"Some heading\n\n{text}\nSome ending" for text in expected])
     assert dict(zip(expected, result.license, strict=True)) == expected
     found = result[result.license != "unknown"]
     assert set(found.paragraph) == {2} and found.probability.between(0.5, 1).all()
 
 
+def test_wrapped_and_commented_headers_get_their_grant_and_not_the_reservation_above_it(spark, model):
+    texts, expected = [], []
+    for family, paragraphs in HEADERS.items():
+        for width, marker, ending in ((70, "", "\n"), (30, "# ", "\n"), (76, " * ", "\r\n"), (50, "// ", "\n")):
+            wrapped = [line for paragraph in paragraphs for line in ("", *textwrap.wrap(paragraph, width))]
+            lines = ["Copyright (c) 1999 Nobody in Particular", "All rights reserved.", *wrapped]
+            texts.append(ending.join(marker + line for line in lines) + f"{ending}{ending}int main() {{}}")
+            expected.append((family, f"{family},proprietary"))
+    result = scan(spark, model, texts)
+    assert list(zip(result.license, result.families, strict=True)) == expected
+
+
+def test_probabilities_and_template_shares_equal_a_plain_computation(spark, model):
+    def grams(text, *sizes):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {" ".join(words[n : n + size]) for size in sizes for n in range(len(words) - size + 1)}
+
+    texts, weights = [*list(REWORDED)[:-1], *(own[0] for own in HEADERS.values())], dict(model.weights.collect())
+    found = licenses.classify_paragraphs(documents(spark, texts), model).orderBy("doc_id").collect()
+    for text, row in zip(texts, found, strict=True):
+        logits = np.sum([model.intercepts, *(weights[gram] for gram in grams(text, 1, 2, 3) & weights.keys())], axis=0)
+        logits[0] += model.unknown_shift
+        odds = np.exp((logits - logits.max()) / model.temperature)
+        family = model.classes[odds.argmax()]
+        share = max(len(grams(text, 2) & grams(notice, 2)) / len(grams(notice, 2)) for notice in NOTICES[family])
+        assert row[2:] == (family, pytest.approx(odds.max() / odds.sum()), pytest.approx(share))
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     text = ["A talk about the GNU Affero General Public"]
     assert scan(spark, model, text, min_probability=0, min_template_share=0).license[0] == "agpl"
