@@ -7,7 +7,7 @@ radius, and a vector that has collided on enough lines gets its true distance co
 """
 
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -21,6 +21,7 @@ from barlytics.session import shuffle_partitions
 
 _QUERIES_AT_ONCE = 256
 _LEAST_GROWTH = 1.1
+_WAVE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,8 @@ def nearest_vectors(
     vectors that are null, zero or hold a null or non-finite component take no part. Of rows that repeat an id, the
     smallest vector counts. Without vectors or queries the result is empty.
 
-    Shards are cut by id, so a crowd of equal vectors is spread evenly. Each block of queries visits each shard.
+    Shards are cut by id, so a crowd of equal vectors is spread evenly. Each block of queries visits each shard, in
+    waves of ever more shards. A query's windows stop at the k-th distance that the earlier waves have found.
     """
     indexed, asked = stage(_usable(vectors), "vectors"), stage(_usable(queries), "queries")
     n_shards = max(ceil(indexed.count() / settings.shard_vectors), 1)
@@ -73,16 +75,28 @@ def nearest_vectors(
     def one_of(count: int) -> Column:
         return F.pmod(F.hash("vec_id"), F.lit(count))
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    def each_of(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
-    found = (
-        tiled(indexed, one_of(n_shards), each_of(n_blocks))
-        .cogroup(tiled(asked, each_of(n_shards), one_of(n_blocks)))
-        .applyInArrow(
-            lambda shard, block: _search_tile(shard, block, k, settings), "query_id long, vec_id long, distance double"
-        )
-    )
+    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_tile(shard, block, k, settings)
+
+    def visit(wave: range, bounded: DataFrame) -> DataFrame:
+        in_wave = indexed.where(one_of(n_shards).between(wave[0], wave[-1]))
+        shards = tiled(in_wave, one_of(n_shards), each_of(range(n_blocks)))
+        blocks = tiled(bounded, each_of(wave), one_of(n_blocks))
+        return shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, distance double")
+
+    best, n_visited = _nearest_first(visit(range(1), asked.withColumn("bound", F.lit(inf))), k), 1
+    while n_visited < n_shards:
+        best, wave = stage(best, "nearest"), range(n_visited, min(n_visited * _WAVE_GROWTH, n_shards))
+        bounds = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "distance AS bound")
+        bounded = asked.join(bounds.hint("shuffle_hash"), "vec_id", "left").fillna(inf, "bound")
+        best, n_visited = _nearest_first(best.drop("rank").union(visit(wave, bounded)), k), wave.stop
+    return best
+
+
+def _nearest_first(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
@@ -97,15 +111,19 @@ class SortedProjections:
         order = np.argsort(projections, axis=1)
         self._sorted, self._order = np.take_along_axis(projections, order, axis=1), order.ravel()
 
-    def verified_distances(self, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    def verified_distances(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, bounds: np.ndarray | float = inf
+    ) -> np.ndarray:
         """By query and vector, the distance if it was verified and NaN if not.
 
-        A query's radius grows until ``k`` verified vectors lie within it, or none is left.
+        A query's radius grows until ``k`` verified vectors lie within it, or none is left. With a finite bound, which
+        is a distance that ``k`` vectors elsewhere lie within, it goes straight there and stops.
         """
         threshold = self._settings.collision_threshold
         centres = queries @ self._lines.T
         low = self._positions(centres, "left")
-        high, radii = low.copy(), self._first_radii(low, k)
+        bounds = np.broadcast_to(bounds, len(queries))
+        high, radii = low.copy(), np.maximum(self._first_radii(low, k), np.where(np.isfinite(bounds), bounds, 0))
         collisions = np.zeros((len(queries), len(self._ids)), np.int32)
         distances = np.full(collisions.shape, np.nan)
         waiting = ids[:, None] != self._ids
@@ -119,7 +137,7 @@ class SortedProjections:
                 due = waiting[query] & ((collisions[query] >= threshold) | ~np.isfinite(radii[query]))
                 distances[query, due] = np.sqrt(np.square(self._vectors[due] - queries[query]).sum(axis=1))
                 waiting[query, due] = False
-                kth_distance = _kth_smallest(distances[query], k)
+                kth_distance = np.fmin(_kth_smallest(distances[query], k), bounds[query])
                 searching[query] = waiting[query].any() and not kth_distance <= radii[query]
                 # Collisions grow no faster than the radius, so this step cannot overshoot by much.
                 growth = max(threshold / max(-_kth_smallest(-collisions[query], k + 1), 1), _LEAST_GROWTH)
@@ -165,8 +183,10 @@ def _search_tile(shard: pa.Table, block: pa.Table, k: int, settings: SearchSetti
     index, found = SortedProjections(ids, vectors, settings), []
     for queries in block.sort_by("vec_id").to_batches(_QUERIES_AT_ONCE):
         query_ids, matrix = _ids_and_matrix(queries)
-        for query_id, distances in zip(query_ids, index.verified_distances(query_ids, matrix, k), strict=True):
-            verified = np.flatnonzero(~np.isnan(distances))
+        bounds = queries["bound"].to_numpy()
+        all_distances = index.verified_distances(query_ids, matrix, k, bounds)
+        for query_id, bound, distances in zip(query_ids, bounds, all_distances, strict=True):
+            verified = np.flatnonzero(distances <= bound)
             best = verified[np.argsort(distances[verified], kind="stable")[:k]]
             found.append((np.full(len(best), query_id), ids[best], distances[best]))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=schema)
