@@ -54,6 +54,26 @@ def likeness(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * weight(F.array_intersect(ours, theirs)) / both)
 
 
+def edit_summary(before: Column, after: Column) -> Column:
+    """Where a text's new version differs, found by opening only the sections that the other version lacks.
+
+    A struct of the number of distinct new ``sections`` and ``paragraphs``, and the ``first`` new paragraph's number,
+    from 0. That is null if nothing is new.
+    """
+
+    def own_sections(tree: Column, other: Column) -> Column:
+        leaves = tree["sections"]["leaves"], other["sections"]["leaves"]
+        spelled = (F.transform(side, lambda own: F.array_join(own, " ")) for side in leaves)
+        return F.transform(F.array_except(*spelled), lambda own: F.split(own, " "))
+
+    def summary(new_leaves: Column) -> Column:
+        n_sections = F.size(F.array_except(after["sections"]["hash"], before["sections"]["hash"]))
+        first = F.array_position(F.flatten(after["sections"]["leaves"]), F.get(new_leaves, 0)) - 1
+        return F.struct(n_sections.alias("sections"), F.size(new_leaves).alias("paragraphs"), first.alias("first"))
+
+    return _let(F.array_except(F.flatten(own_sections(after, before)), F.flatten(own_sections(before, after))), summary)
+
+
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """The paragraphs that differ between two results of :func:`fingerprint_documents`, found without the texts.
 

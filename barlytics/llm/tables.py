@@ -21,7 +21,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Send texts to Python 8 MB at a time, unless the session says otherwise. Batches lie outside the JVM's heap."""
+    """Send texts to Python 8 MB at a time, unless the session says otherwise. Batches lie outside the JVM's heap.
+
+    Plans are lazy, so the setting stays in the session. Only the ready-made queries call this, and no operator does.
+    """
     spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
 
 

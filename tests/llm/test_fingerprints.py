@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barlytics.llm.fingerprints import fingerprint_documents, likeness, locate_edits, merkle_tree
+from barlytics.llm.fingerprints import edit_summary, fingerprint_documents, likeness, locate_edits, merkle_tree
 from barlytics.session import small_table
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose
 from tests.support import physical_plan
@@ -58,6 +58,15 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     ]
 
 
+def test_a_summary_counts_the_new_paragraphs_and_names_the_first(spark):
+    whole, edited = "\n".join(PARAGRAPHS), "\n".join([*PARAGRAPHS[:20], "inserted", *PARAGRAPHS[20:190], "replaced!"])
+    cases = [(whole, edited), (whole, whole), (None, "a"), ("a\nb", "b\na")]
+    pairs = small_table(spark, cases, "one string, other string")
+    found = [own for (own,) in pairs.select(edit_summary(*map(merkle_tree, (pairs.one, pairs.other)))).collect()]
+    assert [own[1:] for own in found] == [(2, 20), (0, None), (1, 0), (0, None)]
+    assert 2 <= found[0].sections <= 3 and found[1].sections == 0
+
+
 def test_likeness_is_the_share_of_common_paragraphs(spark):
     cases = [(None, "", 1.0), ("", "a", 0.0), ("abc", "abd", 0.0)]
     cases += [("abc\nd", "abc\nefg", 8 / 14), ("a\na\nb", "a", 4 / 6)]

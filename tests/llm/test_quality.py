@@ -47,6 +47,30 @@ def test_statistics_of_a_small_text():
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def test_histogram_splits_equal_an_exhaustive_search():
+    random = np.random.default_rng(1)
+    rows = random.integers(0, 12, (800, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + 5 * rows[:, 2] + random.normal(0, 30, 800) > 60).astype(float)
+
+    def newton_steps(inside, residual, curvature, depth):
+        def merit(part):
+            return residual[part].sum() ** 2 / (curvature[part].sum() + 1)
+
+        cuts = [(inside & (own <= cut), inside & (own > cut)) for own in rows.T for cut in range(11) if depth]
+        allowed = [parts for parts in cuts if min(map(np.sum, parts)) >= 2]
+        best = max([(inside,), *allowed], key=lambda parts: sum(map(merit, parts)))
+        if len(best) == 1:
+            return inside * residual[inside].sum() / (curvature[inside].sum() + 1)
+        return sum(newton_steps(part, residual, curvature, depth - 1) for part in best)
+
+    model = fit_boosted_trees(rows, labels, BoostingSettings(5, 3, feature_share=1))
+    logits = np.full(len(rows), model.prior)
+    for _ in range(5):
+        chances = 1 / (1 + np.exp(-logits))
+        logits += 0.1 * newton_steps(np.ones(len(rows), bool), labels - chances, chances * (1 - chances), 3)
+    np.testing.assert_allclose(model.probabilities(rows), 1 / (1 + np.exp(-logits)))
+
+
 def test_trees_learn_an_interaction_and_equal_a_walk_row_by_row():
     rows = np.random.default_rng(0).normal(size=(3_000, 4))
     labels = ((rows[:, 0] > 0.3) ^ (rows[:, 1] > -0.5)).astype(float)

@@ -1,11 +1,13 @@
 """Shards are even, gapless, well shuffled and reproducible."""
 
+import math
 import re
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from barlytics.llm import queries
@@ -25,6 +27,24 @@ def test_the_permutation_hits_every_position_once(spark, size):
     assert all(sorted(positions[seed]) == list(range(size)) for seed in positions)
 
 
+def test_the_permutation_equals_a_plain_network_with_cycle_walking(spark):
+    size, seed = 1_030, 3
+    side = math.isqrt(size) + 1
+
+    def position(value):
+        left, right = divmod(value, side)
+        for number in range(1, 7):
+            # Spark hashes one column after another, starting from 42, and reads the result as signed.
+            noise = 42
+            for part in (seed.to_bytes(4, "little"), number.to_bytes(4, "little"), right.to_bytes(8, "little")):
+                noise = xxhash.xxh64_intdigest(part, noise)
+            left, right = right, (left + noise - (noise >> 63 << 64)) % side
+        return left * side + right if left * side + right < size else position(left * side + right)
+
+    found = spark.range(size).select("id", permute(F.col("id"), size, seed)).collect()
+    assert dict(found) == {value: position(value) for value in range(size)}
+
+
 def test_positions_stay_in_range_for_a_trillion_rows(spark):
     size = 10**12 + 1
     positions = to_pandas(spark.range(size - 1_000, size).select(permute(F.col("id"), size).alias("at")))["at"]
