@@ -8,21 +8,34 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.jobs import compare, explore, ingest, score
+from barlytics.jobs.export_tree import exact_tree_nodes
 from barlytics.jobs.feature_store import FeatureStore
-from barlytics.jobs.load_csv import load_csv
+from barlytics.jobs.load_csv import MAX_COLUMNS, load_csv
 from barlytics.jobs.search import ResumableSearch
 from barlytics.jobs.train import TrainingOutcome, train_and_select
 from barlytics.jobs.train_from_files import train_from_files
 from barlytics.jobs.train_per_symbol import train_and_select_per_symbol
 from barlytics.jobs.transform_exports import transform_exports
-from barlytics.models.families import TUNED_FAMILIES
+from barlytics.jobs.tune_chains import tune_chains_on_bars
+from barlytics.models.families import FAMILIES_BY_NAME, TUNED_FAMILIES
+from barlytics.models.pipeline import MedianFiller, Regressor, Standardizer
+from barlytics.operators.features import model_table
+from barlytics.operators.splits import SEED
 from barlytics.schema import SYMBOL
 from barlytics.sources.folders import is_published, publish_table
-from barlytics.sources.tables import STUDY_PERIOD, TRAINING_PERIOD, DateRange, read_bars, read_table, stream_table
+from barlytics.sources.tables import (
+    STUDY_PERIOD,
+    TRAINING_PERIOD,
+    DateRange,
+    bars_during,
+    read_bars,
+    read_table,
+    stream_table,
+)
 from barlytics.streaming.bars import LiveBars, LiveCloseHistory, LiveMonthlyHighs
 from barlytics.streaming.exports import ExportIntake
 from barlytics.streaming.metrics import LiveMetrics
-from barlytics.streaming.requests import LiveActuals, LiveScoring
+from barlytics.streaming.requests import LiveActuals, LiveModelPanel, LiveScoring
 
 _FAMILIES = {family.name: family for family in TUNED_FAMILIES}
 _FEED_TABLES = {"bars": LiveBars, "monthly-highs": LiveMonthlyHighs, "close-history": LiveCloseHistory}
@@ -64,7 +77,16 @@ def _explore(call: _Call) -> None:
 
 def _ingest(call: _Call) -> None:
     """Write the bars as raw, train and test CSV folders."""
-    folders = ingest.ingest(call.source(), call.period, call.options.output)
+    _show_folders(ingest.ingest(call.source(), call.period, call.options.output))
+
+
+def _split_table(call: _Call) -> None:
+    """Split any Parquet table at random in exact sizes, and write it as raw, train and test CSV folders."""
+    options, rows = call.options, call.spark.read.parquet(call.options.table)
+    _show_folders(ingest.ingest_table(rows, options.output, options.test_share, options.seed))
+
+
+def _show_folders(folders: ingest.SplitFolders) -> None:
     print(f"train: {folders.train}\ntest: {folders.test}")
 
 
@@ -97,7 +119,35 @@ def _announce(outcome: TrainingOutcome) -> int:
 
 def _load_csv(call: _Call) -> None:
     """Load CSV files with any columns into one table, inferring the types."""
-    load_csv(call.spark, call.options.files, call.options.output).show(truncate=False)
+    options = call.options
+    load_csv(call.spark, options.files, options.output, options.quoted, options.max_columns).show(truncate=False)
+
+
+def _tune_chains(call: _Call) -> None:
+    """Cross-validate each family behind filling, with and without scaling, and save the best chain as one model."""
+    preparations = {"scaled": [MedianFiller(), Standardizer()], "unscaled": [MedianFiller()]}
+    chains = {
+        f"{name}_{family}": [*stages, Regressor(family=family)]
+        for family in call.options.families
+        for name, stages in preparations.items()
+    }
+    tune_chains_on_bars(call.source(), call.period, chains, call.options.output).drop("medians", "divisors").show()
+
+
+def _export_tree(call: _Call) -> None:
+    """Write the nodes of the fully grown tree with exact thresholds."""
+    publish_table(exact_tree_nodes(call.source(), call.period), call.options.output).show()
+
+
+def _index_neighbours(call: _Call) -> None:
+    """Index the model table for nearest-neighbour predictions."""
+    score.index_and_save(model_table(bars_during(call.source(), call.period)), call.options.output)
+
+
+def _score_neighbours(call: _Call) -> None:
+    """Predict the rows of a Parquet table of features with a saved index."""
+    rows = call.spark.read.parquet(call.options.table)
+    publish_table(score.score_by_neighbours(rows, call.options.model), call.options.output).show()
 
 
 def _search(call: _Call) -> None:
@@ -145,6 +195,12 @@ def _serve(call: _Call) -> None:
     live.start(call.stream("score_requests"), call.options.model, call.options.every).awaitTermination()
 
 
+def _serve_panel(call: _Call) -> None:
+    """Answer scoring requests as they arrive, once for each of several saved models."""
+    live = LiveModelPanel(call.spark, call.options.output)
+    live.start(call.stream("score_requests"), dict(call.options.model), call.options.every).awaitTermination()
+
+
 def _follow(call: _Call) -> None:
     """Keep a table current as new files arrive."""
     spark, output, every = call.spark, call.options.output, call.options.every
@@ -190,7 +246,18 @@ def _parser() -> argparse.ArgumentParser:
     training = add("train", _train, TRAINING_PERIOD)
     for command in (training, add_for_files("train-files", _train_files, "--train", "--test")):
         command.add_argument("--families", nargs="+", choices=_FAMILIES, default=list(_FAMILIES))
-    add_for_files("load-csv", _load_csv, "--files")
+    loading = add_for_files("load-csv", _load_csv, "--files")
+    loading.add_argument("--quoted", action="store_true", help="cells in double quotes may hold commas and line breaks")
+    loading.add_argument("--max-columns", type=int, default=MAX_COLUMNS, help="fail beyond this many columns")
+    splitting, looking_up = add_for_files("split-table", _split_table), add_for_files("neighbours", _score_neighbours)
+    for command in (splitting, looking_up):
+        command.add_argument("--table", required=True, help="a Parquet file or folder")
+    splitting.add_argument("--test-share", type=float, default=0.3)
+    splitting.add_argument("--seed", type=int, default=SEED)
+    chaining = add("tune-chains", _tune_chains, TRAINING_PERIOD)
+    chaining.add_argument("--families", nargs="+", choices=FAMILIES_BY_NAME, default=["linear", "knn"])
+    add("export-tree", _export_tree, TRAINING_PERIOD)
+    add("index-neighbours", _index_neighbours, DateRange())
     add("search", _search, TRAINING_PERIOD).add_argument("--family", required=True, choices=_FAMILIES)
     comparing, scoring = add("compare", _compare, STUDY_PERIOD), add("score", _score)
     comparing.add_argument("--past-only", action="store_true", help="keep each bar's own close out of its features")
@@ -204,7 +271,10 @@ def _parser() -> argparse.ArgumentParser:
     chosen = scoring.add_mutually_exclusive_group(required=True)
     chosen.add_argument("--model", help="folder of the saved model")
     chosen.add_argument("--training", help="output folder of a training run, to score with its winner and name it")
-    serving.add_argument("--model", required=True, help="folder of the saved model")
-    for command in (serving, following):
+    for command in (serving, looking_up):
+        command.add_argument("--model", required=True, help="folder of the saved model")
+    panel = add("serve-panel", _serve_panel)
+    panel.add_argument("--model", required=True, action="append", nargs=2, metavar=("NAME", "FOLDER"))
+    for command in (serving, panel, following):
         command.add_argument("--every", help="trigger interval, such as '1 minute'; without it, catch up and stop")
     return parser

@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before kept and ``sf_dir`` is the folder of
 the corpus tables. All but the last return the columns that they were given. An empty table passes through empty.
+
+Texts of any length are processed whole, and further columns are carried along whatever their names. A repeated row is
+judged like its twin by the filters, is a duplicate to the third stage, and counts on its own in mixing and packing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +24,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` names."""
+    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` names.
+
+    If it names none, everything stays.
+    """
     limit_arrow_batches(spark)
     return languages.keep_identified_documents(docs, languages.fit_languages(docs))
 

@@ -4,8 +4,9 @@ import pytest
 
 from barlytics.cli import main
 from barlytics.jobs.score import fit_and_save
+from barlytics.operators.features import model_table
 from barlytics.sources.folders import current_version, read_published_table
-from barlytics.sources.tables import TRAINING_PERIOD, read_table
+from barlytics.sources.tables import TRAINING_PERIOD, read_bars, read_table
 
 
 def run(data_dir, output, *arguments):
@@ -26,6 +27,20 @@ def test_serve_answers_the_waiting_requests(spark, odd_dir, tmp_path):
     fit_and_save(read_table(spark, odd_dir, "daily_bars"), TRAINING_PERIOD, f"{tmp_path}/model")
     assert run(odd_dir, tmp_path, "serve", "--model", f"{tmp_path}/model") == 0
     assert read_published_table(spark, f"{tmp_path}/answers").count() > 100
+    models = [argument for name in ("old", "new") for argument in ("--model", name, f"{tmp_path}/model")]
+    assert run(odd_dir, tmp_path / "panel", "serve-panel", *models) == 0
+    n_answers = read_published_table(spark, f"{tmp_path}/answers").count()
+    assert spark.read.parquet(f"{tmp_path}/panel/answers").count() == 2 * n_answers
+
+
+def test_a_table_is_split_and_is_scored_with_a_saved_index(spark, odd_dir, tmp_path, capsys):
+    table = ["--table", f"{tmp_path}/rows"]
+    model_table(read_bars(spark, odd_dir)).limit(10).write.parquet(table[1])
+    assert main(["split-table", *table, "--test-share", "0.5", "--output", f"{tmp_path}/split"]) == 0
+    assert spark.read.csv(capsys.readouterr().out.split()[-1], header=True).count() == 5
+    assert run(odd_dir, tmp_path / "index", "index-neighbours") == 0
+    assert main(["neighbours", *table, "--model", f"{tmp_path}/index", "--output", f"{tmp_path}/scored"]) == 0
+    assert read_published_table(spark, f"{tmp_path}/scored").dropna().count() == 10
 
 
 def test_training_that_saves_nothing_exits_with_a_failure(spark, odd_dir, tmp_path, capsys):
@@ -46,6 +61,8 @@ def test_ingest_says_where_the_folders_are(spark, odd_dir, tmp_path, capsys):
         (["compare", "--per-symbol", "--symbols", "FUND"], "v00000001"),
         (["prepare"], "matrices/v00000001"),
         (["search", "--family", "linear"], "report/v00000001"),
+        (["tune-chains", "--families", "linear"], "v00000001/report"),
+        (["export-tree", "--symbols", "FUND"], "v00000001"),
         (["transform-exports"], "v00000001/matrices"),
         (["refresh"], "features/v00000002"),
         (["follow", "bars"], "bars/v00000001"),
