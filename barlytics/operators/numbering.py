@@ -34,7 +34,8 @@ def number_in_order(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame
     # One row per shuffle partition.
     offsets = ranged.groupBy("part").count().select("part", count_before(Window.orderBy("part")).alias("offset"))
     number = F.col("offset") + F.col("address") % (1 << _PLACE_BITS)
-    return ranged.join(F.broadcast(offsets), "part").select("row", number.alias("number")), ranged.count()
+    # Every part has an offset. As an outer join, this is dropped from any plan that does not use the numbers.
+    return ranged.join(F.broadcast(offsets), "part", "left").select("row", number.alias("number")), ranged.count()
 
 
 def count_before(order: WindowSpec) -> Column:
