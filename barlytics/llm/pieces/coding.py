@@ -27,7 +27,8 @@ def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add
     gives several pieces, the last spans it and the others are empty, as are the spans of the begin and end ids.
 
     Every input row gives one row with its ``doc_id``, also a repeated one or one without an id. A null text counts as
-    empty and has no pieces. Other columns are not read. The model is sent along, so executors need not see its file.
+    empty and has no pieces, and bytes that are not UTF-8 are first replaced by U+FFFD. Other columns are not read. The
+    model is sent along, so executors need not see its file.
     """
     encoder = encoder_of(Path(model_path).read_bytes(), add_begin, add_end)
 
@@ -36,7 +37,7 @@ def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add
             ids, starts, ends = encoder.encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "starts": starts, "ends": ends})
 
-    return ids_and_texts(docs).mapInArrow(encode, _ENCODED_SCHEMA)
+    return ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, _ENCODED_SCHEMA)
 
 
 def decoded_text(ids: Column, model_path: str) -> Column:
