@@ -15,7 +15,7 @@ from barlytics.models.trees.blocks import Block, Blocks
 from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble
 from barlytics.models.trees.gang import Gang, gang_size, run_as_gang
 from barlytics.models.trees.growth import NO_SPLITS, assemble
-from barlytics.models.trees.recipe import Chain
+from barlytics.models.trees.recipe import Chain, TreeRecipe
 from barlytics.models.trees.sampling import training_weights
 from barlytics.models.trees.splits import Histogram, Splits, best_splits
 from barlytics.session import arrow_schema
@@ -25,6 +25,7 @@ STAGES_PER_RUN = 64
 
 _MAX_CHAINS_IN_STEP = 128
 _MAX_RESIDUALS_PER_TASK = 1 << 25
+_MAX_CELLS_PER_EXCHANGE = 1 << 20
 # The chains are cut into this many shares, and the splits of each share are chosen by another task.
 _SHARES = 8
 
@@ -35,10 +36,12 @@ _RUN_SCHEMA = f"chain int, block int, residuals binary, trees struct<{ENSEMBLE_S
 Boosted = tuple[list[TreeEnsemble], dict[int, np.ndarray]]
 
 
-def max_chains_in_step(blocks: Blocks) -> int:
-    """How many chains' residuals a task has room for."""
+def max_chains_in_step(blocks: Blocks, recipe: TreeRecipe) -> int:
+    """How many chains keep both a task's residuals and the histograms that it sends within their bounds."""
     rows_per_task = blocks.n_rows / gang_size(blocks.table.sparkSession, blocks.n_blocks)
-    return int(np.clip(_MAX_RESIDUALS_PER_TASK / rows_per_task, 1, _MAX_CHAINS_IN_STEP))
+    cells_per_level = 2 ** max(recipe.depth_limit - 2, 0) * len(blocks.grid.features) * recipe.n_bins
+    room = min(_MAX_RESIDUALS_PER_TASK / rows_per_task, _MAX_CELLS_PER_EXCHANGE / cells_per_level)
+    return int(np.clip(room, 1, _MAX_CHAINS_IN_STEP))
 
 
 def boost(blocks: Blocks, chains: Sequence[Chain], means: np.ndarray, sizes: Collection[int]) -> Boosted:

@@ -65,6 +65,11 @@ def grove_of_tree() -> Column:
     return F.expr(f"int(tree div {TREES_PER_GROVE})")
 
 
+def has_large_child(level: DataFrame, bound: int) -> bool:
+    """Whether any of these stored nodes has a child of more than ``bound`` rows."""
+    return not level.where(F.array_max("children.n_rows") > bound).isEmpty()
+
+
 def address_stubs(trunk: DataFrame, tiers: Tiers) -> DataFrame:
     """The children at which a subtree ends, having no more rows than their parent's ``bound``.
 

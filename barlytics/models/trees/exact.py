@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from barlytics.models.base import FitError
 from barlytics.models.trees.binning import BIN, Grid
-from barlytics.models.trees.deep import ROOT, SIDES, DeepTrees, Tiers, address_stubs, store_trees
+from barlytics.models.trees.deep import ROOT, SIDES, DeepTrees, Tiers, address_stubs, has_large_child, store_trees
 from barlytics.models.trees.ensemble import TreeEnsemble, feature_matrix
 from barlytics.models.trees.growth import assemble
 from barlytics.models.trees.routing import BUNDLE_SCHEMA, Bundle
 from barlytics.models.trees.splits import Splits
 from barlytics.schema import LABEL
 from barlytics.session import arrow_schema, shuffle_partitions, slow_groups
-from barlytics.sources.scratch import materialize, materialize_and_count
+from barlytics.sources.scratch import ScratchScope, materialize
 
 TIE_SHARE = 1e-9
 NODES_SCHEMA = "path string, n_rows long, value double, feature int, threshold double"
@@ -55,21 +55,12 @@ class ExactTree:
         if not (n_rows and features):
             raise FitError("There are no training rows, or no features that have values")
         tiers = Tiers.of(n_rows, n_trees=1)
-        is_large = F.col("n_rows") > tiers.crown_rows
-        goes_on = F.exists("children", lambda child: child["n_rows"] > tiers.crown_rows)
-
-        rows, levels, small_rows, n_going_on = _root_rows(train, features, mean), [], [], 1
-        while n_going_on:
-            level, n_going_on = materialize_and_count(_best_splits(rows, max_depth), "nodes", goes_on)
-            levels.append(level.withColumn("bound", _next_bound(tiers)))
-            divided = materialize(_divide(rows, levels[-1]), "tree-rows")
-            rows = divided.where(is_large)
-            small_rows.append(divided.where(~is_large).select("path", "at", LABEL))
-
-        trunk = reduce(DataFrame.union, levels)
-        stubs = address_stubs(trunk, tiers)
-        addressed = reduce(DataFrame.union, small_rows).join(stubs.select("path", "bundle", "root"), "path")
-        return cls(list(features), trunk, stubs, _grow_crowns(addressed, max_depth), tiers, label_range)
+        with ScratchScope() as scratch:
+            trunk, small_rows = _grow_trunk(_root_rows(train, features, mean), tiers, max_depth)
+            stubs = address_stubs(trunk, tiers)
+            crowns = _grow_crowns(small_rows.join(stubs.select("path", "bundle", "root"), "path"), max_depth)
+            scratch.keep_newest(3)
+        return cls(list(features), trunk, stubs, crowns, tiers, label_range)
 
     def model(self) -> DeepTrees:
         """The tree as a model that predicts and can be saved."""
@@ -110,6 +101,17 @@ def _root_rows(train: DataFrame, features: Sequence[str], mean: float) -> DataFr
     return rows.withColumns({"path": F.lit(ROOT), "head": F.lit(ROOT), "mean": F.lit(mean)})
 
 
+def _grow_trunk(rows: DataFrame, tiers: Tiers, max_depth: float) -> tuple[DataFrame, DataFrame]:
+    """The stored large nodes, and the rows of the small ones below them."""
+    is_large, levels, small_rows = F.col("n_rows") > tiers.crown_rows, [], []
+    while not levels or has_large_child(levels[-1], tiers.crown_rows):
+        levels.append(materialize(_best_splits(rows, max_depth), "nodes").withColumn("bound", _next_bound(tiers)))
+        divided = materialize(_divide(rows, levels[-1]), "tree-rows")
+        rows = divided.where(is_large)
+        small_rows.append(divided.where(~is_large).select("path", "at", LABEL))
+    return materialize(reduce(DataFrame.union, levels), "trunk"), reduce(DataFrame.union, small_rows)
+
+
 def _scored_cuts(rows: DataFrame) -> DataFrame:
     """For each distinct ``value`` of a node's feature, the ``following`` one and the ``gain`` of a cut between them.
 

@@ -1,8 +1,8 @@
 """Barrier tasks that run side by side and pool their sums many times within one Spark job.
 
-Spark's ``allGather`` works everywhere, but it waits a whole second per call and sends every message to every task by
-way of the application's own process. Where Arrow can open the shared checkpoint folder, the sums are therefore
-merged through small files in it.
+Spark's ``allGather`` works everywhere, but it waits a whole second per call, and one coordinator sends every message to
+every task. Where Arrow can open the shared checkpoint folder, the sums are therefore merged through small files in it.
+Like every barrier stage, a gang needs dynamic allocation to be off.
 """
 
 import base64
@@ -71,8 +71,8 @@ def run_as_gang(rows: DataFrame, n_blocks: int, work: Work, schema: str) -> Data
 
 def _run_once(rows: DataFrame, n_blocks: int, work: Work, schema: str) -> DataFrame:
     spark = rows.sparkSession
-    size, folder = gang_size(spark, n_blocks), scratch_folder(spark, "sums")
-    opened = _open_with_arrow(folder)
+    size, folder = gang_size(spark, n_blocks), Location(spark, scratch_folder(spark, "sums"))
+    opened = _open_with_arrow(folder.uri())
 
     def take_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = BarrierTaskContext.get()
@@ -82,7 +82,7 @@ def _run_once(rows: DataFrame, n_blocks: int, work: Work, schema: str) -> DataFr
         dealt = rows.repartitionById(size, "block")
         return materialize(dealt.mapInArrow(take_part, schema, barrier=True), "gang", bulky=True)
     finally:
-        Location(spark, folder).remove()
+        folder.remove()
 
 
 def _open_with_arrow(folder: str) -> tuple[fs.FileSystem, str] | None:

@@ -75,7 +75,7 @@ class PooledTrees:
         groups, scored = group_by_largest(recipes), {}
         sizes = {recipe.n_trees for recipe in recipes if folds}
         fits = [Fit(largest, fold) for largest in groups for fold in (NO_FOLD, *folds)]
-        room = min((max_chains_in_step(self._blocks(largest)) for largest in groups), default=1)
+        room = min((max_chains_in_step(self._blocks(largest), largest) for largest in groups), default=1)
         for chains in in_step(fits, room):
             blocks = self._blocks(chains[0].fit.recipe)
             means = np.array([self._means[chain.fit.held_out] for chain in chains])

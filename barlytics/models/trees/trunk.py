@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from barlytics.models.trees import tallies
 from barlytics.models.trees.blocks import BLOCK_SCHEMA, PLACE, Block, Blocks
-from barlytics.models.trees.deep import NODE, ROOT, SIDES, Tiers, grove_of_tree
+from barlytics.models.trees.deep import NODE, ROOT, SIDES, Tiers, grove_of_tree, has_large_child
 from barlytics.models.trees.recipe import ABSOLUTE_ERROR, Chain
 from barlytics.models.trees.routing import TREES_PER_GROVE
 from barlytics.models.trees.sampling import training_weights
 from barlytics.session import arrow_schema, slow_groups
-from barlytics.sources.scratch import materialize, materialize_and_count
+from barlytics.sources.scratch import materialize
 
 # Only the parts of nodes that the current tier goes on splitting have a tally.
 _PART_SCHEMA = "tree int, path string, head string, block int, n_rows long, places binary, tally binary, halves binary"
@@ -83,15 +83,15 @@ def _grow_tier(blocks: DataFrame, steps: "_Steps", max_blocks: int, n_features:
         return pa.Table.from_pylist(list(steps.plant(block.to_pylist()[0])), schema)
 
     parts = materialize(slow_groups(blocks, "source", "block").applyInArrow(plant, _PART_SCHEMA), "parts", bulky=True)
-    levels, left_over, n_open = [], [], 1
-    while n_open:
+    levels, left_over = [], []
+    while not levels or has_large_child(levels[-1], steps.bound):
         parts = judged = parts.where(is_open)
         if recipe.criterion == ABSOLUTE_ERROR:
             judged = over_parts(tallies.with_context(parts, max_blocks), blocks, steps.halve, _PART_SCHEMA)
         levels.append(materialize(tallies.choose_splits(judged, max_blocks, n_features, recipe), "nodes"))
         splits = levels[-1].dropna(subset="feature").select(*NODE, "feature", "threshold", "children")
         divided = over_parts(parts.drop("tally").join(splits, list(NODE)), blocks, steps.divide, _PART_SCHEMA)
-        parts, n_open = materialize_and_count(divided, "parts", is_open, bulky=True)
+        parts = materialize(divided, "parts", bulky=True)
         left_over.append(parts.where(~is_open).drop("tally", "halves"))
     return reduce(DataFrame.union, levels), reduce(DataFrame.union, left_over)
 

@@ -4,8 +4,7 @@ import tempfile
 import uuid
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.sources.folders import Location, write_table
 
@@ -31,12 +30,6 @@ def materialize(rows: DataFrame, purpose: str, bulky: bool = False) -> DataFrame
     return stored
 
 
-def materialize_and_count(rows: DataFrame, purpose: str, counted: Column, bulky: bool = False) -> tuple[DataFrame, int]:
-    """:func:`materialize` rows that are not empty, and count those that meet a condition as they are written."""
-    observation = Observation()
-    return materialize(rows.observe(observation, F.count_if(counted).alias("n")), purpose, bulky), observation.get["n"]
-
-
 class ScratchScope:
     """The tables that this thread makes with :func:`materialize` within a ``with`` block.
 
@@ -57,15 +50,14 @@ class ScratchScope:
             enclosing._tables += self._tables
         self._tables = []
 
-    def keep_newest(self) -> None:
-        """Remove all the block's tables but the last. Nothing may read the others afterwards."""
-        while len(self._tables) > 1:
+    def keep_newest(self, count: int = 1) -> None:
+        """Remove all the block's tables but the last ``count``. Nothing may read the others afterwards."""
+        while len(self._tables) > count:
             self._tables.pop(0).remove()
 
     def clear(self) -> None:
-        """Remove all the block's tables. Nothing may read them afterwards."""
-        while self._tables:
-            self._tables.pop().remove()
+        """Remove all the block's tables."""
+        self.keep_newest(0)
 
 
 def _shared_folder(spark: SparkSession) -> str:
