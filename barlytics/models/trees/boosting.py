@@ -10,14 +10,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from barlytics.models.trees.binning import BIN
 from barlytics.models.trees.blocks import Block, Blocks
 from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble
-from barlytics.models.trees.gang import Gang, gang_size, run_as_gang
-from barlytics.models.trees.growth import NO_SPLITS, assemble
+from barlytics.models.trees.gang import Gang, PlainSum, gang_size, run_as_gang
+from barlytics.models.trees.lockstep import GrowingTrees
 from barlytics.models.trees.recipe import Chain, TreeRecipe
-from barlytics.models.trees.sampling import training_weights
-from barlytics.models.trees.splits import Histogram, Splits, best_splits
 from barlytics.session import arrow_schema
 from barlytics.sources.scratch import ScratchScope
 
@@ -79,7 +76,7 @@ class _Run:
             grow_stage(gang, shares, stage)
             for share in shares if stage + 1 in self.sizes else ():
                 share.score()
-        errors = gang.pool([np.ravel(own.errors) for own in shares], lambda _, parts: sum(parts), lambda _, sums: sums)
+        errors = gang.pool([np.ravel(own.errors) for own in shares], [PlainSum()] * len(shares))
         for share, sums in zip(shares, errors, strict=True):
             for records in share.residual_records():
                 yield pa.RecordBatch.from_pylist(records, self.schema)
@@ -107,106 +104,34 @@ class _Run:
 
 def grow_stage(gang: Gang, shares: Sequence["_Share"], stage: int) -> None:
     """Add one tree to every chain."""
-    for share in shares:
-        share.plant(stage)
-    while any(share.is_growing for share in shares):
-        decisions = gang.pool(
-            [share.tally() for share in shares],
-            lambda number, tallies: shares[number].merge(tallies),
-            lambda number, tally: shares[number].decide(tally),
-        )
-        for share, decision in zip(shares, decisions, strict=True):
-            share.split(decision)
-    for share in shares:
-        share.harvest()
+    growing = [share.plant(stage) for share in shares]
+    while any(trees.is_growing for trees in growing):
+        decisions = gang.pool([trees.tally() for trees in growing], growing)
+        for trees, decision in zip(growing, decisions, strict=True):
+            trees.split(decision)
+    for share, trees in zip(shares, growing, strict=True):
+        share.subtract(trees)
 
 
 class _Share:
-    """Some chains on one task's blocks: each row's residual, and the node that it has reached, under each chain.
-
-    Of two siblings only the smaller is tallied. The other's histogram is what that leaves of their parent's.
-    """
+    """Some chains on one task's blocks: their residuals, and the trees and ``errors`` of this run so far."""
 
     def __init__(self, chains: dict[int, Chain], blocks: Sequence[Block], residuals: Sequence[np.ndarray]):
         self._numbers, self._chains = list(chains), list(chains.values())
-        self._recipe, self._blocks, self._residuals = self._chains[0].fit.recipe, blocks, residuals
-        self._n_features = len(blocks[0].bins)
-        self._n_cells = self._n_features * self._recipe.n_bins
+        self._blocks, self._residuals = blocks, residuals
         self._stages: list[TreeEnsemble] = []
         self.errors: list[np.ndarray] = []
 
-    def plant(self, stage: int) -> None:
-        """Draw the stage's rows, and put all rows at the roots."""
-        roots = np.arange(len(self._chains), dtype=np.int32)
-        self._is_drawn = [training_weights(self._chains, stage, own.tag, own.fold) > 0 for own in self._blocks]
-        self._nodes = [np.repeat(roots[:, None], block.tag.size, axis=1) for block in self._blocks]
-        self._levels: list[tuple[np.ndarray, Splits]] = []
-        self._n_settled, self._is_tallied = 0, np.ones(roots.size, bool)
-
-    @property
-    def is_growing(self) -> bool:
-        """Whether the newest level has nodes that may be split."""
-        return self._is_tallied.size > 0 and len(self._levels) < self._recipe.depth_limit
-
-    def tally(self) -> np.ndarray:
-        """This task's histogram of the newest level: the keys, then the counts, then the totals."""
-        is_tallied, tally = np.concatenate([np.zeros(self._n_settled, bool), self._is_tallied]), np.empty(0)
-        first_cells = np.arange(self._n_features)[:, None] * self._recipe.n_bins - self._n_settled * self._n_cells
-        for block, node, is_drawn, residuals in zip(self._blocks, self._nodes, self._is_drawn, self._residuals):
-            pairs = np.flatnonzero(is_tallied.take(node) & is_drawn)
-            key = first_cells + node.take(pairs).astype(np.intp) * self._n_cells
-            key += block.bins.take(pairs % block.tag.size, axis=1)
-            own = _flat(Histogram.of(self._shape, key.ravel(), None, np.tile(residuals.take(pairs), self._n_features)))
-            tally = self.merge([tally, own]) if tally.size else own
-        return tally
-
-    def merge(self, tallies: Sequence[np.ndarray]) -> np.ndarray:
-        """The sum of several tallies."""
-        return _flat(self._add_up([tally.reshape(3, -1) for tally in tallies]))
-
-    def decide(self, tally: np.ndarray) -> np.ndarray:
-        """From the pooled tally, the count and total of each node of the newest level, and then the splits."""
-        parts = [tally.reshape(3, -1)]
-        if self._levels:
-            (key, count, total), parents = parts[0], self._histogram
-            parts.append((self._moved(key.astype(int), np.arange(self._is_tallied.size) ^ 1), -count, -total))
-            heirs = self._moved(parents.key, self._larger_child)
-            parts.append([own[heirs >= 0] for own in (heirs, parents.count, parents.total)])
-        _, key, count, total = self._histogram = self._add_up(parts)
-        once = np.flatnonzero(key % self._n_cells < self._recipe.n_bins)
-        sums = (np.bincount(key[once] // self._n_cells, own[once], self._is_tallied.size) for own in (count, total))
-        return np.concatenate([*sums, *best_splits(self._histogram, self._recipe)], dtype=float)
-
-    def split(self, decision: np.ndarray) -> None:
-        """Settle the newest level, and move the rows on to its children."""
-        n_nodes = self._is_tallied.size
-        sums, chosen = decision[: 2 * n_nodes].reshape(2, -1), decision[2 * n_nodes :].reshape(len(Splits._fields), -1)
-        splits = Splits(*chosen[:3].astype(int), *chosen[3:])
-        self._levels.append((self._values(*sums), splits))
-        self._child_sums = np.stack([chosen[3:], sums[:, splits.node] - chosen[3:]], axis=-1).reshape(2, -1)
-
-        lefts = 2 * np.arange(splits.node.size)
-        smaller = lefts + (self._child_sums[0, lefts + 1] < splits.left_count)
-        self._is_tallied, self._larger_child = np.zeros(2 * lefts.size, bool), np.full(n_nodes, -1)
-        self._is_tallied[smaller], self._larger_child[splits.node] = True, smaller ^ 1
-
-        parents = self._n_settled + splits.node
-        self._n_settled += n_nodes
-        left, feature = np.arange(self._n_settled, dtype=np.int32), np.zeros(self._n_settled, np.intp)
-        cut = np.full(self._n_settled, np.iinfo(BIN).max, BIN)
-        left[parents], feature[parents], cut[parents] = self._n_settled + lefts, splits.feature, splits.cut
-        for block, nodes in zip(self._blocks, self._nodes, strict=True):
-            node = nodes.astype(np.intp)
-            bins = block.bins.take((feature * block.tag.size).take(node) + np.arange(block.tag.size))
-            np.add(left.take(node), bins >= cut.take(node), out=nodes)
-
-    def harvest(self) -> None:
-        """Finish the stage's trees, and take them out of the residuals."""
-        trees = assemble([*self._levels, (self._values(*self._child_sums), NO_SPLITS)])
+    def plant(self, stage: int) -> GrowingTrees:
+        """The roots of the stage's trees."""
+        return GrowingTrees(self._chains, stage, self._blocks, self._residuals)
+
+    def subtract(self, grown: GrowingTrees) -> None:
+        """Keep a stage's trees, and take them out of the residuals."""
+        self._stages.append(grown.trees())
         rates = np.array([[chain.fit.recipe.learning_rate] for chain in self._chains])
-        for residuals, node in zip(self._residuals, self._nodes, strict=True):
-            residuals -= rates * np.nan_to_num(trees.value).take(node)
-        self._stages.append(trees)
+        for residuals, leaves in zip(self._residuals, grown.nodes, strict=True):
+            residuals -= rates * np.nan_to_num(self._stages[-1].value).take(leaves)
 
     def score(self) -> None:
         """Note each chain's squared errors on this task's rows of its held-out fold."""
@@ -231,23 +156,3 @@ class _Share:
             }
             for first, number in enumerate(self._numbers)
         ]
-
-    @property
-    def _shape(self) -> tuple[int, int, int]:
-        return self._is_tallied.size, self._n_features, self._recipe.n_bins
-
-    def _add_up(self, parts: Sequence[Sequence[np.ndarray]]) -> Histogram:
-        key, count, total = map(np.concatenate, zip(*parts, strict=True))
-        _, key, count, total = Histogram.of(self._shape, key.astype(int), count, total)
-        return Histogram(self._shape, key[count > 0], count[count > 0], total[count > 0])
-
-    def _moved(self, key: np.ndarray, new_node: np.ndarray) -> np.ndarray:
-        node, cell = np.divmod(key, self._n_cells)
-        return new_node[node] * self._n_cells + cell
-
-    def _values(self, count: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return total / np.where(count > 0, count + self._recipe.l2, np.nan)
-
-
-def _flat(histogram: Histogram) -> np.ndarray:
-    return np.concatenate(histogram[1:], dtype=float)

@@ -28,8 +28,27 @@ MAX_ATTEMPTS = 4
 MAX_GATHERED_BYTES = 1 << 25
 PARTS_PER_MERGE = 16
 
-Merge = Callable[[int, Sequence[np.ndarray]], np.ndarray]
-Decide = Callable[[int, np.ndarray], np.ndarray]
+
+class Topic(Protocol):
+    """Something that a gang settles together. Parts and decisions are flat arrays of doubles."""
+
+    def merge(self, parts: Sequence[np.ndarray], /) -> np.ndarray:
+        """One part that stands for several."""
+
+    def decide(self, whole: np.ndarray, /) -> np.ndarray:
+        """What every member is to learn from all parts."""
+
+
+class PlainSum:
+    """The topic whose decision is the sum of all parts."""
+
+    def merge(self, parts: Sequence[np.ndarray]) -> np.ndarray:
+        """Their sum."""
+        return sum(parts)
+
+    def decide(self, whole: np.ndarray) -> np.ndarray:
+        """The sum itself."""
+        return whole
 
 
 class Gang(Protocol):
@@ -37,10 +56,10 @@ class Gang(Protocol):
 
     member: int
 
-    def pool(self, parts: Sequence[np.ndarray], merge: Merge, decide: Decide) -> list[np.ndarray]:
-        """For each topic, ``decide(topic, merge(topic, every member's part))``. All arrays are flat doubles.
+    def pool(self, parts: Sequence[np.ndarray], topics: Sequence[Topic]) -> list[np.ndarray]:
+        """Contribute one part to each topic, and wait for the decisions.
 
-        Every member must call this equally often. A member that decides a topic once decides it every time.
+        Every member must call this equally often. A member that decides the n-th topic once decides it every time.
         """
 
 
@@ -101,7 +120,7 @@ class GatherGang:
     def __init__(self, context: BarrierTaskContext, size: int):
         self.member, self._context, self._size = context.partitionId(), context, size
 
-    def pool(self, parts: Sequence[np.ndarray], merge: Merge, decide: Decide) -> list[np.ndarray]:
+    def pool(self, parts: Sequence[np.ndarray], topics: Sequence[Topic]) -> list[np.ndarray]:
         """See :meth:`Gang.pool`."""
         unsent = ",".join(base64.b64encode(part.tobytes()).decode() for part in parts) + "."
         received, step = [""] * self._size, MAX_GATHERED_BYTES // self._size
@@ -109,7 +128,7 @@ class GatherGang:
             received = [a + b for a, b in zip(received, self._context.allGather(unsent[:step]), strict=True)]
             unsent = unsent[step:]
         by_member = ([np.frombuffer(base64.b64decode(part)) for part in own[:-1].split(",")] for own in received)
-        return [decide(topic, merge(topic, own)) for topic, own in enumerate(zip(*by_member, strict=True))]
+        return [topic.decide(topic.merge(own)) for topic, *own in zip(topics, *by_member, strict=True)]
 
 
 class FolderGang:
@@ -119,25 +138,27 @@ class FolderGang:
         self.member, self._size, self._files, self._folder = member, size, files, folder
         self._step = 0
 
-    def pool(self, parts: Sequence[np.ndarray], merge: Merge, decide: Decide) -> list[np.ndarray]:
+    def pool(self, parts: Sequence[np.ndarray], topics: Sequence[Topic]) -> list[np.ndarray]:
         """See :meth:`Gang.pool`."""
         self._step += 1
         held, stride = dict(enumerate(parts)), 1
-        places = [(self.member - topic) % self._size for topic in held]
+        # Each topic counts the members from another one, and the member in place 0 decides.
+        places = [(self.member - number) % self._size for number in held]
         while stride < self._size:
             reach = stride * PARTS_PER_MERGE
-            for topic in [topic for topic in held if places[topic] % reach]:
-                self._post(self._path(self._step, topic, places[topic]), held.pop(topic))
-            for topic, own in held.items():
-                others = range(places[topic] + stride, min(places[topic] + reach, self._size), stride)
-                held[topic] = merge(topic, [own, *(self._take(self._path(self._step, topic, n)) for n in others)])
+            for number in [number for number in held if places[number] % reach]:
+                self._post(self._path(self._step, number, places[number]), held.pop(number))
+            for number, own in held.items():
+                others = range(places[number] + stride, min(places[number] + reach, self._size), stride)
+                received = (self._take(self._path(self._step, number, place)) for place in others)
+                held[number] = topics[number].merge([own, *received])
             stride = reach
-        for topic, whole in held.items():
-            self._post(self._path(self._step, topic), decide(topic, whole))
+        for number, whole in held.items():
+            self._post(self._path(self._step, number), topics[number].decide(whole))
             # Everyone has sent a new part, and so has read the decision before.
             if self._step > 1:
-                self._files.delete_file(self._path(self._step - 1, topic))
-        return [self._await(self._path(self._step, topic)) for topic in range(len(parts))]
+                self._files.delete_file(self._path(self._step - 1, number))
+        return [self._await(self._path(self._step, number)) for number in range(len(topics))]
 
     def _path(self, step: int, topic: int, place: int = 0) -> str:
         return f"{self._folder}/{step}-{topic}-{place}"

@@ -130,6 +130,10 @@ class _Questions(NamedTuple):
     tree_class: np.ndarray
     rarity: float
 
+    def only(self, visits: np.ndarray) -> "_Questions":
+        """The same lines with only these of their visits."""
+        return self._replace(line=self.line[visits], root=self.root[visits], tree_class=self.tree_class[visits])
+
 
 @dataclass(frozen=True)
 class _Journey:
@@ -141,6 +145,7 @@ class _Journey:
     result_schema: pa.Schema
 
     def depart(self, top: Bundle, rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        """A home's rows as traffic, and what the tops make of its distinct feature values."""
         home, classes = rows["home"][0].as_py(), self.reading.class_of_tree
         matrix = np.ascontiguousarray(feature_matrix(rows.columns[2:]))
         distinct, number = np.unique(matrix.view(f"V{matrix[0].nbytes}").ravel(), return_inverse=True)
@@ -158,6 +163,7 @@ class _Journey:
                 yield from self._descend(top, 0, _Questions(*asking, line, tree, classes[tree], rarity))
 
     def visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take each parcel through the bundle that it was joined with. Homeward parcels are only unpacked."""
         for record in (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(batch.num_rows)):
             parcel = pa.ipc.open_stream(record["parcel"]).read_all()
             if record["bundle"] < 0:
@@ -172,14 +178,16 @@ class _Journey:
             yield from self._descend(Bundle.from_record(record), record["bundle"], asked)
 
     def arrive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A home's rows with the reading of their answers."""
         n_classes, width = self.reading.n_classes, self.reading.width
         slices, sums = [], np.zeros((0, width), np.int64)
         for batch in batches:
             slices += batch["content"].filter(batch["slot"].is_null()).to_pylist()
             answers = batch.filter(batch["slot"].is_valid())
             slot = answers["slot"].to_numpy()
-            if (n_slots := slot.max(initial=0) + 1) > len(sums):
-                sums = np.pad(sums, [(0, -(-2 * n_slots // n_classes) * n_classes - len(sums)), (0, 0)])
+            n_slots = (slot.max(initial=0) // n_classes + 1) * n_classes
+            if n_slots > len(sums):
+                sums = np.pad(sums, [(0, 2 * n_slots - len(sums)), (0, 0)])
             np.add.at(sums, slot, _from_cells(answers["content"], np.int64)[0].reshape(-1, width))
         for rows in (rows for serialized in slices for rows in pa.ipc.open_stream(serialized)):
             columns = self.reading.finish(sums.reshape(-1, n_classes, width)[rows["number"].to_numpy()])
@@ -189,29 +197,39 @@ class _Journey:
         """The answers that a bundle has, and the questions that it passes on."""
         leaf = bundle.trees.leaves_from(bundle.trees.roots[asked.root], asked.line, asked.matrix)
         link = bundle.links_of(leaf)
-        if (done := np.flatnonzero(link == 0)).size:
-            done, firsts = _in_runs(done, asked.line[done] * self.reading.n_classes + asked.tree_class[done])
-            amounts = self.reading.measure(bundle.trees.value[leaf[done]], bundle_id + leaf[done].astype(np.int64))
-            line, content = asked.line[done[firsts]], _as_cells(np.add.reduceat(amounts, firsts))
-            home, slot = asked.home[line], asked.slot[line] + asked.tree_class[done[firsts]]
-            salt = -1 - slot // self.reading.n_classes * self.reading.class_of_tree.size // QUESTIONS_PER_PARCEL
-            yield self._traffic(bundle=-1 - home, salt=salt, home=home, slot=slot, content=content)
-        if (onward := np.flatnonzero(link)).size:
-            targets, target = np.unique(link[onward] >> NODE_BITS << NODE_BITS, return_inverse=True)
-            order, firsts = _in_runs(np.arange(onward.size), asked.line[onward] * targets.size + target)
-            visits = ((asked.tree_class[onward] << NODE_BITS) + link[onward] - targets[target])[order].astype("<i4")
-            line, target = asked.line[onward[order[firsts]]], target[order[firsts]]
-            # These lines are a random sample, so they tell how busy a bundle is without anyone counting all rows.
-            n_salts = np.ceil(np.bincount(target) * asked.rarity / QUESTIONS_PER_PARCEL).astype(int)[target]
-            yield self._traffic(
-                bundle=targets[target],
-                salt=(asked.home[line] + asked.slot[line] // self.reading.n_classes) % n_salts,
-                n_salts=n_salts,
-                home=asked.home[line],
-                slot=asked.slot[line],
-                content=_as_cells(asked.matrix[line]),
-                visits=_as_cells(visits, firsts),
-            )
+        if (ended := np.flatnonzero(link == 0)).size:
+            amounts = self.reading.measure(bundle.trees.value[leaf[ended]], bundle_id + leaf[ended])
+            yield self._answers(asked.only(ended), amounts)
+        if (going_on := np.flatnonzero(link)).size:
+            yield self._passed_on(asked.only(going_on), link[going_on])
+
+    def _answers(self, asked: _Questions, amounts: np.ndarray) -> pa.RecordBatch:
+        """One answer per line and class of tree. Its salt keeps a home's parcels small."""
+        n_classes, n_trees = self.reading.n_classes, self.reading.class_of_tree.size
+        order, starts = _runs(asked.line * n_classes + asked.tree_class)
+        firsts, content = asked.only(order[starts]), _as_cells(np.add.reduceat(amounts[order], starts))
+        home, slot = asked.home[firsts.line], asked.slot[firsts.line] + firsts.tree_class
+        salt = -1 - slot // n_classes * n_trees // QUESTIONS_PER_PARCEL
+        return self._traffic(bundle=-1 - home, salt=salt, home=home, slot=slot, content=content)
+
+    def _passed_on(self, asked: _Questions, link: np.ndarray) -> pa.RecordBatch:
+        """One question per line and linked bundle."""
+        root = link % (1 << NODE_BITS)
+        bundles, target = np.unique(link - root, return_inverse=True)
+        order, starts = _runs(asked.line * bundles.size + target)
+        visits = ((asked.tree_class << NODE_BITS) + root)[order].astype("<i4")
+        line, target = asked.line[order[starts]], target[order[starts]]
+        # These lines are a random sample, so they tell how busy a bundle is without anyone counting all rows.
+        n_salts = np.ceil(np.bincount(target) * asked.rarity / QUESTIONS_PER_PARCEL).astype(int)[target]
+        return self._traffic(
+            bundle=bundles[target],
+            salt=(asked.home[line] + asked.slot[line] // self.reading.n_classes) % n_salts,
+            n_salts=n_salts,
+            home=asked.home[line],
+            slot=asked.slot[line],
+            content=_as_cells(asked.matrix[line]),
+            visits=_as_cells(visits, starts),
+        )
 
     def _traffic(self, **columns: Sequence) -> pa.RecordBatch:
         nothing = pa.nulls(len(columns["home"]))
@@ -230,10 +248,10 @@ def _serialized(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _in_runs(items: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The items sorted by their key, and where each run of equal keys begins."""
+def _runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and where in it each run of equal keys begins."""
     order = np.argsort(key, kind="stable")
-    return items[order], run_starts(key[order])
+    return order, run_starts(key[order])
 
 
 def _as_cells(values: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:
