@@ -25,7 +25,7 @@ from barlytics.models.trees.recipe import ABSOLUTE_ERROR, Chain
 from barlytics.models.trees.routing import TREES_PER_GROVE
 from barlytics.models.trees.sampling import training_weights
 from barlytics.session import arrow_schema, slow_groups
-from barlytics.sources.scratch import materialize
+from barlytics.sources.scratch import ScratchScope, materialize
 
 # Only the parts of nodes that the current tier goes on splitting have a tally.
 _PART_SCHEMA = "tree int, path string, head string, block int, n_rows long, places binary, tally binary, halves binary"
@@ -45,7 +45,10 @@ def grow_trunk(blocks: Blocks, chains: Sequence[Chain], tiers: Tiers) -> Trunk:
     sources = [blocks.table.select(groves, "*").withColumn("source", F.col("source").cast("string"))]
     levels, small_parts = [], []
     for bound in tiers.bounds:
-        nodes, left_over = _grow_tier(sources[-1], _Steps(chains, bound), blocks.n_blocks, len(blocks.grid.features))
+        with ScratchScope() as scratch:
+            grown = _grow_tier(sources[-1], _Steps(chains, bound), blocks.n_blocks, len(blocks.grid.features))
+            nodes, left_over = (materialize(table, "tier", bulky=True) for table in grown)
+            scratch.keep_newest(2)
         levels.append(nodes.withColumn("bound", F.lit(bound)))
         small_parts.append(left_over.where(F.col("n_rows") <= tiers.crown_rows))
         heads = left_over.where(F.col("n_rows") > tiers.crown_rows)
