@@ -208,7 +208,7 @@ def test_cross_validation_equals_separate_fits_on_the_other_folds(trees, table):
 
 def test_a_lone_block_gives_the_same_trees_and_scores_as_several(spark, trees, table):
     recipes = [replace(BOOSTED, n_trees=n, subsample=share, seed=7) for n in (2, 5) for share in (0.5, 0.7, 0.9)]
-    lone, x = PooledTrees(to_spark(spark, table), AXES), table[AXES].to_numpy()
+    lone, x = PooledTrees(to_spark(spark, table), AXES, block_rows=len(table)), table[AXES].to_numpy()
     assert lone.cross_validate(recipes, [0, 1, 2]) == pytest.approx(trees.cross_validate(recipes, [0, 1, 2]), rel=1e-12)
     for recipe in recipes:
         np.testing.assert_array_equal(lone.fit(recipe).threshold, trees.fit(recipe).threshold)
