@@ -17,7 +17,7 @@ from barlytics.llm.tables import ids_and_texts
 from barlytics.llm.texts import sliced
 
 _ENCODED_SCHEMA = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
-_MAX_REMEMBERED_BYTES = 1 << 23
+_MAX_REMEMBERED_BYTES = 1 << 21
 
 
 def encode_pieces(docs: DataFrame, model_path: str, add_begin: bool = False, add_end: bool = False) -> DataFrame:
