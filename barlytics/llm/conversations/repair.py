@@ -2,9 +2,10 @@
 
 Well formed means no turns at all, or an optional system turn and then one or more exchanges of user and assistant.
 
-All turns are sorted once and cut into stretches of bounded length, so a conversation of any size is spread over tasks.
-Each stretch is parsed from every stack top that it could start with. Only the costs and ranks of those passages meet
-per conversation, to choose one of each. The parser sees one letter per turn and never a text.
+The turns are sorted without their texts and cut into stretches of bounded length, so a conversation of any size is
+spread over tasks. Each stretch is parsed, as one letter per turn, from every stack top that it could start with. Only
+the costs and ranks of those passages meet per conversation, to choose one of each. Texts are never stored in between:
+the repaired turns fetch theirs by digest, in one shuffle that the report does not need.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from barlytics.llm.conversations.grammar import DELETE, INSERT, KEEP, EditCosts
 from barlytics.llm.tables import freeing_shuffles, stage
 from barlytics.operators.joins import look_up
 from barlytics.operators.numbering import number_in_order
+from barlytics.sources.scratch import ScratchScope
 
 STRETCH_TURNS = 16_384
 FAULTS = ("blank", "duplicate", "truncated")
@@ -30,6 +32,7 @@ _WHITE_SPACE = " \t\n\x0b\f\r"
 _SENTENCE_ENDS = (".", "!", "?")
 _PASSAGES_TYPE = "array<struct<entry: int, exit: int, cost: long, rank: int, audit: string, roles: string>>"
 _REMEMBERED_STRETCHES = 256
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -57,40 +60,56 @@ def repair_conversations(
 
     Turns are taken by number, nulls first, and ties by role and text; a repeated row is a duplicate. A null role or
     text counts as empty, and turns without a ``conv_id`` are one conversation. ``gaps`` is null if it exceeds 64 bits.
-    Other columns are not read, and an empty table gives two empty ones.
+    Other columns are not read, and an empty table gives two empty ones. ``turns`` is read up to three times.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    order = [F.col("conv_id"), F.col("turn").isNotNull(), F.col("turn"), F.col("role"), F.col("text")]
-    with freeing_shuffles(turns.sparkSession):
-        numbered, _ = number_in_order(turns.select("conv_id", F.col("turn").cast("long"), role, text), order)
-    ordered = numbered.select("row.*", "number")
-    stretches = stage(_with_best_passage(_stretches(_with_faults(ordered), stretch_turns), costs), "repairs")
-    return Repair(_report(stretches), _repaired_turns(ordered, stretches))
+    spoken = turns.select("conv_id", F.col("turn").cast("long"), role, text).withColumn("content", _content_digest())
+    with ScratchScope() as scratch:
+        ordered = _in_order(spoken)
+        scratch.keep_newest()
+    with ScratchScope() as scratch:
+        stretches = stage(_with_best_passage(_stretches(_with_faults(ordered), stretch_turns), costs), "repairs")
+        scratch.keep_newest()
+    return Repair(_report(stretches), _repaired_turns(_edits(stretches), ordered, spoken))
 
 
-def _with_faults(ordered: DataFrame) -> DataFrame:
-    """The turns without their texts, with the ``initial`` of their role and their first ``fault``."""
-    last_character = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
+def _content_digest() -> Column:
+    """Equal for the turns of one conversation that have the same role and text."""
+    conv_id = F.col("conv_id").cast("string")
+    content = F.concat_ws(":", F.coalesce(F.length(conv_id), F.lit(-1)), conv_id, F.length("role"), "role", "text")
+    return F.unhex(F.left(F.sha2(content, 256), F.lit(2 * _DIGEST_BYTES)))
+
+
+def _in_order(spoken: DataFrame) -> DataFrame:
+    """Each turn's ``number`` in the whole table, the ``initial`` of its role and the ``ending`` of its text.
+
+    Only turns that share their turn number with a different one take their texts into the sort.
+    """
+    key, said = ["conv_id", "turn"], F.xxhash64("role", "text")
+    ties = spoken.groupBy(*key).agg((F.min(said) != F.max(said)).alias("is_tied")).where("is_tied")
     initial = F.left("role", F.lit(1))
-    content = F.concat_ws(":", F.length("role"), "role", "text")
-    marked = stage(
-        ordered.select(
-            "conv_id",
-            "turn",
-            "number",
-            F.when(initial.isin(*"sua"), initial).otherwise(grammar.OTHER_ROLE).alias("initial"),
-            last_character.alias("ending"),
-            F.unhex(F.sha2(content, 256)).alias("content"),
-        ),
-        "marked-turns",
+    marked = look_up(spoken, stage(ties, "tied-turns"), key).select(
+        *key,
+        "content",
+        F.when(initial.isin(*"sua"), initial).otherwise(grammar.OTHER_ROLE).alias("initial"),
+        F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1)).alias("ending"),
+        F.when(F.col("is_tied"), F.struct("role", "text")).alias("tie_break"),
     )
-    alike = marked.groupBy("conv_id", "content").agg(F.min("number").alias("original"), F.count("*").alias("copies"))
+    order = [F.col("conv_id"), F.col("turn").isNotNull(), F.col("turn"), F.col("tie_break")]
+    with freeing_shuffles(spoken.sparkSession):
+        numbered, _ = number_in_order(stage(marked, "marked-turns"), order)
+    return numbered.select("row.*", "number").drop("tie_break")
+
+
+def _with_faults(ordered: DataFrame) -> DataFrame:
+    """The turns with their first ``fault``."""
+    alike = ordered.groupBy("content").agg(F.min("number").alias("original"), F.count("*").alias("copies"))
     fault = (
         F.when(F.col("ending") == "", "blank")
         .when(F.col("number") > F.col("original"), "duplicate")
         .when(~F.col("ending").isin(*_SENTENCE_ENDS), "truncated")
     )
-    compared = look_up(marked, alike.where("copies > 1").hint("merge"), ["conv_id", "content"])
+    compared = look_up(ordered, alike.where("copies > 1").hint("merge"), ["content"])
     return compared.select("conv_id", "turn", "number", "initial", fault.alias("fault"))
 
 
@@ -153,7 +172,8 @@ def _report(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _repaired_turns(ordered: DataFrame, stretches: DataFrame) -> DataFrame:
+def _edits(stretches: DataFrame) -> DataFrame:
+    """Each repaired turn's ``position``, ``edit`` and role ``initial``, and the ``number`` of the turn that it was."""
     n_left = F.length(F.translate("audit", DELETE, ""))
     placed = stretches.select("*", (F.sum(n_left).over(_stretches_in_order()) - n_left).alias("offset"))
     steps = F.arrays_zip(F.split("audit", "").alias("edit"), F.split("roles", "").alias("initial"))
@@ -165,16 +185,24 @@ def _repaired_turns(ordered: DataFrame, stretches: DataFrame) -> DataFrame:
 
     edit = F.col("edit")
     source = F.col("number") + earlier(edit != INSERT)
-    # An inserted turn gets a negative source: it matches no text, and does not pile up in one task as null would.
-    left = edits.select(
+    # An inserted turn gets a negative source: it matches no turn, and does not pile up in one task as null would.
+    return edits.select(
         "conv_id",
         (F.col("offset") + earlier(edit != DELETE)).alias("position"),
         F.when(edit == INSERT, -1 - source).otherwise(source).alias("number"),
         "edit",
         "initial",
     ).where(edit != DELETE)
-    role = F.when(edit == KEEP, F.col("role")).when(F.col("initial") == "u", "user").otherwise("assistant")
-    return left.hint("shuffle_hash").join(ordered.drop("conv_id"), "number", "left").select(
+
+
+def _repaired_turns(edits: DataFrame, ordered: DataFrame, spoken: DataFrame) -> DataFrame:
+    """Copies of a text are thinned out before its shuffle. An inserted turn's number stands in for its digest."""
+    sources = edits.hint("shuffle_hash").join(ordered.select("number", "turn", "content"), "number", "left")
+    wanted = sources.withColumn("content", F.coalesce("content", F.col("number").cast("string").cast("binary")))
+    texts = spoken.select("content", "role", "text").dropDuplicates(["content"])
+    new_role = F.when(F.col("initial") == "u", "user").otherwise("assistant")
+    role = F.when(F.col("edit") == KEEP, F.col("role")).otherwise(new_role)
+    return wanted.join(texts.hint("merge"), "content", "left").select(
         "conv_id", "position", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"), "edit", "turn"
     )
 

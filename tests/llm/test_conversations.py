@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 from barlytics.llm.conversations.grammar import EditCosts, StretchParser
 from barlytics.llm.conversations.repair import repair_conversations
 from barlytics.session import small_table
+from barlytics.sources.scratch import scratch_folder
 from tests.llm import plain_repair
+from tests.support import physical_plan, scratch_tables
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 ROLES = ["user"] * 4 + ["assistant"] * 4 + ["system", "system", "tool", "agent", "User", "", None]
@@ -41,10 +45,23 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, None, None, None), (None, 3, "assistant", "No id."), (1, None, "user", "x" * 2_000_000)]
     rows += [(2, 0, "user", "Twice.")] * 2 + [(3, -(2**63), "user", "First."), (3, 2**63 - 1, "assistant", "Last.")]
     rows += [(4, 0, "user:a", "b."), (4, 1, "user", "a:b."), (5, 0, "system", "Alone.")]
-    clashing = dict.fromkeys(("row", "number", "fault", "edit", "cost", "position"), F.lit("extra"))
+    clashing = dict.fromkeys(("row", "number", "fault", "edit", "cost", "position", "content"), F.lit("extra"))
     assert repaired(small_table(spark, rows, SCHEMA).withColumns(clashing)) == plain_repair.repairs(rows)
 
 
+def test_texts_are_not_stored_and_their_copies_are_thinned_out_before_the_shuffle(spark):
+    draw = random.Random(0)
+    rows = [(n // 2, n % 2, ("user", "assistant")[n % 2], f"{draw.randbytes(50_000).hex()}.") for n in range(40)]
+    rows += [(99, 0, "user", "Again!")] * 300
+    before = scratch_tables(spark)
+    turns = repair_conversations(small_table(spark, rows, SCHEMA)).turns
+    scratch = Path(urlparse(scratch_folder(spark, "any")).path).parent
+    files = [file for name in scratch_tables(spark) - before for file in (scratch / name).iterdir()]
+    assert 0 < sum(file.stat().st_size for file in files) < 50_000
+    assert "partial_first(text" in physical_plan(turns)
+    assert sorted(row.text for row in turns.collect()) == sorted({text for *_, text in rows} | {""})
+
+
 def test_an_empty_table_gives_empty_ones(spark):
     assert repaired(small_table(spark, [], SCHEMA)) == {}
 
