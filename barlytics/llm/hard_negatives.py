@@ -1,11 +1,13 @@
 """Mining hard negatives for contrastive training: rows of another label that score almost as well as a positive.
 
-The vectors form one R-tree. Spark's sorts pack its upper level into tiles of equal size, and a task packs each tile
-(:mod:`barlytics.llm.rtree`). A search first runs in its anchor's own tile. The k-th score found there narrows its
-window for all other tiles, which blocks of searches then visit side by side. The results are exact.
+The vectors form one R-tree. Spark's sorts pack them into tiles of equal size, and a task packs each tile
+(:mod:`barlytics.llm.rtree`). The levels above the tiles are tables of boxes. A search first runs in its anchor's own
+tile, and the k-th score found there narrows its window. It then descends the levels, and is sent only to the other
+tiles whose box can hold a score within that window. The results are exact.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -15,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm.rtree import RTree, Searches, packing_order
+from barlytics.llm.arrays import bounds_of
+from barlytics.llm.rtree import RTree, Searches, packing_order, score_intervals
 from barlytics.llm.tables import freeing_shuffles, stage
 from barlytics.operators.numbering import number_in_order
 from barlytics.session import shuffle_partitions
 from barlytics.sources.scratch import ScratchScope
 
 TILE_ROWS = 16_384
+BOXES_PER_NODE = 256
 SEARCHES_PER_BLOCK = 8_192
 
 # Between vectors whose squared lengths are below this, every score fits 64 bits.
@@ -78,10 +82,14 @@ def mine_hard_negatives(
 
 @dataclass(frozen=True)
 class _Index:
-    """All rows, each with its ``tile`` and its ``place`` in that tile's packing order."""
+    """All rows, each with its ``tile`` and its ``place`` in that tile's packing order, and the levels above them.
+
+    A level lists the ``box`` of each ``child`` of its nodes: the low corner followed by the high one. The children of
+    the first level are the tiles, and the last level has only ``node`` 0.
+    """
 
     rows: DataFrame
-    n_tiles: int
+    levels: Sequence[DataFrame]
 
     @classmethod
     def pack(cls, rows: DataFrame, tile_rows: int) -> "_Index":
@@ -101,37 +109,58 @@ class _Index:
             by_tile, _ = number_in_order(slabs, [F.col("slab"), second, F.col("vec_id")])
             scratch.keep_newest()
             tiles = by_tile.selectExpr("row.*", f"int(number div {tile_rows}) AS tile").drop("slab")
-            schema = f"{tiles.schema.toNullable().toDDL()}, place long"
+            schema = f"{tiles.schema.toNullable().toDDL()}, place long, box array<int>"
             packed = stage(tiles.groupBy("tile").applyInArrow(_pack_tile, schema), "r-tree")
             scratch.keep_newest()
-        return cls(packed, n_tiles)
+        return cls(packed, _levels_above(packed, n_tiles))
 
     def best(self, searches: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The ``vec_id``, ``score`` and ``rank`` of each search's ``k`` best rows from ``low`` to ``high``."""
-        stored = stage(searches, "searches")
-        n_blocks = 1 + stored.count() // SEARCHES_PER_BLOCK
-        busiest = stored.groupBy("tile").count().agg(F.max("count")).first()[0] or 0
-        at_home = stage(self._visit(stored, 1 + busiest // SEARCHES_PER_BLOCK, k, same_label), "best-at-home")
+
+        def search(asked: pa.Table, tile: pa.Table) -> pa.Table:
+            return _search_tile(asked, tile, k, same_label)
+
+        stored, tiles = stage(searches, "searches"), self.rows.drop("box").withColumnRenamed("tile", "node")
+        at_home = stage(_visit(stored.withColumn("node", F.col("tile")), tiles, search, _FOUND_SCHEMA), "best-at-home")
 
         full = at_home.groupBy(*_SEARCH).agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(f"n = {k}")
         floors = full.select(F.struct(*_SEARCH).alias("search"), "kth").hint("shuffle_hash")
         narrowed = stored.join(floors, F.struct(*_SEARCH) == F.col("search"), "left")
-        other_tiles = F.array_remove(F.sequence(F.lit(0), F.lit(self.n_tiles - 1)), F.col("tile"))
-        abroad = narrowed.withColumn("low", F.greatest("low", "kth")).withColumn("tile", F.explode(other_tiles))
-        found = at_home.union(self._visit(abroad.select(*stored.columns), n_blocks, k, same_label))
+        abroad = self.descend(narrowed.withColumn("low", F.greatest("low", "kth")).select(*stored.columns))
+        found = at_home.union(_visit(abroad.where("node != tile"), tiles, search, _FOUND_SCHEMA))
         rank = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy(F.desc("score"), "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    def _visit(self, searches: DataFrame, n_blocks: int, k: int, same_label: bool) -> DataFrame:
-        asking = searches.withColumn("block", F.pmod(F.hash("anchor_id"), F.lit(n_blocks)))
-        answering = self.rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        width, visit = shuffle_partitions(searches.sparkSession), ("tile", "block")
-        left, right = (side.repartition(width, *visit).groupBy(*visit) for side in (asking, answering))
+    def descend(self, searches: DataFrame) -> DataFrame:
+        """Each search once for every tile, named by ``node``, whose box can hold a score within its window."""
+        visits = stage(searches.withColumn("node", F.lit(0)), "at-the-root")
+        schema = f"{searches.schema.toNullable().toDDL()}, children array<int>"
+        for level in reversed(self.levels):
+            opened = stage(_visit(visits, level, _open_node, schema), "in-reach")
+            visits = opened.select(*searches.columns, F.explode("children").alias("node"))
+        return visits
 
-        def search(asked: pa.Table, tile: pa.Table) -> pa.Table:
-            return _search_tile(asked, tile, k, same_label)
 
-        return left.cogroup(right).applyInArrow(search, _FOUND_SCHEMA)
+def _levels_above(rows: DataFrame, n_tiles: int) -> list[DataFrame]:
+    levels, boxes, n_boxes = [], rows.where("place = 0").selectExpr("tile AS child", "box"), n_tiles
+    while not levels or n_boxes > 1:
+        levels.append(stage(boxes.withColumn("node", F.expr(f"int(child div {BOXES_PER_NODE})")), "boxes"))
+        boxes = levels[-1].groupBy("node").applyInArrow(_enclose_node, "child int, box array<int>")
+        n_boxes = math.ceil(n_boxes / BOXES_PER_NODE)
+    return levels
+
+
+def _visit(
+    searches: DataFrame, entries: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Bring blocks of searches to the ``entries`` of their ``node``, which are copied once for each such block."""
+    n_blocks = F.ceil(F.count("*") / SEARCHES_PER_BLOCK).cast("int").alias("n_blocks")
+    loads = stage(searches.groupBy("node").agg(n_blocks), "loads")
+    asking = searches.join(loads, "node").withColumn("block", F.pmod(F.hash("anchor_id"), "n_blocks"))
+    answering = entries.join(loads, "node").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    width, visit = shuffle_partitions(searches.sparkSession), ("node", "block")
+    left, right = (side.drop("n_blocks").repartition(width, *visit).groupBy(*visit) for side in (asking, answering))
+    return left.cogroup(right).applyInArrow(compute, schema)
 
 
 def _usable_rows(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
@@ -153,8 +182,31 @@ def _share_rounded_down(score: Column, share: Fraction) -> Column:
 
 
 def _pack_tile(tile: pa.Table) -> pa.Table:
+    """The rows in packing order. The first one carries the tile's box."""
     by_id = tile.sort_by("vec_id")
-    return by_id.take(packing_order(_matrix(by_id))).append_column("place", [np.arange(tile.num_rows)])
+    vectors = _matrix(by_id)
+    box = pa.concat_arrays([_box_around(vectors, vectors), pa.nulls(tile.num_rows - 1, pa.list_(pa.int32()))])
+    ordered = by_id.take(packing_order(vectors))
+    return ordered.append_column("place", [np.arange(tile.num_rows)]).append_column("box", box)
+
+
+def _enclose_node(node: pa.Table) -> pa.Table:
+    return pa.table({"child": node["node"][:1], "box": _box_around(*np.hsplit(_matrix(node, "box"), 2))})
+
+
+def _box_around(lows: np.ndarray, highs: np.ndarray) -> pa.Array:
+    return pa.array([np.r_[lows.min(axis=0), highs.max(axis=0)]], pa.list_(pa.int32()))
+
+
+def _open_node(asked: pa.Table, node: pa.Table) -> pa.Table:
+    """The searches, each with the ``children`` whose interval of scores meets its window."""
+    in_reach = np.zeros((0, node.num_rows), bool)
+    if asked.num_rows:
+        least, most = score_intervals(_matrix(asked), *np.hsplit(_matrix(node, "box").astype(float), 2))
+        in_reach = ((most >= asked["low"].to_numpy()) & (least <= asked["high"].to_numpy())).T
+    bounds, children = bounds_of(in_reach.sum(axis=1)), node["child"].to_numpy()[np.nonzero(in_reach)[1]]
+    reached = pa.ListArray.from_arrays(bounds.astype(np.int32), children)
+    return asked.drop_columns(["node", "block"]).append_column("children", reached)
 
 
 def _search_tile(asked: pa.Table, tile: pa.Table, k: int, same_label: bool) -> pa.Table:
@@ -176,5 +228,5 @@ def _search_tile(asked: pa.Table, tile: pa.Table, k: int, same_label: bool) -> p
     return asked.select(_SEARCH).take(search).append_column("vec_id", [ids]).append_column("score", [scores])
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1).astype(np.int64)
+def _matrix(rows: pa.Table, column: str = "vector") -> np.ndarray:
+    return pc.list_flatten(rows[column]).to_numpy().reshape(rows.num_rows, -1).astype(np.int64)

@@ -74,7 +74,7 @@ class RTree:
 
         def enqueue(level: int, boxes: slice, active: np.ndarray) -> None:
             low, high = (corner[boxes] for corner in self._levels[level])
-            least, most = _intervals(searches.vectors[searches.vector[active]], low, high)
+            least, most = score_intervals(searches.vectors[searches.vector[active]], low, high)
             in_reach = (most >= leaders.floor[active]) & (least <= searches.high[active])
             for box in np.flatnonzero(in_reach.any(axis=1)).tolist():
                 promise = most[box, in_reach[box]]
@@ -131,7 +131,7 @@ def _enclose(low: np.ndarray, high: np.ndarray, size: int) -> tuple[np.ndarray,
     return np.minimum.reduceat(low, starts).astype(float), np.maximum.reduceat(high, starts).astype(float)
 
 
-def _intervals(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def score_intervals(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each box and vector, the least and the greatest inner product within the box."""
     rising, falling = np.maximum(vectors.T, 0.0), np.minimum(vectors.T, 0.0)
     slack = np.floor(np.maximum(high, -low) @ (rising - falling) * _ROUNDING)
