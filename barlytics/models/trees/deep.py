@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from barlytics.models.trees.ensemble import TreeEnsemble
 from barlytics.models.trees.routing import BUNDLE_SCHEMA, NODE_BITS, TREES_PER_GROVE, Bundle, Reading, route
+from barlytics.operators.numbering import number_in_order
 from barlytics.schema import PREDICTED
 from barlytics.session import arrow_schema, small_table
 from barlytics.sources.folders import Location, write_table
-from barlytics.sources.scratch import materialize
+from barlytics.sources.scratch import ScratchScope, materialize
 
 NODE = ("tree", "path")
 ROOT, SIDES = "T", "LR"
@@ -33,10 +34,11 @@ TRUNK_SCHEMA = (
 MAX_CROWN_ROWS = 100_000
 # A tier of the trunk ends where its nodes have become this many times smaller.
 TIER_RATIO = 128
+# One task deals at most this many subtrees to bundles.
+STUBS_PER_SHELF = 65_536
 
 _MAX_BUNDLE_ROWS = 250_000
 _MIN_BUNDLES = 48
-_SERIAL_BITS = 28
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,7 @@ def address_stubs(trunk: DataFrame, tiers: Tiers) -> DataFrame:
 
     Each gets the ``bundle`` in which its own subtree will lie, and its ``root`` there. Crowns are bundled in the order
     of their mean labels, so those in a bundle tend to have the same rows. A piece of the trunk is a bundle by itself.
+    That order is cut into shelves, which are bundled side by side, and a bundle is named after its first stub.
     """
     children = trunk.select(*NODE, "head", "bound", F.posexplode("children").alias("side", "child"))
     stubs = children.where(F.col("child.n_rows") <= F.col("bound")).select(
@@ -86,12 +89,17 @@ def address_stubs(trunk: DataFrame, tiers: Tiers) -> DataFrame:
         (F.col("child.n_rows") <= tiers.crown_rows).alias("is_crown"),
     )
     size = F.when(F.col("is_crown"), F.col("n_rows")).otherwise(tiers.bundle_rows)
-    shelf, order = ("grove", "is_crown"), ("mean", *NODE)
-    serial = F.floor((F.sum(size).over(Window.partitionBy(*shelf).orderBy(*order)) - size) / tiers.bundle_rows)
-    prefix = 1 + 2 * F.col("grove") + F.col("is_crown").cast("long")
-    bundled = stubs.withColumn("bundle", F.shiftleft(F.shiftleft(prefix, _SERIAL_BITS) + serial, NODE_BITS))
-    root = F.row_number().over(Window.partitionBy(*shelf, "bundle").orderBy(*order)) - 1
-    return materialize(bundled.withColumn("root", root), "stubs")
+    shelf = ("grove", "is_crown", "shelf")
+    serial = F.floor((F.sum(size).over(Window.partitionBy(*shelf).orderBy("number")) - size) / tiers.bundle_rows)
+    first = F.min("number").over(Window.partitionBy(*shelf, "serial"))
+    address = {"bundle": F.shiftleft(1 + first, NODE_BITS), "root": (F.col("number") - first).cast("int")}
+    with ScratchScope() as scratch:
+        numbered, _ = number_in_order(stubs, [F.col(name) for name in ("grove", "is_crown", "mean", *NODE)])
+        shelved = numbered.selectExpr("row.*", "number", f"number div {STUBS_PER_SHELF} AS shelf")
+        addressed = shelved.withColumn("serial", serial).withColumns(address)
+        stored = materialize(addressed.select(*stubs.columns, *address), "stubs")
+        scratch.keep_newest()
+    return stored
 
 
 def store_trees(

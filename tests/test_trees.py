@@ -16,6 +16,7 @@ from barlytics.models.trees.growth import grow_trees
 from barlytics.models.trees.pooled import PooledTrees
 from barlytics.models.trees.recipe import CRITERIA, Chain, Fit, TreeRecipe
 from barlytics.models.trees.sampling import training_weights
+from barlytics.session import small_table
 from tests import brute_force
 from tests.support import day, jobs_run_by, to_pandas, to_spark
 
@@ -65,6 +66,7 @@ def as_if_huge(monkeypatch):
     """Shrink every bound, so that a small table needs several tiers, merges in several steps, and salted bundles."""
     monkeypatch.setattr(deep, "MAX_CROWN_ROWS", 400)
     monkeypatch.setattr(deep, "TIER_RATIO", 3)
+    monkeypatch.setattr(deep, "STUBS_PER_SHELF", 7)
     monkeypatch.setattr(tallies, "PARTS_PER_MERGE", 4)
     monkeypatch.setattr(routing, "QUESTIONS_PER_PARCEL", 100)
 
@@ -136,6 +138,17 @@ def test_a_trunk_of_several_tiers_stays_in_a_table_and_changes_no_tree(spark, sc
     np.testing.assert_allclose(predictions(spark, model, table), plain_forest(table))
 
 
+def test_crowns_are_bundled_shelf_by_shelf_and_every_stub_gets_an_address_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(deep, "STUBS_PER_SHELF", 10)
+    nodes = [(n, "T", "T", 502, 0.0, 0, 1.0, [(2, float(n % 3)), (500, 9.0)], 500) for n in range(40)]
+    trunk = small_table(spark, nodes, f"{deep.TRUNK_SCHEMA}, bound int")
+    stubs = to_pandas(deep.address_stubs(trunk, deep.Tiers([500, 5], bundle_rows=1_000)), ["bundle", "root"])
+    assert len(stubs) == 80 and stubs.bundle.min() > 0 and stubs.groupby("bundle").size().max() == 10
+    for _, own in stubs.groupby("bundle"):
+        assert list(own.root) == list(range(len(own))) and own["mean"].is_monotonic_increasing
+        assert own.grove.nunique() == 1 and (own.is_crown.all() or len(own) == 1)
+
+
 def test_trees_that_draw_no_row_predict_the_mean(spark):
     rows = pd.DataFrame({"a": [0.0, 1.0], "label": [2.0, 4.0]})
     recipe, by_draws = replace(FOREST, n_trees=40), {(0, 0): [3, 3], (0, 1): [4, 4], (1, 0): [2, 2], (1, 1): [2, 4]}
