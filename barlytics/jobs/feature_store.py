@@ -14,6 +14,7 @@ from barlytics.jobs.bar_store import BarStore, newer_bars
 from barlytics.operators.features import HISTORY_ROWS, model_table
 from barlytics.operators.feed import names_a_bar, unkeyed_deliveries
 from barlytics.schema import BAR_KEY, SYMBOL, TRADE_DATE
+from barlytics.sources.folders import Location, newest_version, publish_table
 from barlytics.sources.keyed_table import KeyedTable
 from barlytics.sources.layouts import BY_SYMBOL, BY_YEAR_AND_SYMBOL, in_buckets_of
 from barlytics.sources.scratch import ScratchScope, materialize
@@ -22,6 +23,7 @@ from barlytics.sources.scratch import ScratchScope, materialize
 TAIL_BARS = HISTORY_ROWS + 2
 
 _BAR, _NO_BAR = "x", "."
+_SETTLED_MARKER = "_SETTLED"
 
 
 class FeatureStore:
@@ -29,7 +31,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str, derive: Callable[[DataFrame], DataFrame] = model_table):
         self.bar_store = BarStore(spark, folder, by_symbol=True)
-        self._derive = derive
+        self._spark, self._derive, self._journal = spark, derive, f"{folder}/journal"
         ddl = derive(self.bar_store.bars.read()).schema.toNullable().toDDL()
         self.features = KeyedTable(spark, f"{folder}/features", ddl, BAR_KEY, BY_YEAR_AND_SYMBOL)
         tail_ddl = f"{SYMBOL} string, first_date date, calendar string, bars array<struct<{self.bar_store.bars.ddl}>>"
@@ -41,13 +43,32 @@ class FeatureStore:
         bars = self.bar_store.bars.read()
         self.tails.replace(_tails(_histories(bars).withColumn("days", F.col("bars")[TRADE_DATE])))
         self.features.replace(self._derive(bars))
+        self._settle()
 
     def refresh(self, feed: DataFrame) -> None:
         """Merge the deliveries, and add, change or delete features as a rebuild would have them.
 
-        Running it again changes nothing. If it was stopped, it must be run again before any other deliveries. The
-        stored features are not read: what they were follows from the bars as they were.
+        Running it again changes nothing. The deliveries go to a journal before any table changes, so a refresh that
+        was stopped is finished by the next one, whatever deliveries that one brings.
         """
+        if stopped := self._unsettled():
+            self._merge(self._spark.read.parquet(stopped))
+            self._settle()
+        publish_table(feed, self._journal)
+        self._merge(feed)
+        self._settle()
+
+    def _unsettled(self) -> str | None:
+        """The path of the journal's last entry, unless all tables have taken it in."""
+        entry = newest_version(self._spark, self._journal)
+        return entry if entry and not Location(self._spark, f"{entry}/{_SETTLED_MARKER}").exists() else None
+
+    def _settle(self) -> None:
+        if entry := self._unsettled():
+            Location(self._spark, f"{entry}/{_SETTLED_MARKER}").write_json({})
+
+    def _merge(self, feed: DataFrame) -> None:
+        """The stored features are not read: what they were follows from the bars as they were."""
         with ScratchScope() as scratch:
             symbols = materialize(self._touched_symbols(feed), "touched-symbols")
             beyond_tails = symbols.select(SYMBOL, F.explode("beyond_tail").alias(TRADE_DATE))

@@ -149,3 +149,24 @@ def test_a_stopped_refresh_is_finished_by_running_it_again(spark, tmp_path, monk
     assert_same_rows(store.features.read(), model_table(flat_bars(spark, {"A": closes})), KEY, 0)
     tail = store.tails.read().select("first_date", "calendar", "bars.close_price").first()
     assert tail == (day(0), "x" * 40, closes[-7:])
+
+
+def test_a_stopped_refresh_is_finished_before_other_deliveries(spark, tmp_path, monkeypatch):
+    closes = [float(n * n) for n in range(12)]
+    store = FeatureStore(spark, str(tmp_path))
+    store.build(flat_bars(spark, {"A": closes[:10]}))
+    upsert = KeyedTable.upsert
+
+    def delivery(n):
+        return small_table(spark, [(n, START, "A", day(n), *[closes[n]] * 5, 100)], TABLE_SCHEMAS["bar_feed"])
+
+    def upsert_then_fail(table, rows):
+        upsert(table, rows)
+        raise ConnectionError("the cluster is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", upsert_then_fail)
+        store.refresh(delivery(10))
+    FeatureStore(spark, str(tmp_path)).refresh(delivery(11))
+    assert_same_rows(store.features.read(), model_table(flat_bars(spark, {"A": closes})), KEY, 0)
+    assert store.tails.read().first().calendar == "x" * 12
