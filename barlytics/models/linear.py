@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from barlytics.models.base import FitError
 from barlytics.operators.joins import look_up
 from barlytics.schema import FOLD, LABEL, PREDICTED
+from barlytics.session import shuffle_partitions
 from barlytics.sources.folders import Location
 from barlytics.sources.scratch import materialize
 
@@ -174,12 +175,16 @@ def collect_factors(rows: DataFrame, features: Sequence[str], by: str) -> dict[A
     """Each group's factor, for groupings with few values such as folds or quarters."""
     return {
         key: Factor(n_rows, any_label, np.reshape(matrix, (-1, len(features) + 2)))
-        for key, n_rows, any_label, matrix in _factors(rows, features, by).collect()
+        for key, n_rows, any_label, matrix in _factors(rows, features, by, few_groups=True).collect()
     }
 
 
-def _factors(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
-    """One factor per group. A row is its own factor, so the same reduction runs before and after the shuffle."""
+def _factors(rows: DataFrame, features: Sequence[str], by: str, few_groups: bool = False) -> DataFrame:
+    """One factor per group. A row is its own factor, so the same reduction runs before and after the shuffle.
+
+    ``few_groups`` would bring a factor from every input partition to the same task. They are first merged side by
+    side, which leaves that task one per shuffle partition.
+    """
     width = len(features) + 2
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +205,9 @@ def _factors(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
         F.array(F.lit(1.0), *(F.col(name).cast("double") for name in (*features, LABEL))).alias("matrix"),
     )
     partial = singles.mapInArrow(reduce_partition, singles.schema)
+    if few_groups:
+        spread = partial.repartition(shuffle_partitions(rows.sparkSession), F.spark_partition_id())
+        partial = spread.mapInArrow(reduce_partition, singles.schema)
     return partial.repartition(by).mapInArrow(reduce_partition, singles.schema)
 
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from barlytics.models.base import FitError
-from barlytics.models.linear import LinearModel
+from barlytics.models.linear import LinearModel, collect_factors
 from barlytics.plans import regression
 from tests import brute_force
 from tests.brute_force import FEATURES
@@ -33,6 +33,14 @@ def test_dependent_features_get_the_smallest_slopes_in_their_own_units(spark):
     np.testing.assert_allclose([model.intercept, *model.slopes], [3, 1, 2, 0, 1e-9], rtol=1e-9)
 
 
+def test_factors_of_many_partitions_are_merged_in_two_levels_without_losing_a_row(spark):
+    rows = spark.range(900, numPartitions=30).selectExpr("id % 3 AS fold", "double(id) AS x", "2d * id + fold AS label")
+    factors = collect_factors(rows, ["x"], "fold")
+    for fold in range(3):
+        intercept, slopes = factors[fold].solve()
+        np.testing.assert_allclose([factors[fold].n_rows, intercept, *slopes], [300, fold, 2], atol=1e-9)
+
+
 def test_fewer_rows_than_features_still_fit(spark):
     rows = pd.DataFrame({"a": [0.0, 1.0], "b": [0.0, 2.0], "c": [0.0, 2.0], "label": [1.0, 10.0]})
     model = LinearModel.fit(to_spark(spark, rows), ["a", "b", "c"])
