@@ -49,6 +49,11 @@ class Block(NamedTuple):
         """The block as one row of ``BLOCK_SCHEMA``."""
         return {"block": self.number, **{name: getattr(self, name).tobytes() for name in self._fields[1:]}}
 
+    def cells(self, n_bins: int) -> np.ndarray:
+        """A line per row with the histogram cell that it falls into for each feature."""
+        cells = self.bins.T + np.arange(len(self.bins)) * n_bins
+        return np.ascontiguousarray(cells, np.min_scalar_type(len(self.bins) * n_bins))
+
     def only(self, places: np.ndarray) -> "Block":
         """The rows at these places."""
         return Block(self.number, *(column.take(places, axis=-1) for column in self[1:]))

@@ -15,6 +15,7 @@ from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble
 from barlytics.models.trees.gang import Gang, PlainSum, gang_size, run_as_gang
 from barlytics.models.trees.lockstep import GrowingTrees
 from barlytics.models.trees.recipe import Chain, TreeRecipe
+from barlytics.models.trees.residuals import BlockResiduals
 from barlytics.session import arrow_schema
 from barlytics.sources.scratch import ScratchScope
 
@@ -91,15 +92,15 @@ class _Run:
             else:
                 stored[record["block"], record["chain"]] = np.frombuffer(record["residuals"])
         blocks.sort(key=lambda block: block.number)
+        cells = {block.number: block.cells(self.chains[0].fit.recipe.n_bins) for block in blocks}
 
-        def residuals(block: Block, numbers: list[int]) -> np.ndarray:
-            return np.array([stored.pop((block.number, n), block.label - self.means[n]) for n in numbers])
+        def residuals(block: Block, chains: dict[int, Chain]) -> BlockResiduals:
+            values = np.array([stored.pop((block.number, n), block.label - self.means[n]) for n in chains])
+            return BlockResiduals(block, cells[block.number], list(chains.values()), values)
 
-        dealt = [list(range(len(self.chains)))[first::_SHARES] for first in range(min(len(self.chains), _SHARES))]
-        return [
-            _Share({n: self.chains[n] for n in own}, blocks, [residuals(block, own) for block in blocks])
-            for own in dealt
-        ]
+        numbered = list(enumerate(self.chains))
+        dealt = [dict(numbered[first::_SHARES]) for first in range(min(len(numbered), _SHARES))]
+        return [_Share(chains, [residuals(block, chains) for block in blocks]) for chains in dealt]
 
 
 def grow_stage(gang: Gang, shares: Sequence["_Share"], stage: int) -> None:
@@ -116,34 +117,32 @@ def grow_stage(gang: Gang, shares: Sequence["_Share"], stage: int) -> None:
 class _Share:
     """Some chains on one task's blocks: their residuals, and the trees and ``errors`` of this run so far."""
 
-    def __init__(self, chains: dict[int, Chain], blocks: Sequence[Block], residuals: Sequence[np.ndarray]):
-        self._numbers, self._chains = list(chains), list(chains.values())
-        self._blocks, self._residuals = blocks, residuals
+    def __init__(self, chains: dict[int, Chain], residuals: Sequence[BlockResiduals]):
+        self._numbers, self._residuals = list(chains), residuals
+        self._recipe = chains[self._numbers[0]].fit.recipe
         self._stages: list[TreeEnsemble] = []
         self.errors: list[np.ndarray] = []
 
     def plant(self, stage: int) -> GrowingTrees:
         """The roots of the stage's trees."""
-        return GrowingTrees(self._chains, stage, self._blocks, self._residuals)
+        return GrowingTrees(self._recipe, stage, self._residuals)
 
     def subtract(self, grown: GrowingTrees) -> None:
         """Keep a stage's trees, and take them out of the residuals."""
         self._stages.append(grown.trees())
-        rates = np.array([[chain.fit.recipe.learning_rate] for chain in self._chains])
-        for residuals, leaves in zip(self._residuals, grown.nodes, strict=True):
-            residuals -= rates * np.nan_to_num(self._stages[-1].value).take(leaves)
+        node_values = np.nan_to_num(self._stages[-1].value)
+        for own in self._residuals:
+            own.subtract(node_values)
 
     def score(self) -> None:
         """Note each chain's squared errors on this task's rows of its held-out fold."""
-        held_out = np.array([[chain.fit.held_out] for chain in self._chains])
-        pairs = zip(self._blocks, self._residuals, strict=True)
-        self.errors.append(sum(np.square(own).sum(axis=1, where=block.fold == held_out) for block, own in pairs))
+        self.errors.append(sum(own.held_out_errors() for own in self._residuals))
 
     def residual_records(self) -> Iterator[list[dict]]:
         """Block by block, the rows from which the next run goes on."""
-        for block, residuals in zip(self._blocks, self._residuals, strict=True):
-            lines = zip(self._numbers, residuals, strict=True)
-            yield [{"chain": number, "block": block.number, "residuals": line.tobytes()} for number, line in lines]
+        for own in self._residuals:
+            lines = zip(self._numbers, own.values, strict=True)
+            yield [{"chain": number, "block": own.block.number, "residuals": line.tobytes()} for number, line in lines]
 
     def tree_records(self, pooled_errors: np.ndarray) -> list[dict]:
         """Each chain's trees and errors from this run."""

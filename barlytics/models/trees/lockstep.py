@@ -4,34 +4,31 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from barlytics.models.trees.binning import BIN
-from barlytics.models.trees.blocks import Block
 from barlytics.models.trees.ensemble import TreeEnsemble
 from barlytics.models.trees.growth import NO_SPLITS, assemble
-from barlytics.models.trees.recipe import Chain
-from barlytics.models.trees.sampling import training_weights
+from barlytics.models.trees.recipe import TreeRecipe
+from barlytics.models.trees.residuals import BlockResiduals, Fork
 from barlytics.models.trees.splits import Histogram, Splits, best_splits
 
 
 class GrowingTrees:
-    """One tree per chain on a task's blocks. For each block, ``targets`` and ``nodes`` have a line per chain.
+    """One tree per chain, fitted to the residuals in a task's blocks.
 
     A level takes a :meth:`tally` from every task, their :meth:`merge`, one task to :meth:`decide`, and all of them to
     :meth:`split`. Of two siblings only the smaller is tallied; the other has what that leaves of their parent.
     """
 
-    def __init__(self, chains: Sequence[Chain], stage: int, blocks: Sequence[Block], targets: Sequence[np.ndarray]):
-        self._recipe, self._blocks, self._targets = chains[0].fit.recipe, blocks, targets
-        self._n_features = len(blocks[0].bins)
-        self._n_cells = self._n_features * self._recipe.n_bins
-        self._is_drawn = [training_weights(chains, stage, block.tag, block.fold) > 0 for block in blocks]
-        roots = np.arange(len(chains), dtype=np.int32)
-        self.nodes = [np.repeat(roots[:, None], block.tag.size, axis=1) for block in blocks]
+    def __init__(self, recipe: TreeRecipe, stage: int, residuals: Sequence[BlockResiduals]):
+        self._recipe, self._residuals = recipe, residuals
+        n_roots, self._n_features = len(residuals[0].values), len(residuals[0].block.bins)
+        self._n_cells = self._n_features * recipe.n_bins
+        for own in residuals:
+            own.plant(stage)
 
         self._levels: list[tuple[np.ndarray, Splits]] = []
         self._n_settled = 0
         # Of the newest level: which nodes are tallied, and their counts and totals.
-        self._is_tallied, self._sums = np.ones(roots.size, bool), np.zeros((2, roots.size))
+        self._is_tallied, self._sums = np.ones(n_roots, bool), np.zeros((2, n_roots))
         # Of the level above: each node's larger child, and its histogram in the task that decides.
         self._larger_child = np.empty(0, int)
         self._parents: Histogram | None = None
@@ -44,13 +41,14 @@ class GrowingTrees:
     def tally(self) -> np.ndarray:
         """This task's histogram of the newest level: the keys, then the counts, then the totals."""
         is_tallied, tally = np.concatenate([np.zeros(self._n_settled, bool), self._is_tallied]), np.empty(0)
-        first_cells = np.arange(self._n_features)[:, None] * self._recipe.n_bins - self._n_settled * self._n_cells
-        for block, node, is_drawn, targets in zip(self._blocks, self.nodes, self._is_drawn, self._targets, strict=True):
-            pairs = np.flatnonzero(is_tallied.take(node) & is_drawn)
-            key = first_cells + node.take(pairs).astype(np.intp) * self._n_cells
-            key += block.bins.take(pairs % block.tag.size, axis=1)
-            own = _flat(Histogram.of(self._shape, key.ravel(), None, np.tile(targets.take(pairs), self._n_features)))
-            tally = self.merge([tally, own]) if tally.size else own
+        for own in self._residuals:
+            parts = [
+                ((node - self._n_settled) * self._n_cells + cell, count, total)
+                for node, (cell, count, total) in own.tallies(is_tallied)
+            ]
+            if parts:
+                of_block = np.concatenate([array for column in zip(*parts, strict=True) for array in column])
+                tally = self.merge([tally, of_block]) if tally.size else of_block.astype(float, copy=False)
         return tally
 
     def merge(self, tallies: Sequence[np.ndarray]) -> np.ndarray:
@@ -96,15 +94,11 @@ class GrowingTrees:
         return self._is_tallied.size, self._n_features, self._recipe.n_bins
 
     def _move_rows(self, splits: Splits, n_nodes: int) -> None:
-        """A node that is not split leads to itself, by a cut that no bin reaches."""
-        left, feature = np.arange(n_nodes, dtype=np.int32), np.zeros(n_nodes, np.intp)
-        cut, parents = np.full(n_nodes, np.iinfo(BIN).max, BIN), self._n_settled + splits.node
-        left[parents] = n_nodes + 2 * np.arange(parents.size)
-        feature[parents], cut[parents] = splits.feature, splits.cut
-        for block, nodes in zip(self._blocks, self.nodes, strict=True):
-            node = nodes.astype(np.intp)
-            bins = block.bins.take((feature * block.tag.size).take(node) + np.arange(block.tag.size))
-            np.add(left.take(node), bins >= cut.take(node), out=nodes)
+        lefts = range(n_nodes, n_nodes + 2 * splits.node.size, 2)
+        forks = map(Fork, splits.feature.tolist(), splits.cut.tolist(), lefts)
+        by_node = dict(zip((self._n_settled + splits.node).tolist(), forks, strict=True))
+        for own in self._residuals:
+            own.divide(by_node)
 
     def _add_up(self, parts: Sequence[Sequence[np.ndarray]]) -> Histogram:
         key, count, total = map(np.concatenate, zip(*parts, strict=True))
