@@ -19,6 +19,8 @@ ENSEMBLE_SCHEMA = (
 
 # Rows are pushed through the trees in blocks of about this many row-tree pairs, which stay in the CPU's cache.
 _PAIRS_PER_BLOCK = 32_768
+# A row at a leaf just stays there, so such rows are set aside only after this many levels.
+_LEVELS_PER_SWEEP = 4
 
 
 @dataclass(frozen=True)
@@ -72,19 +74,20 @@ class TreeEnsemble:
     def descend(self, node: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The leaves that the rows reach from these nodes, whose last axis runs over the rows."""
         row_start, flat = np.arange(len(matrix)) * matrix.shape[1], matrix.ravel()
-        while not np.array_equal(left := self.left[node], node):
-            node = np.add(left, flat[row_start + self.feature[node]] >= self.threshold[node], dtype=np.intp)
+        while not np.array_equal(self.left.take(node), node):
+            node = self._children(node, row_start, flat)
         return node
 
     def leaves_from(self, start: np.ndarray, line: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each of these lines of the matrix reaches from its ``start``, in trees of uneven depth."""
-        leaf, moving, node = start.astype(np.intp), np.arange(start.size), start
-        line_start, flat = line * matrix.shape[1], matrix.ravel()
-        while moving.size:
-            child = self.left[node] + (flat[line_start + self.feature[node]] >= self.threshold[node])
-            moved = np.flatnonzero(child != node)
-            moving, line_start, node = moving[moved], line_start[moved], child[moved].astype(np.intp)
-            leaf[moving] = node
+        leaf, flat = start.astype(np.intp), matrix.ravel()
+        for moving in np.split(np.arange(start.size), range(_PAIRS_PER_BLOCK, start.size, _PAIRS_PER_BLOCK)):
+            while moving.size:
+                node, line_start = leaf.take(moving), line.take(moving) * matrix.shape[1]
+                for _ in range(_LEVELS_PER_SWEEP):
+                    node = self._children(node, line_start, flat)
+                leaf[moving] = node
+                moving = moving.compress(self.left.take(node) != node)
         return leaf
 
     def predict(self, matrix: np.ndarray, sizes: Sequence[int] | None = None) -> np.ndarray:
@@ -115,6 +118,11 @@ class TreeEnsemble:
         """Read what :meth:`save` wrote."""
         return cls.from_table(spark.read.schema(ENSEMBLE_SCHEMA).parquet(path).toArrow())[0]
 
+    def _children(self, node: np.ndarray, row_start: np.ndarray, flat: np.ndarray) -> np.ndarray:
+        """Where rows go from these nodes. Each row's values begin at its ``row_start`` in ``flat``."""
+        goes_right = flat.take(row_start + self.feature.take(node)) >= self.threshold.take(node)
+        return np.add(self.left.take(node), goes_right, dtype=np.intp)
+
 
 def feature_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Arrow columns side by side as floats, with NaN for null."""

@@ -7,7 +7,7 @@ import numpy as np
 
 from barlytics.models.trees.ensemble import TreeEnsemble
 from barlytics.models.trees.recipe import ABSOLUTE_ERROR, TreeRecipe
-from barlytics.models.trees.splits import Histogram, Splits, best_splits, sides_of_cuts, sums_of_smallest
+from barlytics.models.trees.splits import Histogram, Splits, best_splits, sides_of_cuts, stable_sort, sums_of_smallest
 
 NO_SPLITS = Splits(*[np.empty(0, int)] * len(Splits._fields))
 
@@ -26,8 +26,10 @@ def grow_trees(
         levels.append((value, splits))
         place = np.full(depths.size, -1)
         place[splits.node] = np.arange(splits.node.size)
-        split, by_feature, target, weight = _rows_where(place[node] >= 0, place[node], by_feature, target, weight)
-        node = 2 * split + (by_feature[splits.feature[split], np.arange(split.size)] >= splits.cut[split])
+        split = place.take(node)
+        split, by_feature, target, weight = _rows_where(split >= 0, split, by_feature, target, weight)
+        deciding = by_feature.take((splits.feature * split.size).take(split) + np.arange(split.size))
+        node = 2 * split + (deciding >= splits.cut.take(split))
         depths = depths[splits.node].repeat(2) - 1
     return assemble(levels)
 
@@ -82,11 +84,14 @@ def _splits(
     recipe: TreeRecipe,
 ) -> Splits:
     _, n_features, n_bins = shape = value.size, len(by_feature), int(by_feature.max()) + 1
-    key = (node * (n_features * n_bins) + by_feature + np.arange(n_features)[:, None] * n_bins).ravel()
+    by_cell = by_feature.astype(np.int64)
+    by_cell += node * (n_features * n_bins)
+    by_cell += np.arange(n_features)[:, None] * n_bins
+    key = by_cell.ravel()
     histogram = Histogram.of(shape, key, np.tile(weight, n_features), np.tile(weight * target, n_features))
     if recipe.criterion != ABSOLUTE_ERROR:
         return best_splits(histogram, recipe)
-    order = np.argsort(key, kind="stable")
-    start, stop = sides_of_cuts(key[order], histogram.key, n_bins)
+    ascending, order = stable_sort(key)
+    start, stop = sides_of_cuts(ascending, histogram.key, n_bins)
     around_median = np.tile(target - value[node], n_features)[order]
     return best_splits(histogram, recipe, sums_of_smallest(around_median, start, stop, (stop - start) / 2))

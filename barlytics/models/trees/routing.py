@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, StructField, StructType
 
 from barlytics.models.trees.ensemble import TreeEnsemble, feature_matrix
-from barlytics.models.trees.splits import run_starts
+from barlytics.models.trees.splits import run_starts, stable_sort
 from barlytics.session import arrow_schema, shuffle_partitions
 
 TREES_PER_GROVE = 16
@@ -250,8 +250,8 @@ def _serialized(table: pa.Table) -> bytes:
 
 def _runs(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the keys, and where in it each run of equal keys begins."""
-    order = np.argsort(key, kind="stable")
-    return order, run_starts(key[order])
+    ascending, order = stable_sort(key)
+    return order, run_starts(ascending)
 
 
 def _as_cells(values: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:

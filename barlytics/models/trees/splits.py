@@ -9,6 +9,8 @@ from barlytics.models.trees.recipe import ABSOLUTE_ERROR, POISSON, TreeRecipe
 
 # Relative differences below this are taken for rounding: they neither break a tie nor justify a split.
 _ROUNDING = 1e-11
+# With more cells than this for each entry, sorting the entries is cheaper than visiting every cell.
+_CELLS_PER_ENTRY = 4
 
 
 class Histogram(NamedTuple):
@@ -20,11 +22,14 @@ class Histogram(NamedTuple):
     total: np.ndarray
 
     @classmethod
-    def of(cls, shape: tuple[int, ...], key: np.ndarray, count: np.ndarray | None, total: np.ndarray) -> "Histogram":
-        """Add up entries in any order, by default once each. The shape is the number of nodes, features and bins."""
-        if math.prod(shape) > 8 * key.size:
-            cells, slot = np.unique(key, return_inverse=True)
-            return cls(shape, cells, np.bincount(slot, count), np.bincount(slot, total))
+    def of(cls, shape: tuple[int, ...], key: np.ndarray, count: np.ndarray, total: np.ndarray) -> "Histogram":
+        """Add up entries that come in any order. The shape is the number of nodes, features and bins."""
+        if math.prod(shape) > _CELLS_PER_ENTRY * key.size:
+            ascending, order = stable_sort(key)
+            is_first = np.diff(ascending, prepend=-1) != 0
+            slot = is_first.cumsum()
+            counts, totals = (np.bincount(slot, own.take(order))[1:] for own in (count, total))
+            return cls(shape, ascending.compress(is_first), counts, totals)
         counts = np.bincount(key, count)
         cells = np.flatnonzero(counts > 0)
         return cls(shape, cells, counts[cells], np.bincount(key, total)[cells])
@@ -116,6 +121,20 @@ def sums_of_smallest(values: np.ndarray, start: np.ndarray, stop: np.ndarray, wa
     return sums + wanted * distinct[last_rank] if distinct.size else sums
 
 
+def stable_sort(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that are not negative in ascending order, and the position that each came from.
+
+    Where there is room, positions ride in the keys' low bits: sorting values is several times faster than indices.
+    """
+    bits = key.size.bit_length()
+    if int(key.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(key, kind="stable")
+        return key[order], order
+    packed = np.left_shift(key, bits, dtype=np.int64) | np.arange(key.size)
+    packed.sort()
+    return packed >> bits, packed & ((1 << bits) - 1)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     return np.flatnonzero(np.concatenate([np.ones(min(values.size, 1), bool), values[1:] != values[:-1]]))

@@ -16,6 +16,7 @@ from barlytics.models.trees.growth import grow_trees
 from barlytics.models.trees.pooled import PooledTrees
 from barlytics.models.trees.recipe import CRITERIA, Chain, Fit, TreeRecipe
 from barlytics.models.trees.sampling import training_weights
+from barlytics.models.trees.splits import stable_sort
 from barlytics.session import small_table
 from tests import brute_force
 from tests.support import day, jobs_run_by, to_pandas, to_spark
@@ -82,6 +83,21 @@ def test_one_split_reaches_the_lowest_possible_loss(criterion, rows):
     assert reached == pytest.approx(brute_force.best_split(x, y, criterion)[0], abs=1e-8)
 
 
+@settings(deadline=None, database=None)
+@given(keys=st.lists(st.integers(0, 9)) | st.lists(st.sampled_from([0, 1, 2**59, 2**62, 2**63 - 1])))
+def test_equal_keys_keep_their_order_however_large_they_are(keys):
+    ascending, order = stable_sort(np.array(keys, np.int64))
+    assert list(zip(ascending, order)) == sorted((key, place) for place, key in enumerate(keys))
+
+
+def test_rows_reach_their_own_leaves_in_a_very_uneven_tree():
+    x = np.random.default_rng(2).integers(0, 300, (70_000, 3)).astype(float)
+    y = 1.05 ** x[:, 0]
+    tree = fit_in_one_task(x, y, TreeRecipe())
+    leaf = tree.leaves_from(np.zeros(len(x), np.int32), np.arange(len(x)), x)
+    np.testing.assert_allclose(tree.value[leaf], y)
+
+
 def test_a_fully_grown_tree_tells_cents_apart_beside_a_huge_price(spark):
     prices = np.r_[0.11, 10 + np.arange(700) / 100, 2.0 ** np.arange(5, 20), 600_000.0]
     rows = pd.DataFrame({"a": np.arange(prices.size, dtype=float), "label": prices})
@@ -219,6 +235,14 @@ def test_cross_validation_equals_separate_fits_on_the_other_folds(trees, table):
         assert score == pytest.approx(brute_force.r2(held_out.label, predicted))
 
 
+def test_chains_that_share_their_draws_grow_as_they_would_alone(spark, table):
+    recipes = [replace(BOOSTED, learning_rate=n / 10, subsample=share) for n in range(1, 10) for share in (0.5, 1)]
+    x, rows = table[AXES].to_numpy(), to_spark(spark, table)
+    together, alone = PooledTrees(rows, AXES).fit_boosted(recipes), PooledTrees(rows, AXES).fit_boosted(recipes[-2:])
+    for shared, own in zip(together[-2:], alone, strict=True):
+        np.testing.assert_allclose(shared.predict(x), own.predict(x))
+
+
 def test_a_lone_block_gives_the_same_trees_and_scores_as_several(spark, trees, table):
     recipes = [replace(BOOSTED, n_trees=n, subsample=share, seed=7) for n in (2, 5) for share in (0.5, 0.7, 0.9)]
     lone, x = PooledTrees(to_spark(spark, table), AXES, block_rows=len(table)), table[AXES].to_numpy()
