@@ -3,6 +3,7 @@
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec
 
 from barlytics.llm.arrays import bounds_of, from_binary, to_binary
-from barlytics.llm.pieces.normalizing import SPACE_MARK, Aligned, Normalizer, mark_positions, normalizer_of
+from barlytics.llm.pieces.normalizing import Aligned, Normalizer, normalizer_of, positions_of
 from barlytics.llm.tables import ids_and_texts
 from barlytics.llm.texts import sliced
 
@@ -59,10 +60,24 @@ def decoded_text(ids: Column, model_path: str) -> Column:
     return decode(ids)
 
 
+class WordBorder(NamedTuple):
+    """The place that no piece of a vocabulary crosses: before each run of spaces, or after it."""
+
+    space: bytes
+    follows_spaces: bool
+
+    def positions(self, data: np.ndarray) -> np.ndarray:
+        """Where the borders lie in normalised bytes."""
+        spaces, width = positions_of(self.space, data), len(self.space)
+        if self.follows_spaces:
+            return spaces[np.diff(spaces, append=0) != width] + width
+        return spaces[np.diff(spaces, prepend=data.size) != width]
+
+
 class PieceEncoder:
     """Normalises with alignment, has the library segment the result, and projects the pieces back to the source.
 
-    Byte-pair merges cannot cross the start of a word if no piece does. For such models each distinct word is segmented
+    Byte-pair merges cannot cross a word's border if no piece does. For such models each distinct word is segmented
     once and remembered. Other models get whole texts.
     """
 
@@ -71,11 +86,11 @@ class PieceEncoder:
         normalizer: Normalizer,
         segmenter: SentencePieceProcessor,
         piece_bytes: np.ndarray,
-        by_word: bool,
+        border: WordBorder | None,
         markers: tuple[int | None, int | None],
     ):
         self._normalizer, self._segmenter = normalizer, segmenter
-        self._piece_bytes, self._by_word = piece_bytes, by_word
+        self._piece_bytes, self._border = piece_bytes, border
         self._begin_id, self._end_id = markers
         self._remembered: dict[bytes, bytes] = {}
         self._remembered_bytes = 0
@@ -100,9 +115,8 @@ class PieceEncoder:
         """The ids of all texts, and each text's bounds among them."""
         is_cut = np.zeros(aligned.data.size + 1, bool)
         is_cut[aligned.bounds] = True
-        if self._by_word:
-            marks = mark_positions(aligned.data)
-            is_cut[marks[np.diff(marks, prepend=0) != len(SPACE_MARK)]] = True
+        if self._border:
+            is_cut[self._border.positions(aligned.data)] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binary(aligned.data, cuts).dictionary_encode()
         segmented = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
@@ -132,20 +146,29 @@ class PieceEncoder:
 
 
 def encoder_of(serialized_model: bytes, add_begin: bool = False, add_end: bool = False) -> PieceEncoder:
-    """The encoder for the content of a model file. Raises ``ValueError`` if the model does not suit."""
+    """The encoder for the content of a model file. Raises ``ValueError`` if it lacks an id that is to be added."""
     model = ModelProto.FromString(serialized_model)
     normalizer = normalizer_of(model)
-    model.normalizer_spec.CopyFrom(NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False))
+    identity = NormalizerSpec(add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=False)
+    model.normalizer_spec.CopyFrom(identity)
     segmenter = SentencePieceProcessor(model_proto=model.SerializeToString())
     markers = segmenter.bos_id() if add_begin else None, segmenter.eos_id() if add_end else None
     if -1 in markers:
         raise ValueError("The model lacks the begin or end id that is to be added")
 
-    mark, pieces = SPACE_MARK.decode(), [own.piece for own in model.pieces]
-    keeps_words_apart = mark in pieces and not any(mark in piece.lstrip(mark) for piece in pieces)
-    by_word = model.trainer_spec.model_type == model.trainer_spec.BPE and keeps_words_apart
     piece_bytes = np.array([1 if own.type == own.BYTE else len(own.piece.encode()) for own in model.pieces], np.int32)
-    return PieceEncoder(normalizer, segmenter, piece_bytes, by_word, markers)
+    return PieceEncoder(normalizer, segmenter, piece_bytes, word_border_of(model, normalizer.space), markers)
+
+
+def word_border_of(model: ModelProto, space: bytes) -> WordBorder | None:
+    """The border that a byte-pair model keeps, if it keeps one."""
+    mark, pieces = space.decode(), [own.piece for own in model.pieces]
+    if model.trainer_spec.model_type != model.trainer_spec.BPE or mark not in pieces:
+        return None
+    for follows_spaces, strip in ((False, str.lstrip), (True, str.rstrip)):
+        if not any(mark in strip(piece, mark) for piece in pieces):
+            return WordBorder(space, follows_spaces)
+    return None
 
 
 def _with_marker(

@@ -63,12 +63,14 @@ class CharacterMap:
 
 @dataclass(frozen=True)
 class Normalizer:
-    """Applies the ``rules``, longest first, except within ``protected`` symbols, and then marks the spaces."""
+    """Applies the ``rules``, longest first, except within ``protected`` symbols, and then writes spaces as ``space``."""
 
     rules: CharacterMap | None
     protected: re.Pattern | None
+    space: bytes
     squeezes_spaces: bool
     adds_leading_space: bool
+    adds_trailing_space: bool
 
     def normalize(self, texts: pa.Array) -> Aligned:
         """Normalise whole texts. Null counts as empty."""
@@ -80,13 +82,17 @@ class Normalizer:
             data, origin = self._apply_rules(data, origin, characters)
         if self.squeezes_spaces:
             data, origin = _squeezed(data, origin)
+        has_content = np.diff(np.flatnonzero(data == _CLOSER), prepend=-1) > 1
         if self.adds_leading_space:
             data, origin = _with_leading_space(data, origin)
         if self.rules:
             data, origin = data[data != _REMOVED], origin[data != _REMOVED]
-        data, origin = _with_marked_spaces(data, origin)
+        aligned = self._cut_apart(*_with_spaces_as(self.space, data, origin))
+        return _with_ending(aligned, self.space, has_content) if self.adds_trailing_space else aligned
+
+    def _cut_apart(self, data: np.ndarray, origin: np.ndarray) -> Aligned:
         closers = np.flatnonzero(data == _CLOSER)
-        ends = _before_trailing_marks(data, closers) if self.squeezes_spaces else closers
+        ends = _before_trailing(self.space, data, closers) if self.squeezes_spaces else closers
         dropped = ranges(ends, closers + 1 - ends)
         lengths = ends - np.r_[0, closers[:-1] + 1]
         return Aligned(np.delete(data, dropped), bounds_of(lengths), np.delete(origin, dropped), origin[ends])
@@ -116,16 +122,16 @@ class Normalizer:
 
 def normalizer_of(model: ModelProto) -> Normalizer:
     """The normalisation that a model was made with."""
-    spec = model.normalizer_spec
-    if model.trainer_spec.treat_whitespace_as_suffix or not spec.escape_whitespaces:
-        raise ValueError("Only models whose words begin with a marked space are supported")
+    spec, space_ends_words = model.normalizer_spec, model.trainer_spec.treat_whitespace_as_suffix
     symbols = [own.piece.encode() for own in model.pieces if own.type == own.USER_DEFINED]
     longest_first = b"|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
     return Normalizer(
-        CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None,
-        re.compile(b"(?=(%b))" % longest_first) if symbols else None,
-        spec.remove_extra_whitespaces,
-        spec.add_dummy_prefix,
+        rules=CharacterMap(spec.precompiled_charsmap) if spec.precompiled_charsmap else None,
+        protected=re.compile(b"(?=(%b))" % longest_first) if symbols else None,
+        space=SPACE_MARK if spec.escape_whitespaces else b" ",
+        squeezes_spaces=spec.remove_extra_whitespaces,
+        adds_leading_space=spec.add_dummy_prefix and not space_ends_words,
+        adds_trailing_space=spec.add_dummy_prefix and space_ends_words,
     )
 
 
@@ -142,19 +148,29 @@ def _with_leading_space(data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarra
     return np.insert(data, firsts, _SPACE), np.insert(origin, firsts, origin[firsts])
 
 
-def _with_marked_spaces(data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    marked = np.frombuffer(data.tobytes().replace(b" ", SPACE_MARK), np.uint8)
-    return marked, np.repeat(origin, np.where(data == _SPACE, len(SPACE_MARK), 1))
+def _with_spaces_as(space: bytes, data: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rewritten = np.frombuffer(data.tobytes().replace(b" ", space), np.uint8)
+    return rewritten, np.repeat(origin, np.where(data == _SPACE, len(space), 1))
+
+
+def _with_ending(aligned: Aligned, ending: bytes, is_chosen: np.ndarray) -> Aligned:
+    """Append bytes to the chosen texts. They come from where the text stops, and so span nothing."""
+    places, stops = (own[is_chosen].repeat(len(ending)) for own in (aligned.bounds[1:], aligned.stops))
+    data = np.insert(aligned.data, places, np.tile(np.frombuffer(ending, np.uint8), is_chosen.sum()))
+    bounds = aligned.bounds + bounds_of(is_chosen * len(ending))
+    return Aligned(data, bounds, np.insert(aligned.origin, places, stops), aligned.stops)
 
 
-def _before_trailing_marks(data: np.ndarray, closers: np.ndarray) -> np.ndarray:
-    """Where each text ends without the marked spaces at its end."""
-    marks = mark_positions(data)
-    solid = np.r_[-1, np.delete(np.arange(data.size), ranges(marks, np.full(marks.size, len(SPACE_MARK))))]
+def _before_trailing(space: bytes, data: np.ndarray, closers: np.ndarray) -> np.ndarray:
+    """Where each text ends without the spaces at its end."""
+    spaces = positions_of(space, data)
+    solid = np.r_[-1, np.delete(np.arange(data.size), ranges(spaces, np.full(spaces.size, len(space))))]
     return solid[np.searchsorted(solid, closers) - 1] + 1
 
 
-def mark_positions(data: np.ndarray) -> np.ndarray:
-    """Where the marked spaces begin in UTF-8 bytes."""
-    leads = np.flatnonzero(data == SPACE_MARK[0])
-    return leads[(data[leads + 1] == SPACE_MARK[1]) & (data[leads + 2] == SPACE_MARK[2])]
+def positions_of(character: bytes, data: np.ndarray) -> np.ndarray:
+    """Where one character begins in UTF-8 bytes."""
+    starts = np.flatnonzero(data == character[0])
+    for offset, byte in enumerate(character[1:], 1):
+        starts = starts[data[starts + offset] == byte]
+    return starts
