@@ -3,7 +3,8 @@
 The vectors form one R-tree. Spark's sorts pack them into tiles of equal size, and a task packs each tile
 (:mod:`barlytics.llm.rtree`). The levels above the tiles are tables of boxes. A search first runs in its anchor's own
 tile, and the k-th score found there narrows its window. It then descends the levels, and is sent only to the other
-tiles whose box can hold a score within that window. The results are exact.
+tiles whose box can hold a score within that window. An anchor's searches travel as one row, so its vector is sent and
+scored once for all of them. The results are exact.
 """
 
 import math
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.llm.arrays import bounds_of
+from barlytics.llm.arrays import bounds_of, run_bounds
 from barlytics.llm.rtree import RTree, Searches, packing_order, score_intervals
 from barlytics.llm.tables import freeing_shuffles, stage
 from barlytics.operators.numbering import number_in_order
@@ -26,7 +27,7 @@ from barlytics.sources.scratch import ScratchScope
 
 TILE_ROWS = 16_384
 BOXES_PER_NODE = 256
-SEARCHES_PER_BLOCK = 8_192
+ANCHORS_PER_BLOCK = 8_192
 
 # Between vectors whose squared lengths are below this, every score fits 64 bits.
 _SCORE_LIMIT = 2**62
@@ -63,10 +64,10 @@ def mine_hard_negatives(
     share an id count once, as the least by label and vector.
     """
     index = _Index.pack(_usable_rows(embeddings, is_anchor, mining.scale), tile_rows)
-    anchors = index.rows.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), "label", "vector", "tile")
     unset, limit = F.lit(None).cast("long"), F.lit(_SCORE_LIMIT)
     any_score = {"positive_id": unset, "positive_score": unset, "low": -limit, "high": limit}
-    positives = index.best(anchors.withColumns(any_score), mining.n_positives, same_label=True)
+    unbounded = index.anchors.select("anchor_id").withColumns(any_score)
+    positives = index.best(unbounded, mining.n_positives, same_label=True)
     windows = positives.select(
         "anchor_id",
         F.col("vec_id").alias("positive_id"),
@@ -74,8 +75,7 @@ def mine_hard_negatives(
         (-_share_rounded_down(-F.col("score"), mining.min_share)).alias("low"),
         _share_rounded_down(F.col("score"), mining.max_share).alias("high"),
     )
-    searches = windows.where("low <= high").join(anchors.hint("shuffle_hash"), "anchor_id")
-    return index.best(searches, mining.n_negatives, same_label=False).selectExpr(
+    return index.best(windows.where("low <= high"), mining.n_negatives, same_label=False).selectExpr(
         "anchor_id", "positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
     )
 
@@ -114,6 +114,11 @@ class _Index:
             scratch.keep_newest()
         return cls(packed, _levels_above(packed, n_tiles))
 
+    @property
+    def anchors(self) -> DataFrame:
+        """Each anchor's ``anchor_id``, ``label``, ``vector`` and ``tile``."""
+        return self.rows.where("is_anchor").select(F.col("vec_id").alias("anchor_id"), "label", "vector", "tile")
+
     def best(self, searches: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The ``vec_id``, ``score`` and ``rank`` of each search's ``k`` best rows from ``low`` to ``high``."""
 
@@ -121,18 +126,19 @@ class _Index:
             return _search_tile(asked, tile, k, same_label)
 
         stored, tiles = stage(searches, "searches"), self.rows.drop("box").withColumnRenamed("tile", "node")
-        at_home = stage(_visit(stored.withColumn("node", F.col("tile")), tiles, search, _FOUND_SCHEMA), "best-at-home")
+        staying = stage(self._by_anchor(stored).withColumn("node", F.col("tile")), "at-home")
+        at_home = stage(_visit(staying, tiles, search, _FOUND_SCHEMA), "best-at-home")
 
         full = at_home.groupBy(*_SEARCH).agg(F.count("*").alias("n"), F.min("score").alias("kth")).where(f"n = {k}")
         floors = full.select(F.struct(*_SEARCH).alias("search"), "kth").hint("shuffle_hash")
         narrowed = stored.join(floors, F.struct(*_SEARCH) == F.col("search"), "left")
-        abroad = self.descend(narrowed.withColumn("low", F.greatest("low", "kth")).select(*stored.columns))
+        abroad = self.descend(self._by_anchor(narrowed.withColumn("low", F.greatest("low", "kth"))))
         found = at_home.union(_visit(abroad.where("node != tile"), tiles, search, _FOUND_SCHEMA))
         rank = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy(F.desc("score"), "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
     def descend(self, searches: DataFrame) -> DataFrame:
-        """Each search once for every tile, named by ``node``, whose box can hold a score within its window."""
+        """Each anchor once for every tile, named by ``node``, whose box can hold a score in one of its ``windows``."""
         visits = stage(searches.withColumn("node", F.lit(0)), "at-the-root")
         schema = f"{searches.schema.toNullable().toDDL()}, children array<int>"
         for level in reversed(self.levels):
@@ -140,6 +146,11 @@ class _Index:
             visits = opened.select(*searches.columns, F.explode("children").alias("node"))
         return visits
 
+    def _by_anchor(self, searches: DataFrame) -> DataFrame:
+        """The anchors with the ``windows`` of their searches, of which each has at most one per positive."""
+        windows = F.collect_list(F.struct("positive_id", "positive_score", "low", "high")).alias("windows")
+        return searches.groupBy("anchor_id").agg(windows).join(self.anchors.hint("shuffle_hash"), "anchor_id")
+
 
 def _levels_above(rows: DataFrame, n_tiles: int) -> list[DataFrame]:
     levels, boxes, n_boxes = [], rows.where("place = 0").selectExpr("tile AS child", "box"), n_tiles
@@ -154,7 +165,7 @@ def _visit(
     searches: DataFrame, entries: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Bring blocks of searches to the ``entries`` of their ``node``, which are copied once for each such block."""
-    n_blocks = F.ceil(F.count("*") / SEARCHES_PER_BLOCK).cast("int").alias("n_blocks")
+    n_blocks = F.ceil(F.count("*") / ANCHORS_PER_BLOCK).cast("int").alias("n_blocks")
     loads = stage(searches.groupBy("node").agg(n_blocks), "loads")
     asking = searches.join(loads, "node").withColumn("block", F.pmod(F.hash("anchor_id"), "n_blocks"))
     answering = entries.join(loads, "node").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -199,33 +210,41 @@ def _box_around(lows: np.ndarray, highs: np.ndarray) -> pa.Array:
 
 
 def _open_node(asked: pa.Table, node: pa.Table) -> pa.Table:
-    """The searches, each with the ``children`` whose interval of scores meets its window."""
+    """The anchors, each with the ``children`` whose interval of scores meets one of its windows."""
     in_reach = np.zeros((0, node.num_rows), bool)
     if asked.num_rows:
         least, most = score_intervals(_matrix(asked), *np.hsplit(_matrix(node, "box").astype(float), 2))
-        in_reach = ((most >= asked["low"].to_numpy()) & (least <= asked["high"].to_numpy())).T
+        windows, anchor = _windows(asked)
+        meets = (most[:, anchor] >= windows["low"].to_numpy()) & (least[:, anchor] <= windows["high"].to_numpy())
+        in_reach = np.logical_or.reduceat(meets.T, run_bounds(anchor)[:-1])
     bounds, children = bounds_of(in_reach.sum(axis=1)), node["child"].to_numpy()[np.nonzero(in_reach)[1]]
     reached = pa.ListArray.from_arrays(bounds.astype(np.int32), children)
     return asked.drop_columns(["node", "block"]).append_column("children", reached)
 
 
 def _search_tile(asked: pa.Table, tile: pa.Table, k: int, same_label: bool) -> pa.Table:
+    tile, (windows, anchor) = tile.sort_by("place"), _windows(asked)
+    row_ids, anchor_ids = tile["vec_id"].to_numpy(), windows["anchor_id"].to_numpy()
+    labels = tile["label"].unique()
+    label, anchor_label = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (tile, asked))
+
+    def eligible(searches: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        is_alike = anchor_label[anchor[searches]] == label[rows]
+        return is_alike & (anchor_ids[searches] != row_ids[rows]) if same_label else ~is_alike
+
     search = ids = scores = np.empty(0, np.int64)
     if asked.num_rows:
-        tile = tile.sort_by("place")
-        row_ids, anchor_ids = tile["vec_id"].to_numpy(), asked["anchor_id"].to_numpy()
-        labels = tile["label"].unique()
-        label, anchor_label = (pc.index_in(side["label"], labels).fill_null(-1).to_numpy() for side in (tile, asked))
-
-        def eligible(searches: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            is_alike = anchor_label[searches, None] == label[rows]
-            return is_alike & (anchor_ids[searches, None] != row_ids[rows]) if same_label else ~is_alike
-
-        _, first, vector = np.unique(anchor_ids, return_index=True, return_inverse=True)
-        low, high = asked["low"].to_numpy(), asked["high"].to_numpy()
-        wanted = Searches(_matrix(asked.take(first)), vector, low, high, eligible)
+        wanted = Searches(_matrix(asked), anchor, windows["low"].to_numpy(), windows["high"].to_numpy(), eligible)
         search, ids, scores = RTree(row_ids, _matrix(tile)).best(wanted, k)
-    return asked.select(_SEARCH).take(search).append_column("vec_id", [ids]).append_column("score", [scores])
+    return windows.select(_SEARCH).take(search).append_column("vec_id", [ids]).append_column("score", [scores])
+
+
+def _windows(asked: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One row per search, and the position of its anchor."""
+    lists = asked["windows"].combine_chunks()
+    anchor = pc.list_parent_indices(lists)
+    windows = pa.Table.from_struct_array(lists.flatten())
+    return windows.append_column("anchor_id", asked["anchor_id"].take(anchor)), anchor.to_numpy()
 
 
 def _matrix(rows: pa.Table, column: str = "vector") -> np.ndarray:

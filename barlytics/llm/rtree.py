@@ -7,7 +7,7 @@ extremes gives an interval that holds the score of every vector inside.
 import heapq
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,11 +16,10 @@ from barlytics.llm.arrays import ranges, run_bounds
 LEAF_ROWS = 128
 FAN_OUT = 16
 
-_EXACT_IN_DOUBLES = 2.0**52
 # Intervals are widened by this share of their terms, rounded down. That is nothing unless doubles could round them.
 _ROUNDING = 2.0**-40
 
-# For some searches and rows, a matrix that tells which search may return which row.
+# For pairs of a search and a row, whether the search may return the row.
 Eligible = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -71,10 +70,12 @@ class RTree:
         window its interval meets and whose k-th score it is not strictly below.
         """
         leaders, queue = _Leaders(searches.low, k), []
+        scoring = replace(searches, vectors=searches.vectors.astype(_exact_type(searches.vectors, self._vectors)))
 
         def enqueue(level: int, boxes: slice, active: np.ndarray) -> None:
             low, high = (corner[boxes] for corner in self._levels[level])
-            least, most = score_intervals(searches.vectors[searches.vector[active]], low, high)
+            distinct, own = _distinct(searches.vector[active])
+            least, most = (end.take(own, axis=1) for end in score_intervals(searches.vectors[distinct], low, high))
             in_reach = (most >= leaders.floor[active]) & (least <= searches.high[active])
             for box in np.flatnonzero(in_reach.any(axis=1)).tolist():
                 promise = most[box, in_reach[box]]
@@ -87,17 +88,22 @@ class RTree:
             if active.size and level:
                 enqueue(level - 1, slice(box * FAN_OUT, (box + 1) * FAN_OUT), active)
             elif active.size:
-                self._score_leaf(box, searches, active, leaders)
+                self._score_leaf(box, scoring, active, leaders)
         return leaders.found()
 
     def _score_leaf(self, leaf: int, searches: Searches, active: np.ndarray, leaders: "_Leaders") -> None:
-        rows = np.arange(leaf * self._leaf_rows, min((leaf + 1) * self._leaf_rows, len(self._ids)))
-        distinct, own = np.unique(searches.vector[active], return_inverse=True)
-        scores = _products(searches.vectors[distinct], self._vectors[rows])[own]
-        self.n_scored += distinct.size * rows.size
-        in_window = (scores >= leaders.floor[active, None]) & (scores <= searches.high[active, None])
-        hits = np.flatnonzero(in_window & searches.eligible(active, rows))
-        leaders.offer(active[hits // rows.size], self._ids[rows[hits % rows.size]], scores.ravel()[hits])
+        """Each distinct vector is scored once, and only searches whose floor it reaches look at single rows."""
+        first = leaf * self._leaf_rows
+        rows = self._vectors[first : first + self._leaf_rows].astype(searches.vectors.dtype)
+        distinct, own = _distinct(searches.vector[active])
+        scores = rows @ searches.vectors.take(distinct, axis=0).T
+        self.n_scored += scores.size
+        hopeful = np.flatnonzero(scores.max(axis=0).take(own) >= leaders.floor[active])
+        active, scores = active[hopeful], scores.take(own[hopeful], axis=1).astype(np.int64)
+        hits = np.flatnonzero((scores >= leaders.floor[active]) & (scores <= searches.high[active]))
+        row, line = np.unravel_index(hits, scores.shape)
+        kept = searches.eligible(active[line], first + row)
+        leaders.offer(active[line[kept]], self._ids[first + row[kept]], scores.take(hits[kept]))
 
 
 class _Leaders:
@@ -138,8 +144,13 @@ def score_intervals(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> t
     return low @ rising + high @ falling - slack, high @ rising + low @ falling + slack
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products. Doubles are much faster, and exact while no partial sum outgrows their digits."""
-    if float(abs(left).max()) * float(abs(right).max()) * left.shape[1] < _EXACT_IN_DOUBLES:
-        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
-    return left @ right.T
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some small numbers, and each number's place among them."""
+    occurs = np.bincount(numbers) > 0
+    return np.flatnonzero(occurs), occurs.cumsum().take(numbers) - 1
+
+
+def _exact_type(left: np.ndarray, right: np.ndarray) -> type:
+    """The fastest type with digits enough for every partial sum of an inner product, which the lengths bound."""
+    reach = math.prod(max(np.linalg.norm(side, axis=1).max(), 1) for side in (left, right))
+    return next((own for own in (np.float32, np.float64) if reach < 2.0 ** np.finfo(own).nmant), np.int64)
