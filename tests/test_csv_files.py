@@ -15,7 +15,7 @@ from barlytics.sources.csv_files import CsvFiles
 from barlytics.sources.csv_folders import read_bars_csv
 from barlytics.sources.folders import current_version, is_published, read_published_table
 from tests import brute_force
-from tests.support import column, session_settings
+from tests.support import column, physical_plan, session_settings
 
 HEADINGS = dict(zip([*brute_force.INPUTS, "close_price"], [*brute_force.FORM_NAMES, "Close"]))
 
@@ -116,3 +116,12 @@ def test_the_commands_for_files(spark, folders, tmp_path):
     assert main(["load-csv", "--files", test, "--output", f"{tmp_path}/b"]) == 0
     assert is_published(spark, f"{tmp_path}/a/model")
     assert spark.read.parquet(f"{tmp_path}/b/v00000001/table").count() == 30
+
+
+def test_bar_files_with_different_headers_are_parsed_in_one_scan(spark, tmp_path):
+    files = {"a b[1].csv": "Symbol,Close\n,1\n", "c.csv": "Volume, Close ,Open\r\n7,2,3\r\n", "d.csv": "Close\n4,5\n"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    bars = read_bars_csv(spark, str(tmp_path)).select("symbol", "close_price", "open_price", "volume")
+    assert physical_plan(bars).count("Scan csv") == 1
+    assert bars.orderBy("close_price").collect() == [("", 1, None, None), (None, 2, 3, 7), (None, 4, None, None)]
