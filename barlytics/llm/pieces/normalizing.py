@@ -63,7 +63,7 @@ class CharacterMap:
 
 @dataclass(frozen=True)
 class Normalizer:
-    """Applies the ``rules``, longest first, except within ``protected`` symbols, and then writes spaces as ``space``."""
+    """Applies the ``rules``, longest first, except within ``protected`` symbols, and writes spaces as ``space``."""
 
     rules: CharacterMap | None
     protected: re.Pattern | None
