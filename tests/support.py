@@ -61,18 +61,31 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_read_by(spark, action):
-    """How many rows the stages that ``action`` starts read from files."""
+def stages_run_by(spark, action):
+    """The figures of the stages that ``action`` starts."""
 
-    def input_by_stage():
+    def by_number():
         spark._jsc.sc().listenerBus().waitUntilEmpty()
         no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
         stages = spark._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
         return {stage.stageId(): stage for stage in map(stages.apply, range(stages.size()))}
 
-    last_before = max(input_by_stage(), default=-1)
+    last_before = max(by_number(), default=-1)
     action()
-    return sum(stage.inputRecords() for number, stage in input_by_stage().items() if number > last_before)
+    return [stage for number, stage in by_number().items() if number > last_before]
+
+
+def rows_read_by(spark, action):
+    """How many rows the stages that ``action`` starts read from files."""
+    return sum(stage.inputRecords() for stage in stages_run_by(spark, action))
+
+
+def rows_shuffled_by(spark, action):
+    return sum(stage.shuffleWriteRecords() for stage in stages_run_by(spark, action))
+
+
+def bytes_shuffled_by(spark, action):
+    return sum(stage.shuffleWriteBytes() for stage in stages_run_by(spark, action))
 
 
 def jobs_run_by(spark, action):
