@@ -1,7 +1,7 @@
 """Training rows as a stored table of blocks of arrays, which a task reads without converting single rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from barlytics.models.trees.binning import BIN, Grid
 from barlytics.models.trees.ensemble import feature_matrix
+from barlytics.models.trees.packing import pack, unpack
 from barlytics.schema import FOLD, LABEL
 from barlytics.session import arrow_schema
 from barlytics.sources.scratch import materialize
 
 BLOCK_SCHEMA = "block int, tag binary, fold binary, bins binary, label binary"
 
-# A row's place within its block.
-PLACE = np.uint16
-MAX_BLOCK_ROWS = np.iinfo(PLACE).max + 1
+MAX_BLOCK_ROWS = 65_536
 _MIN_BLOCKS = 8
 
 
@@ -36,9 +35,9 @@ class Block(NamedTuple):
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> "Block":
         """The block in one row of ``BLOCK_SCHEMA``."""
-        tag, fold = np.frombuffer(record["tag"], np.int64), np.frombuffer(record["fold"], np.int32)
-        bins = np.frombuffer(record["bins"], BIN).reshape(-1, tag.size)
-        return cls(record["block"], tag, fold, bins, np.frombuffer(record["label"]))
+        tag, fold = unpack(record["tag"], np.int64), unpack(record["fold"], np.int32)
+        bins = unpack(record["bins"], BIN).reshape(-1, tag.size)
+        return cls(record["block"], tag, fold, bins, unpack(record["label"], float))
 
     @classmethod
     def joined(cls, number: int, blocks: Sequence["Block"]) -> "Block":
@@ -47,7 +46,7 @@ class Block(NamedTuple):
 
     def as_record(self) -> dict[str, Any]:
         """The block as one row of ``BLOCK_SCHEMA``."""
-        return {"block": self.number, **{name: getattr(self, name).tobytes() for name in self._fields[1:]}}
+        return {"block": self.number, **{name: pack(getattr(self, name)) for name in self._fields[1:]}}
 
     def cells(self, n_bins: int) -> np.ndarray:
         """A line per row with the histogram cell that it falls into for each feature."""
@@ -70,17 +69,26 @@ class Blocks:
 
     @classmethod
     def store(cls, numbered: DataFrame, n_rows: int, grid: Grid, block_rows: int | None = None) -> "Blocks":
-        """Cut rows that have a ``number``. The cut depends on nothing but the row count."""
+        """Cut rows that have a ``number``. The cut depends on nothing but the row count.
+
+        Rows are binned and packed where they lie, so only pieces of blocks are shuffled.
+        """
         size, schema = min(block_rows or math.ceil(n_rows / _MIN_BLOCKS), MAX_BLOCK_ROWS), arrow_schema(BLOCK_SCHEMA)
 
-        def pack(rows: pa.Table) -> pa.Table:
-            ordered = rows.sort_by("number")
-            tag, fold, label = (ordered[name].to_numpy() for name in ("number", FOLD, LABEL))
-            bins = grid.bins(feature_matrix(ordered.select(grid.features).columns)).T
-            return pa.Table.from_pylist([Block(rows["block"][0].as_py(), tag, fold, bins, label).as_record()], schema)
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tag, fold, label = (batch[name].to_numpy(zero_copy_only=False) for name in ("number", FOLD, LABEL))
+                rows = Block(0, tag, fold, grid.bins(feature_matrix(batch.select(grid.features).columns)).T, label)
+                numbers = tag // size
+                pieces = (rows.only(np.flatnonzero(numbers == n))._replace(number=int(n)) for n in np.unique(numbers))
+                yield pa.RecordBatch.from_pylist([piece.as_record() for piece in pieces], schema)
+
+        def join(pieces: pa.Table) -> pa.Table:
+            block = Block.joined(pieces["block"][0].as_py(), list(map(Block.from_record, pieces.to_pylist())))
+            return pa.Table.from_pylist([block.only(np.argsort(block.tag)).as_record()], schema)
 
-        by_block = numbered.withColumn("block", F.expr(f"int(number div {size})")).groupBy("block")
-        return cls(materialize(by_block.applyInArrow(pack, BLOCK_SCHEMA), "blocks", bulky=True), grid, n_rows, size)
+        by_block = numbered.mapInArrow(cut, BLOCK_SCHEMA).groupBy("block")
+        return cls(materialize(by_block.applyInArrow(join, BLOCK_SCHEMA), "blocks", bulky=True), grid, n_rows, size)
 
     @property
     def n_blocks(self) -> int:

@@ -41,3 +41,7 @@ def test_a_trunk_shuffles_its_blocks_once_and_leaves_nothing_cached(spark, block
 
 def test_a_forest_on_a_hundred_million_rows_does_not_copy_them_for_each_tree():
     assert len(Tiers.of(100_000_000, n_trees=100).bounds) == 1
+
+
+def test_rows_are_binned_before_they_are_shuffled_into_blocks(spark, numbered):
+    assert bytes_shuffled_by(spark, lambda: Blocks.store(numbered, N_ROWS, GRID)) < 20 * N_ROWS
