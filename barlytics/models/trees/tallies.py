@@ -58,15 +58,15 @@ def choose_splits(parts: DataFrame, n_blocks: int, n_features: int, recipe: Tree
 
 
 def with_context(parts: DataFrame, n_blocks: int) -> DataFrame:
-    """Add the tallies of each part's ``whole`` node, and of that node's rows in ``earlier`` blocks."""
+    """Add tallies with the counts of each part's ``whole`` node, and of that node's rows in ``earlier`` blocks."""
     if n_blocks == 1:
         return parts.withColumns({"whole": F.col("tally"), "earlier": F.lit(b"")})
 
     def spread(own_parts: pa.Table, merged: pa.Table) -> pa.Table:
         ordered, (context,) = own_parts.drop_columns("span").sort_by("block"), merged.to_pylist()
         running = accumulate(ordered["tally"].to_pylist()[:-1], lambda *two: _sum(two), initial=context["earlier"])
-        whole = [context["whole"]] * ordered.num_rows
-        return ordered.append_column("whole", [whole]).append_column("earlier", [list(running)])
+        whole, earlier = [_counts_only(context["whole"])] * ordered.num_rows, list(map(_counts_only, running))
+        return ordered.append_column("whole", [whole]).append_column("earlier", [earlier])
 
     outer = with_context(_merge_neighbours(parts), math.ceil(n_blocks / PARTS_PER_MERGE))
     pairs = _with_span(parts).groupBy(*NODE, "span").cogroup(outer.groupBy(*NODE, "block"))
@@ -119,6 +119,12 @@ def _cells(rows: Block, n_bins: int) -> np.ndarray:
     return (rows.bins + np.arange(len(rows.bins))[:, None] * n_bins).ravel()
 
 
+def _counts_only(tally: bytes) -> bytes:
+    """Totals are the part of a tally that a shuffle cannot compress."""
+    cell, count, total = _unpacked(tally)
+    return _packed(cell, count, np.zeros_like(total))
+
+
 def _sum(tallies: Sequence[bytes]) -> bytes:
     return _packed(*_unpacked(b"".join(tallies)))
 

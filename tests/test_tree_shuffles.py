@@ -45,3 +45,13 @@ def test_a_forest_on_a_hundred_million_rows_does_not_copy_them_for_each_tree():
 
 def test_rows_are_binned_before_they_are_shuffled_into_blocks(spark, numbered):
     assert bytes_shuffled_by(spark, lambda: Blocks.store(numbered, N_ROWS, GRID)) < 20 * N_ROWS
+
+
+def test_parts_get_the_counts_of_their_node_without_its_totals(spark, blocks):
+    stored = map(Block.from_record, blocks.table.toArrow().to_pylist())
+    parts = [(0, "T", "T", own.number, tallies.tally_of(own, np.ones(own.tag.size), N_BINS), None) for own in stored]
+    table = small_table(spark, parts, "tree int, path string, head string, block int, tally binary, halves binary")
+    for part in tallies.with_context(table, blocks.n_blocks).collect():
+        for tally, n_rows in ((part.whole, N_ROWS), (part.earlier, part.block * blocks.block_rows)):
+            _, count, total = tallies._unpacked(tally)
+            assert count.sum() == n_rows * len(AXES) and not total.any()
