@@ -55,3 +55,10 @@ def test_parts_get_the_counts_of_their_node_without_its_totals(spark, blocks):
         for tally, n_rows in ((part.whole, N_ROWS), (part.earlier, part.block * blocks.block_rows)):
             _, count, total = tallies._unpacked(tally)
             assert count.sum() == n_rows * len(AXES) and not total.any()
+
+
+def test_only_the_kept_columns_travel_through_a_tree(spark, numbered, blocks):
+    model = grow_deep(blocks, CHAINS, [0.5], (0.0, 1.0))
+    whole, slim = model.with_leaves(numbered), model.with_leaves(numbered, keep=["number"])
+    assert bytes_shuffled_by(spark, slim.toArrow) < 0.6 * bytes_shuffled_by(spark, whole.toArrow)
+    assert_same_rows(slim, whole.select("number", "predicted", "leaf_id"), "number", 0)
