@@ -1,8 +1,8 @@
 """One squared-error tree that may cut between any two values, however many there are (Shafer et al. 1996, "SPRINT").
 
-For a large node, each feature's values are collapsed and sorted within ranges that many tasks share. A running sum in
-the range, plus the totals of the ranges before it, scores every threshold. Small nodes are shuffled to tasks that
-finish them on sorted lists of their own, by the same rule:
+For a large node, each feature's values are divided into ranges, whose totals show which ones may hold the best split.
+Only those are collapsed and sorted. A running sum in the range, plus the totals of the ranges before it, scores every
+threshold there. Small nodes are shuffled to tasks that finish them on sorted lists of their own, by the same rule:
 
 A node is a leaf if its labels are all equal or no feature varies. Otherwise it takes the split with the least squared
 error, midway between two neighbouring values of its own rows. Splits within ``TIE_SHARE`` of the node's squared error
@@ -35,6 +35,11 @@ TIE_SHARE = 1e-9
 NODES_SCHEMA = "path string, n_rows long, value double, feature int, threshold double"
 
 _RANGES_PER_PARTITION = 4
+_MIN_RANGES = 1024
+# Between two stored copies of the rows, their nodes follow from joins with the splits.
+_LEVELS_PER_COPY = 3
+
+_RANGE = ["path", "feature", "range"]
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,8 @@ def list_nodes(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _root_rows(train: DataFrame, features: Sequence[str], mean: float) -> DataFrame:
     """Rows with their values ``at``, the ``ranges`` that these fall in, and their node's ``mean`` label."""
-    n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(train.sparkSession), np.iinfo(BIN).max)
+    wanted = _RANGES_PER_PARTITION * shuffle_partitions(train.sparkSession)
+    n_ranges = min(max(wanted, _MIN_RANGES), np.iinfo(BIN).max)
     grid, values = Grid.propose(train, features, n_ranges), [F.col(name).cast("double") for name in features]
 
     @F.arrow_udf("array<int>")
@@ -106,50 +112,83 @@ def _grow_trunk(rows: DataFrame, tiers: Tiers, max_depth: float) -> tuple[DataFr
     is_large, levels, small_rows = F.col("n_rows") > tiers.crown_rows, [], []
     while not levels or has_large_child(levels[-1], tiers.crown_rows):
         levels.append(materialize(_best_splits(rows, max_depth), "nodes").withColumn("bound", _next_bound(tiers)))
-        divided = materialize(_divide(rows, levels[-1]), "tree-rows")
+        divided = _divide(rows, levels[-1])
+        if (len(levels) - 1) % _LEVELS_PER_COPY == 0:
+            divided = materialize(divided, "tree-rows")
         rows = divided.where(is_large)
         small_rows.append(divided.where(~is_large).select("path", "at", LABEL))
     return materialize(reduce(DataFrame.union, levels), "trunk"), reduce(DataFrame.union, small_rows)
 
 
-def _scored_cuts(rows: DataFrame) -> DataFrame:
-    """For each distinct ``value`` of a node's feature, the ``following`` one and the ``gain`` of a cut between them.
+def _gain(n_left: Column, sum_left: Column) -> Column:
+    """By how much a cut lowers its node's squared error."""
+    n_rows = F.col("node_n")
+    excess = sum_left - n_left * (F.col("node_sum") / n_rows)
+    return F.coalesce(F.try_divide(excess * excess, n_left / n_rows * (n_rows - n_left)), F.lit(-math.inf))
 
-    Labels are summed as distances from the node's mean, so large labels cost no precision.
+
+def _promising_ranges(entries: DataFrame) -> DataFrame:
+    """The ranges that may hold a node's best cut or one as good, with the totals of the node and of those before.
+
+    No cut within a range gains more than cutting before it, cutting after it and fitting its own rows perfectly would
+    together. A range is ruled out if even that falls short of the cut at the end of some other range.
     """
-    in_list, in_range = ["path", "head", "mean", "feature"], ["path", "head", "mean", "feature", "range"]
-    distance = F.col(LABEL) - F.col("mean")
-    entries = rows.select("*", F.posexplode("at").alias("feature", "value"))
-    entries = entries.withColumn("range", F.col("ranges")[F.col("feature")])
-    sums = F.count("*").alias("n"), F.sum(distance).alias("sum")
-    values = entries.groupBy(*in_range, "value").agg(*sums)
-    ranges = entries.groupBy(*in_range).agg(
-        *sums,
+    distance = F.col("distance")
+    ranges = entries.groupBy(*_RANGE, "head", "mean").agg(
+        F.count("*").alias("n"),
+        F.sum(distance).alias("sum"),
         F.sum(distance * distance).alias("squares"),
         F.min(LABEL).alias("low"),
         F.max(LABEL).alias("high"),
         F.min("value").alias("first_value"),
     )
-
-    by_range, by_value = Window.partitionBy(*in_list).orderBy("range"), Window.partitionBy(*in_range).orderBy("value")
+    by_range = Window.partitionBy("path", "feature").orderBy("range")
     whole = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    context = ranges.select(
-        *in_range,
-        *((F.sum(name).over(by_range) - F.col(name)).alias(f"{name}_before") for name in ("n", "sum")),
-        *(F.sum(name).over(whole).alias(f"node_{name}") for name in ("n", "sum", "squares")),
-        F.min("low").over(whole).alias("low"),
-        F.max("high").over(whole).alias("high"),
-        F.lead("first_value").over(by_range).alias("next_range"),
+    context = ranges.withColumns(
+        {
+            **{f"{name}_before": F.sum(name).over(by_range) - F.col(name) for name in ("n", "sum")},
+            **{f"node_{name}": F.sum(name).over(whole) for name in ("n", "sum", "squares")},
+            "low": F.min("low").over(whole),
+            "high": F.max("high").over(whole),
+            "next_range": F.lead("first_value").over(by_range),
+        }
     )
+
+    def explained(n_rows: Column, total: Column) -> Column:
+        return F.coalesce(F.try_divide(total * total, n_rows), F.lit(0.0))
+
+    n_before, sum_before, n_rows, total = map(F.col, ("n_before", "sum_before", "node_n", "node_sum"))
+    n_through, sum_through = n_before + F.col("n"), sum_before + F.col("sum")
+    outside = explained(n_before, sum_before) + explained(n_rows - n_through, total - sum_through)
+    at_end = _gain(n_through, sum_through)
+    at_most = F.greatest(outside + F.col("squares") - explained(n_rows, total), at_end)
+    # Twice the margin of a tie, which leaves room for rounding.
+    needed = F.max(at_end).over(Window.partitionBy("path")) - 2 * TIE_SHARE * F.col("node_squares")
+    judged = context.withColumn("is_promising", at_most >= F.nanvl(needed, F.lit(-math.inf)))
+    return judged.where("is_promising").drop("is_promising", "n", "sum", "squares", "first_value")
+
+
+def _scored_cuts(rows: DataFrame) -> DataFrame:
+    """For each distinct ``value`` in a promising range, the ``following`` one and the ``gain`` of a cut between them.
+
+    Labels are summed as distances from the node's mean, so large labels cost no precision.
+    """
+    distance = (F.col(LABEL) - F.col("mean")).alias("distance")
+    entries = rows.select("*", distance, F.posexplode("at").alias("feature", "value"))
+    entries = entries.withColumn("range", F.col("ranges")[F.col("feature")])
+    context = materialize(_promising_ranges(entries), "ranges")
+    promising = entries.join(context.select(*_RANGE), _RANGE, "left_semi")
+    values = promising.groupBy(*_RANGE, "value").agg(F.count("*").alias("n"), F.sum("distance").alias("sum"))
+
+    by_value = Window.partitionBy(*_RANGE).orderBy("value")
     n_left, sum_left = (F.col(f"{name}_before") + F.sum(name).over(by_value) for name in ("n", "sum"))
     n_rows, node_sum = F.col("node_n"), F.col("node_sum")
-    excess = sum_left - n_left * (node_sum / n_rows)
-    return values.join(context, in_range).withColumns(
+    return values.join(context, _RANGE).withColumns(
         {
             "n_left": n_left,
             "sum_left": sum_left,
             "following": F.coalesce(F.lead("value").over(by_value), "next_range"),
-            "gain": F.coalesce(F.try_divide(excess * excess, n_left / n_rows * (n_rows - n_left)), F.lit(-math.inf)),
+            "gain": _gain(n_left, sum_left),
             "margin": TIE_SHARE * F.greatest(F.col("node_squares") - node_sum * node_sum / n_rows, F.lit(0.0)),
         }
     )
@@ -157,7 +196,7 @@ def _scored_cuts(rows: DataFrame) -> DataFrame:
 
 def _best_splits(rows: DataFrame, max_depth: float) -> DataFrame:
     """One row of ``TRUNK_SCHEMA`` per node."""
-    in_range = Window.partitionBy("path", "head", "mean", "feature", "range").orderBy("value")
+    in_range = Window.partitionBy(*_RANGE).orderBy("value")
     in_node = Window.partitionBy("path").orderBy("feature", "value")
 
     def near_best(cuts: DataFrame, among: WindowSpec) -> DataFrame:

@@ -62,3 +62,8 @@ def test_only_the_kept_columns_travel_through_a_tree(spark, numbered, blocks):
     whole, slim = model.with_leaves(numbered), model.with_leaves(numbered, keep=["number"])
     assert bytes_shuffled_by(spark, slim.toArrow) < 0.6 * bytes_shuffled_by(spark, whole.toArrow)
     assert_same_rows(slim, whole.select("number", "predicted", "leaf_id"), "number", 0)
+
+
+def test_an_exact_split_sorts_only_the_values_near_it(spark, numbered):
+    shuffled = rows_shuffled_by(spark, lambda: ExactTree.grow(numbered.coalesce(1), AXES, max_depth=1))
+    assert shuffled < 1.2 * N_ROWS * len(AXES)
