@@ -9,7 +9,7 @@ import pytest
 from barlytics.jobs.load_csv import load_csv
 from barlytics.sources.csv_files import CsvFiles
 from barlytics.sources.folders import current_version
-from tests.support import session_settings
+from tests.support import rows_shuffled_by, session_settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1_500, "spark.sql.files.openCostInBytes": 1}
 
@@ -82,3 +82,10 @@ def test_hidden_files_are_reported_and_the_column_limit_can_be_set(spark, tmp_pa
     with pytest.raises(ValueError, match="more than 2 columns"):
         load_csv(spark, path, f"{tmp_path}/out", max_columns=2)
     assert "_b.csv" in caplog.text
+
+
+def test_records_that_lie_within_a_split_are_shuffled_once(spark, tmp_path):
+    path, read = write(tmp_path / "in", a="name,n\n" + '"two\nlines",1\n' * 5_000), []
+    with session_settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": 10_001}):
+        assert rows_shuffled_by(spark, lambda: read.append(CsvFiles.read_quoted(spark, path))) < 11_000
+    assert [row.cells for row in read[0].lines.collect()] == [["two\nlines", "1"]] * 5_000
