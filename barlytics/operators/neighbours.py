@@ -31,11 +31,16 @@ MAX_BOX_POINTS = 8192
 # One pass splits a crowded box by a binary tree of this depth, placed by about this many of its points.
 _DEPTH_PER_PASS = 8
 _GUIDE_POINTS = 8192
+# The first passes have so few cuts that following them again is cheaper than storing another copy of the points.
+_UNSTORED_PASSES = 2
 
 # A saved box lies in one of this many slots, and runs of slots share a folder.
 _N_SLOTS = 1 << 20
 _MAX_FOLDERS = 1024
 
+# Up to this many overfull spots are broadcast, so that only their points have to be shuffled.
+_MAX_LISTED_SPOTS = 100_000
+
 _PAIRS_PER_BLOCK = 131_072
 
 # A generous bound on the relative error of a squared distance that comes from a matrix product.
@@ -161,8 +166,17 @@ def _crowded(points: DataFrame, max_box_points: int) -> DataFrame:
 
 def _first_on_each_spot(points: DataFrame, k: int) -> DataFrame:
     """Of points with equal coordinates only the first ``k`` can ever be chosen, and no cut could separate the rest."""
-    spot = Window.partitionBy(F.xxhash64("at"), "box", "at")
-    return points.withColumn("rank", F.row_number().over(spot.orderBy("point"))).where(F.col("rank") <= k).drop("rank")
+    spot, spot_hash = Window.partitionBy(F.xxhash64("at"), "box", "at").orderBy("point"), F.xxhash64("box", "at")
+
+    def thinned(own: DataFrame) -> DataFrame:
+        return own.withColumn("rank", F.row_number().over(spot)).where(F.col("rank") <= k).drop("rank")
+
+    counts = points.groupBy(spot_hash.alias("spot")).count()
+    overfull = materialize(counts.where(F.col("count") > k).select("spot"), "overfull-spots")
+    if overfull.count() > _MAX_LISTED_SPOTS:
+        return thinned(points)
+    on_them, others = (points.join(F.broadcast(overfull), spot_hash == F.col("spot"), how) for how in ("semi", "anti"))
+    return others.union(thinned(on_them))
 
 
 def _cut_into_boxes(
@@ -189,7 +203,9 @@ def _cut_into_boxes(
         if cuts.isEmpty():
             break
         passes.append(cuts)
-        points = materialize(_route(points, [cuts]), "boxed-points")
+        points = _route(points, [cuts])
+        if len(passes) > _UNSTORED_PASSES:
+            points = materialize(points, "boxed-points")
         boxes = measure(points)
         bounded.append(materialize(_with_extents(cuts, boxes), "bounded-cuts"))
     return points, passes, bounded

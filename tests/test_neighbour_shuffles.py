@@ -29,3 +29,11 @@ def test_queries_far_from_a_line_of_points_visit_few_boxes(spark, monkeypatch):
     expected = brute_force.nearest(points[AXES], queries[AXES])[0]
     assert [[near["id"] for near in own] for own in found] == expected.tolist()
     assert stored["box-visits"].count() < 30 * len(queries)
+
+
+def test_indexing_shuffles_only_the_points_on_overfull_spots(spark):
+    coordinates = np.random.default_rng(0).random((60_000, len(AXES)))
+    coordinates[:100] = 0.5
+    points, built = to_spark(spark, table(coordinates)), []
+    assert bytes_shuffled_by(spark, lambda: built.append(NeighbourIndex.build(points, AXES, 5, ["id"]))) < 50 * 60_000
+    assert sorted(built[0].points.select("point.id").toPandas().id) == [*range(5), *range(100, 60_000)]
