@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.windows import symbol_history
 from barlytics.operators.cleaning import drop_copies, nan_as_null
 from barlytics.operators.series import Series
 from barlytics.schema import BAR_KEY, BAR_VALUES, SYMBOL, TARGET, TRADE_DATE
@@ -35,6 +36,19 @@ def current_bars(feed: DataFrame, *aggregates: Column) -> DataFrame:
     return grouped.select("*", "latest.*").drop("latest")
 
 
+def overlaid_by_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Distinct bars, replaced or extended by their latest deliveries. One that only the feed has ``is_new``.
+
+    The bars come out grouped by symbol, so windows over their history need no further shuffle.
+    """
+    delivered = current_bars(feed).select(*history.columns, F.lit(True).alias("is_delivered"))
+    both = history.withColumn("is_delivered", F.lit(False)).union(delivered)
+    in_order, day = symbol_history().orderBy(TRADE_DATE, "is_delivered"), F.col(TRADE_DATE)
+    is_replaced, replaces = (beside(TRADE_DATE).over(in_order).eqNullSafe(day) for beside in (F.lead, F.lag))
+    marked = both.withColumns({"is_replaced": is_replaced, "is_new": F.col("is_delivered") & ~replaces})
+    return marked.where(~F.col("is_replaced")).select(*history.columns, "is_new")
+
+
 def quote_series(feed: DataFrame, fields: Sequence[str] = (TARGET,)) -> Series:
     """Every symbol's deliveries as one series across days. Unlike daily bars, it can be of any length."""
     order = (TRADE_DATE, *RECENCY)
