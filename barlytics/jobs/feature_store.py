@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barlytics.jobs.bar_store import BarStore, newer_bars
 from barlytics.operators.features import HISTORY_ROWS, model_table
 from barlytics.operators.feed import names_a_bar, unkeyed_deliveries
+from barlytics.operators.joins import never_broadcast
 from barlytics.schema import BAR_KEY, SYMBOL, TRADE_DATE
 from barlytics.sources.folders import Location, newest_version, publish_table
 from barlytics.sources.keyed_table import KeyedTable
@@ -74,15 +75,15 @@ class FeatureStore:
             beyond_tails = symbols.select(SYMBOL, F.explode("beyond_tail").alias(TRADE_DATE))
             old = materialize(symbols.select(F.inline("bars")).union(self.bar_store.bars_for(beyond_tails)), "old-bars")
             changes = materialize(newer_bars(feed, old).select(*old.columns), "changed-bars")
-            new = old.join(changes, list(BAR_KEY), "left_anti").union(changes)
-            affected = symbols.select(SYMBOL, F.explode("affected").alias(TRADE_DATE))
+            new = old.join(never_broadcast(changes), list(BAR_KEY), "left_anti").union(changes)
+            affected = never_broadcast(symbols.select(SYMBOL, F.explode("affected").alias(TRADE_DATE)))
             stored, wanted = (self._derive(bars).join(affected, list(BAR_KEY), "left_semi") for bars in (old, new))
 
             # Each table is written before those that it is derived from, so a second try finds the same work to do.
             self.features.change(stored, wanted)
             self.bar_store.bars.upsert(changes)
             self.bar_store.quarantine.upsert(unkeyed_deliveries(feed))
-            self.tails.upsert(_tails(_histories(new).join(symbols.select(SYMBOL, "days"), SYMBOL)))
+            self.tails.upsert(_tails(_histories(new).join(never_broadcast(symbols.select(SYMBOL, "days")), SYMBOL)))
             scratch.clear()
 
     def _touched_symbols(self, feed: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ class FeatureStore:
 
         needed = F.array_intersect(around_deliveries(HISTORY_ROWS), "stored")
         return (
-            delivered.join(tails, SYMBOL, "left")
+            delivered.join(never_broadcast(tails), SYMBOL, "left")
             .withColumn("stored", F.coalesce(F.array_compact(marked), F.array()))
             .withColumn("days", F.sort_array(F.array_union("stored", "delivered")))
             .withColumn("places", F.transform("delivered", lambda day: F.array_position("days", day).cast("int")))

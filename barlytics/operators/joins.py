@@ -22,6 +22,15 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(table.withColumn("_key", packed).drop(*key), packed == F.col("_key"), how).drop("_key")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, however small Spark takes it to be.
+
+    Spark judges by the size of the files. Keys and arrays of dates compress so well that a table of a few megabytes
+    can fill gigabytes once it is exploded and hashed.
+    """
+    return rows.hint("merge")
+
+
 def salt_hot_keys(
     rows: DataFrame, partners: DataFrame, key: Sequence[str], spread_by: Sequence[str], rows_per_salt: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ from barlytics.sources.keyed_table import KeyedTable
 from barlytics.sources.scratch import materialize
 from barlytics.sources.tables import read_table
 from tests.odd_tables import START
-from tests.support import KEY, assert_same_rows, column, day, flat_bars, long_histories, rows_read_by
+from tests.support import KEY, assert_same_rows, column, day, flat_bars, long_histories, physical_plan, rows_read_by
 
 
 def test_a_failed_rerun_leaves_the_earlier_result_in_force(spark, tmp_path):
@@ -170,3 +170,18 @@ def test_a_stopped_refresh_is_finished_before_other_deliveries(spark, tmp_path,
     FeatureStore(spark, str(tmp_path)).refresh(delivery(11))
     assert_same_rows(store.features.read(), model_table(flat_bars(spark, {"A": closes})), KEY, 0)
     assert store.tails.read().first().calendar == "x" * 12
+
+
+@pytest.mark.parametrize("has_history", [True, False])
+def test_a_refresh_does_not_broadcast_the_days_that_it_touches(spark, tmp_path, monkeypatch, has_history):
+    store, change, plans = FeatureStore(spark, str(tmp_path)), KeyedTable.change, []
+    if has_history:
+        store.build(flat_bars(spark, {"A": [1.0] * 20}))
+
+    def note_and_change(table, stored, wanted):
+        plans.extend(map(physical_plan, (stored, wanted)))
+        change(table, stored, wanted)
+
+    monkeypatch.setattr(KeyedTable, "change", note_and_change)
+    store.refresh(small_table(spark, [(1, START, "A", day(9), *[5.0] * 5, 1)], TABLE_SCHEMAS["bar_feed"]))
+    assert plans and not any("Broadcast" in plan for plan in plans)
