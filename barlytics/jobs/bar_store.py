@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barlytics.operators.cleaning import clean_bars
 from barlytics.operators.feed import RECENCY, current_bars, unkeyed_deliveries
+from barlytics.operators.joins import never_broadcast
 from barlytics.schema import BAR_KEY, BAR_SCHEMA, SYMBOL, TABLE_SCHEMAS, TRADE_DATE
 from barlytics.sources.folders import is_published
 from barlytics.sources.keyed_table import KeyedTable
@@ -46,8 +47,8 @@ class BarStore:
         if not is_published(rows.sparkSession, self.bars.folder):
             return self.bars.read()
         keys = rows.select(*BAR_KEY).dropna()
-        touched = self._pages_of(keys)
-        return self.bars.read(lambda bars: bars.where(touched).join(keys.distinct(), list(BAR_KEY), "left_semi"))
+        touched, wanted = self._pages_of(keys), never_broadcast(keys.distinct())
+        return self.bars.read(lambda bars: bars.where(touched).join(wanted, list(BAR_KEY), "left_semi"))
 
 
 def newer_bars(feed: DataFrame, stored_bars: DataFrame) -> DataFrame:
@@ -57,4 +58,5 @@ def newer_bars(feed: DataFrame, stored_bars: DataFrame) -> DataFrame:
     )
     is_newer = F.col("stored.delivery_id").isNull() | (F.struct(*RECENCY) > F.col("stored"))
     outcome = F.when(F.col("in_history"), "updated").otherwise("inserted")
-    return current_bars(feed).join(stored, list(BAR_KEY), "left").where(is_newer).withColumn("outcome", outcome)
+    compared = current_bars(feed).join(never_broadcast(stored), list(BAR_KEY), "left")
+    return compared.where(is_newer).withColumn("outcome", outcome)
