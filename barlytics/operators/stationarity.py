@@ -6,18 +6,19 @@ cut into chunks that are factored side by side, and every candidate lag is read
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.operators.series import Series
 from barlytics.schema import SYMBOL, TRADE_DATE
-from barlytics.session import shuffle_partitions
+from barlytics.session import arrow_schema, shuffle_partitions
 
 SIGNIFICANCE = 0.05
 STATIONARY = "stationary"
@@ -33,6 +34,10 @@ _LOWEST_STATISTIC, _SWITCH_STATISTIC, _HIGHEST_STATISTIC = -18.83, -1.61, 2.74
 CHUNK_VALUES = 16_384
 FACTORS_PER_MERGE = 16
 
+# A regression is factored this many rows at a time, as its width grows with the length of the series.
+_ROWS_PER_STRIP = 4_096
+# A task hands on its results after this many, as a factor of a long series takes most of a megabyte.
+_RESULTS_PER_BATCH = 32
 _MIN_VALUES = 4
 # Unit-length columns whose smallest singular value is below this are dependent but for rounding.
 _DEPENDENCE_TOLERANCE = 1e-9
@@ -75,41 +80,33 @@ def differences_needed(bars: DataFrame, column: str) -> DataFrame:
 
 def adf_per_series(series: Series, column: str, chunk_values: int = CHUNK_VALUES) -> DataFrame:
     """Test the non-null values of series of any length. No task holds more than a chunk or a few factors of one."""
+    key_ddl = series.whole.select(series.key).schema.toNullable().toDDL()
+    part_ddl = f"{key_ddl}, n bigint, chunk bigint, factor binary, opening binary"
+    result_ddl = f"{key_ddl}, {_RESULT_SCHEMA}"
+    overlap = _max_lag(series.max_length) + 1
+    chunk_values = max(chunk_values, overlap)
 
-    @F.pandas_udf("array<double>")
-    def factor_each(chunks: pd.Series, numbers: pd.Series, lengths: pd.Series) -> pd.Series:
+    def factor(chunk: pa.StructScalar) -> dict:
+        values, lag = chunk["values"].values.to_numpy().astype(float), _max_lag(chunk["n"].as_py())
+        if chunk["chunk"].as_py() == 0:
+            return {"factor": _factor(values, lag).tobytes(), "opening": values[:overlap].tobytes()}
         # The overlap suits the longest series. A shorter one skips what it does not need, or rows would count twice.
-        lags = lengths.map(_max_lag)
-        surplus = (overlap - lags - 1) * (numbers > 0)
-        return pd.Series([_factor(chunk[skip:], lag).ravel() for chunk, skip, lag in zip(chunks, surplus, lags)])
+        return {"factor": _factor(values[overlap - lag - 1 :], lag).tobytes(), "opening": None}
 
-    @F.pandas_udf("array<double>")
-    def merge_each(groups: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([_merge(factors, _max_lag(n)).ravel() for factors, n in zip(groups, lengths)])
+    def merged(group: pa.StructScalar) -> np.ndarray:
+        return _merge([np.frombuffer(own.as_py()) for own in group["factors"]], _max_lag(group["n"].as_py()))
 
-    @F.pandas_udf(_RESULT_SCHEMA)
-    def test_each(groups: pd.Series, openings: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-        rows = zip(groups, openings, lengths)
-        results = (_test_factor(_merge(factors, _max_lag(n)), opening, n) for factors, opening, n in rows)
-        return pd.DataFrame(results, columns=_Result._fields)
+    def test(group: pa.StructScalar) -> dict:
+        return _test_factor(merged(group), np.frombuffer(group["opening"].as_py()), group["n"].as_py())._asdict()
 
-    overlap = _max_lag(series.max_length) + 1
-    chunk_values = max(chunk_values, overlap)
-    parts = _overlapping_chunks(series, column, chunk_values, overlap).select(
-        series.key,
-        "n",
-        "chunk",
-        factor_each("values", "chunk", "n").alias("factor"),
-        F.when(F.col("chunk") == 0, F.slice("values", 1, overlap)).alias("opening"),
-    )
+    parts = _map_rows(_overlapping_chunks(series, column, chunk_values, overlap), factor, part_ddl)
     gathered = (F.collect_list("factor").alias("factors"), F.first("opening", ignorenulls=True).alias("opening"))
     n_parts = math.ceil(series.max_length / chunk_values)
     while n_parts > FACTORS_PER_MERGE:
         groups = parts.groupBy(series.key, "n", F.floor(F.col("chunk") / FACTORS_PER_MERGE).alias("chunk"))
-        parts = groups.agg(*gathered).withColumn("factor", merge_each("factors", "n"))
+        parts = _map_rows(groups.agg(*gathered), lambda group: {"factor": merged(group).tobytes()}, part_ddl)
         n_parts = math.ceil(n_parts / FACTORS_PER_MERGE)
-    tested = parts.groupBy(series.key, "n").agg(*gathered).withColumn("test", test_each("factors", "opening", "n"))
-    return tested.select(series.key, "test.*")
+    return _map_rows(parts.groupBy(series.key, "n").agg(*gathered), test, result_ddl)
 
 
 def p_value(statistic: float) -> float:
@@ -132,6 +129,22 @@ def _daily_histories(bars: DataFrame, column: str) -> DataFrame:
     return spread.groupBy(SYMBOL).agg(_values_in_order(TRADE_DATE, column))
 
 
+def _map_rows(rows: DataFrame, compute: Callable[[pa.StructScalar], dict], ddl: str) -> DataFrame:
+    """The columns of ``ddl``, computed from each row where it lies in Arrow's memory, or else copied from it."""
+    schema = arrow_schema(ddl)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _RESULTS_PER_BATCH):
+                some = batch.slice(start, _RESULTS_PER_BATCH)
+                results = list(map(compute, some.to_struct_array()))
+                made = {name: [own[name] for own in results] for name in results[0]}
+                columns = [made[name] if name in made else some[name] for name in schema.names]
+                yield pa.record_batch(columns, schema=schema)
+
+    return rows.mapInArrow(apply, ddl)
+
+
 def _overlapping_chunks(series: Series, column: str, size: int, overlap: int) -> DataFrame:
     """Each series' ``n`` values as numbered arrays, each of which starts with the last ``overlap`` of the one before.
 
@@ -165,7 +178,11 @@ def _regression_rows(values: np.ndarray, lag: int) -> np.ndarray:
 
 
 def _factor(values: np.ndarray, lag: int) -> np.ndarray:
-    return np.linalg.qr(_regression_rows(values, lag), mode="r")
+    factor = np.empty((0, lag + 3))
+    for start in range(0, len(values) - lag - 1, _ROWS_PER_STRIP):
+        strip = _regression_rows(values[start : start + _ROWS_PER_STRIP + lag + 1], lag)
+        factor = np.linalg.qr(np.vstack([factor, strip]), mode="r")
+    return factor
 
 
 def _merge(flat_factors: Sequence[np.ndarray], lag: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The Dickey-Fuller test agrees with one explicit regression per lag."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -65,3 +67,14 @@ def test_degenerate_series_are_untestable(spark):
     assert set(column(stationarity.adf_per_symbol(flat_bars(spark, series), "open_price"), "verdict", "symbol")) == {
         "untestable"
     }
+
+
+def test_a_long_regression_is_factored_without_holding_its_rows():
+    values, lag = np.random.default_rng(0).normal(size=60_000).cumsum(), 40
+    tracemalloc.start()
+    factor = stationarity._factor(values, lag)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    rows = stationarity._regression_rows(values, lag)
+    assert peak < rows.nbytes / 2
+    np.testing.assert_allclose(factor.T @ factor, rows.T @ rows, rtol=1e-9, atol=1e-6)
