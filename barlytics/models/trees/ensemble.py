@@ -21,6 +21,9 @@ ENSEMBLE_SCHEMA = (
 _PAIRS_PER_BLOCK = 32_768
 # A row at a leaf just stays there, so such rows are set aside only after this many levels.
 _LEVELS_PER_SWEEP = 4
+# From this many rows on, trees of up to so many nodes are quicker to apply by comparing whole columns at every split.
+_MIN_COLUMN_ROWS = 2_048
+_MAX_COLUMN_NODES = 31
 
 
 @dataclass(frozen=True)
@@ -93,9 +96,9 @@ class TreeEnsemble:
     def predict(self, matrix: np.ndarray, sizes: Sequence[int] | None = None) -> np.ndarray:
         """One line of predictions per size, using that many of the first trees; by default one line using all."""
         sizes = np.array([self.roots.size] if sizes is None else sizes)
-        n_blocks = 1 + len(matrix) * self.roots.size // _PAIRS_PER_BLOCK
-        totals = (np.cumsum(self.value[self.leaves(block)], axis=0) for block in np.array_split(matrix, n_blocks))
-        sums = np.hstack([running[sizes - 1] for running in totals]) * (sizes > 0)[:, None]
+        has_small_trees = self.left.size <= _MAX_COLUMN_NODES * self.roots.size
+        add_up = self._sums_by_column if has_small_trees and len(matrix) >= _MIN_COLUMN_ROWS else self._sums_by_row
+        sums = add_up(matrix, sizes)
         if self.base is not None:
             return self.base + sums
         return np.clip(sums / sizes[:, None], self.value.min(), self.value.max())
@@ -118,6 +121,32 @@ class TreeEnsemble:
         """Read what :meth:`save` wrote."""
         return cls.from_table(spark.read.schema(ENSEMBLE_SCHEMA).parquet(path).toArrow())[0]
 
+    def _sums_by_row(self, matrix: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        n_blocks = 1 + len(matrix) * self.roots.size // _PAIRS_PER_BLOCK
+        totals = (np.cumsum(self.value[self.leaves(block)], axis=0) for block in np.array_split(matrix, n_blocks))
+        return np.hstack([running[sizes - 1] for running in totals]) * (sizes > 0)[:, None]
+
+    def _sums_by_column(self, matrix: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        columns, left = np.ascontiguousarray(matrix.T), self.left.tolist()
+
+        def choose(node: int) -> tuple[list[int], np.ndarray]:
+            """The leaves below a node, and the position among them that each row would reach."""
+            if left[node] == node:
+                return [node], np.uint8(0)
+            (lefts, on_left), (rights, on_right) = choose(left[node]), choose(left[node] + 1)
+            first_right = np.min_scalar_type(len(lefts) + len(rights)).type(len(lefts))
+            goes_right = (columns[self.feature[node]] >= self.threshold[node]).view(np.uint8)
+            return lefts + rights, on_left + goes_right * (on_right + first_right - on_left)
+
+        running, wanted = np.zeros(len(matrix)), set(sizes.tolist())
+        sums = {0: running.copy()}
+        for size, root in enumerate(self.roots[: max(wanted)], 1):
+            leaves, position = choose(root)
+            running += self.value[leaves].take(position)
+            if size in wanted:
+                sums[size] = running.copy()
+        return np.array([sums[size] for size in sizes])
+
     def _children(self, node: np.ndarray, row_start: np.ndarray, flat: np.ndarray) -> np.ndarray:
         """Where rows go from these nodes. Each row's values begin at its ``row_start`` in ``flat``."""
         goes_right = flat.take(row_start + self.feature.take(node)) >= self.threshold.take(node)

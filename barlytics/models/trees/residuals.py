@@ -7,12 +7,15 @@ from typing import NamedTuple
 import numpy as np
 
 from barlytics.models.trees.blocks import Block
-from barlytics.models.trees.recipe import Chain
+from barlytics.models.trees.recipe import NO_FOLD, Chain
 from barlytics.models.trees.sampling import training_weights
 
 # The occupied cells, their counts, and their totals.
 Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# Rows are tallied in strips of this many, which stay in the CPU's cache.
+_ROWS_PER_STRIP = 2_048
+
 
 class Fork(NamedTuple):
     """A split node sends the bins of ``feature`` below ``cut`` to node ``left``, and the others to the next node."""
@@ -42,14 +45,16 @@ class BlockResiduals:
         self._parts: list[_Part] = []
         self._is_drawn: dict[int, np.ndarray] = {}
         self._whole_tallies: dict[int, Tally] = {}
+        self._n_bins = chains[0].fit.recipe.n_bins
+        self._draws_all_rows = all(own == (1, NO_FOLD) for own in self._drawing_alike)
+        self._draws_all_rows &= not chains[0].fit.recipe.bootstrap
 
     def plant(self, stage: int) -> None:
         """Draw the stage's rows, and put all rows into the roots, which have the numbers of their chains."""
-        groups = self._drawing_alike.values()
-        weights = training_weights([self._chains[own[0]] for own in groups], stage, self.block.tag, self.block.fold)
-        for chains, is_drawn in zip(groups, weights > 0, strict=True):
-            self._is_drawn |= dict.fromkeys(chains, is_drawn)
-            self._whole_tallies |= self._tally(chains, np.flatnonzero(is_drawn))
+        if self._draws_all_rows and self._whole_tallies:
+            self._whole_tallies = {chain: self._with_new_totals(chain) for chain in self._whole_tallies}
+        else:
+            self._draw(stage)
         everywhere = np.arange(self.block.tag.size)
         self._parts = [_Part(chain, chain, everywhere) for chain in range(len(self._chains))]
 
@@ -59,7 +64,8 @@ class BlockResiduals:
             if self._is_whole(places):
                 yield node, self._whole_tallies[chain]
             else:
-                yield node, self._tally([chain], places.compress(self._is_drawn[chain].take(places)))[chain]
+                drawn = places if self._draws_all_rows else places.compress(self._is_drawn[chain].take(places))
+                yield node, self._tally([chain], drawn)[chain]
 
     def divide(self, forks: Mapping[int, Fork]) -> None:
         """Move the rows of the split nodes to their children. Blocks ascend by label, so many parts move whole."""
@@ -78,22 +84,40 @@ class BlockResiduals:
         held_out = np.array([[chain.fit.held_out] for chain in self._chains])
         return np.square(self.values).sum(axis=1, where=self.block.fold == held_out)
 
+    def _draw(self, stage: int) -> None:
+        groups = self._drawing_alike.values()
+        weights = training_weights([self._chains[own[0]] for own in groups], stage, self.block.tag, self.block.fold)
+        for chains, is_drawn in zip(groups, weights > 0, strict=True):
+            self._is_drawn |= dict.fromkeys(chains, is_drawn)
+            self._whole_tallies |= self._tally(chains, np.flatnonzero(is_drawn))
+
+    def _with_new_totals(self, chain: int) -> Tally:
+        """A root that has all rows keeps its cells and counts from stage to stage."""
+        occupied, count, _ = self._whole_tallies[chain]
+        totals = [np.bincount(bins, self.values[chain], self._n_bins) for bins in self.block.bins]
+        return occupied, count, np.concatenate(totals).take(occupied)
+
     def _children(self, part: _Part, fork: Fork) -> list[_Part]:
         bins = self.block.bins[fork.feature]
         goes_right = (bins if self._is_whole(part.places) else bins.take(part.places)) >= fork.cut
         n_right = np.count_nonzero(goes_right)
         if n_right in (0, part.places.size):
             return [_Part(part.chain, fork.left + bool(n_right), part.places)]
-        sides = part.places[~goes_right], part.places[goes_right]
+        sides = part.places.compress(~goes_right), part.places.compress(goes_right)
         return [_Part(part.chain, node, places) for node, places in enumerate(sides, fork.left)]
 
     def _tally(self, chains: Sequence[int], drawn: np.ndarray) -> dict[int, Tally]:
-        """The tallies of chains that have drawn the same rows, which differ only in their totals."""
-        cells, n_features = self._cells.take(drawn, axis=0).ravel().astype(np.intp), len(self.block.bins)
-        count = np.bincount(cells)
-        (occupied,) = count.nonzero()
-        totals = {chain: np.bincount(cells, self.values[chain].take(drawn).repeat(n_features)) for chain in chains}
-        return {chain: (occupied, count[occupied], total[occupied]) for chain, total in totals.items()}
+        """The tallies of chains that have drawn the same rows. A count is added up as its total's imaginary part."""
+        n_features = len(self.block.bins)
+        sums = np.zeros((len(chains), n_features * self._n_bins), complex)
+        for start in range(0, drawn.size, _ROWS_PER_STRIP):
+            strip = drawn[start : start + _ROWS_PER_STRIP]
+            cells = self._cells.take(strip, axis=0).ravel().astype(np.intp)
+            for chain, own in zip(chains, sums, strict=True):
+                np.add.at(own, cells, (self.values[chain].take(strip) + 1j).repeat(n_features))
+        occupied = np.flatnonzero(sums[0].imag > 0)
+        found = sums.take(occupied, axis=1)
+        return {chain: (occupied, own.imag, own.real) for chain, own in zip(chains, found, strict=True)}
 
     def _is_whole(self, places: np.ndarray) -> bool:
         return places.size == self.block.tag.size
