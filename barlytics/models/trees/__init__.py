@@ -6,9 +6,9 @@ shrink the first tree, and its random draws depend on how the input is partition
 - ``recipe`` says what to fit. ``ensemble`` holds trees of a bounded size, and ``deep`` those that grow with the data,
   to which ``routing`` sends the rows to predict;
 - ``pooled`` fits one model to any number of rows, which it stores as ``blocks``;
-- ``boosting`` runs on a ``gang`` of barrier tasks that keep their residuals;
+- ``boosting`` runs on a ``gang`` of barrier tasks that keep their residuals, by row or by ``cohorts`` of rows;
 - single trees and forests get their ``trunk`` from one pass per level, and their ``crowns`` from one shuffle. ``exact``
   does the same without bins;
 - ``per_symbol`` has Spark spread many small fits, one per symbol;
-- ``splits``, ``growth`` and ``sampling`` are the NumPy steps that run inside tasks.
+- ``splits``, ``lineup``, ``growth`` and ``sampling`` are the NumPy steps that run inside tasks.
 """

@@ -1,22 +1,29 @@
 """Boosting on a gang of barrier tasks, which keep their blocks' residuals and pool one histogram per tree level.
 
 All rates, subsamples and folds of a grid advance together. One Spark job grows a run of stages and then stores the
-residuals, so a lost executor costs one run at most.
+residuals, so a lost executor costs one run at most. Where many rows agree in all their bins, they share a residual.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlytics.models.trees.blocks import Block, Blocks
+from barlytics.models.trees.cohorts import Cohorts, Grouping
 from barlytics.models.trees.ensemble import ENSEMBLE_SCHEMA, TreeEnsemble
 from barlytics.models.trees.gang import Gang, PlainSum, gang_size, run_as_gang
+from barlytics.models.trees.growth import keep_freed_memory
 from barlytics.models.trees.lockstep import GrowingTrees
 from barlytics.models.trees.recipe import Chain, TreeRecipe
-from barlytics.models.trees.residuals import BlockResiduals
-from barlytics.session import arrow_schema
+from barlytics.models.trees.residuals import BlockResiduals, CohortResiduals
+from barlytics.session import arrow_schema, slow_groups
 from barlytics.sources.scratch import ScratchScope
 
 STAGES_PER_RUN = 64
@@ -26,6 +33,9 @@ _MAX_RESIDUALS_PER_TASK = 1 << 25
 _MAX_CELLS_PER_EXCHANGE = 1 << 20
 # The chains are cut into this many shares, and the splits of each share are chosen by another task.
 _SHARES = 8
+_MAX_BLOCKS_PER_SLAB = 8
+# Measured in single rows: the room that a cohort takes with its draws, and the time that it and a clan take.
+_COHORT_ROOM, _COHORT_TIME, _CLAN_TIME = 1.5, 0.6, 1.5
 
 # A row holds either a block's residuals under a chain, or a chain's new trees and errors.
 _RUN_SCHEMA = f"chain int, block int, residuals binary, trees struct<{ENSEMBLE_SCHEMA}>, errors array<double>"
@@ -34,27 +44,67 @@ _RUN_SCHEMA = f"chain int, block int, residuals binary, trees struct<{ENSEMBLE_S
 Boosted = tuple[list[TreeEnsemble], dict[int, np.ndarray]]
 
 
-def max_chains_in_step(blocks: Blocks, recipe: TreeRecipe) -> int:
+@dataclass(frozen=True)
+class Slabs:
+    """The ``blocks`` in ``count`` runs of neighbours, which are dealt to tasks whole.
+
+    Their rows are boosted ``in_cohorts`` if that saves work. The fullest task holds ``rows_per_task`` rows' worth.
+    """
+
+    blocks: Blocks
+    count: int
+    in_cohorts: bool
+    rows_per_task: float
+
+    @classmethod
+    def of_single_rows(cls, blocks: Blocks) -> "Slabs":
+        """Every block by itself."""
+        size = gang_size(blocks.table.sparkSession, blocks.n_blocks)
+        return cls(blocks, blocks.n_blocks, False, blocks.n_rows / size)
+
+    @classmethod
+    def lightest(cls, blocks: Blocks) -> "Slabs":
+        """Count the cohorts, and choose between them and single rows."""
+        size = gang_size(blocks.table.sparkSession, blocks.n_blocks)
+        count = size * math.ceil(blocks.n_blocks / size / _MAX_BLOCKS_PER_SLAB)
+
+        def count_cohorts(slab: pa.Table) -> pa.Table:
+            _, _, cohort, clan = Grouping.of(Block.joined(0, list(map(Block.from_record, slab.to_pylist()))))
+            return pa.table({"slab": slab["slab"][:1], "cohorts": cohort[-1:] + 1, "clans": clan[-1:] + 1})
+
+        by_slab = slow_groups(cls(blocks, count, True, 0).assigned(blocks.table), "slab")
+        counted = by_slab.applyInArrow(count_cohorts, "slab int, cohorts long, clans long").toArrow()
+        slab, cohorts, clans = (column.to_numpy() for column in counted.columns)
+        if _COHORT_TIME * cohorts.sum() + _CLAN_TIME * clans.sum() > blocks.n_rows:
+            return cls.of_single_rows(blocks)
+        return cls(blocks, count, True, _COHORT_ROOM * np.bincount(slab % size, cohorts).max())
+
+    def assigned(self, rows: DataFrame) -> DataFrame:
+        """Add the ``slab`` of each row's block."""
+        return rows.withColumn("slab", F.expr(f"int(bigint(block) * {self.count} div {self.blocks.n_blocks})"))
+
+
+def max_chains_in_step(slabs: Slabs, recipe: TreeRecipe) -> int:
     """How many chains keep both a task's residuals and the histograms that it sends within their bounds."""
-    rows_per_task = blocks.n_rows / gang_size(blocks.table.sparkSession, blocks.n_blocks)
-    cells_per_level = 2 ** max(recipe.depth_limit - 2, 0) * len(blocks.grid.features) * recipe.n_bins
-    room = min(_MAX_RESIDUALS_PER_TASK / rows_per_task, _MAX_CELLS_PER_EXCHANGE / cells_per_level)
+    cells_per_level = 2 ** max(recipe.depth_limit - 2, 0) * len(slabs.blocks.grid.features) * recipe.n_bins
+    room = min(_MAX_RESIDUALS_PER_TASK / slabs.rows_per_task, _MAX_CELLS_PER_EXCHANGE / cells_per_level)
     return int(np.clip(room, 1, _MAX_CHAINS_IN_STEP))
 
 
-def boost(blocks: Blocks, chains: Sequence[Chain], means: np.ndarray, sizes: Collection[int]) -> Boosted:
+def boost(slabs: Slabs, chains: Sequence[Chain], means: np.ndarray, sizes: Collection[int]) -> Boosted:
     """Grow all stages of chains that start from their ``means``, and score them after each of the ``sizes``."""
-    stages, state, trees, errors = range(chains[0].fit.recipe.n_trees), blocks.table, [], []
+    stages, state, trees, errors = range(chains[0].fit.recipe.n_trees), slabs.blocks.table, [], []
+    schema = arrow_schema(_RUN_SCHEMA)
     with ScratchScope() as scratch:
         for first in stages[::STAGES_PER_RUN]:
-            run = _Run(chains, means, sizes, stages[first : first + STAGES_PER_RUN], arrow_schema(_RUN_SCHEMA))
-            stored = run_as_gang(state, blocks.n_blocks, run.take_part, _RUN_SCHEMA)
+            run = _Run(chains, means, sizes, stages[first : first + STAGES_PER_RUN], slabs.in_cohorts, schema)
+            stored = run_as_gang(slabs.assigned(state), slabs.count, run.take_part, _RUN_SCHEMA)
             scratch.keep_newest()
             grown = stored.where("block IS NULL").select("chain", "trees.*", "errors").toArrow().sort_by("chain")
             trees.append(TreeEnsemble.from_table(grown))
             errors.append(grown["errors"].to_pylist())
             residuals = stored.dropna(subset="block").select("chain", "block", "residuals")
-            state = blocks.table.unionByName(residuals, allowMissingColumns=True)
+            state = slabs.blocks.table.unionByName(residuals, allowMissingColumns=True)
         scratch.clear()
     scored_sizes = sorted(size for size in sizes if size <= len(stages))
     return list(map(TreeEnsemble.joined, zip(*trees))), dict(zip(scored_sizes, np.hstack(errors).T, strict=True))
@@ -68,10 +118,12 @@ class _Run:
     means: np.ndarray
     sizes: Collection[int]
     stages: range
+    in_cohorts: bool
     schema: pa.Schema
 
     def take_part(self, gang: Gang, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What one task does, from its blocks and the residuals that the run before left."""
+        keep_freed_memory()
         shares = self._restore(batches)
         for stage in self.stages:
             grow_stage(gang, shares, stage)
@@ -85,22 +137,26 @@ class _Run:
                 yield pa.RecordBatch.from_pylist(share.tree_records(sums), self.schema)
 
     def _restore(self, batches: Iterator[pa.RecordBatch]) -> list["_Share"]:
-        blocks, stored = [], {}
+        slabs, stored = defaultdict(list), {}
         for record in (record for batch in batches for record in batch.to_pylist()):
             if record.get("residuals") is None:
-                blocks.append(Block.from_record(record))
+                slabs[record["slab"]].append(record)
             else:
                 stored[record["block"], record["chain"]] = np.frombuffer(record["residuals"])
-        blocks.sort(key=lambda block: block.number)
-        cells = {block.number: block.cells(self.chains[0].fit.recipe.n_bins) for block in blocks}
-
-        def residuals(block: Block, chains: dict[int, Chain]) -> BlockResiduals:
-            values = np.array([stored.pop((block.number, n), block.label - self.means[n]) for n in chains])
-            return BlockResiduals(block, cells[block.number], list(chains.values()), values)
-
         numbered = list(enumerate(self.chains))
-        dealt = [dict(numbered[first::_SHARES]) for first in range(min(len(numbered), _SHARES))]
-        return [_Share(chains, [residuals(block, chains) for block in blocks]) for chains in dealt]
+        dealt = [(dict(numbered[first::_SHARES]), []) for first in range(min(len(numbered), _SHARES))]
+        for slab in sorted(slabs):
+            blocks = sorted(map(Block.from_record, slabs.pop(slab)), key=lambda block: block.number)
+            block = Block.joined(blocks[0].number, blocks)
+            if self.in_cohorts:
+                cohorts = Cohorts(block, self.chains)
+                block, hold = cohorts.leaders, partial(CohortResiduals, cohorts)
+            else:
+                hold = partial(BlockResiduals, block, block.cells(self.chains[0].fit.recipe.n_bins))
+            for chains, residuals in dealt:
+                values = np.array([stored.pop((block.number, n), block.label - self.means[n]) for n in chains])
+                residuals.append(hold(list(chains.values()), values))
+        return [_Share(chains, residuals) for chains, residuals in dealt]
 
 
 def grow_stage(gang: Gang, shares: Sequence["_Share"], stage: int) -> None:

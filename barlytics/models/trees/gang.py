@@ -73,24 +73,24 @@ def gang_size(spark: SparkSession, n_blocks: int) -> int:
     return max(min(slots, n_blocks), 1)
 
 
-def run_as_gang(rows: DataFrame, n_blocks: int, work: Work, schema: str) -> DataFrame:
-    """Deal the rows to barrier tasks by their ``block``, and store what ``work`` yields in each.
+def run_as_gang(rows: DataFrame, n_slabs: int, work: Work, schema: str) -> DataFrame:
+    """Deal the rows to barrier tasks by their ``slab``, and store what ``work`` yields in each.
 
     Spark does not repeat a barrier stage that writes. If a task fails, a new gang is formed from the slots then left.
     """
     for _ in range(MAX_ATTEMPTS - 1):
         try:
-            return _run_once(rows, n_blocks, work, schema)
+            return _run_once(rows, n_slabs, work, schema)
         except (Py4JJavaError, PySparkException) as error:
             if "barrier" not in str(error).lower():
                 raise
             _log.warning("A barrier task failed, so its stage starts again: %.500s", error)
-    return _run_once(rows, n_blocks, work, schema)
+    return _run_once(rows, n_slabs, work, schema)
 
 
-def _run_once(rows: DataFrame, n_blocks: int, work: Work, schema: str) -> DataFrame:
+def _run_once(rows: DataFrame, n_slabs: int, work: Work, schema: str) -> DataFrame:
     spark = rows.sparkSession
-    size, folder = gang_size(spark, n_blocks), Location(spark, scratch_folder(spark, "sums"))
+    size, folder = gang_size(spark, n_slabs), Location(spark, scratch_folder(spark, "sums"))
     opened = _open_with_arrow(folder.uri())
 
     def take_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def _run_once(rows: DataFrame, n_blocks: int, work: Work, schema: str) -> DataFr
         return work(FolderGang(context.partitionId(), size, *opened) if opened else GatherGang(context, size), batches)
 
     try:
-        dealt = rows.repartitionById(size, "block")
+        dealt = rows.repartitionById(size, "slab")
         return materialize(dealt.mapInArrow(take_part, schema, barrier=True), "gang", bulky=True)
     finally:
         folder.remove()

@@ -13,7 +13,7 @@ from barlytics.functions import metrics
 from barlytics.models.base import FitError
 from barlytics.models.trees.binning import Grid
 from barlytics.models.trees.blocks import Blocks
-from barlytics.models.trees.boosting import boost, max_chains_in_step
+from barlytics.models.trees.boosting import Slabs, boost, max_chains_in_step
 from barlytics.models.trees.crowns import grow_deep
 from barlytics.models.trees.deep import DeepTrees
 from barlytics.models.trees.ensemble import TreeEnsemble
@@ -46,6 +46,7 @@ class PooledTrees:
         self._label_range = min(own.low for own in self._folds.values()), max(own.high for own in self._folds.values())
         self._means = self._means_outside_folds()
         self._binned: dict[int, Blocks] = {}
+        self._dealt: dict[int, Slabs] = {}
         self._boosted: dict[TreeRecipe, TreeEnsemble] = {}
         self._lock = Lock()
 
@@ -75,11 +76,11 @@ class PooledTrees:
         groups, scored = group_by_largest(recipes), {}
         sizes = {recipe.n_trees for recipe in recipes if folds}
         fits = [Fit(largest, fold) for largest in groups for fold in (NO_FOLD, *folds)]
-        room = min((max_chains_in_step(self._blocks(largest), largest) for largest in groups), default=1)
+        room = min((max_chains_in_step(self._slabs(largest), largest) for largest in groups), default=1)
         for chains in in_step(fits, room):
-            blocks = self._blocks(chains[0].fit.recipe)
+            blocks, slabs = self._blocks(chains[0].fit.recipe), self._slabs(chains[0].fit.recipe)
             means = np.array([self._means[chain.fit.held_out] for chain in chains])
-            trees, errors = boost(blocks, chains, means, sizes)
+            trees, errors = boost(slabs, chains, means, sizes)
             for number, ((largest, fold), _) in enumerate(chains):
                 if fold == NO_FOLD:
                     model = finish_model(blocks.grid.unbinned(trees[number]), largest, means[number], self._label_range)
@@ -131,3 +132,13 @@ class PooledTrees:
                 grid = Grid.propose(self._rows, self._features, recipe.n_bins)
                 self._binned[recipe.n_bins] = Blocks.store(self._rows, self._n_rows, grid, self._block_rows)
             return self._binned[recipe.n_bins]
+
+    def _slabs(self, recipe: TreeRecipe) -> Slabs:
+        """Cohorts draw subsamples, but no bootstrap samples."""
+        blocks = self._blocks(recipe)
+        if recipe.bootstrap:
+            return Slabs.of_single_rows(blocks)
+        with self._lock:
+            if recipe.n_bins not in self._dealt:
+                self._dealt[recipe.n_bins] = Slabs.lightest(blocks)
+            return self._dealt[recipe.n_bins]

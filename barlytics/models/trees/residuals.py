@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 from barlytics.models.trees.blocks import Block
+from barlytics.models.trees.cohorts import Cohorts
 from barlytics.models.trees.recipe import NO_FOLD, Chain
 from barlytics.models.trees.sampling import training_weights
 
@@ -103,9 +104,12 @@ class BlockResiduals:
         n_right = np.count_nonzero(goes_right)
         if n_right in (0, part.places.size):
             return [_Part(part.chain, fork.left + bool(n_right), part.places)]
-        sides = part.places.compress(~goes_right), part.places.compress(goes_right)
+        sides = self._sides(part.places, goes_right)
         return [_Part(part.chain, node, places) for node, places in enumerate(sides, fork.left)]
 
+    def _sides(self, places: np.ndarray, goes_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return places.compress(~goes_right), places.compress(goes_right)
+
     def _tally(self, chains: Sequence[int], drawn: np.ndarray) -> dict[int, Tally]:
         """The tallies of chains that have drawn the same rows. A count is added up as its total's imaginary part."""
         n_features = len(self.block.bins)
@@ -121,3 +125,39 @@ class BlockResiduals:
 
     def _is_whole(self, places: np.ndarray) -> bool:
         return places.size == self.block.tag.size
+
+
+class CohortResiduals(BlockResiduals):
+    """The residuals of the cohorts' leaders, each of which is tallied for all the drawn rows of its cohort."""
+
+    def __init__(self, cohorts: Cohorts, chains: Sequence[Chain], values: np.ndarray):
+        super().__init__(cohorts.leaders, cohorts.cells, chains, values)
+        self._cohorts, self._stage = cohorts, 0
+
+    def plant(self, stage: int) -> None:
+        """Put all cohorts into the roots, which have the numbers of their chains."""
+        self._stage, everywhere = stage, np.arange(self.block.tag.size)
+        self._parts = [_Part(chain, chain, everywhere) for chain in range(len(self._chains))]
+        self._whole_tallies = {part.chain: self._tally_of(part) for part in self._parts}
+
+    def tallies(self, is_tallied: np.ndarray) -> Iterator[tuple[int, Tally]]:
+        """Each of the marked nodes with the tally of its drawn rows."""
+        for part in (part for part in self._parts if is_tallied[part.node]):
+            yield part.node, self._whole_tallies[part.chain] if self._is_whole(part.places) else self._tally_of(part)
+
+    def held_out_errors(self) -> np.ndarray:
+        """Each chain's sum of squared residuals over the fold that it holds out."""
+        lines = zip(self.values, self._chains, strict=True)
+        return np.array([self._cohorts.squared_errors(line, chain.fit.held_out) for line, chain in lines])
+
+    def _sides(self, places: np.ndarray, goes_right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cohorts are sorted by their bins, so long runs go the same way, which a mask copies in one piece."""
+        return places[~goes_right], places[goes_right]
+
+    def _tally_of(self, part: _Part) -> Tally:
+        recipe, held_out = self._chains[part.chain].fit
+        drawn = self._cohorts.draws(self._stage)[recipe.subsample, held_out]
+        sums = self._cohorts.add_up(drawn, self.values[part.chain], part.places)
+        occupied = np.flatnonzero(sums.imag > 0)
+        found = sums.take(occupied)
+        return occupied, found.imag, found.real
