@@ -37,3 +37,11 @@ def test_tables_of_other_threads_stay(spark):
         materialize(spark.range(1), "own")
         scratch.keep_newest()
     assert foreign.count() == 2
+
+
+def test_discarding_a_plan_removes_only_the_tables_that_it_reads_and_the_scope_made(spark):
+    given = materialize(spark.range(3), "given")
+    with ScratchScope() as scratch:
+        read, unread = (materialize(given, purpose) for purpose in ("read", "unread"))
+        scratch.discard(given.union(read).where("id > 0"))
+    assert [is_stored(table) for table in (given, read, unread)] == [True, False, True]
